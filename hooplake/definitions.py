@@ -36,3 +36,8 @@ def standalone(statement: str) -> str:
 def definition(name: str) -> str:
     """The runnable statement for the query called `name`."""
     return standalone(_text(name))
+
+
+def defined_names() -> set[str]:
+    """The names of all definitions."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}

@@ -66,7 +66,9 @@ def stat_line_anomalies(boxscore: DataFrame, games: DataFrame, threshold: float
         {f"expected_{stat}": F.when(usable[stat], _expected(stat, league[stat] or 1e-6)) for stat in WATCHED}
     )
     deviances = {stat: _deviance(F.col(stat), F.col(f"expected_{stat}")) for stat in WATCHED}
-    dispersion = compared.agg(*(F.avg(deviance).alias(stat) for stat, deviance in deviances.items())).first()
+    # The errors being looked for are left out here, or they would pass for natural variation.
+    ordinary = (F.avg(F.when(deviance < threshold**2, deviance)).alias(stat) for stat, deviance in deviances.items())
+    dispersion = compared.agg(*ordinary).first()
 
     def finding(stat: str) -> Column:
         doubt = 1 + 2 * minutes / (F.col(f"career_{stat}_minutes") - minutes + CAREER_PRIOR_MINUTES)

@@ -74,7 +74,8 @@ def style_clusters(boxscore: DataFrame, styles: int = 5, seed: int = 1) -> DataF
     if profiles.isEmpty():
         return _assign(profiles, [origin]).select("player", "line_count", "style", "distance")
     vectors = profiles.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=styles, initSteps=3, maxIter=200, tol=0.005, seed=seed).fit(vectors)
+    # The default block solver fails when there are fewer different points than groups.
+    model = KMeans(k=styles, solver="row", initSteps=3, maxIter=200, tol=0.005, seed=seed).fit(vectors)
     centers = [center.tolist() for center in model.clusterCenters()]
 
     while True:

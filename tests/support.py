@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hooplake.definitions import definition
 from hooplake.session import build_session
 from hooplake.sources.schemas import SCHEMAS, TABLES
 
@@ -97,6 +99,11 @@ def duck(lake: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def defined_rows(lake: str, name: str) -> list[SimpleNamespace]:
+    """The rows of a SQL definition, with their columns as attributes."""
+    return [SimpleNamespace(**row) for row in duck(lake, definition(name)).to_pylist()]
+
+
 def _sort_key(row: tuple) -> tuple:
     """Orders by the exact columns first, so that noise in the floating-point ones cannot reorder rows."""
     exact = tuple(repr(value) for value in row if not isinstance(value, float))
@@ -109,18 +116,18 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in arrow.columns), strict=True), key=_sort_key)
 
 
-def _same(actual: object, expected: object) -> bool:
-    if isinstance(actual, float) and expected is not None:
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
-    return actual == expected
+def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], rel_tol: float = 1e-9) -> None:
+    """The same rows, as often, in any order."""
 
+    def same(one: object, other: object) -> bool:
+        if isinstance(one, float) and other is not None:
+            return math.isclose(one, other, rel_tol=rel_tol, abs_tol=1e-12)
+        return one == other
 
-def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
-    """The same rows, as often, in any order."""
     found, wanted = tuples(actual), sorted(expected, key=_sort_key)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for found_row, wanted_row in zip(found, wanted, strict=True):
-        alike = len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))
+        alike = found_row == wanted_row or (len(found_row) == len(wanted_row) and all(map(same, found_row, wanted_row)))
         assert alike, f"{found_row} instead of {wanted_row}"
 
 
@@ -128,4 +135,6 @@ def assert_matches_sql(actual: DataFrame, lake: str, statement: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
     found, wanted = actual.toArrow(), duck(lake, statement)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema], found.schema
-    assert_rows(found, tuples(wanted))
+    order = [(name, "ascending") for name in found.column_names]
+    if found.sort_by(order).columns != wanted.sort_by(order).columns:
+        assert_rows(found, tuples(wanted))
