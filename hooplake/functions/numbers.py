@@ -20,9 +20,11 @@ def parse_count(value: Column) -> Column:
     """
     text = value.cast("string")
     # Spark's own casts take `7d`, `NaN` or `0x1p3` for numbers, and reject text by throwing, which is slow.
-    return F.when(is_digits(text, 9), text.cast("int")).when(
-        text.rlike(rf"\A *{DECIMAL_NUMBER} *\z"), text.cast("double").try_cast("int")
-    )
+    is_decimal = text.rlike(rf"\A *{DECIMAL_NUMBER} *\z")
+    number = F.when(is_digits(text, 9), text.cast("int")).when(is_decimal, text.cast("double"))
+    # Spark compiles a value that is used several times into a method of its own. Unlike a `try_cast`, this
+    # range check so keeps the code for a row of many counts small enough for the JVM to optimize.
+    return F.when((number > -(2.0**31) - 1) & (number < 2.0**31), number.cast("int"))
 
 
 def parse_dollars(text: Column) -> Column:

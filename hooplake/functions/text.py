@@ -20,8 +20,3 @@ def strip_marker(name: Column | str) -> Column:
 def fold_name(name: Column | str) -> Column:
     """The name without markers, in lower case and with plain single spaces. Accents stay."""
     return F.lower(F.trim(F.regexp_replace(strip_marker(name), f"[ {NO_BREAK_SPACE}]+", " ")))
-
-
-def captured(text: Column | str, pattern: str, group: int = 1) -> Column:
-    """A capture group of the first match, or null where there is none."""
-    return blank_to_null(F.regexp_extract(text, pattern, group))

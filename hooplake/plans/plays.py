@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.functions.text import captured
+from hooplake.functions.text import blank_to_null
 from hooplake.functions.times import clock_to_seconds
 
 # The forms of a description, in the order they are tried: a phrase that each must contain, and its whole
@@ -36,10 +36,8 @@ def _kind() -> Column:
 
 def _part(**group_by_kind: int) -> Column:
     """The given capture group of the row's own form; null for the other kinds."""
-    kind = F.col("kind")
-    return F.coalesce(
-        *(F.when(kind == name, captured("description", _pattern(name), group)) for name, group in group_by_kind.items())
-    )
+    parts = {kind: F.regexp_extract("description", _pattern(kind), group) for kind, group in group_by_kind.items()}
+    return F.coalesce(*(F.when(F.col("kind") == kind, part) for kind, part in parts.items()))
 
 
 def play_events(play_data: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +58,7 @@ def play_events(play_data: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
         F.col("teamName").alias("team"),
         "kind",
         _part(**dict.fromkeys(FORMS, 1)).alias("player"),
-        _part(shot=5, substitution=2).alias("other_player"),
+        blank_to_null(_part(shot=5, substitution=2)).alias("other_player"),
         "shot_value",
         _part(shot=4).cast("int").alias("feet"),
         F.when(_part(shot=2, free_throw=2) == "makes", F.col("shot_value")).otherwise(0).alias("points"),
