@@ -1,37 +1,40 @@
 """Reports that follow each player from game to game. Namesakes are one player, so a log can be very long."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.operators.sequences import Sequences, earlier_max, previous, running_count, running_sum, trailing
-from hooplake.operators.skew import crowded_keys, max_group_rows
+from hooplake.operators.groups import Groups
+from hooplake.operators.sequences import Running, earlier_max, previous, running_count, running_sum, scan, trailing
+from hooplake.operators.skew import max_group_rows
 from hooplake.plans.games import dated_lines
 
 
-def _games_in_order(boxscore: DataFrame) -> Sequences:
-    names = boxscore.select(F.col("playerName").alias("player")).where("player != ''")
-    return Sequences(["player"], ["game_date", "game_id"], crowded_keys(names, ["player"]))
+def _game_by_game(lines: Groups, *steps: Mapping[str, Running]) -> Groups:
+    return scan(lines, ["player"], ["game_date", "game_id"], *steps)
 
 
 def game_log(boxscore: DataFrame, games: DataFrame) -> DataFrame:
     """Every dated line, numbered within its player's games and with the days since the one before."""
     game_date = F.col("game_date")
-    numbered = _games_in_order(boxscore).scan(
+    numbered = _game_by_game(
         dated_lines(boxscore, games), {"game_number": running_count(), "last_played": previous(game_date)}
     )
-    return numbered.withColumn("days_since_last", F.datediff(game_date, "last_played")).drop("last_played")
+    return numbered.rows().withColumn("days_since_last", F.datediff(game_date, "last_played")).drop("last_played")
 
 
 def rolling_form(boxscore: DataFrame, games: DataFrame, recent_games: int = 10) -> DataFrame:
     """After every game: form over the `recent_games`, points to date, and whether it was a career high."""
     points = F.col("PTS")
     lines = dated_lines(boxscore, games).select("player", "game_id", "game_date", "PTS", "FG3", "FG3A")
-    to_date = _games_in_order(boxscore).scan(
+    to_date = _game_by_game(
         lines, {"game_number": running_count(), "points_to_date": running_sum(points), "old_high": earlier_max(points)}
     )
     recent = {"recent_avg_points": F.avg(points), "made": F.sum("FG3"), "attempted": F.sum("FG3A")}
-    form = trailing(to_date, ["player"], "game_number", recent_games, recent, max_group_rows(boxscore.sparkSession))
-    return form.select(
+    block_rows = max_group_rows(boxscore.sparkSession)
+    form = to_date.transform(lambda rows: trailing(rows, ["player"], "game_number", recent_games, recent, block_rows))
+    return form.rows().select(
         "player",
         "game_id",
         "game_number",
@@ -48,21 +51,17 @@ def scoring_streaks(boxscore: DataFrame, games: DataFrame, min_points: int = 20,
     lines = dated_lines(boxscore, games).select("player", "game_id", "game_date", "PTS")
     # Counting only earlier lapses puts each lapse in the run that it ends. A run without one is still going.
     lapses_before = running_sum((~on_form).cast("int"), include_current=False)
-    runs = _games_in_order(boxscore).scan(lines, {"lapses_before": lapses_before})
     game_date = F.col("game_date")
-    return (
-        runs.groupBy("player", F.zeroifnull("lapses_before"))
-        .agg(
-            F.min_by("game_id", F.struct(game_date, "game_id")).alias("first_game_id"),
-            F.min(game_date).alias("start_date"),
-            F.max(F.when(on_form, game_date)).alias("end_date"),
-            F.count_if(on_form).alias("games"),
-            F.sum(F.when(on_form, F.col("PTS"))).alias("points"),
-            F.bool_and(on_form).alias("ongoing"),
-        )
-        .where(F.col("games") >= min_games)
-        .select("player", "first_game_id", "start_date", "end_date", "games", "points", "ongoing")
+    runs = _game_by_game(lines, {"lapses_before": lapses_before}).aggregate(
+        ["player", F.zeroifnull("lapses_before").alias("run")],
+        F.min_by("game_id", F.struct(game_date, "game_id")).alias("first_game_id"),
+        F.min(game_date).alias("start_date"),
+        F.max(F.when(on_form, game_date)).alias("end_date"),
+        F.count_if(on_form).alias("games"),
+        F.sum(F.when(on_form, F.col("PTS"))).alias("points"),
+        F.bool_and(on_form).alias("ongoing"),
     )
+    return runs.rows().where(F.col("games") >= min_games).drop("run")
 
 
 def team_stints(boxscore: DataFrame, games: DataFrame) -> DataFrame:
@@ -70,11 +69,12 @@ def team_stints(boxscore: DataFrame, games: DataFrame) -> DataFrame:
     team = F.col("team")
     lines = dated_lines(boxscore, games).where(team.isNotNull()).select("player", "game_id", "game_date", "team", "PTS")
     moved = ~team.eqNullSafe(F.col("last_team"))
-    numbered = _games_in_order(boxscore).scan(lines, {"last_team": previous(team)}, {"stint": running_count(moved)})
-    return numbered.groupBy("player", "stint", "team").agg(
+    stints = _game_by_game(lines, {"last_team": previous(team)}, {"stint": running_count(moved)}).aggregate(
+        ["player", "stint", "team"],
         F.max(F.when(moved, F.col("last_team"))).alias("previous_team"),
         F.min("game_date").alias("start_date"),
         F.max("game_date").alias("end_date"),
         F.count("*").alias("games"),
         F.avg("PTS").alias("avg_points"),
     )
+    return stints.rows()

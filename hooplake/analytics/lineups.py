@@ -9,9 +9,10 @@ needs no row of its own: there both counts are 0.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.operators.sequences import Sequences, previous, running_count, running_sum
-from hooplake.operators.skew import crowded_keys, max_group_rows, shuffle_width
-from hooplake.plans.plays import play_events
+from hooplake.operators.groups import Groups
+from hooplake.operators.sequences import previous, running_count, running_sum, scan
+from hooplake.operators.skew import max_group_rows, shuffle_width
+from hooplake.plans.plays import events_by_game
 from hooplake.scratch import materialize
 
 LINEUP_SIZE = 5
@@ -20,13 +21,13 @@ _PERIOD = ["game_id", "period"]
 _FLOOR = [*_PERIOD, "team"]
 
 
-def _moments(play_data: DataFrame) -> DataFrame:
+def _moments(events: DataFrame) -> DataFrame:
     """Scores, exits (`is_on` 0) and entries (`is_on` 1). A substitution is an exit and then an entry."""
-    events = play_events(play_data, kinds=["shot", "free_throw", "start", "substitution"]).dropna(subset=_FLOOR)
     kind, is_exit = F.col("kind"), F.col("is_exit")
+    halves = F.when(kind == "substitution", F.lit([True, False])).otherwise(F.lit([False]))
     moment = 2 * F.col("play_no").cast("bigint") - is_exit.cast("int")
     return (
-        events.withColumn("is_exit", F.explode(F.when(kind == "substitution", F.lit([True, False])).otherwise(F.lit([False]))))
+        events.withColumn("is_exit", F.explode(halves))
         .select(
             *_FLOOR,
             moment.alias("moment"),
@@ -47,16 +48,14 @@ def _closes_unit() -> Column:
     return (F.col("change") != 0) & (F.col("on_floor") - F.col("change") == LINEUP_SIZE)
 
 
-def _follow_floors(moments: DataFrame, crowded: DataFrame | None) -> DataFrame:
+def _follow_floors(moments: Groups) -> Groups:
     """Add each moment's `change` to its floor, the floor's size, and the points and units from here on."""
     change = F.zeroifnull(F.col("is_on") - F.zeroifnull("was_on"))
-    moments = Sequences(_PERIOD, ["countdown"], crowded).scan(moments, {"points_to_come": running_sum(F.col("points"))})
-    moments = Sequences([*_FLOOR, "player"], ["moment"], crowded).scan(
-        moments, {"was_on": previous(F.col("is_on"))}, {"spell": running_count(change == 1)}
-    )
-    moments = moments.withColumn("change", change)
-    moments = Sequences(_FLOOR, ["moment"], crowded).scan(moments, {"on_floor": running_sum(F.col("change"))})
-    return Sequences(_FLOOR, ["countdown"], crowded).scan(moments, {"units_to_come": running_count(_opens_unit())})
+    spells = {"was_on": previous(F.col("is_on"))}, {"spell": running_count(change == 1)}
+    moments = scan(moments, [*_FLOOR, "player"], ["moment"], *spells).select("*", change.alias("change"))
+    moments = scan(moments, _FLOOR, ["moment"], {"on_floor": running_sum(F.col("change"))})
+    moments = scan(moments, _FLOOR, ["countdown"], {"units_to_come": running_count(_opens_unit())})
+    return scan(moments, _PERIOD, ["countdown"], {"points_to_come": running_sum(F.col("points"))})
 
 
 def _unit_points(moments: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def _unit_points(moments: DataFrame) -> DataFrame:
     )
 
 
-def _unit_lineups(moments: DataFrame, spread: bool) -> DataFrame:
+def _unit_lineups(moments: DataFrame) -> DataFrame:
     """The five names of each unit. A player's spell covers the units that open between entry and exit."""
     spark = moments.sparkSession
     change, to_come = F.col("change"), F.col("units_to_come")
@@ -83,26 +82,28 @@ def _unit_lineups(moments: DataFrame, spread: bool) -> DataFrame:
         )
         .where("low <= high")
     )
-    # A spell is unrolled in blocks, so that even one that lasts through millions of units fits a task.
-    block_size = max_group_rows(spark)
-    blocks = spells.withColumn("low", F.explode(F.sequence("low", "high", F.lit(block_size))))
-    if spread:
-        blocks = blocks.repartition(shuffle_width(spark), *_FLOOR, "player", "low")
+    # Units are unrolled in blocks, so that even a spell that lasts through millions of them fits a task.
+    size, block = max_group_rows(spark), F.col("block")
+    blocks = F.sequence(F.expr(f"low div {size}"), F.expr(f"high div {size}"))
+    units = F.sequence(F.greatest("low", block * size), F.least("high", (block + 1) * size - 1))
     return (
-        blocks.withColumn("unit", F.explode(F.sequence("low", F.least("high", F.col("low") + block_size - 1))))
-        .groupBy(*_FLOOR, "unit")
+        spells.withColumn("block", F.explode(blocks))
+        .repartition(shuffle_width(spark), *_FLOOR, "block")
+        .withColumn("unit", F.explode(units))
+        .groupBy(*_FLOOR, "block", "unit")
         .agg(F.array_join(F.sort_array(F.collect_list("player")), " | ").alias("lineup"))
     )
 
 
 def lineup_plus_minus(play_data: DataFrame) -> DataFrame:
     """Points scored and conceded by each lineup. A floor without exactly five players gets no credit."""
-    crowded = crowded_keys(play_data, _PERIOD)
-    moments = materialize(_follow_floors(_moments(play_data), crowded))
+    events = events_by_game(play_data.dropna(subset="period"), kinds=["shot", "free_throw", "start", "substitution"])
+    followed = _follow_floors(events.transform(_moments)).rows()
+    moments = materialize(followed.drop("moment", "countdown", "is_on", "was_on"))
     own, against = F.sum("own"), F.sum(F.col("scored") - F.col("own"))
     return (
         _unit_points(moments)
-        .join(_unit_lineups(moments, spread=crowded is not None), [*_FLOOR, "unit"])
+        .join(_unit_lineups(moments), [*_FLOOR, "unit"])
         .groupBy("team", "lineup")
         .agg(
             F.count_distinct("game_id").alias("games"),

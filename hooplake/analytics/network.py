@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hooplake.operators.graph import hops_through_groups
 from hooplake.operators.joins import lookup
 from hooplake.operators.skew import Salting, max_group_rows, shuffle_width
-from hooplake.operators.solver import solve, with_ids
+from hooplake.operators.solver import diagonal, solve, with_ids
 from hooplake.plans.boxscore import clean_boxscore
 from hooplake.scratch import materialize
 
@@ -72,14 +72,15 @@ def teammate_centrality(boxscore: DataFrame, relative_error: float = 1e-8) -> Da
     """
     pairs = materialize(teammate_pairs(boxscore).select("player_a", "player_b", "games"))
     links = pairs.toDF("player", "teammate", "games").unionByName(pairs.toDF("teammate", "player", "games"))
-    players = with_ids(links.groupBy("player").agg(F.count("*").alias("teammates"), F.sum("games").alias("shared_games")))
+    degrees = links.groupBy("player").agg(F.count("*").alias("teammates"), F.sum("games").alias("shared_games"))
+    players = with_ids(degrees)
     ids = players.select("player", "id")
     links = lookup(lookup(links, ids.toDF("player", "source"), "player"), ids.toDF("teammate", "target"), "teammate")
 
     shared_games = F.col("shared_games")
     solved = solve(
-        players.withColumns({"rhs": F.lit(1 - DAMPING), "diagonal": shared_games, "scale": shared_games}),
-        [links.withColumn("weight", -DAMPING * F.col("games"))],
+        players.withColumns({"rhs": F.lit(1 - DAMPING), "scale": shared_games}),
+        [diagonal(players, shared_games).union(links.select("source", "target", -DAMPING * F.col("games")))],
         error_bound=lambda residual: F.max(F.abs(residual)) / (1 - DAMPING),
         tolerance=relative_error,
     )

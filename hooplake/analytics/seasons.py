@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.numbers import parse_dollars, ratio_of_sums
 from hooplake.functions.times import age_in, season_end_year
+from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
-from hooplake.operators.sequences import Sequences, running_sum
-from hooplake.operators.skew import crowded_keys
+from hooplake.operators.sequences import running_sum, scan
 from hooplake.plans.boxscore import DID_NOT_DRESS, DID_NOT_PLAY, NOT_WITH_TEAM, SUSPENDED, took_part
 from hooplake.plans.games import dated_lines, game_seasons
 from hooplake.plans.players import clean_players
@@ -27,20 +27,18 @@ REASONS = {
 
 def season_totals(boxscore: DataFrame, games: DataFrame) -> DataFrame:
     """Games, minutes, scoring and shooting per player and season, playoffs included."""
-    return (
-        dated_lines(boxscore, games)
-        .groupBy("player", "season")
-        .agg(
-            F.count("PTS").alias("games"),
-            F.count_distinct("team").alias("teams"),
-            F.sum("minutes_played").alias("minutes"),
-            F.sum("PTS").alias("points"),
-            F.avg("PTS").alias("avg_points"),
-            ratio_of_sums("FG", "FGA").alias("fg_accuracy"),
-            ratio_of_sums("FG3", "FG3A").alias("three_accuracy"),
-            ratio_of_sums("FT", "FTA").alias("ft_accuracy"),
-        )
+    totals = dated_lines(boxscore, games).aggregate(
+        ["player", "season"],
+        F.count("PTS").alias("games"),
+        F.count_distinct("team").alias("teams"),
+        F.sum("minutes_played").alias("minutes"),
+        F.sum("PTS").alias("points"),
+        F.avg("PTS").alias("avg_points"),
+        ratio_of_sums("FG", "FGA").alias("fg_accuracy"),
+        ratio_of_sums("FG3", "FG3A").alias("three_accuracy"),
+        ratio_of_sums("FT", "FTA").alias("ft_accuracy"),
     )
+    return totals.rows()
 
 
 def season_lines(boxscore: DataFrame, games: DataFrame, player_info: DataFrame) -> DataFrame:
@@ -60,9 +58,9 @@ def scoring_ranks(boxscore: DataFrame, games: DataFrame) -> DataFrame:
     totals = season_totals(boxscore, games).where(F.col("games") >= REGULAR_GAMES)
     regulars = materialize(totals.select("season", "player", "games", "avg_points"))
     levels = regulars.groupBy("season", "avg_points").agg(F.count("*").alias("tied"))
-    ascending = Sequences(["season"], ["avg_points"], crowded_keys(levels, ["season"]))
+    ascending = scan(Groups.of(levels, ["season"]), ["season"], ["avg_points"], {"at_most": running_sum(F.col("tied"))})
     season_sizes = regulars.groupBy("season").agg(F.count("*").alias("ranked"))
-    standing = lookup(ascending.scan(levels, {"at_most": running_sum(F.col("tied"))}), season_sizes, "season").select(
+    standing = lookup(ascending.rows(), season_sizes, "season").select(
         "season",
         "avg_points",
         (F.col("ranked") - F.col("at_most") + 1).alias("place"),

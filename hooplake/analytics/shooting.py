@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.numbers import band_start, ratio_of_sums
-from hooplake.operators.sequences import Sequences, running_sum
-from hooplake.operators.skew import crowded_keys
-from hooplake.plans.plays import play_events
+from hooplake.operators.sequences import running_sum, scan
+from hooplake.plans.plays import events_by_game, play_events
 from hooplake.scratch import materialize
 
 # A play is clutch from the fourth period on, in the last five minutes, with the teams within five points.
@@ -38,11 +37,10 @@ def accuracy_by_distance(play_data: DataFrame, band_feet: int = 5) -> DataFrame:
 def clutch_scoring(play_data: DataFrame) -> DataFrame:
     """Each player's scoring and three-point shooting late in close games."""
     points = F.col("points")
-    attempts = play_events(play_data, kinds=["shot", "free_throw"]).where(F.isnotnull("team"))
-    attempts = attempts.drop("kind", "other_player", "feet")
-    crowded = crowded_keys(play_data, ["game_id"])
-    attempts = Sequences(["game_id"], ["play_no"], crowded).scan(attempts, {"all_points": running_sum(points)})
-    attempts = Sequences(["game_id", "team"], ["play_no"], crowded).scan(attempts, {"own_points": running_sum(points)})
+    attempts = events_by_game(play_data, kinds=["shot", "free_throw"])
+    attempts = attempts.select("game_id", "play_no", "period", "seconds_left", "team", "player", "shot_value", points)
+    attempts = scan(attempts, ["game_id"], ["play_no"], {"all_points": running_sum(points)})
+    attempts = scan(attempts, ["game_id", "team"], ["play_no"], {"own_points": running_sum(points)}).rows()
 
     margin_before = 2 * F.col("own_points") - F.col("all_points") - points
     late = (F.col("period") >= CLUTCH_PERIOD) & (F.col("seconds_left") <= CLUTCH_SECONDS)

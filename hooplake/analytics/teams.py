@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.dedupe import dedupe_by_key
+from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
-from hooplake.operators.sequences import Sequences, running_count
-from hooplake.operators.skew import crowded_keys
+from hooplake.operators.sequences import running_count, scan
 from hooplake.plans.games import game_sides, has_two_teams, is_decided
 from hooplake.scratch import materialize_measured
 
@@ -32,17 +32,14 @@ def standings(games: DataFrame) -> DataFrame:
     sides = game_sides(counted).dropna(subset=["season", "game_date"]).drop("side", "opponent")
     won = F.col("points_for") > F.col("points_against")
     team_season = ["season", "team"]
-    in_order = Sequences(team_season, ["game_date", "game_id"], crowded_keys(sides, team_season))
-    runs = (
-        in_order.scan(sides, {"losses_so_far": running_count(~won)})
-        .groupBy(*team_season, "losses_so_far")
-        .agg(
-            F.count_if(won).alias("wins"),
-            F.count_if(~won).alias("losses"),
-            F.sum("points_for").alias("points_for"),
-            F.sum("points_against").alias("points_against"),
-        )
-    )
+    in_order = scan(Groups.of(sides, team_season), team_season, ["game_date", "game_id"], {"run": running_count(~won)})
+    runs = in_order.aggregate(
+        [*team_season, "run"],
+        F.count_if(won).alias("wins"),
+        F.count_if(~won).alias("losses"),
+        F.sum("points_for").alias("points_for"),
+        F.sum("points_against").alias("points_against"),
+    ).rows()
     totals = ("wins", "losses", "points_for", "points_against")
     table = runs.groupBy(*team_season).agg(
         *(F.sum(name).alias(name) for name in totals),

@@ -7,6 +7,11 @@ HONOUR_MARKER = "*"
 NO_BREAK_SPACE = "\u00a0"
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name. A delivered header may hold dots, which `col` would take for nesting."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def blank_to_null(text: Column | str) -> Column:
     """Null for the empty string, which a CSV delivery cannot tell from a missing value."""
     return F.nullif(text, F.lit(""))

@@ -12,6 +12,7 @@ from hooplake.plans.queries import clean_boxscore, player_careers
 from hooplake.scratch import materialize, scratch_folder
 from hooplake.sources import jdbc, partitioned
 from hooplake.sources.lake import read_table, read_tables
+from hooplake.sources.trial_database import trial_database
 
 
 def _confirm_refused(second_write: Callable[[], object]) -> None:
@@ -34,10 +35,10 @@ def player_boxstats_load(spark: SparkSession, lake: str) -> DataFrame:
 
 def warehouse_database_load(spark: SparkSession, lake: str) -> DataFrame:
     """Control totals per team after loading the analysis table into a database, which refuses a second load."""
-    with warehouse.trial_database(spark) as database:
-        warehouse.load_warehouse(spark, lake, database)
+    with trial_database(spark) as database:
+        totals = warehouse.load_warehouse(spark, lake, database)
         _confirm_refused(lambda: warehouse.load_warehouse(spark, lake, database))
-        return materialize(warehouse.control_totals(warehouse.read_warehouse(spark, database)))
+        return totals
 
 
 def dashboard_refresh(spark: SparkSession, lake: str) -> DataFrame:
@@ -69,7 +70,7 @@ def boxscore_quarantine(spark: SparkSession, lake: str) -> DataFrame:
 
 def jdbc_sink(spark: SparkSession, lake: str) -> DataFrame:
     """The career table after a load into a database and a scan of it."""
-    with warehouse.trial_database(spark) as database:
+    with trial_database(spark) as database:
         jdbc.jdbc_sink(player_careers(spark, lake), database, "player_careers")
         return materialize(jdbc.jdbc_scan(spark, database, "player_careers", split_by="career_start"))
 

@@ -1,39 +1,37 @@
 """Keeps a table of current box score lines as deliveries with corrections come in."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hooplake.operators.dedupe import greatest_by_key
 from hooplake.operators.joins import sharing_key
-from hooplake.plans.boxscore import LINE_KEY, VERSION_RANK, VERSION_SCHEMA, latest_versions, lines_in_force
-from hooplake.scratch import cached
+from hooplake.plans.boxscore import LINE_KEY, VERSION_RANK, VERSION_SCHEMA, line_versions, lines_in_force
 from hooplake.sources.versioned import BatchTable
 
 
-def line_versions(spark: SparkSession, target: str) -> BatchTable:
+def winning_versions(spark: SparkSession, target: str) -> BatchTable:
     """The winning version of every line. Withdrawn lines stay, so that an older scrape cannot revive them."""
     return BatchTable(spark, target, VERSION_SCHEMA, keys=LINE_KEY, sort_by="game_id")
 
 
-def merge_versions(table: BatchTable, offered: DataFrame, same_games: Callable[[DataFrame], DataFrame]) -> None:
-    """Store those of the `offered` latest versions that are new or outrank the stored one."""
-    rank = F.struct(*VERSION_RANK)
-    stored = table.read(same_games).select(*LINE_KEY, rank.alias("stored_rank"))
-    compared = offered.join(stored, list(LINE_KEY), "left")
-    table.apply(compared.where(F.isnull("stored_rank") | (rank > F.col("stored_rank"))).drop("stored_rank"))
+def contest(stored: DataFrame, boxscore: DataFrame) -> DataFrame:
+    """Each line's winner among `stored` versions and raw rows. It `is_new` only if it outranks all stored ones."""
+    delivered = line_versions(boxscore).withColumn("is_new", F.lit(True))
+    versions = delivered.unionByName(stored.withColumn("is_new", F.lit(False)))
+    return greatest_by_key(versions, LINE_KEY, [*VERSION_RANK, ~F.col("is_new")])
 
 
 def merge_delivery(boxscore: DataFrame, target: str) -> None:
     """Merge raw box score rows into the table at `target`: insert, correct and withdraw lines.
 
-    Only changed lines are written. The outcome doesn't depend on how rows are split into deliveries or on
-    their order, so merging a delivery again changes nothing.
+    Only the delivery's games are shuffled, and only changed lines are written. The outcome doesn't depend on
+    how rows are split into deliveries or on their order, so merging a delivery again changes nothing.
     """
-    with cached(latest_versions(boxscore)) as offered:
-        merge_versions(line_versions(boxscore.sparkSession, target), offered, sharing_key(offered, "game_id"))
+    table = winning_versions(boxscore.sparkSession, target)
+    with sharing_key(boxscore, "game_id") as same_games:
+        table.apply(contest(same_games(table.history()), boxscore).where("is_new"))
 
 
 def read_current_lines(spark: SparkSession, target: str) -> DataFrame:
     """One line per player and game, as of the last merge that finished."""
-    return lines_in_force(line_versions(spark, target).read())
+    return lines_in_force(winning_versions(spark, target).read())

@@ -1,9 +1,14 @@
 """Likely scraping errors among the lines that pass every fixed rule."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.numbers import ratio_of_sums
+from hooplake.operators.columns import with_computed
+from hooplake.operators.dedupe import greatest_by_key
+from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
 from hooplake.plans.boxscore import clean_boxscore
 from hooplake.plans.games import game_seasons
@@ -17,25 +22,54 @@ WATCHED = ("FGA", "FG3A", "FTA", "TRB", "AST", "STL", "BLK", "TOV", "PF")
 CAREER_PRIOR_MINUTES = 60
 SEASON_PRIOR_MINUTES = 300
 
+# Stands in for the rate of an event that nobody has on record, so that every expected count is positive.
+_LEAST_RATE = 1e-6
 
-def _expected(stat: str, league_rate: float) -> Column:
-    """The count to expect in a line's minutes, going by the player's other lines.
+_LINE = ("player", "game_id", "team", "season", "minutes_played")
+
+
+def _valid_lines(boxscore: DataFrame, games: DataFrame) -> DataFrame:
+    """Each line that breaks no rule, once. It `teaches` the norms only if all its counts are possible."""
+    valid = clean_boxscore(with_reasons(boxscore).where("reasons = ''"), WATCHED)
+    in_season = lookup(valid, game_seasons(games), "game_id")
+    by_player = Groups.of(in_season, ["player"], counted_in=clean_boxscore(boxscore))
+    lines = by_player.transform(lambda rows: rows.distinct()).rows()
+    return lines.withColumn("teaches", F.least(*(F.coalesce(stat, F.lit(-1)) for stat in WATCHED)) >= 0)
+
+
+def _norms(lines: DataFrame) -> DataFrame:
+    """Per player and season, the totals of minutes and of every count over that season and the whole career."""
+    names = ("minutes_played", *WATCHED)
+    taught = (F.sum(F.when(F.col("teaches"), F.col(name)).otherwise(0)).alias(f"season_{name}") for name in names)
+    whole_career = {f"career_{name}": F.sum(f"season_{name}").over(Window.partitionBy("player")) for name in names}
+    return lines.groupBy("player", "season").agg(*taught).withColumns(whole_career)
 
-    The season's rate is blended with the career's and that with the league's. The line itself is left out of
-    both, so that a wild value cannot vouch for itself.
-    """
-    count, minutes = F.col(stat), F.col("minutes_played")
 
-    def rate(span: str, prior_rate: Column | float, prior_minutes: int) -> Column:
-        other_count, other_minutes = F.col(f"{span}_{stat}") - count, F.col(f"{span}_{stat}_minutes") - minutes
-        return (other_count + prior_rate * prior_minutes) / (other_minutes + prior_minutes)
+def _others(span: str, name: str, own: str) -> Column:
+    """A total without the line's own share, so that a wild value cannot vouch for itself."""
+    return F.col(f"{span}_{name}") - F.col(own) * F.col("teaches").cast("int")
 
-    return minutes * rate("season", rate("career", league_rate, CAREER_PRIOR_MINUTES), SEASON_PRIOR_MINUTES)
 
+def _counts_against_norms(lines: DataFrame, league_rates: Mapping[str, float | None]) -> DataFrame:
+    """One row per line and `stat`: the count `observed`, the count `expected` and how far they are apart.
 
-def _deviance(count: Column, expected: Column) -> Column:
-    """The Poisson deviance: near 1 for an ordinary count, and about the square of a standard score."""
-    return 2 * (F.when(count > 0, count * F.ln(count / expected)).otherwise(0) - count + expected)
+    The season's rate is blended with the career's, and that with the league's. The Poisson `deviance` is near
+    1 for an ordinary count, and about the square of a standard score.
+    """
+    fields = (
+        f"'{stat}', {stat}, season_{stat}, career_{stat}, {league_rates[stat] or _LEAST_RATE!r}D" for stat in WATCHED
+    )
+    per_stat = F.expr(f"stack({len(WATCHED)}, {', '.join(fields)})")
+    counts = lines.select("*", per_stat.alias("stat", "observed", "season_count", "career_count", "league_rate"))
+
+    rate = F.col("league_rate")
+    for span, prior_minutes in [("career", CAREER_PRIOR_MINUTES), ("season", SEASON_PRIOR_MINUTES)]:
+        other_minutes = _others(span, "minutes_played", "minutes_played")
+        rate = (_others(span, "count", "observed") + rate * prior_minutes) / (other_minutes + prior_minutes)
+    observed, expected = F.col("observed"), F.col("expected")
+    deviance = 2 * (F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0) - observed + expected)
+    counts = with_computed(counts, "expected", F.when(observed >= 0, rate * F.col("minutes_played")))
+    return counts.withColumn("deviance", deviance)
 
 
 def stat_line_anomalies(boxscore: DataFrame, games: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -43,43 +77,21 @@ def stat_line_anomalies(boxscore: DataFrame, games: DataFrame, threshold: float
 
     Each comes once, with its most surprising `stat`, that count as `observed` and `expected`, and the `score`.
     Statistics that vary more than a Poisson count are scaled down by their measured dispersion, and so are
-    the lines of players about whom little is known.
+    the lines of players about whom little is known. A negative count is impossible and always reported.
     """
-    cleaned = clean_boxscore(with_reasons(boxscore), WATCHED, keep=["reasons"]).distinct()
-    lines = materialize(cleaned).where("reasons = '' AND minutes_played > 0").drop("reasons")
-    lines = lookup(lines, game_seasons(games), "game_id")
-    # A negative count is impossible, so it is reported but teaches nothing.
-    usable = {stat: F.col(stat) >= 0 for stat in WATCHED}
-    minutes = F.col("minutes_played")
-
-    sums = {stat: F.sum(F.when(usable[stat], F.col(stat))) for stat in WATCHED}
-    sums |= {f"{stat}_minutes": F.sum(F.when(usable[stat], minutes)) for stat in WATCHED}
-    norms = lines.groupBy("player", "season").agg(*(total.alias(f"season_{name}") for name, total in sums.items()))
-    norms = norms.withColumns(
-        {f"career_{name}": F.sum(f"season_{name}").over(Window.partitionBy("player")) for name in sums}
-    )
-    norms, league = materialize_measured(
-        norms, **{stat: ratio_of_sums(f"season_{stat}", f"season_{stat}_minutes") for stat in WATCHED}
-    )
+    minutes, deviance = F.col("minutes_played"), F.col("deviance")
+    lines = materialize(_valid_lines(boxscore, games)).where(minutes > 0)
+    league = {stat: ratio_of_sums(f"season_{stat}", "season_minutes_played") for stat in WATCHED}
+    norms, league_rates = materialize_measured(_norms(lines), **league)
+    counts = _counts_against_norms(lookup(lines, norms, ["player", "season"], match_nulls=True), league_rates)
 
-    compared = lookup(lines, norms, ["player", "season"], match_nulls=True).withColumns(
-        {f"expected_{stat}": F.when(usable[stat], _expected(stat, league[stat] or 1e-6)) for stat in WATCHED}
-    )
-    deviances = {stat: _deviance(F.col(stat), F.col(f"expected_{stat}")) for stat in WATCHED}
     # The errors being looked for are left out here, or they would pass for natural variation.
-    ordinary = (F.avg(F.when(deviance < threshold**2, deviance)).alias(stat) for stat, deviance in deviances.items())
-    dispersion = compared.agg(*ordinary).first()
-
-    def finding(stat: str) -> Column:
-        doubt = 1 + 2 * minutes / (F.col(f"career_{stat}_minutes") - minutes + CAREER_PRIOR_MINUTES)
-        score = F.sqrt(F.abs(deviances[stat]) / doubt / max(dispersion[stat] or 1.0, 1.0))
-        return F.struct(
-            F.when(~usable[stat], threshold).otherwise(score).alias("score"),
-            F.lit(stat).alias("stat"),
-            F.col(stat).alias("observed"),
-            F.col(f"expected_{stat}").alias("expected"),
-        )
-
-    line = ("player", "game_id", "team", "season", "minutes_played")
-    worst = compared.select(*line, F.inline(F.array(F.greatest(*map(finding, WATCHED)))))
-    return worst.where(F.col("score") >= threshold).select(*line, "stat", "observed", "expected", "score")
+    mean_deviance = F.avg(F.when(deviance < threshold**2, deviance))
+    dispersions = dict(counts.groupBy("stat").agg(F.greatest(mean_deviance, F.lit(1.0))).collect())
+    dispersion = F.map_from_arrays(F.lit(list(WATCHED)), F.lit([dispersions.get(stat, 1.0) for stat in WATCHED]))
+
+    doubt = 1 + 2 * minutes / (_others("career", "minutes_played", "minutes_played") + CAREER_PRIOR_MINUTES)
+    surprise = F.when(deviance >= threshold**2, F.sqrt(deviance / doubt / dispersion[F.col("stat")]))
+    scored = counts.withColumn("score", F.when(F.col("observed") < 0, threshold).otherwise(surprise))
+    worst = greatest_by_key(scored.where(F.col("score") >= threshold), [*_LINE, *WATCHED], ["score", "stat"])
+    return worst.select(*_LINE, "stat", "observed", "expected", "score")

@@ -1,25 +1,41 @@
 """Forecasts for the games of the latest season, by models that learn from the seasons before it.
 
-A game's features come only from earlier dates. They are accumulated over one row per player and day, so a
-window is never longer than the calendar, however many games share a name.
+A game's features come only from earlier dates, so they are what would have been known that morning.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.models.linear import fit_linear, fit_logistic
+from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
-from hooplake.plans.boxscore import line_columns, took_part
+from hooplake.operators.sequences import EarlierTotal, with_earlier_totals
+from hooplake.plans.boxscore import line_versions
 from hooplake.plans.games import by_side, dated_lines, home_margin, is_decided
-from hooplake.scratch import materialize, materialize_measured
+from hooplake.scratch import materialize_measured
 
-_PLAYER_DAY = ["player", "game_date"]
+# How many days back each view of a player's record reaches.
+HORIZONS = {"career": None, "year": 365, "month": 30}
 
 
-def _earlier(column: str, days: int | None = None) -> Column:
-    """A daily column's total over the player's earlier days of play, or only over the last few."""
-    first = -days if days else Window.unboundedPreceding
-    return F.zeroifnull(F.sum(column).over(Window.partitionBy("player").orderBy("game_date").rowsBetween(first, -1)))
+def _with_record(lines: Groups, *columns: str) -> DataFrame:
+    """Add the player's earlier `games` and totals of `columns`, each once per horizon as `<horizon>_<column>`."""
+    totals = {
+        f"{horizon}_{column}": EarlierTotal(column, days)
+        for horizon, days in HORIZONS.items()
+        for column in ("games", *columns)
+    }
+    return with_earlier_totals(lines.select("*", F.lit(1).alias("games")), ["player"], "game_date", totals).rows()
+
+
+def _per_game(horizon: str, column: str, empty_games: float) -> Column:
+    """An average that counts some extra games with a value of 0, which keeps a short record from standing out."""
+    return F.col(f"{horizon}_{column}") / (F.col(f"{horizon}_games") + empty_games)
+
+
+def _unknown_share(horizon: str, empty_games: float) -> Column:
+    """The weight of those extra games. From it a model learns what to expect of newcomers."""
+    return empty_games / (F.col(f"{horizon}_games") + empty_games)
 
 
 def _mean(rows: DataFrame, value: Column, default: float) -> Column:
@@ -29,43 +45,38 @@ def _mean(rows: DataFrame, value: Column, default: float) -> Column:
 
 def points_forecast(boxscore: DataFrame, games: DataFrame) -> DataFrame:
     """Each player's predicted points in each game, from scoring and minutes over several horizons."""
-    lines = dated_lines(boxscore, games).dropna(subset="PTS")
-    lines = lines.select(*_PLAYER_DAY, "game_id", "season", "is_home", "PTS", "minutes_played")
-    lines, latest = materialize_measured(lines, season=F.max("season"))
-    daily = lines.groupBy(*_PLAYER_DAY).agg(
-        F.count("*").alias("games"), F.sum("PTS").alias("points"), F.sum("minutes_played").alias("minutes")
-    )
-    # Each average counts one extra game without points. The `unknown` features say how much weight that game
-    # has, so the model learns what to expect of newcomers.
-    history = {}
-    for horizon, days in {"career": None, "recent": 20, "latest": 5}.items():
-        played = _earlier("games", days) + 1
-        history |= {f"{horizon}_points": _earlier("points", days) / played, f"{horizon}_unknown": 1 / played}
-    history["recent_minutes"] = _earlier("minutes", 20) / (_earlier("games", 20) + 1)
-    known = materialize(lookup(lines, daily.withColumns(history).select(*_PLAYER_DAY, *history), _PLAYER_DAY))
-
     points, season = F.col("PTS"), F.col("season")
+    lines = dated_lines(boxscore, games).where(points.isNotNull())
+    lines = lines.select("player", "game_id", "game_date", season, "is_home", points, "minutes_played")
+    record = [f"{horizon}_{column}" for horizon in HORIZONS for column in ("games", "PTS")]
+    known = _with_record(lines, "PTS", "minutes_played")
+    known = known.select("player", "game_id", season, "is_home", points, *record, "year_minutes_played")
+    known, latest = materialize_measured(known, season=F.max(season))
+
+    features = [
+        *(_per_game(horizon, "PTS", 1) for horizon in HORIZONS),
+        *(_unknown_share(horizon, 1) for horizon in HORIZONS),
+        _per_game("year", "minutes_played", 1),
+        F.col("is_home").cast("int"),
+    ]
     training = known.where(season < latest["season"])
     baseline = _mean(training, points, default=0.0)
-    predicted = fit_linear(training, [*map(F.col, history), F.col("is_home").cast("int")], points, baseline)
+    predicted = F.greatest(fit_linear(training, features, points, baseline), F.lit(0.0))
     return known.where(season == latest["season"]).select(
-        "player",
-        "game_id",
-        points.alias("actual"),
-        baseline.alias("baseline"),
-        F.greatest(predicted, F.lit(0.0)).alias("predicted"),
+        "player", "game_id", points.alias("actual"), baseline.alias("baseline"), predicted.alias("predicted")
     )
 
 
-def _listings(boxscore: DataFrame, results: DataFrame) -> DataFrame:
+def _listings(boxscore: DataFrame, results: DataFrame) -> Groups:
     """Every name listed for a side of a game, whether or not the player took part, with how the game went."""
-    lines = boxscore.select(*line_columns(["PTS"]), took_part().alias("took_part")).dropna(subset=["player", "team"])
-    listed = lines.groupBy("game_id", "team", "player").agg(
-        F.max(F.when(F.col("took_part"), F.col("PTS"))).alias("points"), F.max("minutes_played").alias("minutes")
+    versions = line_versions(boxscore)
+    on_a_side = lookup(versions, results, "game_id", "inner").withColumn("side", by_side(1, -1)).dropna(subset="side")
+    return Groups.of(on_a_side, ["player"], counted_in=versions).aggregate(
+        ["player", "game_id", "game_date", "side"],
+        F.max(F.when(F.col("took_part"), F.col("PTS"))).alias("points"),
+        F.max("minutes_played").alias("minutes"),
+        F.max(F.col("side") * F.col("home_margin")).alias("margin"),
     )
-    on_a_side = lookup(listed, results, "game_id", "inner").withColumn("side", by_side(1, -1)).dropna(subset="side")
-    margin = (F.col("side") * F.col("home_margin")).alias("margin")
-    return on_a_side.select(*_PLAYER_DAY, "game_id", "side", "points", "minutes", margin)
 
 
 def home_win_forecast(boxscore: DataFrame, games: DataFrame) -> DataFrame:
@@ -79,28 +90,25 @@ def home_win_forecast(boxscore: DataFrame, games: DataFrame) -> DataFrame:
         home_margin().alias("home_margin"),
     )
     results = results.dropna(subset=["season", "game_date"])
-    listings = materialize(_listings(boxscore, results))
-    daily = listings.groupBy(*_PLAYER_DAY).agg(
-        F.count("*").alias("games"), *(F.sum(name).alias(name) for name in ("points", "minutes", "margin"))
-    )
-    history = {
-        "usual_points": _earlier("points") / (_earlier("games") + 0.5),
-        "usual_minutes": _earlier("minutes") / (_earlier("games") + 0.5),
-        "usual_margin": _earlier("margin") / (_earlier("games") + 8),
-        "recent_margin": _earlier("margin", 10) / (_earlier("games", 10) + 4),
-        "unknown": 0.5 / (_earlier("games") + 0.5),
+    strengths = {
+        "usual_points": _per_game("career", "points", 0.5),
+        "usual_minutes": _per_game("career", "minutes", 0.5),
+        "usual_margin": _per_game("career", "margin", 8),
+        "recent_margin": _per_game("year", "margin", 4),
+        "unknown": _unknown_share("career", 0.5),
+        "listed": F.lit(1),
     }
-    advantages = (
-        lookup(listings, daily.withColumns(history).select(*_PLAYER_DAY, *history), _PLAYER_DAY)
+    home_advantages = (
+        _with_record(_listings(boxscore, results), "points", "minutes", "margin")
         .groupBy("game_id")
-        .agg(*(F.sum(F.col("side") * F.col(name)).alias(name) for name in history), F.sum("side").alias("listed"))
+        .agg(*(F.sum(F.col("side") * strength).alias(name) for name, strength in strengths.items()))
     )
-    known, latest = materialize_measured(results.join(advantages, "game_id", "left"), season=F.max("season"))
+    known, latest = materialize_measured(results.join(home_advantages, "game_id", "left"), season=F.max("season"))
 
     home_won, season = F.col("home_margin") > 0, F.col("season")
     training = known.where(season < latest["season"])
     baseline = _mean(training, home_won, default=0.5)
-    probability = fit_logistic(training, [*map(F.col, history), F.col("listed")], home_won, baseline)
+    probability = fit_logistic(training, [F.col(name) for name in strengths], home_won, baseline)
     return known.where(season == latest["season"]).select(
         "game_id", home_won.alias("home_won"), baseline.alias("baseline"), probability.alias("probability")
     )

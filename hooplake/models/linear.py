@@ -14,7 +14,7 @@ MIN_EXAMPLES_PER_FEATURE = 5
 
 def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> DataFrame | None:
     """The training rows in MLlib's form, or None if there are too few or their labels are all alike."""
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    examples = training.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
     rows, varied = examples.agg(F.count("*"), F.min("label") < F.max("label")).first()
     return examples if varied and rows >= MIN_EXAMPLES_PER_FEATURE * len(features) else None
 

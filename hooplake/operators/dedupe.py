@@ -16,6 +16,6 @@ def dedupe_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def greatest_by_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def greatest_by_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
     """Keep the row of each key whose `columns`, compared in turn, are greatest. Nulls are lowest."""
     return dedupe_by_key(rows, keys, [F.desc_nulls_last(column) for column in columns])

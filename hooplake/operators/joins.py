@@ -1,10 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hooplake.scratch import cached
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", *, match_nulls: bool = False
@@ -27,12 +30,12 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def sharing_key(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter that narrows a large stored table to the values of `key` that occur in `batch`.
+@contextmanager
+def sharing_key(batch: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Within a `with` block, a filter that narrows a large stored table to the values of `key` in `batch`.
 
-    The batch's range of keys is measured at once. It reaches the Parquet scan, which then skips the row
-    groups and pages outside it.
+    The range of those values reaches the Parquet scan, which skips the row groups and pages outside it.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    values = batch.select(key).distinct()
-    return lambda rows: lookup(rows.where(F.col(key).between(low, high)), values, key, "semi")
+    with cached(batch.select(key).distinct()) as values:
+        low, high = values.agg(F.min(key), F.max(key)).first()
+        yield lambda rows: lookup(rows.where(F.col(key).between(low, high)), values, key, "semi")

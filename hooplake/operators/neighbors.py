@@ -72,9 +72,10 @@ def nearest_neighbors(
     """
     key_type = points.schema[key].dataType.simpleString()
     stretches = partitions_for(points.sparkSession, points.count() * curves, min_rows=5_000, max_rows=1_000_000)
+    on_curves = f"key {key_type}, point ARRAY<DOUBLE>, curve BIGINT, position BIGINT"
     proposed = (
         points.select(F.col(key).alias("key"), F.col(point).alias("point"))
-        .mapInArrow(_curve_positions(curves, seed), f"key {key_type}, point ARRAY<DOUBLE>, curve BIGINT, position BIGINT")
+        .mapInArrow(_curve_positions(curves, seed), on_curves)
         .repartitionByRange(stretches, "curve", "position", "key")
         .sortWithinPartitions("curve", "position", "key")
         .mapInArrow(_search_nearby(count, max(reach, count)), f"key {key_type}, neighbor {key_type}, distance DOUBLE")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
 from hooplake.operators.skew import shuffle_width
 from hooplake.scratch import materialize
@@ -68,60 +69,93 @@ def previous(value: Column) -> Running:
     )
 
 
+def scan(groups: Groups, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Running]) -> Groups:
+    """Add the running values of each step as new columns. A step may use those of earlier steps.
+
+    Each value of `keys`, which include the key of the `groups`, is one sequence. It ascends by `order`, which
+    must have no ties.
+    """
+    return groups.transform(
+        lambda rows: _scan_whole(rows, keys, order, steps),
+        if_crowded=lambda rows: _scan_in_slices(rows, keys, order, steps),
+    )
+
+
+def _scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Mapping[str, Running]]
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    for step in steps:
+        rows = rows.withColumns({name: running.along(window) for name, running in step.items()})
+    return rows
+
+
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Mapping[str, Running]]
+) -> DataFrame:
+    width = shuffle_width(rows.sparkSession)
+    # Range boundaries come from a sample. Storing the slices makes every later pass see the same ones.
+    rows = materialize(rows.repartitionByRange(width, *keys, *order).withColumn("_range", F.spark_partition_id()))
+    slice_key = ["_range", *keys]
+    within_slice = Window.partitionBy(*slice_key).orderBy(*order)
+    for step in steps:
+        values = {
+            name: running.merge(F.col("_carried")[name], running.along(within_slice)) for name, running in step.items()
+        }
+        carried = lookup(rows, _carried_into_slices(rows, keys, order, step), slice_key, match_nulls=True)
+        rows = carried.repartitionById(width, "_range").withColumns(values).drop("_carried")
+    return rows.drop("_range")
+
+
+def _carried_into_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Mapping[str, Running]
+) -> DataFrame:
+    """Per slice, what the earlier slices of its key come to.
+
+    There is one slice per crowded key and one more per range boundary. Both are bounded, so this is broadcast.
+    """
+    position = F.struct(*order)
+    summaries = rows.groupBy(*keys, "_range").agg(
+        *(running.summarize(running.value, position).alias(name) for name, running in step.items())
+    )
+    earlier_slices = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (running.accumulate(F.col(name)).over(earlier_slices).alias(name) for name, running in step.items())
+    return F.broadcast(summaries.select(*keys, "_range", F.struct(*carried).alias("_carried")))
+
+
 @dataclass(frozen=True)
-class Sequences:
-    """How rows form sequences: one per value of `keys`, ascending by `order`, which must have no ties.
+class EarlierTotal:
+    """The sum of `column` over all earlier dates, or only over the last so many `days`; 0 without a value."""
+
+    column: str
+    days: int | None = None
+
 
-    `crowded` is the result of `crowded_keys` for these keys or some of them. It decides only how the work is
-    spread, never the result, so it can be counted on a cheaper table, such as the raw one.
+def with_earlier_totals(groups: Groups, keys: Sequence[str], date: str, totals: Mapping[str, EarlierTotal]) -> Groups:
+    """Add `totals` over the rows of the same `keys` before each row's `date`. Rows of that date never count.
+
+    A crowded group is reduced to one row per date first, so its window is no longer than the calendar.
     """
+    by_date = Window.partitionBy(*keys).orderBy("_day")
+
+    def until(column: str, days_before: int) -> Column:
+        return F.coalesce(F.sum(column).over(by_date.rangeBetween(Window.unboundedPreceding, -days_before)), F.lit(0))
+
+    # A frame that only grows costs one addition per row, whereas a sliding one is summed afresh for each.
+    sums = {
+        name: until(total.column, 1) - (until(total.column, total.days + 1) if total.days else 0)
+        for name, total in totals.items()
+    }
+
+    def by_row(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_day", F.unix_date(date).cast("bigint")).withColumns(sums).drop("_day")
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        columns = sorted({total.column for total in totals.values()})
+        daily = rows.groupBy(*keys, date).agg(*(F.sum(column).alias(column) for column in columns))
+        return lookup(rows, by_row(daily).drop(*columns), [*keys, date], match_nulls=True)
 
-    keys: Sequence[str]
-    order: Sequence[str]
-    crowded: DataFrame | None
-
-    def scan(self, rows: DataFrame, *steps: Mapping[str, Running]) -> DataFrame:
-        """Add the running values of each step as new columns. A step may use those of earlier steps."""
-        if self.crowded is None:
-            return self._scan_whole(rows, steps)
-        crowded = self.crowded.drop("group_rows")
-        rows = materialize(rows)
-        ordinary, large = (lookup(rows, crowded, crowded.columns, how, match_nulls=True) for how in ("anti", "semi"))
-        return self._scan_whole(ordinary, steps).unionByName(self._scan_in_slices(large, steps))
-
-    def _scan_whole(self, rows: DataFrame, steps: Sequence[Mapping[str, Running]]) -> DataFrame:
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        for step in steps:
-            rows = rows.withColumns({name: running.along(window) for name, running in step.items()})
-        return rows
-
-    def _scan_in_slices(self, rows: DataFrame, steps: Sequence[Mapping[str, Running]]) -> DataFrame:
-        ranged = rows.repartitionByRange(shuffle_width(rows.sparkSession), *self.keys, *self.order)
-        # Range boundaries come from a sample. Storing the slices makes every later pass see the same ones.
-        rows = materialize(ranged.withColumn("_range", F.spark_partition_id()))
-        rows = rows.withColumn("_slice", F.struct(*self.keys, "_range"))
-        within_slice = Window.partitionBy("_slice").orderBy(*self.order)
-        for step in steps:
-            values = {
-                name: running.merge(F.col("_carried")[name], running.along(within_slice))
-                for name, running in step.items()
-            }
-            rows = rows.join(self._carried_into_slices(rows, step), "_slice").withColumns(values).drop("_carried")
-        return rows.drop("_slice", "_range")
-
-    def _carried_into_slices(self, rows: DataFrame, step: Mapping[str, Running]) -> DataFrame:
-        """Per slice, what the earlier slices of its key come to. A key has at most one slice per partition."""
-        position = F.struct(*self.order)
-        summaries = rows.groupBy("_slice").agg(
-            *(running.summarize(running.value, position).alias(name) for name, running in step.items())
-        )
-        earlier_slices = (
-            Window.partitionBy(*(F.col("_slice")[key] for key in self.keys))
-            .orderBy("_slice._range")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = (running.accumulate(F.col(name)).over(earlier_slices).alias(name) for name, running in step.items())
-        return summaries.select("_slice", F.struct(*carried).alias("_carried"))
+    return groups.transform(by_row, if_crowded=by_day)
 
 
 def trailing(

@@ -17,6 +17,11 @@ def _rows_of(names: tuple[str, str], values: list[tuple[int, int]]) -> Column:
     return F.inline(F.expr(f"array({pairs})")).alias(*names)
 
 
+def _spread(texts: DataFrame, column: str) -> DataFrame:
+    """The different texts, over all partitions however few they are, since each is about to become many rows."""
+    return texts.select(column).distinct().repartition(shuffle_width(texts.sparkSession), F.xxhash64(column))
+
+
 def _with_signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
     """Hash what lies outside each choice of two pieces, supposing these two have grown by `growths`."""
     text = F.col(column)
@@ -32,7 +37,7 @@ def _with_signatures(texts: DataFrame, column: str, growths: list[tuple[int, int
     middle = F.substr(text, start(first + 1) + shift_of_middle + 1, start(second) - start(first + 1))
     tail = F.substr(text, start(second + 1) + shift_of_tail + 1)
     return (
-        texts.repartition(shuffle_width(texts.sparkSession), column)
+        _spread(texts, column)
         .select(column, _rows_of(("first_growth", "second_growth"), growths))
         .withColumn("original_length", F.length(text).cast("bigint") - shift_of_tail)
         .select("*", _rows_of(("first", "second"), list(combinations(range(_PIECES), 2))))
@@ -48,8 +53,8 @@ def within_two_edits(queries: DataFrame, query: str, candidates: DataFrame, cand
     misses no pair, and compares only texts that already agree in about three quarters of their length.
     """
     growths = [(a, b) for a in range(-2, 3) for b in range(-2, 3) if abs(a) + abs(b) <= 2]
-    probes = _with_signatures(queries.select(query).distinct(), query, growths)
-    index = _with_signatures(candidates.select(candidate).distinct(), candidate, [(0, 0)])
+    probes = _with_signatures(queries, query, growths)
+    index = _with_signatures(candidates, candidate, [(0, 0)])
     # Spark's size estimates ignore that every text became many rows, so it must not choose a broadcast.
     return (
         probes.join(index.hint("merge"), "signature")
@@ -75,9 +80,7 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     position = F.shiftright(slot, 1)
     remainder = F.overlay(text, F.lit(""), position + 1, slot - 2 * position)
     patterns = (
-        texts.select(column)
-        .distinct()
-        .repartition(shuffle_width(texts.sparkSession), column)
+        _spread(texts, column)
         .withColumn("a", short_key(text))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
         .select("a", position.alias("position"), short_key(remainder).alias("remainder"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hooplake.operators.joins import lookup
 
 MAX_GROUP_ROWS_SETTING = "spark.hooplake.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
+DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_CROWDED_KEYS = 50_000
 
 

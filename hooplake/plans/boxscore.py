@@ -57,18 +57,22 @@ def clean_boxscore(boxscore: DataFrame, counts: Sequence[str] = COUNTS, keep: Se
     return boxscore.where(took_part()).select(*line_columns(counts), *keep)
 
 
-def latest_versions(boxscore: DataFrame) -> DataFrame:
-    """The winning scrape of each named player's line in each game, even if it says the player sat out."""
+def line_versions(boxscore: DataFrame) -> DataFrame:
+    """Every scrape of a named player's line, typed, even if it says that the player sat out."""
     named = boxscore.where(F.col("playerName") != "")
-    versions = named.select(*line_columns(), "scrapedAt", took_part().alias("took_part"))
+    return named.select(*line_columns(), "scrapedAt", took_part().alias("took_part"))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The winning version of each player's line in each game."""
     return greatest_by_key(versions, LINE_KEY, VERSION_RANK)
 
 
-def lines_in_force(versions: DataFrame) -> DataFrame:
+def lines_in_force(winners: DataFrame) -> DataFrame:
     """The lines among `latest_versions` that were not withdrawn."""
-    return versions.where("took_part").select(*LINE_COLUMNS)
+    return winners.where("took_part").drop("scrapedAt", "took_part")
 
 
 def current_lines(boxscore: DataFrame) -> DataFrame:
     """One line per player and game, with corrections applied and withdrawn lines left out."""
-    return lines_in_force(latest_versions(boxscore))
+    return lines_in_force(latest_versions(line_versions(boxscore)))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
-from hooplake.plans.boxscore import COUNTS, current_lines
+from hooplake.plans.boxscore import COUNTS, latest_versions, line_versions, lines_in_force
 
 
 def is_decided() -> Column:
@@ -51,11 +52,15 @@ def game_sides(games: DataFrame) -> DataFrame:
     )
 
 
-def dated_lines(boxscore: DataFrame, games: DataFrame) -> DataFrame:
-    """The current lines of games with a known date and season, with the side played on and the opponent."""
+def dated_lines(boxscore: DataFrame, games: DataFrame) -> Groups:
+    """The current lines of games with a known date and season, with the side played on and the opponent.
+
+    They come partitioned by player: one shuffle serves both the choice among a line's versions and whatever
+    is then worked out per player.
+    """
     schedule = games.select("game_id", "gameDate", "seasonStartYear", "homeTeam", "awayTeam")
-    dated = schedule.dropna(subset=["gameDate", "seasonStartYear"])
-    return lookup(current_lines(boxscore), dated, "game_id", "inner").select(
+    versions = line_versions(boxscore)
+    dated = lookup(versions, schedule.dropna(subset=["gameDate", "seasonStartYear"]), "game_id", "inner").select(
         "player",
         "game_id",
         "team",
@@ -65,4 +70,7 @@ def dated_lines(boxscore: DataFrame, games: DataFrame) -> DataFrame:
         F.col("seasonStartYear").alias("season"),
         by_side(True, False).alias("is_home"),
         by_side(F.col("awayTeam"), F.col("homeTeam")).alias("opponent"),
+        "scrapedAt",
+        "took_part",
     )
+    return Groups.of(dated, ["player"], counted_in=versions).transform(latest_versions).transform(lines_in_force)

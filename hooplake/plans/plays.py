@@ -1,4 +1,17 @@
-"""Typed events from the free text of the play log."""
+"""Typed events from the free text of the play log.
+
+A description is read by the first of these forms that fits it whole. A is the acting player, the shortest
+non-empty text possible, and B is the other player.
+
+    shot            A makes|misses 2|3-pt shot from N ft, optionally followed by (assist by B)
+    free_throw      A makes|misses free throw
+    start           A starts the period
+    substitution    A enters for B
+    rebound         Rebound by A
+    turnover        Turnover by A
+    foul            Foul by A
+    other           anything else
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,59 +20,108 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.functions.text import blank_to_null
 from hooplake.functions.times import clock_to_seconds
+from hooplake.operators.columns import with_computed
+from hooplake.operators.groups import Groups
 
-# The forms of a description, in the order they are tried: a phrase that each must contain, and its whole
-# pattern. The first group is always the acting player.
-FORMS = {
-    "shot": ("-pt shot from ", r"(.+?) (makes|misses) ([23])-pt shot from ([0-9]{1,3}) ft(?: \(assist by (.+)\))?"),
-    "free_throw": (" free throw", r"(.+?) (makes|misses) free throw"),
-    "start": (" starts the period", r"(.+?) starts the period"),
-    "substitution": (" enters for ", r"(.+?) enters for (.+)"),
-    "rebound": ("Rebound by ", r"Rebound by (.+)"),
-    "turnover": ("Turnover by ", r"Turnover by (.+)"),
-    "foul": ("Foul by ", r"Foul by (.+)"),
+# The phrase that every description of a kind contains.
+PHRASES = {
+    "shot": "-pt shot from ",
+    "free_throw": " free throw",
+    "start": " starts the period",
+    "substitution": " enters for ",
+    "rebound": "Rebound by ",
+    "turnover": "Turnover by ",
+    "foul": "Foul by ",
 }
+_ASSIST = " (assist by "
+# All of a shot's description after the shooter. The other forms are read without a pattern, which is faster.
+_SHOT = r"(?s)(?!\A) (?:makes|misses) [23]-pt shot from [0-9]{1,3} ft(?: \(assist by .+\))?\z"
 
+_EVENT_TYPES = {
+    "kind": "string",
+    "player": "string",
+    "other_player": "string",
+    "shot_value": "int",
+    "feet": "int",
+    "points": "int",
+}
 
-def _pattern(kind: str) -> str:
-    return rf"(?s)\A{FORMS[kind][1]}\z"
 
+def _event(**fields: Column | str | int) -> Column:
+    values = {"points": 0, **fields}
+    return F.struct(*(F.lit(values.get(name)).cast(type_name).alias(name) for name, type_name in _EVENT_TYPES.items()))
 
-def _kind() -> Column:
-    """The first form that fits. Looking for the phrase first spares most rows all but one pattern."""
-    text = F.col("description")
-    fits = (F.when(text.contains(phrase) & text.rlike(_pattern(kind)), kind) for kind, (phrase, _) in FORMS.items())
-    return F.coalesce(*fits, F.lit("other"))
 
+def _shot(text: Column, shot: Column) -> Column:
+    value = F.when(F.substring_index(shot, "-", 1).endswith("3"), 3).otherwise(2)
+    helper_at = F.locate(_ASSIST, shot) + len(_ASSIST)
+    event = _event(
+        kind="shot",
+        player=F.left(text, F.length(text) - F.length(shot)),
+        other_player=F.when(shot.endswith(")"), F.substr(shot, helper_at, F.length(shot) - helper_at)),
+        shot_value=value,
+        feet=F.substring_index(F.substring_index(shot, " ft", 1), " ", -1),
+        points=F.when(shot.startswith(" makes"), value).otherwise(0),
+    )
+    return F.when(shot != "", event)
 
-def _part(**group_by_kind: int) -> Column:
-    """The given capture group of the row's own form; null for the other kinds."""
-    parts = {kind: F.regexp_extract("description", _pattern(kind), group) for kind, group in group_by_kind.items()}
-    return F.coalesce(*(F.when(F.col("kind") == kind, part) for kind, part in parts.items()))
 
+def _closed_by(text: Column, suffix: str, **fields: str | int) -> Column:
+    player = F.left(text, F.length(text) - len(suffix))
+    return F.when(text.endswith(suffix) & (text != suffix), _event(player=player, **fields))
 
-def play_events(play_data: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
-    """One typed event per play, or only those of some `kinds`. Copies collapse before any text is parsed."""
-    plays = play_data.select("game_id", "playNo", "period", "clock", "teamName", "description")
-    if kinds:
-        plays = plays.where(reduce(or_, (F.col("description").contains(FORMS[kind][0]) for kind in kinds)))
-    # Spark would copy a plain column's patterns into any filter on it; behind a generator they run once.
-    events = plays.distinct().withColumn("kind", F.explode(F.array(_kind())))
-    if kinds:
-        events = events.where(F.col("kind").isin(*kinds))
-    shot_value = F.when(F.col("kind") == "free_throw", 1).otherwise(_part(shot=3).cast("int"))
-    return events.withColumn("shot_value", shot_value).select(
+
+def _substitution(text: Column) -> Column:
+    phrase = PHRASES["substitution"]
+    phrase_at = F.locate(phrase, text, 2)
+    leaver = F.substr(text, phrase_at + len(phrase))
+    event = _event(kind="substitution", player=F.left(text, phrase_at - 1), other_player=leaver)
+    return F.when(text.contains(phrase) & (phrase_at > 0) & (leaver != ""), event)
+
+
+def _opened_by(text: Column, kind: str) -> Column:
+    prefix = PHRASES[kind]
+    player = F.substr(text, F.lit(len(prefix) + 1))
+    return F.when(text.startswith(prefix) & (text != prefix), _event(kind=kind, player=player))
+
+
+def _first_fitting_form(text: Column, shot: Column) -> Column:
+    return F.coalesce(
+        _shot(text, shot),
+        _closed_by(text, " makes free throw", kind="free_throw", shot_value=1, points=1),
+        _closed_by(text, " misses free throw", kind="free_throw", shot_value=1),
+        _closed_by(text, PHRASES["start"], kind="start"),
+        _substitution(text),
+        *(_opened_by(text, kind) for kind in ("rebound", "turnover", "foul")),
+        _event(kind="other"),
+    )
+
+
+def parse_plays(play_data: DataFrame) -> DataFrame:
+    """One typed event per row of the play log, repeats included."""
+    text = F.col("description")
+    shot = F.when(text.contains(PHRASES["shot"]), F.regexp_extract(text, _SHOT, 0))
+    return play_data.withColumn("shot", shot).select(
         "game_id",
         F.col("playNo").alias("play_no"),
         "period",
         clock_to_seconds(F.col("clock")).alias("seconds_left"),
         F.col("teamName").alias("team"),
-        "kind",
-        _part(**dict.fromkeys(FORMS, 1)).alias("player"),
-        blank_to_null(_part(shot=5, substitution=2)).alias("other_player"),
-        "shot_value",
-        _part(shot=4).cast("int").alias("feet"),
-        F.when(_part(shot=2, free_throw=2) == "makes", F.col("shot_value")).otherwise(0).alias("points"),
+        F.inline(F.array(_first_fitting_form(text, F.col("shot")))),
     )
+
+
+def play_events(play_data: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
+    """One typed event per play, or only those of some `kinds`. Copies collapse before any text is parsed."""
+    plays = play_data.select("game_id", "playNo", "period", "clock", "teamName", "description").distinct()
+    if not kinds:
+        return parse_plays(plays)
+    may_fit = reduce(or_, (F.col("description").contains(PHRASES[kind]) for kind in kinds))
+    return parse_plays(plays.where(may_fit)).where(F.col("kind").isin(*kinds))
+
+
+def events_by_game(play_data: DataFrame, kinds: Sequence[str]) -> Groups:
+    """The `play_events` that have a team, partitioned by game."""
+    team_plays = Groups.of(play_data.dropna(subset="teamName"), ["game_id"])
+    return team_plays.transform(lambda plays: play_events(plays, kinds))

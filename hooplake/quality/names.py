@@ -88,7 +88,7 @@ def resolve_namesakes(boxscore: DataFrame, games: DataFrame, player_info: DataFr
     )
     shared_names = materialize(careers.groupBy(F.col("player").alias("playerName")).count().where("count > 1"))
     their_lines = lookup(boxscore, shared_names, "playerName", "semi")
-    played = materialize(dated_lines(their_lines, games).select("player", "game_id", "season"))
+    played = materialize(dated_lines(their_lines, games).rows().select("player", "game_id", "season"))
 
     fits = season_end_year(F.col("season")).between(F.col("career_start"), F.col("career_end"))
     choices = (

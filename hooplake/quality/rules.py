@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.numbers import parse_count
 from hooplake.functions.text import blank_to_null
+from hooplake.operators.columns import with_computed
 from hooplake.plans.boxscore import ABSENCES, COUNTS
 
 
@@ -28,4 +29,4 @@ def with_reasons(boxscore: DataFrame) -> DataFrame:
     counts = F.struct(*(parse_count(F.col(name)).alias(name) for name in COUNTS))
     broken = F.concat_ws(",", *(F.when(violated, rule) for rule, violated in _violations(F.col("_counts")).items()))
     reasons = F.when(F.col("MP").isin(*ABSENCES), "").otherwise(broken)
-    return boxscore.withColumn("_counts", counts).withColumn("reasons", reasons).drop("_counts")
+    return with_computed(with_computed(boxscore, "_counts", counts), "reasons", reasons).drop("_counts")

@@ -3,11 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from hooplake.sources.files import Location
+from hooplake.session import is_local
+from hooplake.sources.files import Location, OwnFolder
+
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -15,19 +18,39 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hooplake-"))
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return Location(spark, _enclosing_folder.get() or _shared_root(spark)).new_folder("hooplake")
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = Location(spark, _shared_root(spark)).new_folder("hooplake")
-    folder.remove_at_exit()
+    """Make a new, empty folder under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `temporary_scratch` block ends, or else until the application does.
+    """
+    folder = _new_folder(spark)
+    if _enclosing_folder.get() is None:
+        folder.remove_at_exit()
     return str(folder.location)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders and tables made within a `with` block at its end, as a long-lived job must."""
+    folder = _new_folder(spark)
+    token = _enclosing_folder.set(str(folder.location))
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(token)
+        folder.remove()
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, optionally as read by another session.
 
@@ -38,19 +61,15 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, reader: SparkSession | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """`materialize`, also returning aggregates taken over the rows in the same pass."""
     observation = Observation()
-    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), reader)
     return table, observation.get
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, also returning the number of rows."""
-    table, measured = materialize_measured(rows, rows=F.count("*"))
-    return table, measured["rows"]
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors within a `with` block. The lineage stays, so lost blocks are recomputed."""

@@ -2,30 +2,39 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Settings that are fixed once Spark has started.
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column costs more than planning a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that give way to the cluster's own.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Per-player stream state outgrows the heap long before it outgrows a disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column costs more than planning a small query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "hooplake", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `DEFAULTS`, overridden by `settings`.
+    """Start a session with `settings`, those of `spark-submit`, and defaults for what neither sets.
 
     The defaults only affect speed. The library gives the same results on any session, whatever its time
     zone or ANSI mode.
     """
-    conf = SparkConf().setAll([*DEFAULTS.items(), *(settings or {}).items()])
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for setting in _DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(setting, _DEFAULTS[setting])
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -4,51 +4,93 @@ A source is a file or a folder of part files, each with its own header.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from hooplake.sources import csv_lines
+from hooplake.sources.files import Location
+from hooplake.sources.inference import with_inferred_types
 
 CSV_SUFFIX = ".csv"
 PARQUET_SUFFIX = ".parquet"
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-READ_OPTIONS = {
-    **_DIALECT,
-    "multiLine": True,
-    "mode": "FAILFAST",
-    "enforceSchema": False,
-    "unescapedQuoteHandling": "RAISE_ERROR",
-}
+# A file of up to this size is never worth an extra pass to split it.
+MIN_SPLIT_BYTES = 2**26
+ROWS_PER_PART = 1_000_000
+
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_RECORD_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+READ_OPTIONS = {**_RECORD_OPTIONS, "header": "true", "enforceSchema": "false", "multiLine": "true"}
+
+# What errors say when the fault lies in the text rather than in the cluster.
+_BAD_HEADER = "CSV header"
+_SIGNS_OF_BAD_TEXT = ("MALFORMED_RECORD_IN_PARSING", "TextParsingException", csv_lines.MALFORMED, _BAD_HEADER)
+
+Schema = StructType | str | None
+
+
+def csv_scan(spark: SparkSession, path: str, schema: Schema = None, infer: bool = False, **csv_options) -> DataFrame:
+    """Read a CSV source. Empty fields are null. Without a `schema` every column is text, unless asked to `infer`.
+
+    A malformed record, or a header that disagrees with the schema, fails the job that reads it. A file that
+    would keep one task busy long after the others is read by `split_scan`, unless `csv_options` change the dialect.
+    """
+    if not csv_options and _has_oversized_file(spark, path):
+        rows = split_scan(spark, path, schema)
+    else:
+        rows = spark.read.options(**READ_OPTIONS | csv_options).csv(path, schema)
+    return with_inferred_types(rows) if infer and schema is None else rows
+
 
-# What Spark's errors say when the fault lies in the text rather than in the cluster.
-_SIGNS_OF_BAD_TEXT = ("MALFORMED_RECORD_IN_PARSING", "MALFORMED_CSV_RECORD", "TextParsingException", "CSV header")
+def _has_oversized_file(spark: SparkSession, path: str) -> bool:
+    sizes = [stamp.size for stamp in Location(spark, path).file_stamps()]
+    fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
+    return max(sizes, default=0) > max(MIN_SPLIT_BYTES, 2 * fair_share)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, **csv_options) -> DataFrame:
-    """Read a CSV source. Empty fields are null, and without a `schema` every column is text.
+def split_scan(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
+    """Read a CSV source with many tasks per file, although its fields may hold line feeds.
 
-    A malformed record, or a header that disagrees with the schema, fails the job that reads it.
+    One pass looks for such fields. Only if there are any are the lines shuffled to reassemble their records.
     """
-    return spark.read.options(**READ_OPTIONS | csv_options).csv(path, schema)
+    lines = csv_lines.read_lines(spark, path)
+    line_by_line = spark.read.options(**READ_OPTIONS | {"multiLine": "false"}).csv(path, schema)
+    if csv_lines.are_whole_records(lines):
+        return line_by_line
+
+    columns = line_by_line.schema
+    header = F.from_csv("text", F.lit(_as_text(columns).toDDL()), _RECORD_OPTIONS)
+    is_right_header = F.array(*(F.lower(header[name]) for name in columns.names)) == F.lit(_lowered(columns))
+    is_data = F.when(F.col("start") > 0, True).when(is_right_header, False)
+    records = csv_lines.assemble_records(lines).where(
+        is_data.otherwise(F.raise_error(f"the {_BAD_HEADER} in {path} does not match the schema"))
+    )
+    return records.select(F.inline(F.array(F.from_csv("text", F.lit(columns.toDDL()), _RECORD_OPTIONS))))
+
+
+def _as_text(columns: StructType) -> StructType:
+    return StructType([StructField(name, StringType()) for name in columns.names])
+
+
+def _lowered(columns: StructType) -> list[str]:
+    return [name.lower() for name in columns.names]
 
 
 def csv_write(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV parts from which `csv_scan` restores every value but the empty string."""
-    rows.write.mode(mode).options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+    writer = rows.write.options(**_DIALECT, header=True, maxRecordsPerFile=ROWS_PER_PART)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path, mode)
 
 
 def csv_to_parquet(
-    spark: SparkSession, source: str, schema: StructType | str | None = None, target: str | None = None, **csv_options
+    spark: SparkSession, source: str, schema: Schema = None, target: str | None = None, **scan_options
 ) -> str:
     """Convert a CSV source to a new Parquet table, by default beside it, and return the table's path."""
     source = source.rstrip("/")
     if not source.endswith(CSV_SUFFIX):
         raise ValueError(f"{source} does not end in {CSV_SUFFIX}")
     target = target or source.removesuffix(CSV_SUFFIX) + PARQUET_SUFFIX
-    csv_scan(spark, source, schema, **csv_options).write.parquet(target)
+    csv_scan(spark, source, schema, **scan_options).write.parquet(target)
     return target
 
 

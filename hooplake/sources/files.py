@@ -4,9 +4,19 @@ import contextlib
 import copy
 import os
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The file systems that move a folder in one step. Object stores copy it file by file instead.
+_RENAMING_SCHEMES = ("abfs", "abfss", "file", "hdfs", "viewfs")
+
+
+class FileStamp(NamedTuple):
+    name: str
+    size: int
+    modified_at: int
+
 
 class Location:
     """A path such as `/data/lake`, `hdfs://host/lake` or `s3a://bucket/lake`."""
@@ -46,10 +56,11 @@ class Location:
         """The sorted names in this folder; none if it doesn't exist."""
         return sorted(status.getPath().getName() for status in self._statuses())
 
-    def file_stamps(self) -> list[tuple[str, int, int]]:
-        """Name, size and modification time of this file, or of each entry of this folder."""
+    def file_stamps(self) -> list[FileStamp]:
+        """Describes this file, or each entry of this folder."""
         return sorted(
-            (status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in self._statuses()
+            FileStamp(status.getPath().getName(), status.getLen(), status.getModificationTime())
+            for status in self._statuses()
         )
 
     def _statuses(self) -> list:
@@ -92,6 +103,11 @@ class Location:
     def _local_path(self) -> str:
         return self._system.makeQualified(self._path).toUri().getPath()
 
+    def try_move(self, target: "Location") -> bool:
+        """Move this folder to `target` if nothing is there yet and the file system can do so in one step."""
+        can_move = self._system.getUri().getScheme() in _RENAMING_SCHEMES and not target.exists()
+        return can_move and self._system.rename(self._path, target._path)
+
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Make a folder with a unique name inside this one."""
         return OwnFolder(self / f"{prefix}-{uuid.uuid4().hex}")

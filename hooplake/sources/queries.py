@@ -1,20 +1,10 @@
-"""The lake's scan and sink on their own."""
+"""The lake's scan on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hooplake.scratch import scratch_folder
 from hooplake.sources import lake as lakes
 
 
 def parquet_scan(spark: SparkSession, lake: str) -> DataFrame:
     """The four raw columns that careers are made from, read without touching the others."""
     return lakes.parquet_scan(spark, lake, "player_info", ["playerName", "From", "To", "birthDate"])
-
-
-def lake_write(spark: SparkSession, lake: str) -> DataFrame:
-    """The salaries in a scratch lake, after a snapshot without repeated rows has replaced the raw one."""
-    salaries = lakes.read_table(spark, lake, "salaries")
-    copy = scratch_folder(spark)
-    lakes.lake_write(salaries, copy, "salaries")
-    lakes.lake_write(salaries.distinct(), copy, "salaries")
-    return lakes.parquet_scan(spark, copy, "salaries")

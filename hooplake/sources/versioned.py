@@ -7,13 +7,14 @@ Files are never changed or removed; those that no version in use lists can be ex
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hooplake.operators.joins import lookup
 from hooplake.sources.files import Location
 
 
@@ -74,11 +75,13 @@ class BatchTable:
         self._keys = keys
         self._sort_by = sort_by
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `narrow` picks keys early, before replaced rows are sorted out."""
-        paths = self._versions.latest().paths
-        rows = narrow(self._scan(paths)) if narrow else self._scan(paths)
-        return (self._without_replaced(rows) if len(paths) > 1 else rows).drop("_version")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._without_replaced(self._versions.latest().paths).drop("_version")
+
+    def history(self) -> DataFrame:
+        """The current rows among some of those they replaced. Unlike `read`, this is always a plain scan."""
+        return self._scan(self._versions.latest().paths).drop("_version")
 
     def apply(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Commit a batch. One whose `batch_id` is not above the last one applied is a replay and is ignored."""
@@ -102,7 +105,7 @@ class BatchTable:
             self._fold(version, len(version.paths))
 
     def _fold(self, version: Version, count: int) -> Version:
-        folded = self._without_replaced(self._scan(version.paths[-count:]))
+        folded = self._without_replaced(version.paths[-count:])
         generations = version.notes["generations"]
         return self._versions.commit(
             version,
@@ -121,8 +124,11 @@ class BatchTable:
         ordered.to(self._schema).write.parquet(self._versions.resolve(path))
         return path
 
-    def _without_replaced(self, rows: DataFrame) -> DataFrame:
-        if not self._keys:
-            return rows
+    def _without_replaced(self, paths: Sequence[str]) -> DataFrame:
+        """The oldest batch is usually most of the table, so it is only filtered by the keys of the later ones."""
+        if not self._keys or len(paths) <= 1:
+            return self._scan(paths)
+        oldest, later = self._scan(paths[:1]), self._scan(paths[1:])
+        untouched = lookup(oldest, later.select(*self._keys), self._keys, "anti", match_nulls=True)
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return untouched.unionByName(later.withColumn("_age", age).where("_age = 1").drop("_age"))

@@ -1,8 +1,11 @@
 """Reading deliveries as streams, and starting the jobs that consume them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hooplake.scratch import temporary_scratch
 from hooplake.sources.csv import READ_OPTIONS
 from hooplake.sources.schemas import SCHEMAS
 
@@ -29,3 +32,15 @@ def checkpointed(stream: DataFrame, root: str, every: str | None) -> DataStreamW
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
+
+
+def start_batches(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], root: str, every: str | None, mode: str = "append"
+) -> StreamingQuery:
+    """Hand each batch and its number to `process`, which must bear being given the last one again after a stop."""
+
+    def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            process(batch, batch_id)
+
+    return checkpointed(stream, root, every).outputMode(mode).foreachBatch(process_and_tidy).start()

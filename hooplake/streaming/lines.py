@@ -1,16 +1,17 @@
 """Streams that append box score lines to a table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hooplake.operators.joins import lookup, sharing_key
-from hooplake.plans.boxscore import LINE_COLUMNS, LINE_SCHEMA, clean_boxscore
+from hooplake.operators.joins import sharing_key
+from hooplake.plans.boxscore import LINE_COLUMNS, LINE_SCHEMA, RAW_COLUMNS, clean_boxscore
 from hooplake.plans.boxstats import BOXSTATS_SCHEMA, with_careers
 from hooplake.plans.players import player_careers
-from hooplake.scratch import cached, materialize
+from hooplake.scratch import materialize
 from hooplake.sources.partitioned import arrange, partitioned_scan
 from hooplake.sources.versioned import BatchTable
-from hooplake.streaming.feeds import checkpointed
+from hooplake.streaming.feeds import checkpointed, start_batches
 
 
 def start_boxstats(boxscore: DataFrame, player_info: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -33,6 +34,12 @@ def _distinct_lines(spark: SparkSession, root: str) -> BatchTable:
     return BatchTable(spark, f"{root}/lines", LINE_SCHEMA, sort_by="game_id")
 
 
+def _unseen(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """The different `lines` that are not among the `seen`, in one shuffle that collapses copies beforehand."""
+    both = lines.withColumn("is_seen", F.lit(False)).unionByName(seen.withColumn("is_seen", F.lit(True)))
+    return both.groupBy(*LINE_COLUMNS).agg(F.bool_or("is_seen").alias("is_seen")).where("NOT is_seen")
+
+
 def start_distinct_lines(boxscore: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Append each cleaned line the first time it is seen, however much later its copies come.
 
@@ -41,11 +48,10 @@ def start_distinct_lines(boxscore: DataFrame, root: str, every: str | None = Non
 
     def append_unseen(batch: DataFrame, _: int) -> None:
         table = _distinct_lines(batch.sparkSession, root)
-        with cached(batch.distinct()) as lines:
-            seen = table.read(sharing_key(lines, "game_id"))
-            table.apply(lookup(lines, seen, LINE_COLUMNS, "anti", match_nulls=True))
+        with sharing_key(batch, "game_id") as same_games:
+            table.apply(_unseen(clean_boxscore(batch), same_games(table.read())))
 
-    return checkpointed(clean_boxscore(boxscore), root, every).foreachBatch(append_unseen).start()
+    return start_batches(boxscore.select(*RAW_COLUMNS), append_unseen, root, every)
 
 
 def read_distinct_lines(spark: SparkSession, root: str) -> DataFrame:

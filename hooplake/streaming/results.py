@@ -9,7 +9,7 @@ from hooplake.plans.boxscore import clean_boxscore
 from hooplake.plans.games import by_side, home_margin
 from hooplake.scratch import cached
 from hooplake.sources.versioned import BatchTable
-from hooplake.streaming.feeds import checkpointed
+from hooplake.streaming.feeds import start_batches
 
 MAX_HOURS_APART = 168
 
@@ -62,19 +62,18 @@ def start_lines_with_results(
     def settle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         waiting, known = _waiting_lines(spark, root), _known_results(spark, root)
-        with cached(batch):
-            same_games = sharing_key(batch, "game_id")
+        with cached(batch), sharing_key(batch, "game_id") as same_games:
             lines = batch.where("is_line").select(*_LINE_COLUMNS)
             new_results = batch.where("NOT is_line").select(*_RESULT_COLUMNS)
-            results = known.read(same_games).unionByName(new_results)
-            pairs = _pair_up(lines, results).unionByName(_pair_up(waiting.read(same_games), new_results))
+            results = same_games(known.read()).unionByName(new_results)
+            pairs = _pair_up(lines, results).unionByName(_pair_up(same_games(waiting.read()), new_results))
             # In this order each step reads only tables that the batch has not changed yet, so a replay
             # skips the steps that were committed and gives the others the same input as before.
             _pairs(spark, root).apply(pairs, batch_id)
             waiting.apply(lookup(lines, results, "game_id", "anti"), batch_id)
             known.apply(new_results, batch_id)
 
-    return checkpointed(arrivals, root, every).foreachBatch(settle).start()
+    return start_batches(arrivals, settle, root, every)
 
 
 def read_lines_with_results(spark: SparkSession, root: str) -> DataFrame:

@@ -4,30 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup, sharing_key
-from hooplake.operators.sequences import Sequences, previous, running_sum
-from hooplake.operators.skew import crowded_keys
+from hooplake.operators.sequences import previous, running_sum, scan
 from hooplake.plans.games import by_side
-from hooplake.plans.plays import play_events
-from hooplake.scratch import cached
+from hooplake.plans.plays import parse_plays
 from hooplake.sources.versioned import BatchTable
-from hooplake.streaming.feeds import checkpointed
+from hooplake.streaming.feeds import start_batches
 
 
 def score_swings(play_data: DataFrame, games: DataFrame) -> DataFrame:
     """Per play of a known game, the `swing` it gives the home side: negative when the away side scores."""
-    points = F.col("points")
-    plays = lookup(play_events(play_data), games.select("game_id", "homeTeam", "awayTeam"), "game_id", "inner")
-    return plays.select("game_id", "play_no", (F.coalesce(by_side(1, -1), F.lit(0)) * points).alias("swing"))
+    swing = F.coalesce(by_side(1, -1), F.lit(0)) * F.col("points")
+    plays = lookup(parse_plays(play_data), games.select("game_id", "homeTeam", "awayTeam"), "game_id", "inner")
+    return plays.select("game_id", "play_no", swing.alias("swing")).distinct()
 
 
 def scoreboard(swings: DataFrame) -> DataFrame:
-    """Per game: the score, how often the lead changed sides, the largest lead and the gaps in the feed."""
+    """Per game: the score, the lead changes, the largest lead and the gaps in the feed. Repeats count once."""
     swing, lead = F.col("swing"), F.col("lead")
     leader = F.when(lead != 0, lead > 0)
-    games = Sequences(["game_id"], ["play_no"], crowded_keys(swings, ["game_id"]))
-    plays = games.scan(swings, {"lead": running_sum(swing)}, {"last_leader": previous(leader)})
-    return plays.groupBy("game_id").agg(
+    games = Groups.of(swings, ["game_id"]).transform(lambda rows: rows.distinct())
+    plays = scan(games, ["game_id"], ["play_no"], {"lead": running_sum(swing)}, {"last_leader": previous(leader)})
+    return plays.rows().groupBy("game_id").agg(
         F.sum(F.greatest(swing, F.lit(0))).alias("home_points"),
         F.sum(F.greatest(-swing, F.lit(0))).alias("away_points"),
         F.count_if(leader != F.col("last_leader")).alias("lead_changes"),
@@ -39,7 +38,7 @@ def scoreboard(swings: DataFrame) -> DataFrame:
 
 def _swings(spark: SparkSession, root: str) -> BatchTable:
     schema = "game_id BIGINT, play_no INT, swing INT"
-    return BatchTable(spark, f"{root}/swings", schema, keys=["game_id", "play_no"], sort_by="game_id")
+    return BatchTable(spark, f"{root}/swings", schema, sort_by="game_id")
 
 
 def _scoreboard(spark: SparkSession, root: str) -> BatchTable:
@@ -55,14 +54,13 @@ def start_scoreboard(play_data: DataFrame, games: DataFrame, root: str, every: s
     A late play changes every lead after it, so each batch replays its own games from their stored plays.
     """
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         swings = _swings(batch.sparkSession, root)
-        with cached(batch):
-            same_games = sharing_key(batch, "game_id")
-            swings.apply(score_swings(batch, same_games(games)))
-            _scoreboard(batch.sparkSession, root).apply(scoreboard(swings.read(same_games)))
+        with sharing_key(batch, "game_id") as same_games:
+            swings.apply(score_swings(batch, same_games(games)), batch_id)
+            _scoreboard(batch.sparkSession, root).apply(scoreboard(same_games(swings.read())), batch_id)
 
-    return checkpointed(play_data, root, every).foreachBatch(update).start()
+    return start_batches(play_data, update, root, every)
 
 
 def read_scoreboard(spark: SparkSession, root: str) -> DataFrame:

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hooplake.jobs.upsert import line_versions, merge_versions
+from hooplake.jobs.upsert import contest, winning_versions
 from hooplake.operators.joins import sharing_key
-from hooplake.plans.boxscore import RAW_COLUMNS, clean_boxscore, latest_versions, line_columns, took_part
+from hooplake.plans.boxscore import RAW_COLUMNS, clean_boxscore, line_columns, took_part
 from hooplake.plans.metrics import player_metrics
-from hooplake.scratch import cached
+from hooplake.scratch import materialize
 from hooplake.sources.versioned import BatchTable
-from hooplake.streaming.feeds import checkpointed
+from hooplake.streaming.feeds import start_batches
 
 
 def _keep_updated(aggregate: DataFrame, table: BatchTable, root: str, every: str | None) -> StreamingQuery:
     """Store the changed rows of a streaming aggregate. A replayed batch stores the same totals again."""
-    writer = checkpointed(aggregate, root, every).outputMode("update")
-    return writer.foreachBatch(lambda changed, _: table.apply(changed)).start()
+    return start_batches(aggregate, lambda changed, _: table.apply(changed), root, every, mode="update")
 
 
 def _player_metrics(spark: SparkSession, root: str) -> BatchTable:
@@ -85,18 +84,18 @@ def _total_versions(versions: DataFrame) -> DataFrame:
 def start_team_totals(boxscore: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep each team's totals per game current, taking back what later scrapes correct or withdraw.
 
-    A batch is merged into a table of current lines, and its games are totalled afresh from that table.
+    A batch is merged into a table of current lines, and its games are totalled afresh from the merged lines.
     Both steps can be repeated, so a stop between them does no harm.
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        lines = line_versions(batch.sparkSession, f"{root}/lines")
-        with cached(latest_versions(batch)) as offered:
-            same_games = sharing_key(offered, "game_id")
-            merge_versions(lines, offered, same_games)
-            _team_totals(batch.sparkSession, root).apply(_total_versions(lines.read(same_games)))
+        lines = winning_versions(batch.sparkSession, f"{root}/lines")
+        with sharing_key(batch, "game_id") as same_games:
+            winners = materialize(contest(same_games(lines.history()), batch))
+        lines.apply(winners.where("is_new"))
+        _team_totals(batch.sparkSession, root).apply(_total_versions(winners))
 
-    return checkpointed(boxscore.select(*RAW_COLUMNS, "scrapedAt"), root, every).foreachBatch(update).start()
+    return start_batches(boxscore.select(*RAW_COLUMNS, "scrapedAt"), update, root, every)
 
 
 def read_team_totals(spark: SparkSession, root: str) -> DataFrame:
