@@ -6,7 +6,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.jobs.load import IncompleteTable, write_by_team
+from hooplake.errors import IncompleteTable
+from hooplake.jobs.load import write_by_team
 from hooplake.operators.joins import lookup
 from hooplake.plans.boxscore import clean_boxscore
 from hooplake.plans.boxstats import BOXSTATS_SCHEMA, with_careers

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hooplake.errors import IncompleteTable, InvalidArgument
 from hooplake.plans.boxstats import BOXSTATS_SCHEMA, player_boxstats
 from hooplake.sources.files import Location
 from hooplake.sources.lake import read_tables
@@ -15,14 +16,10 @@ MODES = (CREATE, OVERWRITE)
 _SEAL = "_COMPLETE"
 
 
-class IncompleteTable(RuntimeError):
-    """The table is absent, or the job that wrote it did not finish."""
-
-
 def require_mode(mode: str) -> None:
     """Fail on Spark's other save modes, which would double the rows or silently skip the load."""
     if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+        raise InvalidArgument(f"mode must be one of {MODES}, not {mode!r}")
 
 
 def write_by_team(stats: DataFrame, target: str, mode: str = CREATE) -> None:

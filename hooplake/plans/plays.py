@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.times import clock_to_seconds
-from hooplake.operators.columns import with_computed
 from hooplake.operators.groups import Groups
 
 # The phrase that every description of a kind contains.

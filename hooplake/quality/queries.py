@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hooplake.quality import names, profile, reconciliation
-from hooplake.sources.lake import read_lake, read_tables
+from hooplake.quality import changes, names, profile, reconciliation
+from hooplake.sources.lake import read_lake, read_table, read_tables
 
 
 def approx_lake_profile(spark: SparkSession, lake: str) -> DataFrame:
@@ -26,6 +26,16 @@ def score_reconciliation(spark: SparkSession, lake: str) -> DataFrame:
     return reconciliation.score_reconciliation(*read_tables(spark, lake, "boxscore", "games", "play_data"))
 
 
+def shot_reconciliation(spark: SparkSession, lake: str) -> DataFrame:
+    """The players whose box score line disagrees with their shots in the play log."""
+    return reconciliation.shot_reconciliation(*read_tables(spark, lake, "boxscore", "play_data"))
+
+
+def line_corrections(spark: SparkSession, lake: str) -> DataFrame:
+    """The box score lines that a later scrape corrected, withdrew or reinstated, and how late it came."""
+    return changes.line_corrections(read_table(spark, lake, "boxscore"))
+
+
 def unmatched_players(spark: SparkSession, lake: str) -> DataFrame:
     """The box score names that get no career columns, and why."""
     return names.unmatched_players(*read_tables(spark, lake, "boxscore", "player_info"))

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.text import strip_marker
-from hooplake.plans.boxscore import current_lines
+from hooplake.operators.joins import lookup
+from hooplake.plans.boxscore import LINE_KEY, current_lines
 from hooplake.plans.games import game_sides
 from hooplake.plans.plays import play_events
 
@@ -33,6 +35,29 @@ def score_reconciliation(boxscore: DataFrame, games: DataFrame, play_data: DataF
     )
 
 
+def shot_reconciliation(boxscore: DataFrame, play_data: DataFrame) -> DataFrame:
+    """In the games that have a play log, the players whose shots, free throws or points differ from their line.
+
+    This narrows a score that doesn't add up down to the line or the plays to scrape again. A shooter who has
+    no line is listed with null box score figures.
+    """
+    logged_games = play_data.select("game_id").distinct()
+    lines = current_lines(lookup(boxscore, logged_games, "game_id", "semi"))
+    figures = {
+        "shots": ("FGA", F.count_if(F.col("kind") == "shot")),
+        "free_throws": ("FTA", F.count_if(F.col("kind") == "free_throw")),
+        "points": ("PTS", F.sum("points")),
+    }
+    boxed = lines.select(*LINE_KEY, *(F.col(count).alias(f"box_{name}") for name, (count, _) in figures.items()))
+    logged = (
+        play_events(play_data, kinds=["shot", "free_throw"])
+        .groupBy(*LINE_KEY)
+        .agg(*(total.alias(f"play_{name}") for name, (_, total) in figures.items()))
+    )
+    paired = boxed.join(logged, list(LINE_KEY), "full").fillna(0, [f"play_{name}" for name in figures])
+    return paired.where(reduce(or_, (~F.equal_null(f"box_{name}", f"play_{name}") for name in figures)))
+
+
 def _orphans(rows: DataFrame, table: str, column: str, known: DataFrame) -> DataFrame:
     """One row on how well `column` is covered by the single column of `known`. Only distinct values are joined."""
     uses = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("uses"))

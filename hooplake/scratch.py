@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hooplake.errors import JobError
 from hooplake.session import is_local
 from hooplake.sources.files import Location, OwnFolder
 
@@ -19,7 +20,7 @@ def _shared_root(spark: SparkSession) -> str:
     if root:
         return root
     if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        raise JobError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hooplake-"))
     return context.getCheckpointDir()
 

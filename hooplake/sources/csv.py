@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hooplake.errors import InvalidArgument
 from hooplake.sources import csv_lines
 from hooplake.sources.files import Location
 from hooplake.sources.inference import with_inferred_types
@@ -38,10 +39,16 @@ def csv_scan(spark: SparkSession, path: str, schema: Schema = None, infer: bool
     if not csv_options and _has_oversized_file(spark, path):
         rows = split_scan(spark, path, schema)
     else:
-        rows = spark.read.options(**READ_OPTIONS | csv_options).csv(path, schema)
+        rows = spark.read.options(**READ_OPTIONS | _line_ending(spark, path) | csv_options).csv(path, schema)
     return with_inferred_types(rows) if infer and schema is None else rows
 
 
+def _line_ending(spark: SparkSession, path: str) -> dict[str, str]:
+    """Left to detect Windows line endings by itself, Spark would also rewrite those within quoted fields."""
+    header = csv_lines.read_lines(spark, path).select("text").first()
+    return {"lineSep": "\r\n"} if header and header.text.endswith("\r") else {}
+
+
 def _has_oversized_file(spark: SparkSession, path: str) -> bool:
     sizes = [stamp.size for stamp in Location(spark, path).file_stamps()]
     fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
@@ -88,7 +95,7 @@ def csv_to_parquet(
     """Convert a CSV source to a new Parquet table, by default beside it, and return the table's path."""
     source = source.rstrip("/")
     if not source.endswith(CSV_SUFFIX):
-        raise ValueError(f"{source} does not end in {CSV_SUFFIX}")
+        raise InvalidArgument(f"{source} does not end in {CSV_SUFFIX}")
     target = target or source.removesuffix(CSV_SUFFIX) + PARQUET_SUFFIX
     csv_scan(spark, source, schema, **scan_options).write.parquet(target)
     return target

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hooplake.errors import IncompleteLake
 from hooplake.sources.files import Location
 from hooplake.sources.schemas import TABLES
 
@@ -13,10 +14,6 @@ PUBLISHING = "publishing"
 PUBLISHED = "lake-published"
 
 
-class IncompleteLake(RuntimeError):
-    """An ingest has replaced some of the lake's tables but not yet all of them."""
-
-
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 

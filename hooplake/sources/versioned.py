@@ -14,14 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hooplake.errors import ConcurrentUpdate
 from hooplake.operators.joins import lookup
 from hooplake.sources.files import Location
 
 
-class ConcurrentUpdate(RuntimeError):
-    """Another writer changed the table first. Nothing was committed, and the job can be run again."""
-
-
 @dataclass(frozen=True)
 class Version:
     number: int = 0

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hooplake.operators.skew import MAX_GROUP_ROWS_SETTING
+from hooplake.sources.schemas import TABLES
 from tests.awkward import write_awkward_lake
-from tests.support import local_session, sample_lake, settings
+from tests.support import deliver, local_session, raw, sample_lake, settings
 
 # Makes small tables take the paths meant for huge ones, on a session unlike the default.
 STRAINED = {
@@ -29,6 +30,12 @@ def awkward_lake(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return root
 
 
+@pytest.fixture(scope="session")
+def small_delivery(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A CSV delivery with the usual row of each table."""
+    return deliver({table: raw(spark, table, {}) for table in TABLES}, tmp_path_factory.mktemp("small"))
+
+
 @pytest.fixture(params=["sample", "awkward", "awkward-strained"])
 def lake(request: pytest.FixtureRequest, spark: SparkSession, awkward_lake: str) -> Iterator[str]:
     """Runs a test on the sample tables, on awkward ones, and on awkward ones with every key crowded."""

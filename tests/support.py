@@ -1,23 +1,30 @@
 """Helpers shared by the tests: a local session, small raw tables, and comparison with DuckDB."""
 
+import io
 import math
 import os
+import random
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hooplake.definitions import definition
 from hooplake.session import build_session
+from hooplake.sources.csv import csv_write
 from hooplake.sources.schemas import SCHEMAS, TABLES
 
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
+
 NOON = datetime(2021, 1, 2, 12)
 
 # What a made-up row of each table holds unless a test says otherwise.
@@ -75,6 +82,28 @@ def raw(spark: SparkSession, table: str, *rows: Mapping) -> DataFrame:
     return frame(spark, [USUAL[table] | row for row in rows], SCHEMAS[table])
 
 
+def deal(rows: DataFrame, hands: int) -> list[DataFrame]:
+    """Shuffle the rows of a small table and deal them out, so that even copies of a row are parted."""
+    deck = tuples(rows)
+    random.Random(1).shuffle(deck)
+    return [frame(rows.sparkSession, deck[hand::hands], rows.schema.toDDL()) for hand in range(hands)]
+
+
+def deliver(tables: Mapping[str, DataFrame], folder: Path) -> str:
+    """Export tables as a CSV delivery."""
+    for table, rows in tables.items():
+        csv_write(rows, f"{folder}/{table}.csv")
+    return str(folder)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, unabridged."""
+    unabridged = {"spark.sql.maxMetadataStringLength": 10_000}
+    with settings(rows.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = spark.conf.getAll

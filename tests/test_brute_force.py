@@ -8,7 +8,9 @@ import pytest
 
 from hooplake.analytics import queries as analytics
 from hooplake.models import queries as models
+from hooplake.models.ratings import MAX_DIRECT_TEAMS, team_strength
 from hooplake.quality import queries as quality
+from hooplake.sources.lake import read_table
 from tests.support import assert_rows, defined_rows, duck, tuples
 
 
@@ -69,7 +71,8 @@ def test_teammate_centrality(spark, lake):
     assert_rows(analytics.teammate_centrality(spark, lake), expected, rel_tol=1e-8)
 
 
-def test_team_strength_ratings(spark, lake):
+@pytest.mark.parametrize("max_direct_teams", [MAX_DIRECT_TEAMS, 1], ids=["direct", "iterative"])
+def test_team_strength_ratings(spark, lake, max_direct_teams):
     sides = [side for side in defined_rows(lake, "decided_sides") if side.season and side.team and side.opponent]
     sides = [side for side in sides if side.team != side.opponent]
     index = {key: number for number, key in enumerate({(side.season, side.team) for side in sides})}
@@ -82,7 +85,7 @@ def test_team_strength_ratings(spark, lake):
     ratings = np.linalg.solve(equations, 100 + margins).tolist()
 
     expected = [(*key, int(equations[own, own]) - 1, int(margins[own]), ratings[own]) for key, own in index.items()]
-    assert_rows(models.team_strength_ratings(spark, lake), expected)
+    assert_rows(team_strength(read_table(spark, lake, "games"), max_direct_teams=max_direct_teams), expected)
 
 
 def test_player_impact_ratings(spark, lake):
@@ -112,9 +115,9 @@ def _within_one_edit(short: str, long: str) -> bool:
 
 
 def test_player_identity_clusters(spark, lake):
-    everyone = " UNION ALL ".join(f"SELECT playerName FROM {table}" for table in ("boxscore", "player_info", "salaries"))
+    everyone = " UNION ALL ".join(f"SELECT playerName FROM {name}" for name in ("boxscore", "player_info", "salaries"))
     mentions = Counter(duck(lake, everyone)["playerName"].drop_null().to_pylist())
-    folded = {name: re.sub("[  ]+", " ", name.replace("*", "")).strip(" ").lower() for name in mentions}
+    folded = {name: re.sub("[ \u00a0]+", " ", name.replace("*", "")).strip(" ").lower() for name in mentions}
     groups = []
     for name in sorted(filter(folded.get, folded), key=lambda name: len(folded[name])):
         linked = [group for group in groups if any(_within_one_edit(folded[other], folded[name]) for other in group)]

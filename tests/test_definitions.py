@@ -1,12 +1,14 @@
 """Every query that SQL can state returns the same columns and rows in Spark and in DuckDB."""
 
+import re
+
 import pytest
 
 from hooplake.catalog import QUERIES
 from hooplake.definitions import defined_names, definition
 from hooplake.sources.lake import lake_write
 from hooplake.sources.schemas import TABLES
-from tests.support import assert_matches_sql, raw
+from tests.support import assert_matches_sql, plan_of, raw
 
 DEFINITION_OF = {name: name for name in sorted(defined_names() & QUERIES.keys())} | {
     "player_boxstats_load": "player_boxstats",
@@ -22,7 +24,9 @@ ROWS_ABOUT_AN_EMPTY_LAKE = {"lake_profile": 54, "approx_lake_profile": 36, "lake
 
 @pytest.mark.parametrize("name", DEFINITION_OF)
 def test_query_matches_its_definition(spark, lake, name):
-    assert_matches_sql(QUERIES[name](spark, lake), lake, definition(DEFINITION_OF[name]))
+    result = QUERIES[name](spark, lake)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, lake, definition(DEFINITION_OF[name]))
 
 
 @pytest.fixture(scope="module")

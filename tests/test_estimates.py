@@ -18,7 +18,8 @@ def _close_count(estimate: int, exact: int) -> bool:
 
 
 def test_approximate_profile(spark, lake):
-    counted = "-- uses: lake_fields\nSELECT table_name, column_name, field, count(*) FROM lake_fields WHERE is_text GROUP BY ALL"
+    counted = """-- uses: lake_fields
+        SELECT table_name, column_name, field, count(*) FROM lake_fields WHERE is_text GROUP BY ALL"""
     counts = defaultdict(Counter)
     for table, column, value, copies in tuples(duck(lake, standalone(counted))):
         counts[table, column].update({} if value is None else {value: copies})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hooplake.definitions import definition, standalone
 from hooplake.models import anomalies, game_forecasts, queries, season_forecasts, skill, styles
+from hooplake.quality.rules import with_reasons
 from hooplake.sources.lake import read_tables
 from tests.support import assert_matches_sql, assert_rows, duck, frame, raw, sample_lake, tuples
 
@@ -71,7 +72,8 @@ def _mean_log_likelihood(shooters, alpha: float, beta: float) -> float:
 
 def _assert_best_fit(shooters, alpha: float, beta: float) -> None:
     fitted_mean = alpha / (alpha + beta)
-    means = [1e-9, 1 - 1e-9, *np.linspace(0.02, 0.98, 25), *np.clip(fitted_mean + np.linspace(-0.02, 0.02, 9), 1e-9, 1 - 1e-9)]
+    nearby = np.clip(fitted_mean + np.linspace(-0.02, 0.02, 9), 1e-9, 1 - 1e-9)
+    means = [1e-9, 1 - 1e-9, *np.linspace(0.02, 0.98, 25), *nearby]
     totals = [*np.geomspace(1e-4, 1e7, 23), *(alpha + beta) * np.geomspace(0.5, 2, 7)]
     best = max(_mean_log_likelihood(shooters, mean * total, (1 - mean) * total) for mean in means for total in totals)
     assert alpha > 0 and beta > 0
@@ -134,7 +136,8 @@ SCORED_ROWS = {
         "estimated_dollars",
         "estimated_dollars BETWEEN 1 AND 1e12",
         """-- uses: salary_per_point, player_season_lines
-        SELECT player, season, dollars, exp(coalesce(avg(ln(dollars)) FILTER (NOT latest) OVER (), 0)) AS baseline_dollars
+        SELECT player, season, dollars,
+               exp(coalesce(avg(ln(dollars)) FILTER (NOT latest) OVER (), 0)) AS baseline_dollars
         FROM (SELECT pay.*, pay.season = max(pay.season) OVER () AS latest
               FROM salary_per_point AS pay
               JOIN player_season_lines AS line ON line.player = pay.player AND line.season = pay.season - 1
@@ -186,7 +189,8 @@ def test_game_forecasts_ignore_the_day_itself_and_the_future(spark):
     other_clock = F.when(from_today & F.col("MP").contains(":"), "1:00").otherwise(F.col("MP"))
     other_boxscore = boxscore.withColumns({"PTS": other_points, "MP": other_clock})
 
-    for forecast, outcome in [(game_forecasts.points_forecast, "actual"), (game_forecasts.home_win_forecast, "home_won")]:
+    outcomes = {game_forecasts.points_forecast: "actual", game_forecasts.home_win_forecast: "home_won"}
+    for forecast, outcome in outcomes.items():
         before = tuples(forecast(boxscore, games).where(until_today).drop(outcome))
         assert before
         assert_rows(forecast(other_boxscore, other_games).where(until_today).drop(outcome), before, rel_tol=1e-6)
@@ -227,8 +231,9 @@ def test_anomalies_find_planted_errors_and_little_else(spark):
     boxscore, games = read_tables(spark, sample_lake("sf0.01"), "boxscore", "games")
     # Made-up scraping error: in one game in fifty, a digit of the assists is doubled.
     slipped = F.expr("game_id % 50 = 0 AND AST RLIKE '^[2-9]$'")
-    corrupted = boxscore.withColumns({"planted": slipped, "AST": F.when(slipped, F.repeat("AST", 2)).otherwise(F.col("AST"))})
-    planted = set(tuples(anomalies.with_reasons(corrupted).where("planted AND reasons = ''").select("playerName", "game_id")))
+    assists = F.when(slipped, F.repeat("AST", 2)).otherwise(F.col("AST"))
+    corrupted = boxscore.withColumns({"planted": slipped, "AST": assists})
+    planted = set(tuples(with_reasons(corrupted).where("planted AND reasons = ''").select("playerName", "game_id")))
     flagged = set(tuples(anomalies.stat_line_anomalies(corrupted, games).select("player", "game_id")))
     assert len(planted & flagged) >= 0.9 * len(planted) > 100
     assert len(flagged - planted) <= 0.002 * boxscore.count()
