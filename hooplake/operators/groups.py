@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from hooplake.operators.joins import lookup
-from hooplake.operators.skew import crowded_keys
+from hooplake.operators.skew import straggling_keys
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -26,7 +26,7 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], counted_in: DataFrame | None = None) -> "Groups":
         """Split `rows` by the size of their group, which can be `counted_in` a table that is cheaper to read."""
-        crowded = crowded_keys(rows if counted_in is None else counted_in, keys)
+        crowded = straggling_keys(rows if counted_in is None else counted_in, keys)
         if crowded is None:
             return cls(rows.repartition(*keys))
         small, large = (lookup(rows, crowded, keys, how, match_nulls=True) for how in ("anti", "semi"))

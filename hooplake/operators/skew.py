@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +12,12 @@ MAX_GROUP_ROWS_SETTING = "spark.hooplake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_CROWDED_KEYS = 50_000
 
+# A key that doesn't delay its stage may stay in one task with up to this many times the usual rows.
+_LEEWAY = 20
+
 
 def max_group_rows(spark: SparkSession) -> int:
-    """How many rows of one key a single task may be given."""
+    """The number of rows beyond which a key counts as crowded."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
@@ -27,18 +31,32 @@ def partitions_for(spark: SparkSession, rows: int, min_rows: int, max_rows: int)
     return max(1, -(-rows // max_rows), min(spark.sparkContext.defaultParallelism, rows // min_rows))
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
+def _largest_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> pa.Table:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+    return sizes.where(F.col("group_rows") > limit).orderBy(F.desc("group_rows")).limit(MAX_CROWDED_KEYS).toArrow()
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys with more than `limit` rows, with that number as `group_rows`; None if there is no such key.
 
     This runs one pre-aggregated count over the key columns. The result is marked for broadcast, which is
     safe because it lists only the `MAX_CROWDED_KEYS` most frequent keys. A key beyond those holds less than
     one part in 50,000 of the rows, no more than a task's fair share, and is processed in the ordinary way.
     """
+    found = _largest_groups(rows, keys, limit)
+    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+
+
+def straggling_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """`crowded_keys`, or None if even the largest is under half a core's share and not worth a plan of its own."""
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    crowded = sizes.where(F.col("group_rows") > (limit or max_group_rows(spark)))
-    found = crowded.orderBy(F.desc("group_rows")).limit(MAX_CROWDED_KEYS).toArrow()
-    return F.broadcast(spark.createDataFrame(found, crowded.schema)) if found.num_rows else None
+    found = _largest_groups(rows, keys, max_group_rows(spark))
+    if found.num_rows == 0:
+        return None
+    largest, cores = found["group_rows"][0].as_py(), spark.sparkContext.defaultParallelism
+    if largest <= _LEEWAY * max_group_rows(spark) and largest <= rows.count() / cores / 2:
+        return None
+    return F.broadcast(spark.createDataFrame(found))
 
 
 class Salting:

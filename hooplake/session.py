@@ -1,7 +1,9 @@
-"""The Spark session that the command line runs on."""
+"""Starting, copying and asking about Spark sessions."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings that are fixed once Spark has started.
@@ -35,6 +37,16 @@ def build_session(name: str = "hooplake", settings: Mapping[str, str] | None = N
     return spark
 
 
+def copy_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can be changed without affecting the caller's."""
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Spark refuses settings that were fixed when it started. Both sessions share those anyway.
+        with suppress(AnalysisException):
+            session.conf.set(setting, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

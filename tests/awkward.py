@@ -17,12 +17,14 @@ TEAMS = ["Owls", "Elks", "Dun/Marrowe", "Île d'Or", "007"]
 ODD_TEAMS = [None, "", "Owls ", "OWLS", "a=b%20{c}", "__HIVE_DEFAULT_PARTITION__"]
 SURNAMES = ("Stone", "Stane", "Cole", "Ødegård")
 PLAYERS = [f"{first} {last}" for first in ("Ada", "Ben", "Cyd", "Zoé") for last in SURNAMES]
-ODD_PLAYERS = [None, "", "*", " ", "Ada Stone*", "ada  stone", "Ben\u00a0Cole", "Zoe\u0301 Cole", "🏀 Cole", "A", "Ben" * 60]
+ODD_PLAYERS = [None, "", "*", " ", "Ada Stone*", "ada  stone"]
+ODD_PLAYERS += ["Ben\u00a0Cole", "Zoe\u0301 Cole", "🏀 Cole", "A", "Ben" * 60]
 ODD_COUNTS = [None, "", " 7 ", "12.7", "-0.5", "1e1", "-3", "+2", ".5", "5."]
 ODD_COUNTS += ["7d", "NaN", "７", "\t4", "4\n", "99999999999"]
 ODD_CLOCKS = [None, "", "35", " 5:30", "1:02:30", "12:75", "0:00", "DNP", "did not play", "5:", "7:x:15", "9:30\n"]
 ODD_YEARS = [None, "", "?", "2015.0", "2147483647", "-2000000000"]
-ODD_BIRTH_DATES = [None, "", "unknown", "February 30, 1990", "MAY 09, 1991", "Mar 4, 1988", "June 1, 2030", "1990-01-01"]
+ODD_BIRTH_DATES = [None, "", "unknown", "February 30, 1990", "MAY 09, 1991"]
+ODD_BIRTH_DATES += ["Mar 4, 1988", "June 1, 2030", "1990-01-01"]
 ODD_NOTES = ["", "NULL", "# note", " padded ", 'a "quoted", word']
 ODD_NOTES += ["two\nlines", "back\\slash\\", '\\"', "long " * 5000]
 ODD_PLAYS = [None, "", "Timeout", "Foul by ", "ADA MAKES FREE THROW", "A enters for B enters for C", "Foul by A\nB"]
