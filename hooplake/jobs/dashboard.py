@@ -9,22 +9,24 @@ from hooplake.plans import metrics
 from hooplake.plans.boxscore import clean_boxscore
 from hooplake.plans.boxstats import with_careers
 from hooplake.plans.players import player_careers
+from hooplake.scratch import materialize, temporary_scratch
+from hooplake.sources.lake import read_tables
 
 EXTRACT_SCHEMA = "chart STRING, label STRING, base BIGINT, metric DOUBLE"
 
-# Each chart's metric, and which of its columns serve as label, base and value.
+# Which columns of each chart's metric serve as its label, base and value.
 CHARTS = {
-    "avg_points_per_game": (metrics.avg_points_per_game, "player", "games", "avg_points"),
-    "three_point_accuracy": (metrics.three_point_accuracy, "player", "attempted", "accuracy"),
-    "career_duration_distribution": (metrics.career_duration_distribution, "career_duration", "players", "players"),
-    "age_breakdown": (lambda stats: metrics.age_breakdown(stats, ["career_start_age"]), "age_from", "players", "share"),
+    "avg_points_per_game": ("player", "games", "avg_points"),
+    "three_point_accuracy": ("player", "attempted", "accuracy"),
+    "career_duration_distribution": ("career_duration", "players", "players"),
+    "age_breakdown": ("age_from", "players", "share"),
 }
 
 
-def chart_extract(stats: DataFrame, chart: str) -> DataFrame:
+def _extract(chart: str, points: DataFrame) -> DataFrame:
     """One chart's points, in the shape that all charts share."""
-    compute, label, base, metric = CHARTS[chart]
-    return compute(stats).select(
+    label, base, metric = CHARTS[chart]
+    return points.select(
         F.lit(chart).alias("chart"),
         F.col(label).cast("string").alias("label"),
         F.col(base).alias("base"),
@@ -33,12 +35,24 @@ def chart_extract(stats: DataFrame, chart: str) -> DataFrame:
 
 
 def publish_charts(stats: DataFrame, extracts: str) -> None:
-    """Write `<extracts>/<chart>` for every chart from the stored analysis table, replacing the previous one."""
+    """Write `<extracts>/<chart>` for every chart from the stored analysis table, replacing the previous one.
 
-    def publish(chart: str) -> None:
-        chart_extract(stats, chart).write.mode("overwrite").parquet(f"{extracts}/{chart}")
+    All charts are about players, so the table is read once, into one row per player.
+    """
+    spark = stats.sparkSession
+    with temporary_scratch(spark):
+        players = materialize(metrics.player_metrics(stats, "career_duration", "career_start_age"))
+        points = {
+            "avg_points_per_game": players,
+            "three_point_accuracy": players,
+            "career_duration_distribution": metrics.career_duration_distribution(players),
+            "age_breakdown": metrics.age_breakdown(players, ["career_start_age"]),
+        }
+
+        def publish(chart: str) -> None:
+            _extract(chart, points[chart]).write.mode("overwrite").parquet(f"{extracts}/{chart}")
 
-    for_each(stats.sparkSession, CHARTS, publish, at_once=len(CHARTS))
+        for_each(spark, CHARTS, publish, at_once=len(CHARTS))
 
 
 def read_charts(spark: SparkSession, extracts: str) -> DataFrame:
@@ -54,3 +68,8 @@ def sample_extract(boxscore: DataFrame, player_info: DataFrame, per_team: int =
     drawn = sample_per_group(clean_boxscore(boxscore), "team", per_team, seed)
     sample = with_careers(drawn, player_careers(player_info))
     return sample.select(*(name for name in sample.columns if name != "weight"), "weight")
+
+
+def write_sample_extract(spark: SparkSession, lake: str, target: str, mode: str = "errorifexists", **sampling) -> None:
+    """Store the lake's `sample_extract`."""
+    sample_extract(*read_tables(spark, lake, "boxscore", "player_info"), **sampling).write.mode(mode).parquet(target)

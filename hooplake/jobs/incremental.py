@@ -1,28 +1,30 @@
-"""Brings a stored analysis table up to date from new rows alone, instead of rebuilding it."""
+"""Brings a stored analysis table up to date from new rows alone, instead of rebuilding it.
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+Every file holds rows of many players, so replacing the files that a changed record touches would rewrite
+nearly the whole table. Instead an increment writes the new lines, and the older lines of the changed players
+with their new careers. Readers skip the superseded copies by a short list of those players. Once that list or
+the list of folders has grown too long, one increment rewrites the table and both start afresh.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.errors import IncompleteTable
 from hooplake.jobs.load import write_by_team
+from hooplake.operators.dedupe import greatest_by_key
 from hooplake.operators.joins import lookup
 from hooplake.plans.boxscore import clean_boxscore
 from hooplake.plans.boxstats import BOXSTATS_SCHEMA, with_careers
-from hooplake.plans.players import RECORD_COLUMNS, latest_records, player_records, with_career_spans
-from hooplake.scratch import materialize
+from hooplake.plans.players import RECORD_COLUMNS, player_records, with_career_spans
 from hooplake.sources.partitioned import partitioned_scan
 from hooplake.sources.versioned import Version, Versions
 
-# Each row remembers the versions that added it and last changed it, so untouched files stay valid.
-_STORED_SCHEMA = f"{BOXSTATS_SCHEMA}, inserted_in INT, updated_in INT"
+# The list of revised players is broadcast, so it is never allowed to grow beyond this.
+MAX_REVISED_PLAYERS = 500_000
+MAX_FOLDERS = 32
 
-
-def _relative(file_uri: str) -> str:
-    """A data file's path as versions list it: the write's folder, the team's folder and the file."""
-    return "/".join(unquote(part) for part in file_uri.split("/")[-3:])
+# Each row notes the table version that added it, and the one that its career columns date from.
+_STORED_SCHEMA = f"{BOXSTATS_SCHEMA}, inserted_in INT, career_from INT"
 
 
 class IncrementalBoxstats:
@@ -36,73 +38,68 @@ class IncrementalBoxstats:
     def apply(self, name: str, boxscore: DataFrame, player_info: DataFrame) -> None:
         """Apply the increment called `name`, unless it was applied before. The first one creates the table.
 
-        New lines are added. Only files that hold a player whose record changed are rewritten, and no older
-        raw row is read. Nothing is visible until the end, so a stopped call can simply be repeated.
+        No older raw row is read. Nothing is visible until the end, so a stopped call can simply be repeated.
         """
         base = self._versions.latest()
         applied = base.notes.get("increments", [])
         if name in applied:
             return
-        folder = self._versions.new_path()
-        this_version = F.lit(base.number + 1)
-
-        records = player_records(player_info)
-        if applied:
-            records = records.unionByName(self._players(base.notes["players"]))
-        latest_records(records).write.parquet(self._players_path(folder))
+        number, folder = base.number + 1, self._versions.new_path()
+        self._merged_records(base, player_info).write.parquet(self._players_path(folder))
         players = self._players(folder)
 
-        rows = with_careers(clean_boxscore(boxscore), with_career_spans(players))
-        rows = rows.withColumns({"inserted_in": this_version, "updated_in": F.lit(None).cast("int")})
-        outdated, revised = self._revise(base, players)
-        write_by_team(rows.unionByName(revised) if outdated else rows, self._versions.resolve(folder))
-
-        files = set(base.paths) - outdated | set(map(_relative, self._scan([folder]).inputFiles()))
-        self._versions.commit(base, sorted(files), increments=[*applied, name], players=folder)
+        lines = clean_boxscore(boxscore).withColumn("inserted_in", F.lit(number))
+        paths, rewritten_in = [folder], number
+        if base.paths:
+            older = self._rows(base).select(*lines.columns)
+            if self._can_append(base, players):
+                changed = F.broadcast(_revised_after(players, base.number))
+                older = lookup(older, changed, "player", "semi")
+                paths, rewritten_in = [*base.paths, folder], base.notes["rewritten_in"]
+            lines = lines.unionByName(older)
+        write_by_team(with_careers(lines, with_career_spans(players)), self._versions.resolve(folder))
+        self._versions.commit(base, paths, increments=[*applied, name], rewritten_in=rewritten_in)
 
     def read(self) -> DataFrame:
         """The table, with a `change` column that says what the latest increment did to each row."""
         version = self._versions.latest()
-        if version.number == 0:
+        if not version.paths:
             raise IncompleteTable(f"no increment has been applied at {self._target}")
         change = (
             F.when(F.col("inserted_in") == version.number, "inserted")
-            .when(F.col("updated_in") == version.number, "updated")
+            .when(F.col("career_from") == version.number, "updated")
             .otherwise("unchanged")
         )
-        return self._scan(version.paths).withColumn("change", change).drop("inserted_in", "updated_in")
-
-    def _revise(self, base: Version, players: DataFrame) -> tuple[set[str], DataFrame | None]:
-        """The files that hold a player whose record has changed, and their rows with the new careers."""
-        if not base.paths:
-            return set(), None
-        record = F.struct(*RECORD_COLUMNS)
-        changed = players.subtract(self._players(base.notes["players"]))
-        changed = materialize(changed.select("player", record.alias("new_record")))
-
-        located = self._scan(base.paths).select("player", "_metadata.file_path")
-        # One name per file: no more than Spark already holds in order to plan the scan.
-        files = lookup(located, changed, "player", "semi").select("file_path").distinct().collect()
-        outdated = {_relative(row.file_path) for row in files}
-
-        new_record = F.col("new_record")
-        differs = new_record.isNotNull() & (new_record != record)
-        revised = lookup(self._scan(sorted(outdated)), changed, "player").withColumns(
-            {
-                "updated_in": F.when(differs, base.number + 1).otherwise(F.col("updated_in")),
-                **{column: F.coalesce(new_record, record)[column] for column in RECORD_COLUMNS},
-            }
-        )
-        return outdated, with_career_spans(revised.drop("new_record"))
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return self._spark.createDataFrame([], _STORED_SCHEMA)
-        files = [self._versions.resolve(path) for path in paths]
-        return partitioned_scan(self._spark, self._versions.data, _STORED_SCHEMA, "team", files)
+        return self._rows(version).withColumn("change", change).drop("inserted_in", "career_from")
+
+    def _merged_records(self, base: Version, player_info: DataFrame) -> DataFrame:
+        """Each name's winning record and the version it first won in. One without any value is as good as none."""
+        records = player_records(player_info).dropna(subset="player").dropna("all", subset=RECORD_COLUMNS)
+        records = records.withColumn("career_from", F.lit(base.number + 1))
+        if base.paths:
+            records = records.unionByName(self._players(base.paths[-1]))
+        return greatest_by_key(records, ["player"], [*RECORD_COLUMNS, -F.col("career_from")])
+
+    def _can_append(self, base: Version, players: DataFrame) -> bool:
+        revised = _revised_after(players, base.notes["rewritten_in"])
+        return len(base.paths) < MAX_FOLDERS and revised.count() <= MAX_REVISED_PLAYERS
+
+    def _rows(self, version: Version) -> DataFrame:
+        """The stored rows without those that were written again with a newer career."""
+        folders = [self._versions.resolve(path) for path in version.paths]
+        stored = partitioned_scan(self._spark, self._versions.data, _STORED_SCHEMA, "team", folders)
+        if len(folders) == 1:
+            return stored
+        revised = _revised_after(self._players(version.paths[-1]), version.notes["rewritten_in"])
+        marked = lookup(stored, F.broadcast(revised), "player")
+        return marked.where("revised_in IS NULL OR revised_in = career_from").drop("revised_in")
 
     def _players_path(self, folder: str) -> str:
         return f"{self._target}/players/{folder}"
 
     def _players(self, folder: str) -> DataFrame:
         return self._spark.read.parquet(self._players_path(folder))
+
+
+def _revised_after(players: DataFrame, version: int) -> DataFrame:
+    return players.where(F.col("career_from") > version).select("player", F.col("career_from").alias("revised_in"))

@@ -11,7 +11,7 @@ from hooplake.plans.boxscore import LINE_SCHEMA
 from hooplake.plans.queries import clean_boxscore, player_careers
 from hooplake.scratch import materialize, scratch_folder
 from hooplake.sources import jdbc, partitioned
-from hooplake.sources.lake import read_table, read_tables
+from hooplake.sources.lake import read_table
 from hooplake.sources.trial_database import trial_database
 
 
@@ -50,7 +50,9 @@ def dashboard_refresh(spark: SparkSession, lake: str) -> DataFrame:
 
 def dashboard_sample_extract(spark: SparkSession, lake: str) -> DataFrame:
     """A weighted sample of the analysis table, 500 rows per team."""
-    return materialize(dashboard.sample_extract(*read_tables(spark, lake, "boxscore", "player_info")))
+    target = f"{scratch_folder(spark)}/sample"
+    dashboard.write_sample_extract(spark, lake, target)
+    return spark.read.parquet(target)
 
 
 def player_career_history(spark: SparkSession, lake: str) -> DataFrame:

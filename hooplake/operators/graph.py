@@ -56,7 +56,9 @@ def hops_through_groups(memberships: DataFrame, start: DataFrame) -> DataFrame:
         frontier = stored.parquet(f"{folder}/hops={hops}")
         # A neighbor of this level is in the level before, in this one, or new.
         seen = stored.parquet(*{f"{folder}/hops={max(hops - 1, 0)}", f"{folder}/hops={hops}"})
-        groups = lookup(memberships, frontier, "member", "semi").groupBy("group").agg(F.min("member").alias("via"))
+        entered = lookup(memberships, frontier, "member", "semi")
+        # Storing the groups tells Spark their size, so a narrow level doesn't shuffle the memberships at all.
+        groups = materialize(entered.groupBy("group").agg(F.min("member").alias("via")))
         neighbors = lookup(memberships, groups, "group", "inner").groupBy("member").agg(F.min("via").alias("via"))
         level = neighbors.join(seen, "member", "anti")
         if hops >= 4 and hops.bit_count() == 1:

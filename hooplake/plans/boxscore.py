@@ -63,16 +63,16 @@ def line_versions(boxscore: DataFrame) -> DataFrame:
     return named.select(*line_columns(), "scrapedAt", took_part().alias("took_part"))
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """The winning version of each player's line in each game."""
-    return greatest_by_key(versions, LINE_KEY, VERSION_RANK)
-
-
 def lines_in_force(winners: DataFrame) -> DataFrame:
-    """The lines among `latest_versions` that were not withdrawn."""
+    """The lines among the winning versions that were not withdrawn."""
     return winners.where("took_part").drop("scrapedAt", "took_part")
 
 
+def current_versions(versions: DataFrame) -> DataFrame:
+    """The winning version of each player's line in each game, unless it withdraws the line."""
+    return lines_in_force(greatest_by_key(versions, LINE_KEY, VERSION_RANK))
+
+
 def current_lines(boxscore: DataFrame) -> DataFrame:
     """One line per player and game, with corrections applied and withdrawn lines left out."""
-    return lines_in_force(latest_versions(line_versions(boxscore)))
+    return current_versions(line_versions(boxscore))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
-from hooplake.plans.boxscore import COUNTS, latest_versions, line_versions, lines_in_force
+from hooplake.plans.boxscore import COUNTS, current_versions, line_versions
 
 
 def is_decided() -> Column:
@@ -73,4 +73,4 @@ def dated_lines(boxscore: DataFrame, games: DataFrame) -> Groups:
         "scrapedAt",
         "took_part",
     )
-    return Groups.of(dated, ["player"], counted_in=versions).transform(latest_versions).transform(lines_in_force)
+    return Groups.of(dated, ["player"], counted_in=versions).transform(current_versions)

@@ -15,9 +15,9 @@ from hooplake.operators.joins import lookup
 AGE_COLUMNS = ("career_start_age", "career_end_age")
 
 
-def player_metrics(lines: DataFrame) -> DataFrame:
-    """Points per game and three-point accuracy per player. Works on streams too."""
-    return lines.groupBy("player").agg(
+def player_metrics(lines: DataFrame, *keep: str) -> DataFrame:
+    """Points per game and three-point accuracy per player, with any career columns to `keep`. Works on streams."""
+    return lines.groupBy("player", *keep).agg(
         F.count("PTS").alias("games"),
         F.avg("PTS").alias("avg_points"),
         F.sum("FG3").alias("made"),

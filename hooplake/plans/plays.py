@@ -120,7 +120,7 @@ def play_events(play_data: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
     return parse_plays(plays.where(may_fit)).where(F.col("kind").isin(*kinds))
 
 
-def events_by_game(play_data: DataFrame, kinds: Sequence[str]) -> Groups:
+def events_by_game(play_data: DataFrame, kinds: Sequence[str] = ()) -> Groups:
     """The `play_events` that have a team, partitioned by game."""
     team_plays = Groups.of(play_data.dropna(subset="teamName"), ["game_id"])
     return team_plays.transform(lambda plays: play_events(plays, kinds))

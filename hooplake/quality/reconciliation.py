@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.text import strip_marker
+from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
-from hooplake.plans.boxscore import LINE_KEY, current_lines
+from hooplake.plans.boxscore import LINE_KEY, current_lines, current_versions, line_versions
 from hooplake.plans.games import game_sides
-from hooplake.plans.plays import play_events
+from hooplake.plans.plays import events_by_game, play_events
 
 
 def score_reconciliation(boxscore: DataFrame, games: DataFrame, play_data: DataFrame) -> DataFrame:
     """Each side's listed score beside the totals of its box score lines and its plays, with a verdict."""
     side = ["game_id", "team"]
-    box_totals = current_lines(boxscore).groupBy(*side).agg(F.sum("PTS").alias("box_points"))
-    play_totals = play_events(play_data).groupBy(*side).agg(F.sum("points").alias("play_points"))
+    lines = Groups.of(line_versions(boxscore), ["game_id"]).transform(current_versions)
+    box_totals = lines.aggregate(side, F.sum("PTS").alias("box_points")).rows()
+    play_totals = events_by_game(play_data).aggregate(side, F.sum("points").alias("play_points")).rows()
     listed, box, plays = F.col("points_for"), F.col("box_points"), F.col("play_points")
     verdict = (
         F.when(listed.isNull(), "no_score")

@@ -17,6 +17,8 @@ _AT_START = {
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets Spark hash a dimension whose partitions it has measured as small, instead of sorting all the lines.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Per-player stream state outgrows the heap long before it outgrows a disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

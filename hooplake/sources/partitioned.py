@@ -43,15 +43,15 @@ def partitioned_sorted_sink(
 
 
 def partitioned_scan(
-    spark: SparkSession, path: str, schema: str, partition_by: str, files: Sequence[str] | None = None
+    spark: SparkSession, path: str, schema: str, partition_by: str, folders: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read such a table, or only some of its `files`, with the columns in the order of `schema`.
+    """Read such a table, or several in `folders` below `path`, with the columns in the order of `schema`.
 
     The schema keeps Spark from guessing that a folder name like `007` is a number. Filters on the partition
     column skip whole folders.
     """
     columns = StructType.fromDDL(schema)
-    rows = spark.read.schema(columns).option("basePath", path).parquet(*(files or [path]))
+    rows = spark.read.schema(columns).option("basePath", path).parquet(*(folders or [path]))
     folder = F.col(partition_by)
     value = F.when(folder.startswith(_ESCAPE), F.substr(folder, F.lit(len(_ESCAPE) + 1))).otherwise(folder)
     return rows.select(*(value.alias(name) if name == partition_by else name for name in columns.names))

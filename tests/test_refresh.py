@@ -101,6 +101,16 @@ def test_ingest_resumes_when_a_table_was_published_but_not_recorded(spark, small
     assert [rows.count() for rows in read_lake(spark, str(tmp_path)).values()] == [1] * 6
 
 
+def test_ingest_converts_again_what_has_expired_from_staging(spark, delivery, small_delivery, tmp_path):
+    ingest(spark, delivery, str(tmp_path))
+    with pytest.raises(Stopped):
+        ingest(spark, small_delivery, str(tmp_path), run_id="april", on_stage=_stop_at(PUBLISHING, []))
+    (staging,) = tmp_path.glob("_ingests/*/staging-*")
+    shutil.rmtree(staging)
+    ingest(spark, small_delivery, str(tmp_path), run_id="april")
+    assert [rows.count() for rows in read_lake(spark, str(tmp_path)).values()] == [1] * 6
+
+
 def test_load_needs_its_columns_and_a_safe_mode(spark, tmp_path):
     lake, target = f"{tmp_path}/lake", tmp_path / "table"
     lake_write(raw(spark, "boxscore", {}).drop("FTA"), lake, "boxscore")
