@@ -14,7 +14,7 @@ from hooplake.jobs.load import write_by_team
 from hooplake.operators.dedupe import greatest_by_key
 from hooplake.operators.joins import lookup
 from hooplake.plans.boxscore import clean_boxscore
-from hooplake.plans.boxstats import BOXSTATS_SCHEMA, with_careers
+from hooplake.plans.boxstats import BOXSTATS_SCHEMA
 from hooplake.plans.players import RECORD_COLUMNS, player_records, with_career_spans
 from hooplake.sources.partitioned import partitioned_scan
 from hooplake.sources.versioned import Version, Versions
@@ -57,7 +57,7 @@ class IncrementalBoxstats:
                 older = lookup(older, changed, "player", "semi")
                 paths, rewritten_in = [*base.paths, folder], base.notes["rewritten_in"]
             lines = lines.unionByName(older)
-        write_by_team(with_careers(lines, with_career_spans(players)), self._versions.resolve(folder))
+        write_by_team(lines, with_career_spans(players), self._versions.resolve(folder))
         self._versions.commit(base, paths, increments=[*applied, name], rewritten_in=rewritten_in)
 
     def read(self) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.errors import IncompleteTable, InvalidArgument
-from hooplake.plans.boxstats import BOXSTATS_SCHEMA, player_boxstats
+from hooplake.errors import IncompleteTable, InvalidArgument, TargetExists
+from hooplake.plans.boxscore import clean_boxscore
+from hooplake.plans.boxstats import BOXSTATS_SCHEMA, with_careers
+from hooplake.plans.players import player_careers
 from hooplake.sources.files import Location
 from hooplake.sources.lake import read_tables
 from hooplake.sources.partitioned import partitioned_scan, partitioned_sorted_sink
@@ -16,16 +18,25 @@ MODES = (CREATE, OVERWRITE)
 _SEAL = "_COMPLETE"
 
 
-def require_mode(mode: str) -> None:
-    """Fail on Spark's other save modes, which would double the rows or silently skip the load."""
+def require_writable(spark: SparkSession, target: str, mode: str) -> None:
+    """Refuse an existing target before any work is done, and the save modes that would double or skip a load."""
     if mode not in MODES:
         raise InvalidArgument(f"mode must be one of {MODES}, not {mode!r}")
+    if mode == CREATE and Location(spark, target).exists():
+        raise TargetExists(f"{target} already exists, and the job was not told to overwrite it")
 
 
-def write_by_team(stats: DataFrame, target: str, mode: str = CREATE) -> None:
-    """Write rows in the table's layout, without declaring them complete."""
-    require_mode(mode)
-    partitioned_sorted_sink(stats, target, "team", [F.desc_nulls_last("PTS")], mode=mode)
+def write_by_team(lines: DataFrame, careers: DataFrame, target: str, mode: str = CREATE) -> None:
+    """Write cleaned lines with their careers in the table's layout."""
+    require_writable(lines.sparkSession, target, mode)
+    stats = with_careers(lines, careers)
+    partitioned_sorted_sink(stats, target, "team", [F.desc_nulls_last("PTS")], mode=mode, counted_in=lines)
+
+
+def lines_and_careers(spark: SparkSession, lake: str) -> tuple[DataFrame, DataFrame]:
+    """The two cleaned tables that the analysis table joins."""
+    boxscore, player_info = read_tables(spark, lake, "boxscore", "player_info")
+    return clean_boxscore(boxscore), player_careers(player_info)
 
 
 def seal(spark: SparkSession, target: str) -> None:
@@ -39,7 +50,7 @@ def is_sealed(spark: SparkSession, target: str) -> bool:
 
 def load_boxstats(spark: SparkSession, lake: str, target: str, mode: str = CREATE) -> None:
     """Build the analysis table from the lake and store it. An existing target is refused unless overwritten."""
-    write_by_team(player_boxstats(*read_tables(spark, lake, "boxscore", "player_info")), target, mode)
+    write_by_team(*lines_and_careers(spark, lake), target, mode)
     seal(spark, target)
 
 

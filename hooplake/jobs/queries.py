@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hooplake.errors import TargetExists
 from hooplake.jobs import dashboard, history, load, quarantine, warehouse
 from hooplake.plans.boxscore import LINE_SCHEMA
 from hooplake.plans.queries import clean_boxscore, player_careers
@@ -19,7 +20,7 @@ def _confirm_refused(second_write: Callable[[], object]) -> None:
     """Check the guard that keeps a repeated load from doubling or replacing a table."""
     try:
         second_write()
-    except AnalysisException as refusal:
+    except (TargetExists, AnalysisException) as refusal:
         if "already exists" not in str(refusal):
             raise
     else:

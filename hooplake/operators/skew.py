@@ -59,6 +59,29 @@ def straggling_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(found))
 
 
+def spread_evenly(rows: DataFrame, key: str, counted_in: DataFrame, min_rows: int, max_rows: int) -> DataFrame:
+    """Shuffle `rows` into partitions of equal size, with each key in as few of them as possible.
+
+    The keys are laid end to end by their number of rows in `counted_in`, and that line is cut into equal parts.
+    Range partitioning would run the whole plan twice to sample it. Keys beyond the `MAX_CROWDED_KEYS` largest
+    are placed by their hash, which bounds the broadcast.
+    """
+    spark = rows.sparkSession
+    sizes = _largest_groups(counted_in, [key], limit=0)
+    counts = sizes["group_rows"].to_numpy()
+    total = max(int(counts.sum()), 1)
+    layout = F.broadcast(spark.createDataFrame(sizes.append_column("_start", pa.array(counts.cumsum() - counts))))
+
+    # Unlike a random number, this is the same when a lost task is run again. It parts the copies of a row as
+    # far as they come from different tasks.
+    within_key = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "group_rows")
+    position = F.coalesce(F.col("_start") + within_key, F.pmod(F.xxhash64(key), F.lit(total)))
+    partitions = partitions_for(spark, total, min_rows, max_rows)
+    part = (position / total * partitions).cast("int")
+    placed = lookup(rows, layout, key, match_nulls=True).withColumn("_part", part)
+    return placed.repartitionById(partitions, "_part").select(*rows.columns)
+
+
 class Salting:
     """Splits the keys that are crowded in `rows`, for a join that adaptive execution cannot balance.
 

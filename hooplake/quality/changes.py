@@ -10,12 +10,17 @@ from hooplake.functions.text import column_named
 from hooplake.plans.boxscore import COUNTS, LINE_KEY, VERSION_RANK, line_versions
 
 
+def _fingerprints(rows: DataFrame, names: list[str], is_new: bool) -> DataFrame:
+    """128 bits stand for each row in the shuffle. A hash skips nulls, so their places are hashed too."""
+    columns = [column_named(name) for name in names]
+    halves = (F.xxhash64(F.lit(half), *columns, *map(F.isnull, columns)).alias(half) for half in ("high", "low"))
+    return rows.select(*halves, F.lit(is_new).alias("is_new"))
+
+
 def _table_changes(table: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    is_new, before, after = F.col("_is_new"), F.col("_copies_before"), F.col("_copies_after")
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-    copies = both.groupBy(*map(column_named, old.columns)).agg(
-        F.count_if(~is_new).alias("_copies_before"), F.count_if(is_new).alias("_copies_after")
-    )
+    is_new, before, after = F.col("is_new"), F.col("before"), F.col("after")
+    both = _fingerprints(old, old.columns, is_new=False).union(_fingerprints(new, old.columns, is_new=True))
+    copies = both.groupBy("high", "low").agg(F.count_if(~is_new).alias("before"), F.count_if(is_new).alias("after"))
     kept = F.least(before, after)
     counts = {"kept_rows": kept, "added_rows": after - kept, "removed_rows": before - kept}
     totals = (F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items())

@@ -6,22 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hooplake.operators.skew import spread_evenly
+
+# The fewest and the most rows that one task sorts and writes, which also bounds the size of a file.
+MIN_TASK_ROWS = 50_000
+MAX_TASK_ROWS = 4_000_000
+
 # The folder name under which Spark files null and the empty string alike.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPE = _NULL_FOLDER + "~"
 
 
-def arrange(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Shuffle a batch or a stream for a writer that partitions by `partition_by`.
-
-    Rebalancing merges small partitions and splits large ones, so a value with a third of the rows is written
-    by many tasks into files of the advisory size. Unlike range partitioning it needs no sampling pass.
-    Text that would read back as null gets a prefix, which `partitioned_scan` takes off again.
-    """
+def with_folder_names(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Give text that would read back as null a prefix, which `partitioned_scan` takes off again."""
     value = F.col(partition_by)
     mistaken_for_null = (value == "") | value.startswith(_NULL_FOLDER)
-    folder = F.when(mistaken_for_null, F.concat(F.lit(_ESCAPE), value)).otherwise(value)
-    return rows.withColumn(partition_by, folder).hint("rebalance", partition_by)
+    return rows.withColumn(partition_by, F.when(mistaken_for_null, F.concat(F.lit(_ESCAPE), value)).otherwise(value))
 
 
 def partitioned_sorted_sink(
@@ -31,13 +31,18 @@ def partitioned_sorted_sink(
     order_by: Sequence[Column],
     compression: str = "zstd",
     mode: str = "errorifexists",
+    counted_in: DataFrame | None = None,
 ) -> None:
     """Write a table partitioned by a text column, each file sorted by `order_by`.
 
     By default an existing `path` is refused and left untouched; `overwrite` replaces all its partitions.
+
+    Every task writes the same number of rows, even if one value has a third of them. For that the values are
+    counted first, which can be done in a table that is cheaper to read, `counted_in`.
     """
+    spread = spread_evenly(rows, partition_by, rows if counted_in is None else counted_in, MIN_TASK_ROWS, MAX_TASK_ROWS)
     # The writer sorts by the partition column again, losing the order, unless that column leads the sort.
-    ordered = arrange(rows, partition_by).sortWithinPartitions(partition_by, *order_by)
+    ordered = with_folder_names(spread, partition_by).sortWithinPartitions(partition_by, *order_by)
     writer = ordered.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode=mode, partitionBy=partition_by, compression=compression)
 

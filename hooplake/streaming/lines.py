@@ -9,7 +9,7 @@ from hooplake.plans.boxscore import LINE_COLUMNS, LINE_SCHEMA, RAW_COLUMNS, clea
 from hooplake.plans.boxstats import BOXSTATS_SCHEMA, with_careers
 from hooplake.plans.players import player_careers
 from hooplake.scratch import materialize
-from hooplake.sources.partitioned import arrange, partitioned_scan
+from hooplake.sources.partitioned import partitioned_scan, with_folder_names
 from hooplake.sources.versioned import BatchTable
 from hooplake.streaming.feeds import checkpointed, start_batches
 
@@ -21,7 +21,8 @@ def start_boxstats(boxscore: DataFrame, player_info: DataFrame, root: str, every
     once, when the stream starts.
     """
     stats = with_careers(clean_boxscore(boxscore), materialize(player_careers(player_info)))
-    writer = checkpointed(arrange(stats, "team"), root, every)
+    # Rebalancing gives each team few files per batch, yet splits a team that is too large for one task.
+    writer = checkpointed(with_folder_names(stats, "team").hint("rebalance", "team"), root, every)
     return writer.start(f"{root}/player_boxstats", format="parquet", partitionBy="team", compression="zstd")
 
 

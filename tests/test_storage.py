@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hooplake.errors import ConcurrentUpdate, RunInProgress
 from hooplake.parallel import for_each
 from hooplake.scratch import materialize, scratch_folder, temporary_scratch
+from hooplake.sources import partitioned
 from hooplake.sources.files import Location
 from hooplake.sources.journal import Journal, Lease
 from hooplake.sources.lake import lake_write, parquet_scan
@@ -39,12 +40,14 @@ def test_every_team_reads_back_and_every_file_is_sorted(spark, tmp_path):
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
 
 
-def test_a_huge_team_is_written_by_several_tasks(spark, tmp_path):
-    team = "if(id % 3 = 0, 'Owls', string(id % 20)) AS team"
-    rows = spark.range(0, 200_000, 1, 8).selectExpr(team, "hash(id) AS points")
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
-        _store(rows, tmp_path / "table")
-    assert len(list(tmp_path.glob("table/team=Owls/*.parquet"))) >= 4
+@pytest.mark.parametrize("owls_points", ["hash(id)", "7"], ids=["different rows", "copies"])
+def test_a_huge_team_is_written_by_several_tasks(spark, tmp_path, monkeypatch, owls_points):
+    monkeypatch.setattr(partitioned, "MAX_TASK_ROWS", 16_000)
+    row = f"inline(array(if(id % 3 = 0, ('Owls', {owls_points}), (string(id % 20), hash(id)))))"
+    _store(spark.range(0, 192_000, 1, 128).selectExpr(row).toDF("team", "points"), tmp_path / "table")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("table/team=Owls/*.parquet")]
+    assert sum(sizes) == 64_000
+    assert len(sizes) >= 4 and max(sizes) < 24_000
 
 
 def test_a_table_is_replaced_only_when_told_and_then_whole(spark, tmp_path):
