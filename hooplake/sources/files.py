@@ -41,6 +41,10 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def scheme(self) -> str:
+        return self._system.getUri().getScheme()
+
     @property
     def parent(self) -> "Location":
         return self._at(self._system.makeQualified(self._path).getParent())
@@ -94,7 +98,7 @@ class Location:
         draft = self.parent / f".draft-{uuid.uuid4().hex}"
         draft.write_text(text)
         try:
-            if self._system.getUri().getScheme() != "file":
+            if self.scheme != "file":
                 return not self.exists() and self._system.rename(draft._path, self._path)
             # A local rename would replace the winner's file, whereas a link refuses to.
             os.link(draft._local_path(), self._local_path())
@@ -109,7 +113,7 @@ class Location:
 
     def try_move(self, target: "Location") -> bool:
         """Move this folder to `target` if nothing is there yet and the file system can do so in one step."""
-        can_move = self._system.getUri().getScheme() in _RENAMING_SCHEMES and not target.exists()
+        can_move = self.scheme in _RENAMING_SCHEMES and not target.exists()
         return can_move and self._system.rename(self._path, target._path)
 
     def new_folder(self, prefix: str) -> "OwnFolder":

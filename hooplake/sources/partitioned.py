@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hooplake.operators.skew import spread_evenly
+from hooplake.sources.files import Location
 
 # The fewest and the most rows that one task sorts and writes, which also bounds the size of a file.
 MIN_TASK_ROWS = 50_000
@@ -15,13 +16,24 @@ MAX_TASK_ROWS = 4_000_000
 # The folder name under which Spark files null and the empty string alike.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPE = _NULL_FOLDER + "~"
+_NAME_ENCODING = "sun.jnu.encoding"
 
 
-def with_folder_names(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Give text that would read back as null a prefix, which `partitioned_scan` takes off again."""
+def _takes_any_name(spark: SparkSession, path: str) -> bool:
+    """On a mounted file system, a JVM can name files beyond ASCII only if it was started in a UTF-8 locale."""
+    if Location(spark, path).scheme != "file":
+        return True
+    on_executor = spark.range(0, 1, 1, 1).selectExpr(f"reflect('java.lang.System', 'getProperty', '{_NAME_ENCODING}')")
+    return {*on_executor.first(), spark._jvm.java.lang.System.getProperty(_NAME_ENCODING)} == {"UTF-8"}
+
+
+def with_folder_names(rows: DataFrame, partition_by: str, path: str) -> DataFrame:
+    """Escape the values that cannot name a folder at `path` or would read back as null, for `partitioned_scan`."""
     value = F.col(partition_by)
-    mistaken_for_null = (value == "") | value.startswith(_NULL_FOLDER)
-    return rows.withColumn(partition_by, F.when(mistaken_for_null, F.concat(F.lit(_ESCAPE), value)).otherwise(value))
+    unfit = (value == "") | value.startswith(_NULL_FOLDER)
+    if not _takes_any_name(rows.sparkSession, path):
+        unfit |= F.octet_length(value) > F.length(value)
+    return rows.withColumn(partition_by, F.when(unfit, F.concat(F.lit(_ESCAPE), F.url_encode(value))).otherwise(value))
 
 
 def partitioned_sorted_sink(
@@ -42,7 +54,7 @@ def partitioned_sorted_sink(
     """
     spread = spread_evenly(rows, partition_by, rows if counted_in is None else counted_in, MIN_TASK_ROWS, MAX_TASK_ROWS)
     # The writer sorts by the partition column again, losing the order, unless that column leads the sort.
-    ordered = with_folder_names(spread, partition_by).sortWithinPartitions(partition_by, *order_by)
+    ordered = with_folder_names(spread, partition_by, path).sortWithinPartitions(partition_by, *order_by)
     writer = ordered.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode=mode, partitionBy=partition_by, compression=compression)
 
@@ -58,5 +70,6 @@ def partitioned_scan(
     columns = StructType.fromDDL(schema)
     rows = spark.read.schema(columns).option("basePath", path).parquet(*(folders or [path]))
     folder = F.col(partition_by)
-    value = F.when(folder.startswith(_ESCAPE), F.substr(folder, F.lit(len(_ESCAPE) + 1))).otherwise(folder)
+    unescaped = F.url_decode(F.substr(folder, F.lit(len(_ESCAPE) + 1)))
+    value = F.when(folder.startswith(_ESCAPE), unescaped).otherwise(folder)
     return rows.select(*(value.alias(name) if name == partition_by else name for name in columns.names))

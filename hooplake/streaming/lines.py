@@ -21,9 +21,10 @@ def start_boxstats(boxscore: DataFrame, player_info: DataFrame, root: str, every
     once, when the stream starts.
     """
     stats = with_careers(clean_boxscore(boxscore), materialize(player_careers(player_info)))
+    table = f"{root}/player_boxstats"
     # Rebalancing gives each team few files per batch, yet splits a team that is too large for one task.
-    writer = checkpointed(with_folder_names(stats, "team").hint("rebalance", "team"), root, every)
-    return writer.start(f"{root}/player_boxstats", format="parquet", partitionBy="team", compression="zstd")
+    writer = checkpointed(with_folder_names(stats, "team", table).hint("rebalance", "team"), root, every)
+    return writer.start(table, format="parquet", partitionBy="team", compression="zstd")
 
 
 def read_boxstats(spark: SparkSession, root: str) -> DataFrame:

@@ -29,12 +29,16 @@ def _store(rows, path, **options):
     partitioned_sorted_sink(rows, str(path), "team", [F.desc_nulls_last("points")], **options)
 
 
-def test_every_team_reads_back_and_every_file_is_sorted(spark, tmp_path):
+@pytest.mark.parametrize("ascii_only", [False, True])
+def test_every_team_reads_back_and_every_file_is_sorted(spark, tmp_path, monkeypatch, ascii_only):
+    if ascii_only:
+        monkeypatch.setattr(partitioned, "_takes_any_name", lambda *_: False)
     rows = [(team, points) for team in TEAMS + ODD_TEAMS for points in (3, None, 40, -1, 3)]
     _store(frame(spark, rows, SCHEMA).repartition(4), tmp_path / "table")
     assert_rows(partitioned_scan(spark, f"{tmp_path}/table", SCHEMA, "team"), rows)
     files = list(tmp_path.glob("table/team=*/*.parquet"))
     assert len(files) == len(TEAMS + ODD_TEAMS)
+    assert not ascii_only or all(file.parent.name.isascii() for file in files)
     for file in map(pq.ParquetFile, files):
         assert file.read()["points"].to_pylist() == [40, 3, 3, -1, None]
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
