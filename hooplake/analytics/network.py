@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.graph import hops_through_groups
+from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
-from hooplake.operators.skew import Salting, max_group_rows, shuffle_width
+from hooplake.operators.skew import Salting, crowded_keys, max_group_rows, shuffle_width
 from hooplake.operators.solver import diagonal, solve, with_ids
 from hooplake.plans.boxscore import clean_boxscore
 from hooplake.scratch import materialize
@@ -17,36 +18,50 @@ DAMPING = 0.85
 _ROSTER = ["game_id", "team"]
 
 
-def _appearances(boxscore: DataFrame) -> DataFrame:
-    return clean_boxscore(boxscore, counts=()).select(*_ROSTER, "player").dropna()
+def _spots(appearances: DataFrame) -> DataFrame:
+    """Each roster's players once, as a `spot` that also lists the name's `earlier_teams` in the same game.
+
+    Two names can be listed under several teams in one game. Counting the game only at the first team they
+    share avoids a distinct count over every pair and game.
+    """
+    same_name = Window.partitionBy("game_id", "player").orderBy("team").rowsBetween(Window.unboundedPreceding, -1)
+    spots = appearances.distinct().withColumn("teams", F.collect_list("team").over(same_name))
+    earlier_teams = F.when(F.size("teams") > 0, F.col("teams")).alias("earlier_teams")
+    return spots.select(*_ROSTER, F.struct("player", earlier_teams).alias("spot"))
+
+
+def _pairs_in_lists(spots: DataFrame) -> DataFrame:
+    """Pairs (`a`, `b`) of small rosters. Rosters that begin alike meet in one task, where their pairs add up."""
+    rosters = spots.groupBy(*_ROSTER).agg(F.sort_array(F.collect_list("spot")).alias("roster"))
+    alike = rosters.withColumn("first", F.get("roster", 0)["player"]).hint("rebalance", "team", "first")
+    later = F.slice("roster", F.col("index") + 2, F.size("roster"))
+    each_player = alike.select("*", F.posexplode("roster").alias("index", "a"))
+    return each_player.select("team", "a", F.explode(later).alias("b"))
+
+
+def _pairs_by_join(spots: DataFrame, roster_limit: int) -> DataFrame:
+    """Pairs (`a`, `b`) of rosters of any size. An oversized one is salted, since its pairs grow with its square."""
+    salting = Salting(spots, _ROSTER, roster_limit)
+    first, second = (
+        side.withColumnRenamed("spot", name).repartition(shuffle_width(spots.sparkSession), *salting.on)
+        for name, side in [("a", salting.scatter(spots, "spot")), ("b", salting.replicate(spots))]
+    )
+    return first.join(second.hint("merge"), salting.on).where("a.player < b.player").select("team", "a", "b")
 
 
 def teammate_pairs(boxscore: DataFrame) -> DataFrame:
     """Every two players who were ever on one roster, with the games and teams they shared.
 
     The pairs are the result, so they have to be formed, but each is counted in the task that forms it and
-    only the counts are shuffled. An oversized roster is salted, since its pairs grow with its square.
+    only the counts are shuffled.
     """
-    spark = boxscore.sparkSession
-    appearances = _appearances(boxscore)
-    # Two names can be listed under several teams in one game. The game counts at the first team they share,
-    # which avoids a distinct count over every pair and game.
-    spots = (
-        appearances.groupBy("game_id", "player")
-        .agg(F.sort_array(F.collect_set("team")).alias("teams"))
-        .select("*", F.posexplode("teams").alias("index", "team"))
-        .select(*_ROSTER, "player", F.when(F.col("index") > 0, F.slice("teams", 1, "index")).alias("earlier_teams"))
-    )
-    salting = Salting(appearances, _ROSTER, limit=math.isqrt(max_group_rows(spark)))
-    first, second = (
-        side.repartition(shuffle_width(spark), *salting.on)
-        for side in (salting.scatter(spots, "player"), salting.replicate(spots))
-    )
+    limit = math.isqrt(max_group_rows(boxscore.sparkSession))
+    appearances = clean_boxscore(boxscore, counts=()).select(*_ROSTER, "player").dropna()
+    games = Groups.split(appearances, ["game_id"], crowded_keys(appearances, ["game_id"], limit))
+    pairs = games.transform(_spots).transform(_pairs_in_lists, if_crowded=lambda spots: _pairs_by_join(spots, limit))
     counted_before = F.coalesce(F.arrays_overlap("a.earlier_teams", "b.earlier_teams"), F.lit(False))
     return (
-        first.alias("a")
-        .join(second.alias("b").hint("merge"), salting.on)
-        .where("a.player < b.player")
+        pairs.rows()
         .groupBy(F.col("a.player").alias("player_a"), F.col("b.player").alias("player_b"))
         .agg(F.count_if(~counted_before).alias("games"), F.count_distinct("team").alias("teams"))
     )

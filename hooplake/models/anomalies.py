@@ -1,8 +1,8 @@
 """Likely scraping errors among the lines that pass every fixed rule."""
 
-from collections.abc import Mapping
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.numbers import ratio_of_sums
@@ -13,7 +13,7 @@ from hooplake.operators.joins import lookup
 from hooplake.plans.boxscore import clean_boxscore
 from hooplake.plans.games import game_seasons
 from hooplake.quality.rules import with_reasons
-from hooplake.scratch import materialize, materialize_measured
+from hooplake.scratch import materialize
 
 # The counts of events that come at a steady rate per minute. Makes and points are tied to these by the rules.
 WATCHED = ("FGA", "FG3A", "FTA", "TRB", "AST", "STL", "BLK", "TOV", "PF")
@@ -22,6 +22,9 @@ WATCHED = ("FGA", "FG3A", "FTA", "TRB", "AST", "STL", "BLK", "TOV", "PF")
 CAREER_PRIOR_MINUTES = 60
 SEASON_PRIOR_MINUTES = 300
 
+# From this many lines on, a player's season says something about how much a count varies.
+MIN_SPREAD_LINES = 10
+
 # Stands in for the rate of an event that nobody has on record, so that every expected count is positive.
 _LEAST_RATE = 1e-6
 
@@ -38,11 +41,37 @@ def _valid_lines(boxscore: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def _norms(lines: DataFrame) -> DataFrame:
-    """Per player and season, the totals of minutes and of every count over that season and the whole career."""
+    """Per player and season, the totals of minutes and of every count over that season and the whole career.
+
+    `spread_<stat>` is Pearson's dispersion within the season: 1 if the count varies just as a Poisson count does.
+    """
+    minutes, line_count = F.col("minutes_played"), F.count_if("teaches")
+
+    def total(value: Column) -> Column:
+        return F.sum(F.when(F.col("teaches"), value).otherwise(0))
+
+    def spread(count: Column) -> Column:
+        chi_square = F.try_divide(total(count / minutes * count) * total(minutes), total(count)) - total(count)
+        return F.when(line_count >= MIN_SPREAD_LINES, chi_square / (line_count - 1))
+
     names = ("minutes_played", *WATCHED)
-    taught = (F.sum(F.when(F.col("teaches"), F.col(name)).otherwise(0)).alias(f"season_{name}") for name in names)
-    whole_career = {f"career_{name}": F.sum(f"season_{name}").over(Window.partitionBy("player")) for name in names}
-    return lines.groupBy("player", "season").agg(*taught).withColumns(whole_career)
+    seasons = lines.groupBy("player", "season").agg(
+        *(total(F.col(name)).alias(f"season_{name}") for name in names),
+        *(spread(F.col(stat)).alias(f"spread_{stat}") for stat in WATCHED),
+    )
+    whole_career = Window.partitionBy("player")
+    return seasons.withColumns({f"career_{name}": F.sum(f"season_{name}").over(whole_career) for name in names})
+
+
+def _league(norms: DataFrame) -> Row:
+    """Per count, its `rate` per minute and its `dispersion`: a median, which the errors sought cannot inflate."""
+
+    def figures(stat: str) -> Column:
+        rate = F.greatest(ratio_of_sums(f"season_{stat}", "season_minutes_played"), F.lit(_LEAST_RATE))
+        dispersion = F.greatest(F.percentile_approx(f"spread_{stat}", 0.5), F.lit(1.0))
+        return F.struct(rate.alias("rate"), F.round(dispersion, 1).alias("dispersion")).alias(stat)
+
+    return norms.agg(*map(figures, WATCHED)).first()
 
 
 def _others(span: str, name: str, own: str) -> Column:
@@ -50,26 +79,30 @@ def _others(span: str, name: str, own: str) -> Column:
     return F.col(f"{span}_{name}") - F.col(own) * F.col("teaches").cast("int")
 
 
-def _counts_against_norms(lines: DataFrame, league_rates: Mapping[str, float | None]) -> DataFrame:
-    """One row per line and `stat`: the count `observed`, the count `expected` and how far they are apart.
-
-    The season's rate is blended with the career's, and that with the league's. The Poisson `deviance` is near
-    1 for an ordinary count, and about the square of a standard score.
-    """
+def _row_per_count(lines: DataFrame, league: Row) -> DataFrame:
     fields = (
-        f"'{stat}', {stat}, season_{stat}, career_{stat}, {league_rates[stat] or _LEAST_RATE!r}D" for stat in WATCHED
+        f"'{stat}', {stat}, season_{stat}, career_{stat}, {league[stat].rate!r}D, {league[stat].dispersion!r}D"
+        for stat in WATCHED
     )
-    per_stat = F.expr(f"stack({len(WATCHED)}, {', '.join(fields)})")
-    counts = lines.select("*", per_stat.alias("stat", "observed", "season_count", "career_count", "league_rate"))
+    counts = F.expr(f"stack({len(WATCHED)}, {', '.join(fields)})")
+    return lines.select("*", counts.alias("stat", "observed", "season_count", "career_count", "rate", "dispersion"))
 
-    rate = F.col("league_rate")
+
+def _expected() -> Column:
+    """The count to expect in a line's minutes: the season's rate blended with the career's and the league's."""
+    rate = F.col("rate")
     for span, prior_minutes in [("career", CAREER_PRIOR_MINUTES), ("season", SEASON_PRIOR_MINUTES)]:
         other_minutes = _others(span, "minutes_played", "minutes_played")
         rate = (_others(span, "count", "observed") + rate * prior_minutes) / (other_minutes + prior_minutes)
-    observed, expected = F.col("observed"), F.col("expected")
+    return F.when(F.col("observed") >= 0, rate * F.col("minutes_played"))
+
+
+def _surprise() -> Column:
+    """The root of the Poisson deviance, which behaves like a standard score, scaled down for doubt."""
+    observed, expected, minutes = F.col("observed"), F.col("expected"), F.col("minutes_played")
     deviance = 2 * (F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0) - observed + expected)
-    counts = with_computed(counts, "expected", F.when(observed >= 0, rate * F.col("minutes_played")))
-    return counts.withColumn("deviance", deviance)
+    doubt = 1 + 2 * minutes / (_others("career", "minutes_played", "minutes_played") + CAREER_PRIOR_MINUTES)
+    return F.sqrt(F.abs(deviance) / doubt / F.col("dispersion"))
 
 
 def stat_line_anomalies(boxscore: DataFrame, games: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -79,19 +112,11 @@ def stat_line_anomalies(boxscore: DataFrame, games: DataFrame, threshold: float
     Statistics that vary more than a Poisson count are scaled down by their measured dispersion, and so are
     the lines of players about whom little is known. A negative count is impossible and always reported.
     """
-    minutes, deviance = F.col("minutes_played"), F.col("deviance")
-    lines = materialize(_valid_lines(boxscore, games)).where(minutes > 0)
-    league = {stat: ratio_of_sums(f"season_{stat}", "season_minutes_played") for stat in WATCHED}
-    norms, league_rates = materialize_measured(_norms(lines), **league)
-    counts = _counts_against_norms(lookup(lines, norms, ["player", "season"], match_nulls=True), league_rates)
-
-    # The errors being looked for are left out here, or they would pass for natural variation.
-    mean_deviance = F.avg(F.when(deviance < threshold**2, deviance))
-    dispersions = dict(counts.groupBy("stat").agg(F.greatest(mean_deviance, F.lit(1.0))).collect())
-    dispersion = F.map_from_arrays(F.lit(list(WATCHED)), F.lit([dispersions.get(stat, 1.0) for stat in WATCHED]))
-
-    doubt = 1 + 2 * minutes / (_others("career", "minutes_played", "minutes_played") + CAREER_PRIOR_MINUTES)
-    surprise = F.when(deviance >= threshold**2, F.sqrt(deviance / doubt / dispersion[F.col("stat")]))
-    scored = counts.withColumn("score", F.when(F.col("observed") < 0, threshold).otherwise(surprise))
+    minutes = F.col("minutes_played")
+    lines = materialize(_valid_lines(boxscore, games)).where((minutes > 0) & (minutes < math.inf))
+    norms = materialize(_norms(lines))
+    counts = _row_per_count(lookup(lines, norms, ["player", "season"], match_nulls=True), _league(norms))
+    score = F.when(F.col("observed") < 0, threshold).otherwise(_surprise())
+    scored = with_computed(counts, "expected", _expected()).withColumn("score", score)
     worst = greatest_by_key(scored.where(F.col("score") >= threshold), [*_LINE, *WATCHED], ["score", "stat"])
     return worst.select(*_LINE, "stat", "observed", "expected", "score")

@@ -26,7 +26,11 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], counted_in: DataFrame | None = None) -> "Groups":
         """Split `rows` by the size of their group, which can be `counted_in` a table that is cheaper to read."""
-        crowded = straggling_keys(rows if counted_in is None else counted_in, keys)
+        return cls.split(rows, keys, straggling_keys(rows if counted_in is None else counted_in, keys))
+
+    @classmethod
+    def split(cls, rows: DataFrame, keys: Sequence[str], crowded: DataFrame | None) -> "Groups":
+        """Split `rows` by whether their key is among the `crowded_keys` given."""
         if crowded is None:
             return cls(rows.repartition(*keys))
         small, large = (lookup(rows, crowded, keys, how, match_nulls=True) for how in ("anti", "semi"))

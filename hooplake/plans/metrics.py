@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.numbers import band_start, ratio_of_sums
 from hooplake.operators.joins import lookup
+from hooplake.operators.skew import shuffle_width
 
 AGE_COLUMNS = ("career_start_age", "career_end_age")
 
+# The dashboard's filters, and what each adds to `rolled_up` when it is off.
+CUBE_BITS = {"team": 4, "season": 2, "is_regular": 1}
+
 
 def player_metrics(lines: DataFrame, *keep: str) -> DataFrame:
     """Points per game and three-point accuracy per player, with any career columns to `keep`. Works on streams."""
@@ -59,25 +63,29 @@ def shooting_cube(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Scoring and shooting for all eight combinations of the team, season and game type filters.
 
     `rolled_up` tells a filter that is off from a real null: it adds 4 for team, 2 for season and 1 for game
-    type. Lines are first reduced to one row per player and cell, so the cube multiplies only those.
+    type. Lines are first reduced to one row per player and cell, and only those are multiplied by eight. They
+    are partitioned by player for that, so distinct players are counted without shuffling the multiplied rows,
+    as `DataFrame.cube` would.
     """
-    filters = ["team", "season", "is_regular"]
     schedule = games.select("game_id", F.col("seasonStartYear").alias("season"), F.col("isRegular").alias("is_regular"))
-    per_player = (
+    counts = ("PTS", "FGA", "FG3", "FG3A")
+    finest = (
         lookup(lines, schedule, "game_id")
-        .groupBy(*filters, "player")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count("PTS").alias("games"),
-            *(F.sum(name).alias(name) for name in ("PTS", "FGA", "FG3", "FG3A")),
-        )
+        .groupBy(*CUBE_BITS, "player")
+        .agg(F.count("*").alias("lines"), F.count("PTS").alias("games"), *(F.sum(name).alias(name) for name in counts))
+        .repartition(shuffle_width(lines.sparkSession), "player")
+    )
+    unless_off = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_BITS.items()}
+    per_player = (
+        finest.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_BITS))))))
+        .withColumns(unless_off)
+        .groupBy("rolled_up", *CUBE_BITS, "player")
+        .agg(*(F.sum(name).alias(name) for name in ("lines", "games", *counts)))
     )
-    cube = per_player.cube(*filters).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("line_count").alias("line_count"),
-        F.count_distinct("player").alias("players"),
+    return per_player.groupBy("rolled_up", *CUBE_BITS).agg(
+        F.sum("lines").alias("line_count"),
+        F.count("player").alias("players"),
         ratio_of_sums("PTS", "games").alias("avg_points"),
         ratio_of_sums("FG3", "FG3A").alias("three_accuracy"),
         ratio_of_sums("FG3A", "FGA").alias("three_share"),
     )
-    return cube.select("rolled_up", *(name for name in cube.columns if name != "rolled_up"))

@@ -227,6 +227,13 @@ def test_anomalies_are_judged_by_the_players_own_record(spark):
     )
 
 
+def test_a_count_that_swings_widely_for_everyone_is_no_anomaly(spark):
+    lines = [
+        {"game_id": game, "playerName": player, "TRB": str(40 * (game % 2))} for game in range(40) for player in "ABC"
+    ]
+    assert anomalies.stat_line_anomalies(raw(spark, "boxscore", *lines), raw(spark, "games", {})).isEmpty()
+
+
 def test_anomalies_find_planted_errors_and_little_else(spark):
     boxscore, games = read_tables(spark, sample_lake("sf0.01"), "boxscore", "games")
     # Made-up scraping error: in one game in fifty, a digit of the assists is doubled.
