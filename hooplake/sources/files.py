@@ -69,7 +69,7 @@ class Location:
 
     def size(self) -> int:
         """The bytes in this file, or in the files of this folder."""
-        return sum(stamp.size for stamp in self.file_stamps())
+        return self._system.getContentSummary(self._path).getLength()
 
     def _statuses(self) -> list:
         return list(self._system.listStatus(self._path)) if self.exists() else []

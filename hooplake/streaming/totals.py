@@ -15,7 +15,9 @@ from hooplake.streaming.feeds import start_batches
 
 def _keep_updated(aggregate: DataFrame, table: BatchTable, root: str, every: str | None) -> StreamingQuery:
     """Store the changed rows of a streaming aggregate. A replayed batch stores the same totals again."""
-    return start_batches(aggregate, lambda changed, _: table.apply(changed), root, every, mode="update")
+    # One file per core, where the state's own partitioning would write many tiny ones for every batch.
+    files = aggregate.sparkSession.sparkContext.defaultParallelism
+    return start_batches(aggregate, lambda changed, _: table.apply(changed.repartition(files)), root, every, "update")
 
 
 def _player_metrics(spark: SparkSession, root: str) -> BatchTable:
