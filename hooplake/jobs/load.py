@@ -19,11 +19,17 @@ _SEAL = "_COMPLETE"
 
 
 def require_writable(spark: SparkSession, target: str, mode: str) -> None:
-    """Refuse an existing target before any work is done, and the save modes that would double or skip a load."""
+    """Refuse, before any work is done, a load that would double, skip or destroy something.
+
+    Even overwriting accepts only an earlier analysis table, so that a mistyped target costs no other data.
+    """
     if mode not in MODES:
         raise InvalidArgument(f"mode must be one of {MODES}, not {mode!r}")
-    if mode == CREATE and Location(spark, target).exists():
+    folder = Location(spark, target)
+    if mode == CREATE and folder.exists():
         raise TargetExists(f"{target} already exists, and the job was not told to overwrite it")
+    if foreign := [name for name in folder.names() if not name.startswith(("team=", "_", "."))]:
+        raise InvalidArgument(f"{target} holds {foreign[0]}, so it is not an analysis table to overwrite")
 
 
 def write_by_team(lines: DataFrame, careers: DataFrame, target: str, mode: str = CREATE) -> None:

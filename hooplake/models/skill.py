@@ -28,7 +28,7 @@ def fit_beta_prior(shooters: DataFrame) -> tuple[float, float]:
     """The alpha and beta under which the players' `made` and `attempted` are most likely.
 
     The likelihood depends only on how many players have each number of makes, misses and attempts. Spark
-    evaluates it over those tallies on a small grid, which moves to its best point and then contracts.
+    evaluates it over those tallies on a small grid, which moves to its best point and then shrinks.
     """
     tallies = (
         shooters.withColumn("missed", F.col("attempted") - F.col("made"))

@@ -2,7 +2,7 @@
 
 A change writes new files and then claims the next version number with a list of the paths that now make up
 the table. Readers follow the latest list, so a job that stops at any point leaves the table as it was.
-Files are never changed or removed; those that no version in use lists can be expired by the store.
+Data is never changed or removed; folders that no version in use lists can be expired by the store.
 """
 
 import json
@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,12 +19,14 @@ from hooplake.errors import ConcurrentUpdate
 from hooplake.operators.joins import lookup
 from hooplake.sources.files import Location
 
+_RECENT = "recent"
+
 
 @dataclass(frozen=True)
 class Version:
     number: int = 0
     paths: list[str] = field(default_factory=list)
-    """Files or folders, relative to the table's data folder."""
+    """Folders, relative to the table's data folder."""
     notes: dict = field(default_factory=dict)
 
 
@@ -35,9 +38,19 @@ class Versions:
         self.data = f"{root.rstrip('/')}/data"
 
     def latest(self) -> Version:
-        number = self._lists.last_number()
+        number = self._recent_number() or self._lists.last_number()
+        while self._lists.numbered(number + 1).exists():
+            number += 1
         return Version(number, **json.loads(self._lists.numbered(number).read_text())) if number else Version()
 
+    def _recent_number(self) -> int:
+        """Where to start looking, which spares listing every batch of a long-lived stream. It may lag or be 0."""
+        recent = self._lists / _RECENT
+        try:
+            return int(recent.read_text()) if recent.exists() else 0
+        except (ValueError, Py4JJavaError):
+            return 0
+
     @staticmethod
     def new_path() -> str:
         return f"write={uuid.uuid4().hex}"
@@ -50,6 +63,7 @@ class Versions:
         version = Version(base.number + 1, paths, base.notes | notes)
         if not self._lists.numbered(version.number).claim(json.dumps({"paths": paths, "notes": version.notes})):
             raise ConcurrentUpdate(f"version {version.number} in {self._lists} was committed by another writer")
+        (self._lists / _RECENT).write_text(str(version.number))
         return version
 
 
@@ -59,6 +73,9 @@ class BatchTable:
     Without `keys` a batch adds rows. With `keys` it also replaces all earlier rows of the keys it holds.
     Every `FOLD` batches of the same generation are folded into one of the next, so after n batches a reader
     opens O(log n) folders and each row has been rewritten O(log n) times.
+
+    An instance sees the table as it was when opened, plus its own batches. So a batch that was worked out
+    from rows which another writer has changed since is refused with `ConcurrentUpdate`.
     """
 
     FOLD = 8
@@ -68,45 +85,44 @@ class BatchTable:
     ):
         self._spark = spark
         self._versions = Versions(spark, root)
+        self._current = self._versions.latest()
         self._schema = StructType.fromDDL(f"{schema}, _version BIGINT")
         self._keys = keys
         self._sort_by = sort_by
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._without_replaced(self._versions.latest().paths).drop("_version")
+        return self._without_replaced(self._current.paths).drop("_version")
 
     def history(self) -> DataFrame:
         """The current rows among some of those they replaced. Unlike `read`, this is always a plain scan."""
-        return self._scan(self._versions.latest().paths).drop("_version")
+        return self._scan(self._current.paths).drop("_version")
 
     def apply(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Commit a batch. One whose `batch_id` is not above the last one applied is a replay and is ignored."""
-        base = self._versions.latest()
+        base = self._current
         last_batch_id = base.notes.get("batch_id", -1)
         if batch_id is not None and batch_id <= last_batch_id:
             return
-        version = self._versions.commit(
+        self._current = self._versions.commit(
             base,
             [*base.paths, self._write(rows.withColumn("_version", F.lit(base.number + 1)))],
             generations=[*base.notes.get("generations", []), 0],
             batch_id=last_batch_id if batch_id is None else batch_id,
         )
-        while (recent := version.notes["generations"][-self.FOLD :]) == recent[:1] * self.FOLD:
-            version = self._fold(version, self.FOLD)
+        while (newest := self._current.notes["generations"][-self.FOLD :]) == newest[:1] * self.FOLD:
+            self._fold(self.FOLD)
 
     def compact(self) -> None:
         """Fold all batches into one, after which reading the table is a plain scan."""
-        version = self._versions.latest()
-        if len(version.paths) > 1:
-            self._fold(version, len(version.paths))
-
-    def _fold(self, version: Version, count: int) -> Version:
-        folded = self._without_replaced(version.paths[-count:])
-        generations = version.notes["generations"]
-        return self._versions.commit(
-            version,
-            [*version.paths[:-count], self._write(folded)],
+        if len(self._current.paths) > 1:
+            self._fold(len(self._current.paths))
+
+    def _fold(self, count: int) -> None:
+        paths, generations = self._current.paths, self._current.notes["generations"]
+        self._current = self._versions.commit(
+            self._current,
+            [*paths[:-count], self._write(self._without_replaced(paths[-count:]))],
             generations=[*generations[:-count], generations[-count] + 1],
         )
 

@@ -2,6 +2,6 @@
 
 Every job keeps its checkpoint and its tables under one `root`, and resumes when it is started with the same
 root. Scrapes arrive weeks late and none may be lost, so no job sets a watermark. State that grows with the
-lines is therefore kept in stored tables sorted by game, of which a batch reads only its own games; the state
-store holds nothing larger than a row per player.
+lines is therefore kept in stored tables sorted by game. A batch scans the range of its own games there and
+shuffles only their rows; the state store holds nothing larger than a row per player.
 """

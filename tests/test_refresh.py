@@ -123,6 +123,13 @@ def test_load_needs_its_columns_and_a_safe_mode(spark, tmp_path):
     assert not target.exists()
 
 
+def test_overwriting_refuses_a_folder_that_holds_something_else(spark, awkward_lake, tmp_path):
+    (tmp_path / "report.txt").write_text("precious")
+    with pytest.raises(InvalidArgument, match="report.txt"):
+        load_boxstats(spark, awkward_lake, str(tmp_path), OVERWRITE)
+    assert [path.name for path in tmp_path.iterdir()] == ["report.txt"]
+
+
 @pytest.mark.parametrize("stage", ["converted-", PUBLISHING, "published-", PUBLISHED, WRITING, WRITTEN])
 def test_a_stopped_refresh_resumes_without_repeating_a_stage(spark, awkward_lake, delivery, tmp_path, stage):
     arguments, heard = (spark, delivery, f"{tmp_path}/lake", f"{tmp_path}/table"), []
@@ -147,6 +154,15 @@ def test_a_refresh_replaces_its_own_half_written_output(spark, small_delivery, t
     assert read_boxstats(spark, f"{tmp_path}/table").count() == 1
 
 
+def test_a_refresh_writes_again_what_vanished_before_it_was_complete(spark, small_delivery, tmp_path):
+    arguments = (spark, small_delivery, f"{tmp_path}/lake", f"{tmp_path}/table")
+    with pytest.raises(Stopped):
+        refresh(*arguments, on_stage=_stop_at(WRITTEN, []))
+    shutil.rmtree(tmp_path / "table")
+    refresh(*arguments)
+    assert read_boxstats(spark, f"{tmp_path}/table").count() == 1
+
+
 def test_the_next_month_replaces_the_table_only_when_told(spark, small_delivery, delivery, tmp_path):
     lake, target = f"{tmp_path}/lake", f"{tmp_path}/table"
     refresh(spark, delivery, lake, target)

@@ -95,13 +95,21 @@ def test_replayed_and_failed_batches_change_nothing(spark, tmp_path):
     assert_rows(table.read(), [("Owls", 1)] * 2)
 
 
-def test_the_second_of_two_writers_is_refused(spark, tmp_path):
-    versions = Versions(spark, str(tmp_path))
-    base = versions.latest()
-    versions.commit(base, ["first"])
+def test_a_batch_based_on_an_outdated_table_is_refused(spark, tmp_path):
+    first, second = (BatchTable(spark, str(tmp_path), SCHEMA, keys=["team"]) for _ in range(2))
+    first.apply(frame(spark, [("Owls", 1)], SCHEMA))
     with pytest.raises(ConcurrentUpdate):
-        versions.commit(base, ["second"])
-    assert versions.latest().paths == ["first"]
+        second.apply(frame(spark, [("Owls", 2)], SCHEMA))
+    assert_rows(BatchTable(spark, str(tmp_path), SCHEMA, keys=["team"]).read(), [("Owls", 1)])
+
+
+@pytest.mark.parametrize("recent", ["1", ""], ids=["lagging", "half written"])
+def test_the_latest_version_does_not_depend_on_the_shortcut_to_it(spark, tmp_path, recent):
+    versions = Versions(spark, str(tmp_path))
+    for path in ("first", "second", "third"):
+        versions.commit(versions.latest(), [path])
+    Location(spark, f"{tmp_path}/versions/recent").write_text(recent)
+    assert versions.latest().paths == ["third"]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
