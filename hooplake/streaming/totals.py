@@ -8,7 +8,7 @@ from hooplake.jobs.upsert import contest, winning_versions
 from hooplake.operators.joins import sharing_key
 from hooplake.plans.boxscore import RAW_COLUMNS, clean_boxscore, line_columns, took_part
 from hooplake.plans.metrics import player_metrics
-from hooplake.scratch import materialize
+from hooplake.scratch import cached
 from hooplake.sources.versioned import BatchTable
 from hooplake.streaming.feeds import start_batches
 
@@ -92,10 +92,12 @@ def start_team_totals(boxscore: DataFrame, root: str, every: str | None = None)
 
     def update(batch: DataFrame, _: int) -> None:
         lines = winning_versions(batch.sparkSession, f"{root}/lines")
-        with sharing_key(batch, "game_id") as same_games:
-            winners = materialize(contest(same_games(lines.history()), batch))
-        lines.apply(winners.where("is_new"))
-        _team_totals(batch.sparkSession, root).apply(_total_versions(winners))
+        with (
+            sharing_key(batch, "game_id") as same_games,
+            cached(contest(same_games(lines.history()), batch)) as winners,
+        ):
+            lines.apply(winners.where("is_new"))
+            _team_totals(batch.sparkSession, root).apply(_total_versions(winners))
 
     return start_batches(boxscore.select(*RAW_COLUMNS, "scrapedAt"), update, root, every)
 
