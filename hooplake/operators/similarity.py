@@ -1,13 +1,22 @@
 """Finding texts within a few edits of each other, exactly, without comparing all pairs."""
 
-from itertools import combinations
+from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hooplake.operators.skew import shuffle_width
+from hooplake.operators.joins import lookup
+from hooplake.operators.skew import crowded_keys, shuffle_width
+from hooplake.scratch import materialize
+
+# With more candidates under one signature than this, telling them apart is cheaper than comparing with each.
+MAX_BUCKET = 500
 
 _PIECES = 8
+# By how many characters two edits can lengthen two pieces.
+_GROWTHS = [(a, b) for a in range(-2, 3) for b in range(-2, 3) if abs(a) + abs(b) <= 2]
 _DIGEST_LENGTH = 64
 
 
@@ -17,34 +26,49 @@ def _rows_of(names: tuple[str, str], values: list[tuple[int, int]]) -> Column:
     return F.inline(F.expr(f"array({pairs})")).alias(*names)
 
 
-def _spread(texts: DataFrame, column: str) -> DataFrame:
-    """The different texts, over all partitions however few they are, since each is about to become many rows."""
-    return texts.select(column).distinct().repartition(shuffle_width(texts.sparkSession), F.xxhash64(column))
+def _spread(texts: DataFrame) -> DataFrame:
+    """The different rows, over all partitions however few they are, since each is about to become many."""
+    return texts.distinct().repartition(shuffle_width(texts.sparkSession), F.xxhash64(*texts.columns))
+
 
+def _refined(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """For each choice of two pieces of a `text`'s `rest`, hash the other pieces into its `signature`.
 
-def _with_signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """Hash what lies outside each choice of two pieces, supposing these two have grown by `growths`."""
-    text = F.col(column)
-    first, second = F.col("first"), F.col("second")
-    shift_of_middle = F.col("first_growth")
-    shift_of_tail = shift_of_middle + F.col("second_growth")
-    length = F.col("original_length")
+    The two pieces, supposed to have grown by `growths`, are the new `rest`.
+    """
+    rest, first, second = F.col("rest"), F.col("first"), F.col("second")
+    first_growth, length = F.col("first_growth"), F.col("original_length")
+    growth = first_growth + F.col("second_growth")
 
     def start(piece: Column) -> Column:
         return (piece * length / _PIECES).cast("int")
 
-    head = F.left(text, start(first))
-    middle = F.substr(text, start(first + 1) + shift_of_middle + 1, start(second) - start(first + 1))
-    tail = F.substr(text, start(second + 1) + shift_of_tail + 1)
+    cuts = [start(first), start(first + 1) + first_growth, start(second) + first_growth, start(second + 1) + growth]
+    one, middle, other = (F.substr(rest, begin + 1, end - begin) for begin, end in pairwise(cuts))
+    head, tail = F.left(rest, cuts[0]), F.substr(rest, cuts[-1] + 1)
+    signature = F.xxhash64("signature", length, first, second, head, middle, tail)
     return (
-        _spread(texts, column)
-        .select(column, _rows_of(("first_growth", "second_growth"), growths))
-        .withColumn("original_length", F.length(text).cast("bigint") - shift_of_tail)
+        _spread(texts)
+        .select("*", _rows_of(("first_growth", "second_growth"), growths))
+        .withColumn("original_length", F.length(rest).cast("bigint") - growth)
         .select("*", _rows_of(("first", "second"), list(combinations(range(_PIECES), 2))))
-        .select(column, F.xxhash64(length, first, second, head, middle, tail).alias("signature"))
+        .select("text", F.concat(one, other).alias("rest"), signature.alias("signature"))
     )
 
 
+def _pairs_with_equal_signatures(probes: DataFrame, index: DataFrame) -> Iterator[DataFrame]:
+    """Signatures that very many candidates share are refined again, until two characters are left."""
+    while True:
+        probes, index = _refined(probes, _GROWTHS), _refined(index, [(0, 0)])
+        crowded = crowded_keys(index.where(F.length("rest") > 2), ["signature"], MAX_BUCKET)
+        settled = index if crowded is None else lookup(index, crowded, "signature", "anti")
+        # Spark's size estimates ignore that every text became many rows, so it must not choose a broadcast.
+        yield probes.alias("a").join(settled.alias("b").hint("merge"), "signature").select("a.text", "b.text")
+        if crowded is None:
+            return
+        probes, index = (materialize(lookup(side, crowded, "signature", "semi")) for side in (probes, index))
+
+
 def within_two_edits(queries: DataFrame, query: str, candidates: DataFrame, candidate: str) -> DataFrame:
     """Every pair of a `query` text and a `candidate` text at a Levenshtein `distance` of at most 2.
 
@@ -52,16 +76,13 @@ def within_two_edits(queries: DataFrame, query: str, candidates: DataFrame, cand
     unchanged in the query, shifted by however much the touched pieces grew. Joining on those six pieces
     misses no pair, and compares only texts that already agree in about three quarters of their length.
     """
-    growths = [(a, b) for a in range(-2, 3) for b in range(-2, 3) if abs(a) + abs(b) <= 2]
-    probes = _with_signatures(queries, query, growths)
-    index = _with_signatures(candidates, candidate, [(0, 0)])
-    # Spark's size estimates ignore that every text became many rows, so it must not choose a broadcast.
-    return (
-        probes.join(index.hint("merge"), "signature")
-        .select(query, candidate, F.levenshtein(query, candidate, 2).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
+    probes, index = (
+        texts.select(F.col(column).alias("text"), F.col(column).alias("rest"), F.lit(0).alias("signature"))
+        for texts, column in [(queries, query), (candidates, candidate)]
     )
+    pairs = (found.toDF(query, candidate) for found in _pairs_with_equal_signatures(probes, index))
+    compared = reduce(DataFrame.union, pairs).withColumn("distance", F.levenshtein(query, candidate, 2))
+    return compared.where(F.col("distance") >= 0).distinct()
 
 
 def short_key(text: Column) -> Column:
@@ -80,7 +101,7 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     position = F.shiftright(slot, 1)
     remainder = F.overlay(text, F.lit(""), position + 1, slot - 2 * position)
     patterns = (
-        _spread(texts, column)
+        _spread(texts.select(column))
         .withColumn("a", short_key(text))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
         .select("a", position.alias("position"), short_key(remainder).alias("remainder"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hooplake.errors import NotConverged
-from hooplake.operators import sequences, solver
+from hooplake.operators import sequences, similarity, solver
 from hooplake.operators.graph import connected_components, hops_through_groups
 from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
@@ -151,7 +151,9 @@ def _edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def test_no_pair_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("max_bucket", [similarity.MAX_BUCKET, 3])
+def test_no_pair_within_two_edits_is_missed(spark, monkeypatch, max_bucket):
+    monkeypatch.setattr(similarity, "MAX_BUCKET", max_bucket)
     dice = random.Random(1)
 
     def edited(text: str) -> str:
@@ -159,6 +161,7 @@ def test_no_pair_within_two_edits_is_missed(spark):
         return text[:at] + dice.choice(["", "a", "🏀"]) + text[at + dice.randint(0, 1) :]
 
     known = {"".join(dice.choices("abé🏀", k=length)) for length in [*range(20), 33, 70] for _ in range(3)}
+    known |= {"a long shared first name " + "".join(dice.choices("abc", k=5)) for _ in range(25)}
     wanted = {text for name in sorted(known) for text in (edited(edited(name)), edited(edited(edited(name))))}
     sides = [frame(spark, zip(texts), f"{name} STRING") for name, texts in [("wanted", wanted), ("known", known)]]
     distances = [(one, other, _edit_distance(one, other)) for one, other in product(wanted, known)]
