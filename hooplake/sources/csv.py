@@ -1,91 +1,73 @@
 """CSV as it is delivered: UTF-8, a header, commas, and quotes doubled inside quoted fields.
 
-A source is a file or a folder of part files, each with its own header.
+A source is a file or a folder of part files, each with its own header. `csv_fields` has the exact rules. The size of a
+file and of the cluster decide only how many tasks read it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hooplake.errors import InvalidArgument
-from hooplake.sources import csv_lines
-from hooplake.sources.files import Location
+from hooplake.operators.columns import with_computed
+from hooplake.sources.csv_fields import MALFORMED, Dialect, malformed, typed
+from hooplake.sources.csv_lines import read_records
 from hooplake.sources.inference import with_inferred_types
 
 CSV_SUFFIX = ".csv"
 PARQUET_SUFFIX = ".parquet"
-
-# A file of up to this size is never worth an extra pass to split it.
-MIN_SPLIT_BYTES = 2**26
 ROWS_PER_PART = 1_000_000
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_RECORD_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-READ_OPTIONS = {**_RECORD_OPTIONS, "header": "true", "enforceSchema": "false", "multiLine": "true"}
-
-# What errors say when the fault lies in the text rather than in the cluster.
-_BAD_HEADER = "CSV header"
-_SIGNS_OF_BAD_TEXT = ("MALFORMED_RECORD_IN_PARSING", "TextParsingException", csv_lines.MALFORMED, _BAD_HEADER)
+# The same dialect in the terms of Spark's own CSV writer and reader.
+SPARK_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 Schema = StructType | str | None
 
 
-def csv_scan(spark: SparkSession, path: str, schema: Schema = None, infer: bool = False, **csv_options) -> DataFrame:
-    """Read a CSV source. Empty fields are null. Without a `schema` every column is text, unless asked to `infer`.
+def csv_scan(spark: SparkSession, path: str, schema: Schema = None, infer: bool = False, **dialect: str) -> DataFrame:
+    """Read a CSV source by `split_scan`. Without a `schema` every column is text, unless asked to `infer`.
 
-    A malformed record, or a header that disagrees with the schema, fails the job that reads it. A file that
-    would keep one task busy long after the others is read by `split_scan`, unless `csv_options` change the dialect.
+    The other options are those of a `Dialect`, such as `delimiter=";"`.
     """
-    if not csv_options and _has_oversized_file(spark, path):
-        rows = split_scan(spark, path, schema)
-    else:
-        rows = spark.read.options(**READ_OPTIONS | _line_ending(spark, path) | csv_options).csv(path, schema)
+    rows = split_scan(spark, path, schema, Dialect(**dialect))
     return with_inferred_types(rows) if infer and schema is None else rows
 
 
-def _line_ending(spark: SparkSession, path: str) -> dict[str, str]:
-    """Left to detect Windows line endings by itself, Spark would also rewrite those within quoted fields."""
-    header = csv_lines.read_lines(spark, path).select("text").first()
-    return {"lineSep": "\r\n"} if header and header.text.endswith("\r") else {}
-
-
-def _has_oversized_file(spark: SparkSession, path: str) -> bool:
-    sizes = [stamp.size for stamp in Location(spark, path).file_stamps()]
-    fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
-    return max(sizes, default=0) > max(MIN_SPLIT_BYTES, 2 * fair_share)
-
+def split_scan(spark: SparkSession, path: str, schema: Schema = None, dialect: Dialect = Dialect()) -> DataFrame:
+    """Read a CSV source with many tasks per file, although its fields may hold line feeds. Empty fields are null.
 
-def split_scan(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
-    """Read a CSV source with many tasks per file, although its fields may hold line feeds.
-
-    One pass looks for such fields. Only if there are any are the lines shuffled to reassemble their records.
+    A malformed record, or a header that disagrees with the schema other than in case, fails the job that reads it.
     """
-    lines = csv_lines.read_lines(spark, path)
-    line_by_line = spark.read.options(**READ_OPTIONS | {"multiLine": "false"}).csv(path, schema)
-    if csv_lines.are_whole_records(lines):
-        return line_by_line
-
-    columns = line_by_line.schema
-    header = F.from_csv("text", F.lit(_as_text(columns).toDDL()), _RECORD_OPTIONS)
-    is_right_header = F.array(*(F.lower(header[name]) for name in columns.names)) == F.lit(_lowered(columns))
-    is_data = F.when(F.col("start") > 0, True).when(is_right_header, False)
-    records = csv_lines.assemble_records(lines).where(
-        is_data.otherwise(F.raise_error(f"the {_BAD_HEADER} in {path} does not match the schema"))
+    text, fields = F.col("text"), F.col("fields")
+    records = with_computed(read_records(spark, path, dialect), "fields", dialect.fields(text))
+    if schema is None:
+        header = records.where("is_header").select(F.transform(fields, dialect.text_of)).first()
+        names = [name or f"_c{at}" for at, name in enumerate(header[0] if header else [])]
+        schema = StructType([StructField(name, StringType()) for name in names])
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def spelled(header_text: Column) -> Column:
+        return F.lower(F.replace(header_text, F.lit(dialect.quote)))
+
+    expected = dialect.delimiter.join(columns.names)
+    is_data = (
+        F.when(F.size(fields) != len(columns), malformed(f"not {len(columns)} fields", text))
+        .when(~F.col("is_header"), True)
+        .when(spelled(text) == spelled(F.lit(expected)), False)
+        .otherwise(malformed(f"the header is not {expected}", text))
     )
-    return records.select(F.inline(F.array(F.from_csv("text", F.lit(columns.toDDL()), _RECORD_OPTIONS))))
-
-
-def _as_text(columns: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in columns.names])
-
-
-def _lowered(columns: StructType) -> list[str]:
-    return [name.lower() for name in columns.names]
+    values = (typed(dialect.text_of(fields[at]), column.dataType) for at, column in enumerate(columns))
+    return records.where(is_data).select(*(value.alias(name) for value, name in zip(values, columns.names)))
 
 
 def csv_write(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV parts from which `csv_scan` restores every value but the empty string."""
-    writer = rows.write.options(**_DIALECT, header=True, maxRecordsPerFile=ROWS_PER_PART)
+    writer = rows.write.options(**SPARK_DIALECT, maxRecordsPerFile=ROWS_PER_PART)
     writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path, mode)
 
 
@@ -103,5 +85,4 @@ def csv_to_parquet(
 
 def is_malformed_csv(error: Exception) -> bool:
     """Whether a job failed on the content of a CSV source, so that trying again cannot help."""
-    message = str(error)
-    return any(sign in message for sign in _SIGNS_OF_BAD_TEXT)
+    return f"[USER_RAISED_EXCEPTION] {MALFORMED}" in str(error)

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hooplake.scratch import temporary_scratch
-from hooplake.sources.csv import READ_OPTIONS
+from hooplake.sources.csv import SPARK_DIALECT
 from hooplake.sources.schemas import SCHEMAS
 
+_CSV_OPTIONS = SPARK_DIALECT | {
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, file_format: str = "parquet", files_per_batch: int = 1000
@@ -17,7 +24,7 @@ def read_feed(
     return (
         spark.readStream.format(file_format)
         .schema(SCHEMAS[table])
-        .options(**(READ_OPTIONS if file_format == "csv" else {}))
+        .options(**(_CSV_OPTIONS if file_format == "csv" else {}))
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         # By default Spark skips a file whose modification time is a week older than the newest it has seen.
         .option("maxFileAge", "36500d")

@@ -4,7 +4,7 @@ import io
 import math
 import os
 import random
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from hooplake.definitions import definition
 from hooplake.session import build_session
 from hooplake.sources.csv import csv_write
-from hooplake.sources.schemas import SCHEMAS, TABLES
+from hooplake.sources.schemas import SCHEMAS
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
@@ -96,6 +96,27 @@ def deliver(tables: Mapping[str, DataFrame], folder: Path) -> str:
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands in for the end of the process."""
+
+
+def stop_at(prefix: str, heard: list | None = None) -> Callable[[str], None]:
+    """A listener that notes each stage in `heard`, and stops the job at the first one with this prefix."""
+
+    def on_stage(stage: str) -> None:
+        if heard is not None:
+            heard.append(stage)
+        if stage.startswith(prefix):
+            raise Stopped
+
+    return on_stage
+
+
+def data_files(folder: Path | str) -> dict[Path, int]:
+    """The files that Spark wrote below `folder`, and when."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, unabridged."""
     unabridged = {"spark.sql.maxMetadataStringLength": 10_000}
@@ -122,9 +143,8 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def duck(lake: str, statement: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a lake."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(lake) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(lake).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

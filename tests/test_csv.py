@@ -5,9 +5,9 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from hooplake.errors import InvalidArgument
-from hooplake.operators.skew import MAX_GROUP_ROWS_SETTING
 from hooplake.sources import csv, csv_lines
 from hooplake.sources.inference import infer_types
 from tests.support import SPARK_ERRORS, assert_rows, frame, plan_of, settings
@@ -16,9 +16,14 @@ SCHEMA = "note STRING, id INT, again STRING"
 PLAIN_NOTES = [None, "NULL", "# note", " padded ", " ", 'a "b", c', '"', '""', "back\\slash\\", '\\"', "Zoé 🏀", ","]
 BROKEN_NOTES = ["two\nlines", "\n", "\n\ngaps\n\n", '"\n"', "a\rb", 'x",1,"y\nx",2,"y', "long\n" * 2000]
 
-SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openCostInBytes": 1}
+BLOCK_BYTES = "spark.sql.files.maxPartitionBytes"
+SMALL_BLOCKS = {BLOCK_BYTES: 4096}
 
-SCANS = pytest.mark.parametrize("scan", [csv.csv_scan, csv.split_scan])
+
+@pytest.fixture(params=[3, 11, 2**27], ids="blocks of {}".format)
+def any_blocks(request, spark):
+    with settings(spark, {BLOCK_BYTES: request.param}):
+        yield
 
 
 def _rows(notes: list, count: int = 400) -> list[tuple]:
@@ -33,34 +38,31 @@ def _one_file(folder, rows, newline="\n", encoding="utf-8") -> str:
     return str(folder / "notes.csv")
 
 
-@SCANS
-def test_export_and_scan_keep_every_value(spark, tmp_path, scan):
+def test_export_and_scan_keep_every_value(spark, tmp_path):
     schema = f"{SCHEMA}, day DATE, moment TIMESTAMP_NTZ"
     # This time of day doesn't exist in New York.
     rows = [(*row, date(2021, 3, 14), datetime(2021, 3, 14, 2, 30, 0, 7)) for row in _rows(PLAIN_NOTES + BROKEN_NOTES)]
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         csv.csv_write(frame(spark, [*rows, ("", None, "", None, None)], schema), f"{tmp_path}/notes.csv")
-        assert_rows(scan(spark, f"{tmp_path}/notes.csv", schema), [*rows, (None,) * 5])
+        assert_rows(csv.csv_scan(spark, f"{tmp_path}/notes.csv", schema), [*rows, (None,) * 5])
 
 
-@pytest.mark.parametrize(("newline", "encoding", "group_rows"), [("\n", "utf-8", 50), ("\r\n", "utf-8-sig", 10**6)])
-def test_records_are_reassembled_across_blocks(spark, tmp_path, newline, encoding, group_rows):
+@pytest.mark.parametrize(("newline", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
+def test_records_are_reassembled_across_blocks(spark, tmp_path, newline, encoding):
     rows = _rows(PLAIN_NOTES + BROKEN_NOTES)
-    with settings(spark, SMALL_BLOCKS | {MAX_GROUP_ROWS_SETTING: group_rows}):
+    with settings(spark, SMALL_BLOCKS):
         assert_rows(csv.split_scan(spark, _one_file(tmp_path, rows, newline, encoding), SCHEMA), rows)
 
 
-@SCANS
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
-def test_line_breaks_within_fields_stay_as_they_are(spark, tmp_path, scan, newline):
+def test_line_breaks_within_fields_stay_as_they_are(spark, tmp_path, newline):
     rows = _rows(["a\r\nb", "a\nb", "a\rb", "\r", "\r\n"], count=0)
-    assert_rows(scan(spark, _one_file(tmp_path, rows, newline), SCHEMA), rows)
+    assert_rows(csv.csv_scan(spark, _one_file(tmp_path, rows, newline), SCHEMA), rows)
 
 
-def test_a_large_file_of_single_line_records_is_split_without_a_shuffle(spark, tmp_path, monkeypatch):
+def test_a_large_file_of_single_line_records_is_split_without_a_shuffle(spark, tmp_path):
     rows = _rows(PLAIN_NOTES, count=2000)
     path = _one_file(tmp_path, rows)
-    monkeypatch.setattr(csv, "MIN_SPLIT_BYTES", 4096)
     with settings(spark, SMALL_BLOCKS):
         scanned = csv.csv_scan(spark, path, SCHEMA)
         assert_rows(scanned, rows)
@@ -68,7 +70,6 @@ def test_a_large_file_of_single_line_records_is_split_without_a_shuffle(spark, t
         assert "Exchange" not in plan_of(scanned)
 
 
-@SCANS
 @pytest.mark.parametrize(
     "text",
     [
@@ -78,25 +79,76 @@ def test_a_large_file_of_single_line_records_is_split_without_a_shuffle(spark, t
         pytest.param('note,id,again\n"a\nb",one,c\n', id="not a number"),
         pytest.param('again,id,note\n"a\nb",1,c\n', id="columns swapped"),
         pytest.param('note,id,again\n"a,1,b\nc,2,d\n', id="quote never closed"),
+        pytest.param('note,id,again\n"a\nb",1,c\n   \nd,2,e\n', id="a line of spaces"),
+        pytest.param('note,id,again\n"a"b,1,c\n', id="text after a closing quote"),
+        pytest.param("note,id,again\na\rb,1,c\n", id="a carriage return outside quotes"),
     ],
 )
-def test_malformed_text_fails(spark, tmp_path, scan, text):
+def test_malformed_text_fails(spark, tmp_path, any_blocks, text):
     (tmp_path / "notes.csv").write_text(text)
     with pytest.raises(SPARK_ERRORS) as failure:
-        scan(spark, f"{tmp_path}/notes.csv", SCHEMA).collect()
+        csv.csv_scan(spark, f"{tmp_path}/notes.csv", SCHEMA).collect()
     assert csv.is_malformed_csv(failure.value)
 
 
-def test_stray_quotes_cannot_swallow_a_file(spark, tmp_path, monkeypatch):
-    (tmp_path / "notes.csv").write_text('note,id,again\n"' + "a,1,b\n" * 100 + '",2,c\n')
-    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 200)
-    with pytest.raises(SPARK_ERRORS, match="a quote is not closed"):
-        csv.split_scan(spark, f"{tmp_path}/notes.csv", SCHEMA).collect()
+@pytest.mark.parametrize("value", ["2021-03-04 and more,", ",2021-03-04T10:00:00+02:00"])
+def test_a_date_or_time_is_never_cut_short(spark, tmp_path, value):
+    (tmp_path / "times.csv").write_text(f"day,moment\n{value}\n")
+    with pytest.raises(SPARK_ERRORS, match="MALFORMED_CSV_RECORD"):
+        csv.csv_scan(spark, f"{tmp_path}/times.csv", "day DATE, moment TIMESTAMP_NTZ").collect()
+
+
+def test_unusual_text_has_one_outcome_at_every_block_size(spark, tmp_path, any_blocks):
+    parts = {
+        'note,id,again\n"a\nb",1,$12￿345\n': [("a\nb", 1, "$12￿345")],
+        'note,id,again\n6-10",2,"a\nb"\n5\'2",3,\0': [('6-10"', 2, "a\nb"), ("5'2\"", 3, "\0")],
+        "note,id,again\na,4,x\r\nb,5,y\r\n": [("a", 4, "x"), ("b", 5, "y")],
+        '\n\r\n"NOTE",Id,again\n\n"a\n\n",6,""\n\n': [("a\n\n", 6, None)],
+        "note,id,again": [],
+    }
+    for number, text in enumerate(parts):
+        (tmp_path / f"part-{number}.csv").write_bytes(text.encode())
+    assert_rows(csv.csv_scan(spark, str(tmp_path), SCHEMA), [row for rows in parts.values() for row in rows])
+
+
+@pytest.mark.parametrize("block_bytes", [97, 2**27])
+def test_generated_files_read_as_pythons_csv_module_reads_them(spark, tmp_path, block_bytes):
+    dice, expected = random.Random(block_bytes), []
+
+    def field() -> str:
+        text = "".join(dice.choices('a é;;"" \\\n\n\r￿', k=dice.choice([0, 1, 2, 5, 60])))
+        may_be_bare = not (text.startswith('"') or set(text) & set(";\r\n"))
+        return text if may_be_bare and dice.random() < 0.7 else '"' + text.replace('"', '""') + '"'
+
+    for number in range(3):
+        records = (f"{field()};{field()}" + dice.choice(["\n", "\r\n", "\n\n"]) for _ in range(80))
+        (tmp_path / f"{number}.csv").write_bytes(f"a;b\n{''.join(records)}".encode())
+        with open(tmp_path / f"{number}.csv", newline="", encoding="utf-8") as file:
+            _, *rows = filter(None, python_csv.reader(file, delimiter=";", strict=True))
+        expected += [tuple(value or None for value in row) for row in rows]
+    with settings(spark, {BLOCK_BYTES: block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        assert_rows(csv.csv_scan(spark, str(tmp_path), delimiter=";"), expected)
+
+
+@pytest.mark.parametrize("cores", [2, 8])
+def test_a_file_of_few_long_lines_is_read_by_every_core(spark, tmp_path, cores):
+    rows = [("long " * 10_000 + "\nend", number, "x" * 50_000) for number in range(40)]
+    with settings(spark, {"spark.sql.files.minPartitionNum": cores}):
+        scanned = csv.split_scan(spark, _one_file(tmp_path, rows), SCHEMA)
+    assert scanned.sparkSession is spark
+    assert_rows(scanned, rows)
+    assert len(set(scanned.select(F.spark_partition_id()).collect())) >= cores
+
+
+def test_a_dialect_can_name_the_text_for_null(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("a|b\nNA|'x|''y'\n")
+    assert_rows(csv.csv_scan(spark, str(tmp_path), delimiter="|", quote="'", null_text="NA"), [(None, "x|'y")])
+    with pytest.raises(InvalidArgument):
+        csv.csv_scan(spark, str(tmp_path), delimiter='"')
 
 
-@SCANS
-def test_without_a_schema_everything_is_text(spark, tmp_path, scan):
-    scanned = scan(spark, _one_file(tmp_path, [("12:30", 7, "a\nb")]))
+def test_without_a_schema_everything_is_text(spark, tmp_path):
+    scanned = csv.csv_scan(spark, _one_file(tmp_path, [("12:30", 7, "a\nb")]))
     assert scanned.columns == ["note", "id", "again"]
     assert_rows(scanned, [("12:30", "7", "a\nb")])
 
