@@ -1,7 +1,5 @@
 """Likely scraping errors among the lines that pass every fixed rule."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -28,16 +26,23 @@ MIN_SPREAD_LINES = 10
 # Stands in for the rate of an event that nobody has on record, so that every expected count is positive.
 _LEAST_RATE = 1e-6
 
+# A clock of 0:00 stands for under a second, and an absurd one must not overflow the arithmetic.
+_LEAST_MINUTES = 1 / 60
+_MOST_MINUTES = 1e12
+
 _LINE = ("player", "game_id", "team", "season", "minutes_played")
 
 
 def _valid_lines(boxscore: DataFrame, games: DataFrame) -> DataFrame:
-    """Each line that breaks no rule, once. It `teaches` the norms only if all its counts are possible."""
+    """Each line that breaks no rule, once. It `teaches` the norms only if its time and all its counts are possible."""
     valid = clean_boxscore(with_reasons(boxscore).where("reasons = ''"), WATCHED)
     in_season = lookup(valid, game_seasons(games), "game_id")
     by_player = Groups.of(in_season, ["player"], counted_in=clean_boxscore(boxscore))
     lines = by_player.transform(lambda rows: rows.distinct()).rows()
-    return lines.withColumn("teaches", F.least(*(F.coalesce(stat, F.lit(-1)) for stat in WATCHED)) >= 0)
+    exposure = F.least(F.greatest("minutes_played", F.lit(_LEAST_MINUTES)), F.lit(_MOST_MINUTES))
+    possible_counts = F.least(*(F.coalesce(stat, F.lit(-1)) for stat in WATCHED)) >= 0
+    teaches = possible_counts & exposure.eqNullSafe(F.col("minutes_played"))
+    return lines.withColumns({"exposure": exposure, "teaches": teaches})
 
 
 def _norms(lines: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def _norms(lines: DataFrame) -> DataFrame:
 
     `spread_<stat>` is Pearson's dispersion within the season: 1 if the count varies just as a Poisson count does.
     """
-    minutes, line_count = F.col("minutes_played"), F.count_if("teaches")
+    minutes, line_count = F.col("exposure"), F.count_if("teaches")
 
     def total(value: Column) -> Column:
         return F.sum(F.when(F.col("teaches"), value).otherwise(0))
@@ -92,16 +97,16 @@ def _expected() -> Column:
     """The count to expect in a line's minutes: the season's rate blended with the career's and the league's."""
     rate = F.col("rate")
     for span, prior_minutes in [("career", CAREER_PRIOR_MINUTES), ("season", SEASON_PRIOR_MINUTES)]:
-        other_minutes = _others(span, "minutes_played", "minutes_played")
+        other_minutes = _others(span, "minutes_played", "exposure")
         rate = (_others(span, "count", "observed") + rate * prior_minutes) / (other_minutes + prior_minutes)
-    return F.when(F.col("observed") >= 0, rate * F.col("minutes_played"))
+    return F.when(F.col("observed") >= 0, rate * F.col("exposure"))
 
 
 def _surprise() -> Column:
     """The root of the Poisson deviance, which behaves like a standard score, scaled down for doubt."""
-    observed, expected, minutes = F.col("observed"), F.col("expected"), F.col("minutes_played")
+    observed, expected, minutes = F.col("observed"), F.col("expected"), F.col("exposure")
     deviance = 2 * (F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0) - observed + expected)
-    doubt = 1 + 2 * minutes / (_others("career", "minutes_played", "minutes_played") + CAREER_PRIOR_MINUTES)
+    doubt = 1 + 2 * minutes / (_others("career", "minutes_played", "exposure") + CAREER_PRIOR_MINUTES)
     return F.sqrt(F.abs(deviance) / doubt / F.col("dispersion"))
 
 
@@ -111,9 +116,9 @@ def stat_line_anomalies(boxscore: DataFrame, games: DataFrame, threshold: float
     Each comes once, with its most surprising `stat`, that count as `observed` and `expected`, and the `score`.
     Statistics that vary more than a Poisson count are scaled down by their measured dispersion, and so are
     the lines of players about whom little is known. A negative count is impossible and always reported.
+    A line without any time played is scored as if it had one second.
     """
-    minutes = F.col("minutes_played")
-    lines = materialize(_valid_lines(boxscore, games)).where((minutes > 0) & (minutes < math.inf))
+    lines = materialize(_valid_lines(boxscore, games))
     norms = materialize(_norms(lines))
     counts = _row_per_count(lookup(lines, norms, ["player", "season"], match_nulls=True), _league(norms))
     score = F.when(F.col("observed") < 0, threshold).otherwise(_surprise())

@@ -8,15 +8,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples per feature than this, a fit would mostly learn noise, and the fallback is used.
-MIN_EXAMPLES_PER_FEATURE = 5
-
 
 def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> DataFrame | None:
-    """The training rows in MLlib's form, or None if there are too few or their labels are all alike."""
+    """The training rows in MLlib's form, or None if there is nothing to fit: no rows, or only one label value."""
     examples = training.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
-    rows, varied = examples.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    return examples if varied and rows >= MIN_EXAMPLES_PER_FEATURE * len(features) else None
+    (varied,) = examples.agg(F.min("label") < F.max("label")).first()
+    return examples if varied else None
 
 
 def _finite(features: Sequence[Column]) -> list[Column]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hooplake.models import anomalies, game_forecasts, ratings, season_forecasts, skill, styles
+from hooplake.models import anomalies, game_forecasts, ratings, season_forecasts, skill, styles, win_probability
 from hooplake.sources.lake import read_table, read_tables
 
 
@@ -41,6 +41,11 @@ def home_win_forecast(spark: SparkSession, lake: str) -> DataFrame:
     return game_forecasts.home_win_forecast(*read_tables(spark, lake, "boxscore", "games"))
 
 
+def in_game_win_probability(spark: SparkSession, lake: str) -> DataFrame:
+    """The predicted chance of a home win after every play of the latest season."""
+    return win_probability.win_probability(*read_tables(spark, lake, "play_data", "games"))
+
+
 def career_end_risk(spark: SparkSession, lake: str) -> DataFrame:
     """Each regular's predicted chance of not playing in the following season."""
     return season_forecasts.career_end_risk(*read_tables(spark, lake, "boxscore", "games", "player_info"))

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hooplake.definitions import definition, standalone
-from hooplake.models import anomalies, game_forecasts, queries, season_forecasts, skill, styles
+from hooplake.models import anomalies, game_forecasts, linear, queries, season_forecasts, skill, styles, win_probability
+from hooplake.plans.queries import play_events
 from hooplake.quality.rules import with_reasons
 from hooplake.sources.lake import read_tables
 from tests.support import assert_matches_sql, assert_rows, duck, frame, raw, sample_lake, tuples
@@ -132,6 +133,22 @@ SCORED_ROWS = {
         FROM player_season_lines AS line
         WHERE games >= 5 AND age IS NOT NULL AND season = (SELECT max(season) - 1 FROM player_season_lines)""",
     ),
+    "in_game_win_probability": (
+        "probability",
+        "probability BETWEEN 0 AND 1",
+        """-- uses: play_events
+        WITH plays AS (
+            SELECT *, pointsHome > pointsAway AS home_won, seasonStartYear = max(seasonStartYear) OVER () AS latest
+            FROM play_events JOIN games USING (game_id)
+            WHERE pointsHome <> pointsAway AND seasonStartYear IS NOT NULL)
+        SELECT game_id, play_no,
+               (sum(CASE team WHEN homeTeam THEN points WHEN awayTeam THEN -points ELSE 0 END)
+                OVER (PARTITION BY game_id ORDER BY play_no))::BIGINT AS margin,
+               home_won,
+               (SELECT coalesce(avg(home_won::INT), 0.5)
+                FROM (SELECT DISTINCT game_id, home_won FROM plays WHERE NOT latest)) AS baseline
+        FROM plays WHERE latest""",
+    ),
     "salary_estimate": (
         "estimated_dollars",
         "estimated_dollars BETWEEN 1 AND 1e12",
@@ -160,6 +177,7 @@ def test_forecast_scores_the_right_rows(spark, lake, name):
     [
         ("points_forecast", "actual", "predicted", "baseline", 0.75),
         ("home_win_forecast", "int(home_won)", "probability", "baseline", 0.95),
+        ("in_game_win_probability", "int(home_won)", "probability", "baseline", 0.9),
         ("salary_estimate", "ln(dollars)", "ln(estimated_dollars)", "ln(baseline_dollars)", 0.7),
     ],
 )
@@ -169,6 +187,39 @@ def test_forecast_beats_its_baseline(spark, name, truth, prediction, baseline, m
     assert errors[0] <= most * errors[1]
 
 
+def test_the_end_of_a_game_is_called_with_confidence(spark):
+    found = queries.in_game_win_probability(spark, sample_lake("sf0.1"))
+    late = play_events(spark, sample_lake("sf0.1")).where("period >= 4 AND seconds_left <= 120")
+    errors = (f"avg(pow(int(home_won) - {guess}, 2))" for guess in ("probability", "baseline"))
+    error, baseline_error = found.join(late, ["game_id", "play_no"]).selectExpr(*errors).first()
+    assert error <= 0.35 * baseline_error
+
+
+def test_a_win_probability_ignores_later_plays_and_the_result(spark):
+    plays, games = read_tables(spark, sample_lake("sf0.01"), "play_data", "games")
+    latest = [game for (game,) in games.where("seasonStartYear = 2021").select("game_id").collect()]
+    until_now = plays.where((F.col("playNo") <= 200) | ~F.col("game_id").isin(latest))
+    reversed_result = F.expr("if(seasonStartYear = 2021, 2 * pointsAway - pointsHome, pointsHome)")
+    other_games = games.withColumn("pointsHome", reversed_result)
+    before = tuples(win_probability.win_probability(plays, games).where("play_no <= 200").drop("home_won"))
+    assert before
+    assert_rows(win_probability.win_probability(until_now, other_games).drop("home_won"), before, rel_tol=1e-6)
+
+
+def test_ten_rows_give_a_fitted_model(spark):
+    rows = spark.range(10)
+    features = [F.col("id"), *(F.hash("id", F.lit(salt)) % 5 for salt in range(7))]
+    line = linear.fit_linear(rows, features, 3 * F.col("id"), F.lit(0.0))
+    odds = linear.fit_logistic(rows, features, F.col("id") > 4, F.lit(0.5))
+    assert_rows(rows.select(F.round(line), odds > 0.5), [(3.0 * number, number > 4) for number in range(10)])
+
+
+@pytest.mark.parametrize("fit", [linear.fit_linear, linear.fit_logistic])
+def test_features_that_never_vary_predict_the_mean(spark, fit):
+    rows = spark.range(2)
+    assert_rows(rows.select(fit(rows, [F.lit(1), F.lit(None)], F.col("id"), F.lit(9.0))), [(0.5,)] * 2, rel_tol=1e-3)
+
+
 def test_career_end_risk_ranks_leavers_higher(spark):
     found = queries.career_end_risk(spark, sample_lake("sf0.1")).toPandas()
     gone, stayed = found.gone.sum(), (~found.gone).sum()
@@ -227,6 +278,15 @@ def test_anomalies_are_judged_by_the_players_own_record(spark):
     )
 
 
+def test_points_without_any_time_played_are_an_anomaly(spark):
+    usual = [{"game_id": game, "FG": "4", "FGA": "9", "PTS": "8"} for game in range(30)]
+    # A made-up error, a sound line of a player who came on at the buzzer, and a clock beyond any number.
+    planted = [{"game_id": 90, "MP": "0:00", "FG": "40", "FGA": "80", "PTS": "80"}, {"game_id": 91, "MP": "0:00"}]
+    planted += [{"game_id": 92, "MP": "9" * 400 + ":00"}]
+    found = anomalies.stat_line_anomalies(raw(spark, "boxscore", *usual, *planted), raw(spark, "games", {}))
+    assert_rows(found.select("game_id", "stat"), [(90, "FGA"), (92, "FGA")])
+
+
 def test_a_count_that_swings_widely_for_everyone_is_no_anomaly(spark):
     lines = [
         {"game_id": game, "playerName": player, "TRB": str(40 * (game % 2))} for game in range(40) for player in "ABC"
