@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import lookup
-from hooplake.scratch import materialize, materialize_measured, scratch_folder
+from hooplake.scratch import Passes, materialize, materialize_measured, scratch_folder
 
 
 def _least_neighbors(edges: DataFrame, node: str) -> DataFrame:
@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     ordered = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = materialize(ordered)
+    passes = Passes(edges.sparkSession)
+    with passes.next():
+        edges = materialize(ordered)
     while True:
         large_star = lookup(edges, _least_neighbors(edges, "low"), "low").select(
             high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
@@ -32,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
             .agg(F.bool_or(F.col("moved") | (low != least)).alias("moved"))
         )
-        edges, measured = materialize_measured(small_star, moved=F.count_if("moved"))
+        with passes.next():
+            edges, measured = materialize_measured(small_star, moved=F.count_if("moved"))
         edges = edges.drop("moved")
         if measured["moved"] == 0:
             return edges.select(high.alias("node"), low.alias("component"))
@@ -45,7 +48,7 @@ def hops_through_groups(memberships: DataFrame, start: DataFrame) -> DataFrame:
     The search goes from members to groups and back, so the pairs within a group are never formed.
     """
     spark = memberships.sparkSession
-    folder = scratch_folder(spark)
+    folder, levels, remainders = scratch_folder(spark), Passes(spark), Passes(spark)
     level = start.select("member", F.lit(None).cast(start.schema["member"].dataType).alias("via"))
     stored = spark.read.schema(level.schema)
     for hops in count():
@@ -53,14 +56,17 @@ def hops_through_groups(memberships: DataFrame, start: DataFrame) -> DataFrame:
         level.observe(found, F.count("*").alias("members")).write.parquet(f"{folder}/hops={hops}")
         if found.get["members"] == 0:
             return stored.parquet(folder)
+        if hops >= 4 and hops.bit_count() == 1:
+            # Little of the graph is left this deep. Dropping the rest keeps the levels of a long chain cheap.
+            passed = stored.parquet(folder).where(F.col("hops") < hops)
+            with remainders.next():
+                memberships = materialize(lookup(memberships, passed, "member", "anti"))
         frontier = stored.parquet(f"{folder}/hops={hops}")
         # A neighbor of this level is in the level before, in this one, or new.
         seen = stored.parquet(*{f"{folder}/hops={max(hops - 1, 0)}", f"{folder}/hops={hops}"})
         entered = lookup(memberships, frontier, "member", "semi")
         # Storing the groups tells Spark their size, so a narrow level doesn't shuffle the memberships at all.
-        groups = materialize(entered.groupBy("group").agg(F.min("member").alias("via")))
+        with levels.next():
+            groups = materialize(entered.groupBy("group").agg(F.min("member").alias("via")))
         neighbors = lookup(memberships, groups, "group", "inner").groupBy("member").agg(F.min("via").alias("via"))
         level = neighbors.join(seen, "member", "anti")
-        if hops >= 4 and hops.bit_count() == 1:
-            # Little of the graph is left this deep. Dropping the rest keeps the levels of a long chain cheap.
-            memberships = materialize(lookup(memberships, stored.parquet(folder), "member", "anti"))

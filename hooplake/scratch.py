@@ -15,43 +15,70 @@ _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", defau
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return root
     if not is_local(spark):
         raise JobError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hooplake-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _new_folder(spark: SparkSession) -> OwnFolder:
     return Location(spark, _enclosing_folder.get() or _shared_root(spark)).new_folder("hooplake")
 
 
+def _lasting_folder(spark: SparkSession) -> OwnFolder:
+    folder = _new_folder(spark)
+    if _enclosing_folder.get() is None:
+        folder.remove_at_exit()
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder under `spark.checkpoint.dir`.
 
     It lasts until the enclosing `temporary_scratch` block ends, or else until the application does.
     """
-    folder = _new_folder(spark)
-    if _enclosing_folder.get() is None:
-        folder.remove_at_exit()
-    return str(folder.location)
+    return str(_lasting_folder(spark).location)
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders and tables made within a `with` block at its end, as a long-lived job must."""
-    folder = _new_folder(spark)
+def _within(folder: OwnFolder) -> Iterator[None]:
     token = _enclosing_folder.set(str(folder.location))
     try:
         yield
     finally:
         _enclosing_folder.reset(token)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders and tables made within a `with` block at its end, as a long-lived job must."""
+    folder = _new_folder(spark)
+    try:
+        with _within(folder):
+            yield
+    finally:
         folder.remove()
 
 
+class Passes:
+    """Scratch for an iteration in which each pass reads only what the pass before it stored."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = _lasting_folder(spark).location
+        self._previous: OwnFolder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Keep the scratch tables made within a `with` block until the following block has ended."""
+        folder = self._root.new_folder("pass")
+        with _within(folder):
+            yield
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, optionally as read by another session.
 
