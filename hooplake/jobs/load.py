@@ -1,6 +1,8 @@
 """Stores the analysis table as Parquet: a folder per team, and the highest scores first in every file."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.errors import IncompleteTable, InvalidArgument, TargetExists
@@ -8,6 +10,7 @@ from hooplake.plans.boxscore import clean_boxscore
 from hooplake.plans.boxstats import BOXSTATS_SCHEMA, with_careers
 from hooplake.plans.players import player_careers
 from hooplake.sources.files import Location
+from hooplake.sources.journal import Lease
 from hooplake.sources.lake import read_tables
 from hooplake.sources.partitioned import partitioned_scan, partitioned_sorted_sink
 
@@ -15,7 +18,18 @@ CREATE = "errorifexists"
 OVERWRITE = "overwrite"
 MODES = (CREATE, OVERWRITE)
 
+# The seal holds a random version, which changes with the table's files. It ends in a mark while they are swapped.
 _SEAL = "_COMPLETE"
+_BROKEN = " broken"
+
+
+def file_order() -> list[Column]:
+    return [F.desc_nulls_last("PTS")]
+
+
+def runs_folder(spark: SparkSession, target: str) -> Location:
+    """Where the jobs that change the table keep their journals and their common lease."""
+    return Location(spark, f"{target.rstrip('/')}.runs")
 
 
 def require_writable(spark: SparkSession, target: str, mode: str) -> None:
@@ -36,7 +50,7 @@ def write_by_team(lines: DataFrame, careers: DataFrame, target: str, mode: str =
     """Write cleaned lines with their careers in the table's layout."""
     require_writable(lines.sparkSession, target, mode)
     stats = with_careers(lines, careers)
-    partitioned_sorted_sink(stats, target, "team", [F.desc_nulls_last("PTS")], mode=mode, counted_in=lines)
+    partitioned_sorted_sink(stats, target, "team", file_order(), mode=mode, counted_in=lines)
 
 
 def lines_and_careers(spark: SparkSession, lake: str) -> tuple[DataFrame, DataFrame]:
@@ -47,11 +61,24 @@ def lines_and_careers(spark: SparkSession, lake: str) -> tuple[DataFrame, DataFr
 
 def seal(spark: SparkSession, target: str) -> None:
     """Declare the table complete. Overwriting it takes the seal away with the old files."""
-    (Location(spark, target) / _SEAL).write_text()
+    (Location(spark, target) / _SEAL).write_text(uuid.uuid4().hex)
+
+
+def unseal(spark: SparkSession, target: str) -> None:
+    """Keep readers away until the table is sealed again. Its version stays."""
+    if is_sealed(spark, target):
+        (Location(spark, target) / _SEAL).write_text(stored_version(spark, target) + _BROKEN)
 
 
 def is_sealed(spark: SparkSession, target: str) -> bool:
-    return (Location(spark, target) / _SEAL).exists()
+    file = Location(spark, target) / _SEAL
+    return file.exists() and not file.read_text().endswith(_BROKEN)
+
+
+def stored_version(spark: SparkSession, target: str) -> str | None:
+    """The version of the table when it was last sealed, if it ever was."""
+    file = Location(spark, target) / _SEAL
+    return file.read_text().removesuffix(_BROKEN) if file.exists() else None
 
 
 def load_boxstats(spark: SparkSession, lake: str, target: str, mode: str = CREATE) -> None:
@@ -60,8 +87,28 @@ def load_boxstats(spark: SparkSession, lake: str, target: str, mode: str = CREAT
     seal(spark, target)
 
 
-def read_boxstats(spark: SparkSession, target: str) -> DataFrame:
-    """The stored analysis table, provided that it is complete."""
+def append_boxstats(boxscore: DataFrame, player_info: DataFrame, target: str) -> None:
+    """Add the rows of some raw box score lines to the stored table, or create it, with a new file or more per team.
+
+    Nothing notices lines that are appended twice. Where a job may be repeated, use `IncrementalBoxstats`.
+    """
+    spark, lines = boxscore.sparkSession, clean_boxscore(boxscore)
+    with Lease(runs_folder(spark, target) / "lease"):
+        if Location(spark, target).exists():
+            _require_sealed(spark, target)
+            # The version changes first, in case the job stops between adding its files and sealing them.
+            seal(spark, target)
+        stats = with_careers(lines, player_careers(player_info))
+        partitioned_sorted_sink(stats, target, "team", file_order(), mode="append", counted_in=lines)
+        seal(spark, target)
+
+
+def _require_sealed(spark: SparkSession, target: str) -> None:
     if not is_sealed(spark, target):
         raise IncompleteTable(f"{target} does not hold a complete analysis table")
+
+
+def read_boxstats(spark: SparkSession, target: str) -> DataFrame:
+    """The stored analysis table, provided that it is complete."""
+    _require_sealed(spark, target)
     return partitioned_scan(spark, target, BOXSTATS_SCHEMA, "team")

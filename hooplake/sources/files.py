@@ -6,10 +6,12 @@ import os
 import uuid
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # The file systems that move a folder in one step. Object stores copy it file by file instead.
 _RENAMING_SCHEMES = ("abfs", "abfss", "file", "hdfs", "viewfs")
+_ONLY_IF_ABSENT = "fs.option.create.conditional.overwrite"
 
 
 class FileStamp(NamedTuple):
@@ -45,6 +47,11 @@ class Location:
     def scheme(self) -> str:
         return self._system.getUri().getScheme()
 
+    @property
+    def moves_folders(self) -> bool:
+        """Whether this file system moves a folder in one step."""
+        return self.scheme in _RENAMING_SCHEMES
+
     @property
     def parent(self) -> "Location":
         return self._at(self._system.makeQualified(self._path).getParent())
@@ -93,8 +100,10 @@ class Location:
     def claim(self, text: str = "") -> bool:
         """Make this file appear with its whole text, unless it exists. Of several claimants one succeeds.
 
-        This is atomic on HDFS and local disks. On an object store it is as atomic as the store's rename.
+        This is atomic on HDFS and local disks, and on object stores whose connector makes conditional writes.
         """
+        if not self.moves_folders:
+            return self._put_if_absent(text)
         draft = self.parent / f".draft-{uuid.uuid4().hex}"
         draft.write_text(text)
         try:
@@ -108,13 +117,28 @@ class Location:
         finally:
             self._system.delete(draft._path, False)
 
+    def _put_if_absent(self, text: str) -> bool:
+        """An object appears whole when it is closed, and the store can refuse it then if another came first."""
+        if self.exists():
+            return False
+        request = self._system.createFile(self._path).recursive().overwrite(False).opt(_ONLY_IF_ABSENT, "true")
+        try:
+            with contextlib.closing(request.build()) as stream:
+                stream.write(text.encode())
+        except Py4JJavaError:
+            if self.exists():
+                return False
+            raise
+        return True
+
     def _local_path(self) -> str:
         return self._system.makeQualified(self._path).toUri().getPath()
 
-    def try_move(self, target: "Location") -> bool:
-        """Move this folder to `target` if nothing is there yet and the file system can do so in one step."""
-        can_move = self.scheme in _RENAMING_SCHEMES and not target.exists()
-        return can_move and self._system.rename(self._path, target._path)
+    def move(self, target: "Location") -> None:
+        """Move this file or folder to `target`, where nothing may be yet."""
+        self._system.mkdirs(target.parent._path)
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
 
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Make a folder with a unique name inside this one."""

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hooplake.operators.skew import spread_evenly
+from hooplake.operators.joins import lookup
+from hooplake.operators.skew import partitions_for, spread_evenly
+from hooplake.scratch import materialize
 from hooplake.sources.files import Location
 
 # The fewest and the most rows that one task sorts and writes, which also bounds the size of a file.
@@ -16,6 +18,9 @@ MAX_TASK_ROWS = 4_000_000
 # The folder name under which Spark files null and the empty string alike.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPE = _NULL_FOLDER + "~"
+_DIGEST = _NULL_FOLDER + "-"
+_LONG_VALUE = "_long_value"
+_MAX_NAME_BYTES = 255
 _NAME_ENCODING = "sun.jnu.encoding"
 
 
@@ -28,12 +33,19 @@ def _takes_any_name(spark: SparkSession, path: str) -> bool:
 
 
 def with_folder_names(rows: DataFrame, partition_by: str, path: str) -> DataFrame:
-    """Escape the values that cannot name a folder at `path` or would read back as null, for `partitioned_scan`."""
+    """Replace the values that cannot name a folder at `path` or would read back as null, for `partitioned_scan`.
+
+    They are escaped or, where that won't do either, named by a digest and kept in a further column.
+    """
     value = F.col(partition_by)
-    unfit = (value == "") | value.startswith(_NULL_FOLDER)
+    unfit = (value == "") | value.startswith(_NULL_FOLDER) | value.contains("\0")
     if not _takes_any_name(rows.sparkSession, path):
         unfit |= F.octet_length(value) > F.length(value)
-    return rows.withColumn(partition_by, F.when(unfit, F.concat(F.lit(_ESCAPE), F.url_encode(value))).otherwise(value))
+    name = F.when(unfit, F.concat(F.lit(_ESCAPE), F.url_encode(value))).otherwise(value)
+    # Spark itself writes some characters of a folder's name as three.
+    too_long = F.octet_length(name) > (_MAX_NAME_BYTES - len(f"{partition_by}=")) // 3
+    folder = F.when(too_long, F.concat(F.lit(_DIGEST), F.sha2(value, 256))).otherwise(name)
+    return rows.withColumn(_LONG_VALUE, F.when(too_long, value)).withColumn(partition_by, folder)
 
 
 def partitioned_sorted_sink(
@@ -59,17 +71,54 @@ def partitioned_sorted_sink(
     writer.parquet(path, mode=mode, partitionBy=partition_by, compression=compression)
 
 
+def _as_stored(spark: SparkSession, path: str, schema: str, folders: Sequence[str] | None = None) -> DataFrame:
+    reader = spark.read.schema(StructType.fromDDL(schema).add(_LONG_VALUE, "string"))
+    return reader.option("basePath", path).parquet(*(folders or [path]))
+
+
 def partitioned_scan(
     spark: SparkSession, path: str, schema: str, partition_by: str, folders: Sequence[str] | None = None
 ) -> DataFrame:
     """Read such a table, or several in `folders` below `path`, with the columns in the order of `schema`.
 
     The schema keeps Spark from guessing that a folder name like `007` is a number. Filters on the partition
-    column skip whole folders.
+    column skip whole folders, except those named by a digest, which are scanned apart for that reason.
+    """
+    rows, folder = _as_stored(spark, path, schema, folders), F.col(partition_by)
+    by_digest = folder.isNotNull() & folder.startswith(_DIGEST)
+    unescaped = F.when(folder.startswith(_ESCAPE), F.url_decode(F.substr(folder, F.lit(len(_ESCAPE) + 1))))
+    named = rows.where(~by_digest).withColumn(partition_by, unescaped.otherwise(folder))
+    long_valued = rows.where(by_digest).withColumn(partition_by, F.col(_LONG_VALUE))
+    return named.union(long_valued).select(*StructType.fromDDL(schema).names)
+
+
+def write_merged(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    schema: str,
+    partition_by: str,
+    order_by: Sequence[Column],
+    file_rows: int,
+) -> None:
+    """Write to `output`, in sorted files of about `file_rows`, the folders that have more files than that takes.
+
+    A folder with a file of over twice that size is written too. Only those folders' values are read.
     """
-    columns = StructType.fromDDL(schema)
-    rows = spark.read.schema(columns).option("basePath", path).parquet(*(folders or [path]))
-    folder = F.col(partition_by)
-    unescaped = F.url_decode(F.substr(folder, F.lit(len(_ESCAPE) + 1)))
-    value = F.when(folder.startswith(_ESCAPE), unescaped).otherwise(folder)
-    return rows.select(*(value.alias(name) if name == partition_by else name for name in columns.names))
+    rows, needed = _as_stored(spark, path, schema), F.ceil(F.col("_rows") / file_rows)
+    files = rows.groupBy(partition_by, "_metadata.file_path").count()
+    folders = files.groupBy(partition_by).agg(
+        F.sum("count").alias("_rows"), F.count("*").alias("files"), F.max("count").alias("largest")
+    )
+    untidy = folders.where((F.col("files") > needed) | (F.col("largest") > 2 * file_rows))
+    untidy = materialize(untidy.select(partition_by, "_rows"))
+    # One short name per folder is collected, fewer than Spark lists to plan the scan.
+    sizes, folder = dict(untidy.collect()), F.col(partition_by)
+    chosen = rows.where(folder.isin(*sizes) | (folder.isNull() & F.lit(None in sizes)))
+
+    file = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), needed)
+    tasks = partitions_for(spark, sum(sizes.values()), MIN_TASK_ROWS, file_rows)
+    dealt = lookup(chosen, untidy, partition_by, match_nulls=True).withColumn("_file", file)
+    ordered = dealt.repartition(tasks, folder, "_file").select(*rows.columns).sortWithinPartitions(folder, *order_by)
+    writer = ordered.write.options(partitionOverwriteMode="static", maxRecordsPerFile=file_rows * 5 // 4)
+    writer.parquet(output, mode="overwrite", partitionBy=partition_by, compression="zstd")

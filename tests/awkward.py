@@ -14,7 +14,7 @@ from hooplake.sources.schemas import SCHEMAS
 from tests.support import frame
 
 TEAMS = ["Owls", "Elks", "Dun/Marrowe", "Île d'Or", "007"]
-ODD_TEAMS = [None, "", "Owls ", "OWLS", "a=b%20{c}", "__HIVE_DEFAULT_PARTITION__"]
+ODD_TEAMS = [None, "", "Owls ", "OWLS", "a=b%20{c}", "__HIVE_DEFAULT_PARTITION__", "Owls/" * 100, "Île 🏀" * 60]
 SURNAMES = ("Stone", "Stane", "Cole", "Ødegård")
 PLAYERS = [f"{first} {last}" for first in ("Ada", "Ben", "Cyd", "Zoé") for last in SURNAMES]
 ODD_PLAYERS = [None, "", "*", " ", "Ada Stone*", "ada  stone"]

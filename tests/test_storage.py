@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hooplake.errors import ConcurrentUpdate, RunInProgress
 from hooplake.parallel import for_each
-from hooplake.scratch import materialize, scratch_folder, temporary_scratch
+from hooplake.scratch import Passes, materialize, scratch_folder, temporary_scratch
 from hooplake.sources import partitioned
 from hooplake.sources.files import Location
 from hooplake.sources.journal import Journal, Lease
@@ -33,11 +33,12 @@ def _store(rows, path, **options):
 def test_every_team_reads_back_and_every_file_is_sorted(spark, tmp_path, monkeypatch, ascii_only):
     if ascii_only:
         monkeypatch.setattr(partitioned, "_takes_any_name", lambda *_: False)
-    rows = [(team, points) for team in TEAMS + ODD_TEAMS for points in (3, None, 40, -1, 3)]
+    teams = [*TEAMS, *ODD_TEAMS, "a\0b", "*" * 83, "*" * 84, "é" * 41, "x" * 500 + "a", "x" * 500 + "b"]
+    rows = [(team, points) for team in teams for points in (3, None, 40, -1, 3)]
     _store(frame(spark, rows, SCHEMA).repartition(4), tmp_path / "table")
     assert_rows(partitioned_scan(spark, f"{tmp_path}/table", SCHEMA, "team"), rows)
     files = list(tmp_path.glob("table/team=*/*.parquet"))
-    assert len(files) == len(TEAMS + ODD_TEAMS)
+    assert len(files) == len(teams)
     assert not ascii_only or all(file.parent.name.isascii() for file in files)
     for file in map(pq.ParquetFile, files):
         assert file.read()["points"].to_pylist() == [40, 3, 3, -1, None]
@@ -113,7 +114,9 @@ def test_the_latest_version_does_not_depend_on_the_shortcut_to_it(spark, tmp_pat
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
+    checkpoints = spark.sparkContext.getCheckpointDir()
     (file,) = materialize(spark.range(1).coalesce(1)).inputFiles()
+    assert spark.sparkContext.getCheckpointDir() == checkpoints
     assert (spark.conf.get("spark.checkpoint.dir", None) or "hooplake-") in file
 
 
@@ -125,6 +128,15 @@ def test_temporary_scratch_removes_only_what_was_made_within(spark):
     assert outer.exists() and not inner.exists()
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes, folders = Passes(spark), []
+    for _ in range(3):
+        with passes.next():
+            folders.append(Location(spark, scratch_folder(spark)))
+            assert all(folder.exists() for folder in folders[-2:])
+    assert [folder.exists() for folder in folders] == [False, False, True]
+
+
 def test_exactly_one_claim_succeeds(spark, tmp_path):
     prize = Location(spark, f"{tmp_path}/prize")
     with ThreadPoolExecutor(8) as pool:
