@@ -14,12 +14,13 @@ from hooplake.catalog import QUERIES
 from hooplake.errors import JobError
 from hooplake.jobs import ingest as ingest_job
 from hooplake.jobs import refresh as refresh_job
+from hooplake.jobs.compaction import compact_boxstats
 from hooplake.jobs.dashboard import publish_charts
 from hooplake.jobs.incremental import IncrementalBoxstats
-from hooplake.jobs.load import CREATE, OVERWRITE, load_boxstats, read_boxstats
+from hooplake.jobs.load import CREATE, OVERWRITE, append_boxstats, load_boxstats, read_boxstats
 from hooplake.jobs.quarantine import split_boxscore
 from hooplake.jobs.upsert import merge_delivery
-from hooplake.jobs.warehouse import WAREHOUSE_TABLE, load_warehouse, refresh_warehouse
+from hooplake.jobs.warehouse import WAREHOUSE_TABLE, load_warehouse
 from hooplake.quality.changes import lake_changes
 from hooplake.quality.totals import team_totals
 from hooplake.session import build_session
@@ -56,12 +57,13 @@ def convert(source: str, target: str | None = None, schema: str | None = None, i
     print(csv_to_parquet(build_session(), source, SCHEMAS.get(schema, schema), target, infer=infer))
 
 
-def ingest(source: str, lake: str, run_id: str | None = None) -> None:
+def ingest(source: str, lake: str, run_id: str | None = None, by_pointer: bool = False) -> None:
     """Publish the six CSV files in the source folder as the lake's new snapshot, or reject them all.
 
-    Repeating the --run-id of a stopped ingest resumes it.
+    Run it again to resume it. With a --run-id, repeating a finished ingest does nothing. --by-pointer publishes as on
+    an object store, where the lake stays readable at every moment.
     """
-    ingest_job.ingest(build_session(), source, lake, run_id=run_id, on_stage=_report_stage)
+    ingest_job.ingest(build_session(), source, lake, run_id=run_id, by_pointer=by_pointer, on_stage=_report_stage)
 
 
 def load(lake: str, target: str, overwrite: bool = False) -> None:
@@ -69,6 +71,16 @@ def load(lake: str, target: str, overwrite: bool = False) -> None:
     load_boxstats(build_session(), lake, target, _mode(overwrite))
 
 
+def append(lake: str, target: str) -> None:
+    """Add a lake's box scores to the stored analysis table, with careers from that lake's player records."""
+    append_boxstats(*read_tables(build_session(), lake, "boxscore", "player_info"), target)
+
+
+def compact(target: str) -> None:
+    """Merge the stored analysis table's small files, and name the folder of those replaced. Run it again to resume."""
+    print(compact_boxstats(build_session(), target, on_stage=_report_stage))
+
+
 def refresh(source: str, lake: str, target: str, overwrite: bool = False) -> None:
     """Run the monthly refresh, ingest and then load, and show totals per team. Run it again to resume it."""
     spark = build_session()
@@ -91,10 +103,11 @@ def warehouse(
     """
     connection = Database(**json.loads(Path(database).read_text(encoding="utf-8")))
     options = {"table": table, "create_options": create_options, "overwrite": overwrite}
+    spark = build_session()
     if source:
-        totals = refresh_warehouse(build_session(), source, lake, connection, **options)
+        totals = refresh_job.refresh_warehouse(spark, source, lake, connection, on_stage=_report_stage, **options)
     else:
-        totals = load_warehouse(build_session(), lake, connection, **options)
+        totals = load_warehouse(spark, lake, connection, **options)
     _deliver(totals.orderBy("row_count", ascending=False))
 
 
@@ -161,6 +174,8 @@ COMMANDS = (
     convert,
     ingest,
     load,
+    append,
+    compact,
     refresh,
     warehouse,
     dashboard,

@@ -1,14 +1,19 @@
-"""The lake: one Parquet table per delivered file, stored as `<root>/<table>.parquet`."""
+"""The lake: one Parquet table per delivered file, stored as `<root>/<table>.parquet`.
 
+On storage that cannot move folders, each snapshot of a table is a folder within that one, and a small pointer names
+the current folders of all tables. The readers here follow it.
+"""
+
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hooplake.errors import IncompleteLake
+from hooplake.errors import IncompleteLake, InvalidArgument
 from hooplake.sources.files import Location
 from hooplake.sources.schemas import TABLES
 
-# Where ingests keep their journals, and the two stages between which the lake mixes two deliveries.
+# Where publishers keep their journals, and the two stages between which moved folders mix two snapshots.
 INGESTS = "_ingests"
 PUBLISHING = "publishing"
 PUBLISHED = "lake-published"
@@ -18,32 +23,25 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def parquet_scan(spark: SparkSession, root: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read one lake table, or only its `columns`. A missing column is an error."""
-    rows = spark.read.parquet(table_path(root, table))
-    return rows.select(*columns) if columns else rows
-
-
-def lake_write(rows: DataFrame, root: str, table: str) -> None:
-    """Store `rows` as the table's new snapshot, in place of the previous one."""
-    rows.write.mode("overwrite").parquet(table_path(root, table))
-
+def read_pointer(spark: SparkSession, root: str, *, require_complete: bool = True) -> dict[str, str]:
+    """For each table that was published by pointer, the name of its current folder.
 
-def require_complete(spark: SparkSession, root: str) -> None:
-    """Fail if the last ingest that began to publish has not finished."""
+    By default this fails if the last publisher that began to move folders has not finished.
+    """
     ingests = Location(spark, root) / INGESTS
     for number in range(ingests.last_number(), 0, -1):
         stages = ingests.numbered(number).names()
         if PUBLISHED in stages:
-            return
-        if PUBLISHING in stages:
+            return json.loads((ingests.numbered(number) / PUBLISHED).read_text() or "{}")
+        if PUBLISHING in stages and require_complete:
             raise IncompleteLake(f"{root} is half published; finish or repeat the ingest first")
+    return {}
 
 
 def read_lake(spark: SparkSession, root: str, tables: Iterable[str] = TABLES) -> dict[str, DataFrame]:
-    """The named tables of a fully published lake."""
-    require_complete(spark, root)
-    return {table: parquet_scan(spark, root, table) for table in tables}
+    """The named tables of one fully published snapshot."""
+    current = read_pointer(spark, root)
+    return {table: spark.read.parquet(f"{table_path(root, table)}/{current.get(table, '')}") for table in tables}
 
 
 def read_tables(spark: SparkSession, root: str, *tables: str) -> list[DataFrame]:
@@ -54,3 +52,16 @@ def read_tables(spark: SparkSession, root: str, *tables: str) -> list[DataFrame]
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One table of a fully published lake."""
     return read_lake(spark, root, [table])[table]
+
+
+def parquet_scan(spark: SparkSession, root: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read one lake table, or only its `columns`. A missing column is an error."""
+    rows = read_table(spark, root, table)
+    return rows.select(*columns) if columns else rows
+
+
+def lake_write(rows: DataFrame, root: str, table: str) -> None:
+    """Store `rows` in place of the table's previous snapshot. Unlike `publish_tables`, this is not safe for readers."""
+    if table in read_pointer(rows.sparkSession, root, require_complete=False):
+        raise InvalidArgument(f"{table} in {root} is published by pointer, so it can only be published again")
+    rows.write.mode("overwrite").parquet(table_path(root, table))

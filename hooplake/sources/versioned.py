@@ -7,7 +7,7 @@ Data is never changed or removed; folders that no version in use lists can be ex
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -72,7 +72,8 @@ class BatchTable:
 
     Without `keys` a batch adds rows. With `keys` it also replaces all earlier rows of the keys it holds.
     Every `FOLD` batches of the same generation are folded into one of the next, so after n batches a reader
-    opens O(log n) folders and each row has been rewritten O(log n) times.
+    opens O(log n) folders and each row has been rewritten O(log n) times. A table of passing state can name the
+    rows that are `still_needed`. It is folded two batches at a time, and each fold leaves the other rows out.
 
     An instance sees the table as it was when opened, plus its own batches. So a batch that was worked out
     from rows which another writer has changed since is refused with `ConcurrentUpdate`.
@@ -81,7 +82,13 @@ class BatchTable:
     FOLD = 8
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str] = (), sort_by: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        sort_by: str | None = None,
+        still_needed: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._spark = spark
         self._versions = Versions(spark, root)
@@ -89,6 +96,8 @@ class BatchTable:
         self._schema = StructType.fromDDL(f"{schema}, _version BIGINT")
         self._keys = keys
         self._sort_by = sort_by
+        self._still_needed = still_needed or (lambda rows: rows)
+        self._fold_size = 2 if still_needed else self.FOLD
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -110,8 +119,8 @@ class BatchTable:
             generations=[*base.notes.get("generations", []), 0],
             batch_id=last_batch_id if batch_id is None else batch_id,
         )
-        while (newest := self._current.notes["generations"][-self.FOLD :]) == newest[:1] * self.FOLD:
-            self._fold(self.FOLD)
+        while (newest := self._current.notes["generations"][-self._fold_size :]) == newest[:1] * self._fold_size:
+            self._fold(self._fold_size)
 
     def compact(self) -> None:
         """Fold all batches into one, after which reading the table is a plain scan."""
@@ -122,7 +131,7 @@ class BatchTable:
         paths, generations = self._current.paths, self._current.notes["generations"]
         self._current = self._versions.commit(
             self._current,
-            [*paths[:-count], self._write(self._without_replaced(paths[-count:]))],
+            [*paths[:-count], self._write(self._still_needed(self._without_replaced(paths[-count:])))],
             generations=[*generations[:-count], generations[-count] + 1],
         )
 

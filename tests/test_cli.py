@@ -62,6 +62,12 @@ def test_updates(spark, small_lake, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/changes").drop("table_name"), [(1, 0, 0)] * 6)
 
 
+def test_append_and_compact(small_lake, tmp_path):
+    assert [_run("append", small_lake, tmp_path / "table") for _ in range(2)] == [0, 0]
+    assert _run("compact", tmp_path / "table") == 0
+    assert len(list(tmp_path.glob("table/team=Owls/*.parquet"))) == 1
+
+
 def test_stream(spark, small_lake, tmp_path, capsys):
     raw(spark, "boxscore", {}).write.parquet(f"{tmp_path}/boxscore/monday")
     assert _run("stream", "boxstats", tmp_path, tmp_path / "root", "--lake", small_lake) == 0

@@ -1,7 +1,6 @@
 """Ingest, load and the monthly refresh: what they publish, what they refuse, and how they resume."""
 
 import shutil
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -20,24 +19,7 @@ from hooplake.jobs.load import OVERWRITE, load_boxstats, read_boxstats
 from hooplake.jobs.refresh import WRITING, WRITTEN, refresh
 from hooplake.sources.journal import Journal
 from hooplake.sources.lake import PUBLISHED, PUBLISHING, lake_write, read_lake, read_table
-from tests.support import assert_matches_sql, assert_rows, deliver, raw, tuples
-
-
-class Stopped(Exception):
-    """Stands in for the end of the process."""
-
-
-def _stop_at(prefix: str, heard: list):
-    def on_stage(stage: str) -> None:
-        heard.append(stage)
-        if stage.startswith(prefix):
-            raise Stopped
-
-    return on_stage
-
-
-def _data_files(folder) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+from tests.support import Stopped, assert_matches_sql, assert_rows, data_files, deliver, raw, stop_at, tuples
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +34,17 @@ def test_ingest_replaces_the_lake_and_keeps_every_value(spark, awkward_lake, sma
         stored = read_table(spark, str(tmp_path), table)
         assert stored.dtypes == original.dtypes
         assert_rows(stored, tuples(original.replace("", None)))
-    assert not _data_files(tmp_path / "_ingests")
+    (replaced,) = {path.parent.parent for path in data_files(tmp_path / "_ingests")}
+    assert [rows.count() for rows in read_lake(spark, str(replaced)).values()] == [1] * 6
+
+
+def test_a_stopped_ingest_resumes_by_itself_and_leaves_no_staging(spark, small_delivery, tmp_path):
+    heard = []
+    with pytest.raises(Stopped):
+        ingest(spark, small_delivery, str(tmp_path), on_stage=stop_at("converted-", heard))
+    ingest(spark, small_delivery, str(tmp_path), on_stage=heard.append)
+    assert len(heard) == len(set(heard)) == 14
+    assert not data_files(tmp_path / "_ingests")
 
 
 # Made-up faults: the file that is left out of a sound delivery, the file that comes instead, and its text.
@@ -69,20 +61,20 @@ def test_ingest_replaces_the_lake_and_keeps_every_value(spark, awkward_lake, sma
 def test_a_faulty_delivery_changes_nothing(spark, small_delivery, delivery, tmp_path, table, name, text, complaint):
     lake, faulty = f"{tmp_path}/lake", tmp_path / "faulty"
     ingest(spark, small_delivery, lake)
-    before = _data_files(lake)
+    before = data_files(lake)
     shutil.copytree(delivery, faulty, ignore=shutil.ignore_patterns(f"{table}.csv"))
     (faulty / name).write_text(text)
 
     with pytest.raises(RejectedDelivery, match=complaint) as rejection:
         ingest(spark, str(faulty), lake)
     assert rejection.value.table == table
-    assert _data_files(lake) == before
+    assert data_files(lake) == before
     assert read_table(spark, lake, table).count() == 1
 
 
 def test_a_half_published_lake_is_not_read(spark, small_delivery, tmp_path):
     with pytest.raises(Stopped):
-        ingest(spark, small_delivery, f"{tmp_path}/lake", on_stage=_stop_at("published-", []))
+        ingest(spark, small_delivery, f"{tmp_path}/lake", on_stage=stop_at("published-"))
     with pytest.raises(IncompleteLake):
         load_boxstats(spark, f"{tmp_path}/lake", f"{tmp_path}/table")
 
@@ -91,7 +83,7 @@ def test_ingest_resumes_when_a_table_was_published_but_not_recorded(spark, small
     record = Journal.record
 
     def stop_first(journal, stage, note=""):
-        _stop_at("published-", [])(stage)
+        stop_at("published-")(stage)
         record(journal, stage, note)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -104,9 +96,11 @@ def test_ingest_resumes_when_a_table_was_published_but_not_recorded(spark, small
 def test_ingest_converts_again_what_has_expired_from_staging(spark, delivery, small_delivery, tmp_path):
     ingest(spark, delivery, str(tmp_path))
     with pytest.raises(Stopped):
-        ingest(spark, small_delivery, str(tmp_path), run_id="april", on_stage=_stop_at(PUBLISHING, []))
-    (staging,) = tmp_path.glob("_ingests/*/staging-*")
-    shutil.rmtree(staging)
+        ingest(spark, small_delivery, str(tmp_path), run_id="april", on_stage=stop_at(PUBLISHING))
+    staged = list(tmp_path.glob("_ingests/*/staging-*"))
+    assert len(staged) == 6
+    for folder in staged:
+        shutil.rmtree(folder)
     ingest(spark, small_delivery, str(tmp_path), run_id="april")
     assert [rows.count() for rows in read_lake(spark, str(tmp_path)).values()] == [1] * 6
 
@@ -134,21 +128,21 @@ def test_overwriting_refuses_a_folder_that_holds_something_else(spark, awkward_l
 def test_a_stopped_refresh_resumes_without_repeating_a_stage(spark, awkward_lake, delivery, tmp_path, stage):
     arguments, heard = (spark, delivery, f"{tmp_path}/lake", f"{tmp_path}/table"), []
     with pytest.raises(Stopped):
-        refresh(*arguments, on_stage=_stop_at(stage, heard))
+        refresh(*arguments, on_stage=stop_at(stage, heard))
     with pytest.raises(IncompleteTable):
         read_boxstats(spark, f"{tmp_path}/table")
-    written = {path.name for path in _data_files(tmp_path)}
+    written = {path.name for path in data_files(tmp_path)}
 
     refresh(*arguments, on_stage=heard.append)
     assert len(heard) == len(set(heard)) == 17
-    assert written <= {path.name for path in _data_files(tmp_path) if "_ingests" not in path.parts}
+    assert written <= {path.name for path in data_files(tmp_path) if "_ingests" not in path.parts}
     assert_matches_sql(read_boxstats(spark, f"{tmp_path}/table"), awkward_lake, definition("player_boxstats"))
 
 
 def test_a_refresh_replaces_its_own_half_written_output(spark, small_delivery, tmp_path):
     arguments = (spark, small_delivery, f"{tmp_path}/lake", f"{tmp_path}/table")
     with pytest.raises(Stopped):
-        refresh(*arguments, on_stage=_stop_at(WRITING, []))
+        refresh(*arguments, on_stage=stop_at(WRITING))
     spark.range(5).toDF("game_id").write.parquet(f"{tmp_path}/table/team=Owls")
     refresh(*arguments)
     assert read_boxstats(spark, f"{tmp_path}/table").count() == 1
@@ -157,7 +151,7 @@ def test_a_refresh_replaces_its_own_half_written_output(spark, small_delivery, t
 def test_a_refresh_writes_again_what_vanished_before_it_was_complete(spark, small_delivery, tmp_path):
     arguments = (spark, small_delivery, f"{tmp_path}/lake", f"{tmp_path}/table")
     with pytest.raises(Stopped):
-        refresh(*arguments, on_stage=_stop_at(WRITTEN, []))
+        refresh(*arguments, on_stage=stop_at(WRITTEN))
     shutil.rmtree(tmp_path / "table")
     refresh(*arguments)
     assert read_boxstats(spark, f"{tmp_path}/table").count() == 1
@@ -166,11 +160,11 @@ def test_a_refresh_writes_again_what_vanished_before_it_was_complete(spark, smal
 def test_the_next_month_replaces_the_table_only_when_told(spark, small_delivery, delivery, tmp_path):
     lake, target = f"{tmp_path}/lake", f"{tmp_path}/table"
     refresh(spark, delivery, lake, target)
-    before = _data_files(tmp_path)
+    before = data_files(tmp_path)
     refresh(spark, delivery, lake, target)
     with pytest.raises(TargetExists):
         refresh(spark, small_delivery, lake, target)
-    assert _data_files(tmp_path) == before
+    assert data_files(tmp_path) == before
 
     refresh(spark, small_delivery, lake, target, OVERWRITE)
     assert_rows(read_boxstats(spark, target).select("player", "team", "career_duration"), [("Ada", "Owls", 6)])
