@@ -1,13 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import heapq
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.scratch import cached
 
+MAX_RANGES = 8
+_MAX_SPANS = 30_000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", *, match_nulls: bool = False
@@ -30,12 +37,27 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def key_ranges(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every value of the whole-number `key` in `rows`, and that reaches a Parquet scan.
+
+    It has up to `MAX_RANGES` ranges, parted at the widest gaps, so one stray value doesn't take in all those between.
+    """
+    for shift in range(0, 64, 8):
+        spans = rows.dropna(subset=key).groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key))
+        found = sorted((low, high) for _, low, high in spans.limit(_MAX_SPANS + 1).collect())
+        if len(found) <= _MAX_SPANS:
+            break
+    widest = heapq.nlargest(MAX_RANGES - 1, range(1, len(found)), lambda at: found[at][0] - found[at - 1][1])
+    cuts = pairwise(sorted({0, *widest, len(found)}))
+    return reduce(or_, (F.col(key).between(found[start][0], found[stop - 1][1]) for start, stop in cuts), F.lit(False))
+
+
 @contextmanager
 def sharing_key(batch: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Within a `with` block, a filter that narrows a large stored table to the values of `key` in `batch`.
 
-    The range of those values reaches the Parquet scan, which skips the row groups and pages outside it.
+    Their `key_ranges` reach the Parquet scan, which skips the row groups and pages outside them.
     """
     with cached(batch.select(key).distinct()) as values:
-        low, high = values.agg(F.min(key), F.max(key)).first()
-        yield lambda rows: lookup(rows.where(F.col(key).between(low, high)), values, key, "semi")
+        in_ranges = key_ranges(values, key)
+        yield lambda rows: lookup(rows.where(in_ranges), values, key, "semi")

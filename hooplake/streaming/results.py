@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hooplake.operators.joins import lookup, sharing_key
+from hooplake.operators.joins import key_ranges, lookup, sharing_key
 from hooplake.plans.boxscore import clean_boxscore
 from hooplake.plans.games import by_side, home_margin
 from hooplake.scratch import cached
@@ -18,8 +18,14 @@ _LINE_COLUMNS = ("game_id", "team", "player", "PTS", "scrapedAt")
 _RESULT_COLUMNS = ("game_id", "game_date", "homeTeam", "awayTeam", "home_margin", "result_scraped_at")
 
 
-def _waiting_lines(spark: SparkSession, root: str) -> BatchTable:
-    return BatchTable(spark, f"{root}/waiting", f"{_LINE}, scrapedAt TIMESTAMP_NTZ", sort_by="game_id")
+def _waiting_lines(root: str, results: DataFrame) -> BatchTable:
+    """The lines that came before their result. Those that `results` have settled leave when the table is folded."""
+
+    def unsettled(lines: DataFrame) -> DataFrame:
+        return lookup(lines, results.where(key_ranges(lines, "game_id")), "game_id", "anti")
+
+    schema = f"{_LINE}, scrapedAt TIMESTAMP_NTZ"
+    return BatchTable(results.sparkSession, f"{root}/waiting", schema, sort_by="game_id", still_needed=unsettled)
 
 
 def _known_results(spark: SparkSession, root: str) -> BatchTable:
@@ -61,10 +67,11 @@ def start_lines_with_results(
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        waiting, known = _waiting_lines(spark, root), _known_results(spark, root)
+        known = _known_results(spark, root)
         with cached(batch), sharing_key(batch, "game_id") as same_games:
             lines = batch.where("is_line").select(*_LINE_COLUMNS)
             new_results = batch.where("NOT is_line").select(*_RESULT_COLUMNS)
+            waiting = _waiting_lines(root, known.read().unionByName(new_results))
             results = same_games(known.read()).unionByName(new_results)
             pairs = _pair_up(lines, results).unionByName(_pair_up(same_games(waiting.read()), new_results))
             # In this order each step reads only tables that the batch has not changed yet, so a replay
@@ -79,3 +86,8 @@ def start_lines_with_results(
 def read_lines_with_results(spark: SparkSession, root: str) -> DataFrame:
     """Every pair so far."""
     return _pairs(spark, root).read()
+
+
+def read_waiting_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines that the stream still holds: all that lack a result, and some that got theirs only lately."""
+    return _waiting_lines(root, _known_results(spark, root).read()).read()

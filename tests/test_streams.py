@@ -16,6 +16,7 @@ from hooplake.sources.csv import csv_write
 from hooplake.sources.lake import read_lake
 from hooplake.sources.versioned import Versions
 from hooplake.streaming.catalog import STREAMS
+from hooplake.streaming.results import read_waiting_lines
 from hooplake.streaming.scoreboard import score_swings, scoreboard
 from hooplake.streaming.totals import weekly_scrape_counts
 from tests.support import NOON, assert_rows, deal, raw, tuples
@@ -91,6 +92,16 @@ def test_a_stop_between_the_tables_of_a_batch_does_no_harm(spark, awkward_lake,
     assert_rows(stream.read(spark, root), tuples(AS_A_BATCH[name](**tables)))
 
 
+def test_settled_lines_leave_the_waiting_table(spark, tmp_path):
+    stream, root, batches = STREAMS["lines_with_results"], f"{tmp_path}/root", 10
+    for batch in range(batches):
+        raw(spark, "boxscore", *[{"game_id": batch + 1}] * 3).coalesce(1).write.parquet(f"{tmp_path}/boxscore/{batch}")
+        raw(spark, "games", {"game_id": batch}).coalesce(1).write.parquet(f"{tmp_path}/games/{batch}")
+        stream.follow(spark, str(tmp_path), root).awaitTermination()
+    assert_rows(read_waiting_lines(spark, root).select("game_id").where("game_id < 8 OR game_id = 10"), [(10,)] * 3)
+    assert_rows(stream.read(spark, root).select("game_id"), [(game,) for game in range(1, batches)] * 3)
+
+
 def test_a_running_stream_picks_up_csv_files(spark, tmp_path):
     stream, landing = STREAMS["player_metrics"], tmp_path / "boxscore"
     landing.mkdir()
