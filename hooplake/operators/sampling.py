@@ -6,13 +6,40 @@ from pyspark.sql import functions as F
 from hooplake.operators.joins import lookup
 from hooplake.scratch import materialize
 
+# At first, only about this many tickets are ranked for each row to be drawn, and for 50 rows more.
+FIRST_CUT = 2.0
+_HASHES = ("_high", "_low")
+
 
 def _wait_for_copy(copy: Column) -> Column:
     """The time from one copy's ticket to the next: exponential, at the rate of the copies still waiting."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("_row_hash", copy.cast("bigint")), 12) + 0.5) / 2.0**52
+    uniform = (F.shiftrightunsigned(F.xxhash64("_high", copy.cast("bigint")), 12) + 0.5) / 2.0**52
     return -F.ln(uniform) / (F.col("_copies") - copy + 1)
 
 
+def _winners(counted: DataFrame, key: str, size: int, contenders: float) -> DataFrame:
+    """The hashes of the rows with the lowest tickets among about so many `contenders`, and how often each was drawn."""
+    share_below_ticket = -F.expm1(-F.col("_ticket"))
+    passes_cut = share_below_ticket * F.col("_group_rows") <= contenders
+    ticket = F.sum(_wait_for_copy(F.col("_copy"))).over(Window.partitionBy(key, *_HASHES).orderBy("_copy"))
+    place = F.row_number().over(Window.partitionBy(key).orderBy("_ticket", *_HASHES))
+    return (
+        counted.withColumn("_ticket", _wait_for_copy(F.lit(1)))
+        .where(passes_cut)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
+        .withColumn("_ticket", ticket)
+        .where(passes_cut)
+        .withColumn("_place", place)
+        .where(F.col("_place") <= size)
+        .groupBy(*_HASHES, "_group_rows")
+        .agg(F.count("*").alias("_drawn"))
+    )
+
+
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
+
+
 def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Draw `size` rows per group without replacement, or all of a smaller group, adding their `weight`.
 
@@ -20,28 +47,25 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
     tickets win. Tickets are hashes of the content, so the sample depends on the rows and the seed but not on
     partitioning or task retries. The copies of a row get theirs in ascending order (Renyi's representation
     of order statistics), so a row with a billion copies costs no more than one with `size`.
+
+    The draw shuffles only each row's group and 128 bits of hash, and the rows that won are fetched afterwards.
+    High tickets are cut before the ranking. Should that leave a group short, the cut is widened until none is.
     """
     columns = rows.columns
+    # A hash skips nulls, so their places are hashed too.
+    content = (F.lit(seed), *columns, *map(F.isnull, columns))
+    hashed = rows.withColumns({half: F.xxhash64(F.lit(half), *content) for half in _HASHES})
     group_sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("_group_rows")))
-    distinct = (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_row_hash", F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)))
-    )
+    copies = hashed.groupBy(key, *_HASHES).agg(F.count("*").alias("_copies"))
+    counted = lookup(copies, group_sizes, key, "inner", match_nulls=True)
 
-    # About this many tickets per group pass the cut. That fewer than `size` do has a chance below 1e-40.
-    contenders = 2 * size + 100
-    share_below_ticket = -F.expm1(-_wait_for_copy(F.lit(1)))
-    in_the_running = lookup(distinct, group_sizes, key, "inner", match_nulls=True).where(
-        share_below_ticket * F.col("_group_rows") <= contenders
-    )
+    quota, contenders = F.least("_group_rows", F.lit(size)), FIRST_CUT * (size + 50)
+    wanted = _total(group_sizes, quota)
+    while _total(winners := materialize(_winners(counted, key, size, contenders)), F.col("_drawn")) < wanted:
+        if contenders > 2**63:
+            raise RuntimeError("the rows changed while they were being sampled")
+        contenders *= 16
 
-    ticket = F.sum(_wait_for_copy(F.col("_copy"))).over(Window.partitionBy(*columns).orderBy("_copy"))
-    place = F.row_number().over(Window.partitionBy(key).orderBy("_ticket", *columns))
-    return (
-        in_the_running.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
-        .withColumn("_ticket", ticket)
-        .withColumn("_place", place)
-        .where(F.col("_place") <= size)
-        .select(*columns, (F.col("_group_rows") / F.least("_group_rows", F.lit(size))).alias("weight"))
-    )
+    drawn = lookup(hashed, winners, _HASHES, "inner").distinct()
+    each_copy = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn")))
+    return each_copy.select(*columns, (F.col("_group_rows") / quota).alias("weight"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import lookup
-from hooplake.operators.skew import crowded_keys, shuffle_width
+from hooplake.operators.skew import shuffle_width
 from hooplake.scratch import materialize
 
 # With more candidates under one signature than this, telling them apart is cheaper than comparing with each.
@@ -60,11 +60,13 @@ def _pairs_with_equal_signatures(probes: DataFrame, index: DataFrame) -> Iterato
     """Signatures that very many candidates share are refined again, until two characters are left."""
     while True:
         probes, index = _refined(probes, _GROWTHS), _refined(index, [(0, 0)])
-        crowded = crowded_keys(index.where(F.length("rest") > 2), ["signature"], MAX_BUCKET)
-        settled = index if crowded is None else lookup(index, crowded, "signature", "anti")
+        sizes = index.where(F.length("rest") > 2).groupBy("signature").count()
+        crowded = materialize(sizes.where(F.col("count") > MAX_BUCKET).drop("count"))
+        any_crowded = not crowded.isEmpty()
+        settled = lookup(index, crowded, "signature", "anti") if any_crowded else index
         # Spark's size estimates ignore that every text became many rows, so it must not choose a broadcast.
         yield probes.alias("a").join(settled.alias("b").hint("merge"), "signature").select("a.text", "b.text")
-        if crowded is None:
+        if not any_crowded:
             return
         probes, index = (materialize(lookup(side, crowded, "signature", "semi")) for side in (probes, index))
 

@@ -19,6 +19,7 @@ from hooplake.operators.sampling import sample_per_group
 from hooplake.operators.similarity import within_two_edits
 from hooplake.operators.skew import MAX_GROUP_ROWS_SETTING, Salting
 from hooplake.scratch import materialize
+from hooplake.sources.files import Location
 from tests.support import assert_rows, frame, settings, tuples
 
 GROUP_SIZES = {"huge": 300, None: 90, "small": 7, "single": 1}
@@ -189,6 +190,13 @@ def test_a_sample_depends_on_rows_and_seed_alone(spark):
     assert tuples(sample_per_group(rows, "key", 50, seed=2)) != drawn
 
 
+def test_a_cut_that_leaves_a_group_short_is_widened(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("id % 2 AS key", "greatest(id, 1500) AS value")
+    drawn = tuples(sample_per_group(rows, "key", 50, seed=1))
+    monkeypatch.setattr("hooplake.operators.sampling.FIRST_CUT", 0.1)
+    assert tuples(sample_per_group(rows, "key", 50, seed=1)) == drawn
+
+
 def test_every_copy_is_as_likely_to_be_drawn_as_any_other_row(spark):
     rows = spark.range(60_000).selectExpr("id div 600 AS key", "if(id % 3 = 0, -1, id) AS value")
     drawn = sample_per_group(rows, "key", 60, seed=1).toPandas()
@@ -213,6 +221,19 @@ def test_solver_matches_a_direct_solution_and_leaves_the_session_alone(spark, gr
     assert spark.conf.getAll == before
 
 
+def test_solver_keeps_a_fixed_number_of_passes(spark, monkeypatch):
+    improve, stored = solver._improve, []
+
+    def note_and_improve(state, products):
+        stored.append(Location(spark, state.inputFiles()[0]))
+        assert sum(file.exists() for file in stored) == 1
+        return improve(state, products)
+
+    monkeypatch.setattr(solver, "_improve", note_and_improve)
+    monkeypatch.setattr(solver, "PRODUCTS_PER_PASS", 1)
+    assert _solve(spark, np.diag([5.0, 6, 7, 8]) + 1, np.arange(4.0)).count() == 4 and len(stored) > 2
+
+
 def test_solver_reports_a_system_without_a_solution(spark, monkeypatch):
     monkeypatch.setattr(solver, "MAX_PASSES", 2)
     with pytest.raises(NotConverged):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hooplake.catalog import QUERIES
-from hooplake.operators.joins import lookup
+from hooplake.operators import joins, sampling
+from hooplake.operators.joins import key_ranges, lookup
 from tests.support import plan_of, sample_lake, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -73,3 +74,24 @@ def test_one_team_is_read_from_its_own_folder(spark):
     plan = plan_of(table.where("team = 'Owls' AND PTS >= 40"))
     assert re.search(r"PartitionFilters: \[[^\]]*Owls", plan)
     assert "GreaterThanOrEqual(PTS,40)" in plan
+
+
+def test_the_draw_of_a_sample_shuffles_hashes_and_not_rows(spark, monkeypatch):
+    materialize, plans = sampling.materialize, []
+    monkeypatch.setattr(sampling, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    drawn = sampling.sample_per_group(QUERIES["clean_boxscore"](spark, sample_lake("sf0.001")), "team", 5, seed=1)
+    assert not re.search("Exchange .*player", "".join(plans))
+    assert re.search("Exchange [^\n]*player.*BroadcastHashJoin", plan_of(drawn), re.DOTALL)
+
+
+def test_sketches_are_not_all_merged_by_one_task(spark):
+    assert "SinglePartition" not in _plan(spark, "approx_lake_profile")
+
+
+@pytest.mark.parametrize("max_spans", [30_000, 20])
+def test_one_old_key_does_not_widen_the_ranges_that_are_read(spark, monkeypatch, max_spans):
+    monkeypatch.setattr(joins, "_MAX_SPANS", max_spans)
+    batch = spark.range(90_000, 91_000).union(spark.sql("VALUES (7), (NULL), (-9223372036854775808)"))
+    in_ranges = key_ranges(batch, "id")
+    assert batch.where(in_ranges).count() == 1002 and spark.range(100_000).where(in_ranges).count() == 1001
+    assert batch.where(key_ranges(batch.limit(0), "id")).isEmpty()
