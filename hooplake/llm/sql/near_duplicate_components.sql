@@ -3,10 +3,9 @@ WITH RECURSIVE words AS (
     SELECT doc_id, len(lowered) AS n, unnest(lowered) AS word, generate_subscripts(lowered, 1) AS place
     FROM document_words
 ), shingles AS (
-    SELECT DISTINCT
-        doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER four_words AS shingle
     FROM words
+    WINDOW four_words AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
     QUALIFY place <= greatest(n - 3, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -29,7 +29,8 @@ def scored(doc_id: int | None, text: str | None, counts: Counter, order: int) ->
 
 def some_documents() -> list[tuple]:
     writer = Writer(4)
-    rows = writer.numbered([*(writer.text(writer.randint(1, 90), 60) for _ in range(70)), writer.text(7000), *ODD_TEXTS])
+    short = [writer.text(writer.randint(1, 90), 60) for _ in range(70)]
+    rows = writer.numbered([*short, writer.text(7000), *ODD_TEXTS])
     return [*rows, rows[0], (None, "w1 W2 w1"), (rows[1][0], "w1 w1")]
 
 

@@ -30,7 +30,8 @@ def test_findings_match_brute_force(spark, monkeypatch, share, index_bytes):
     monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", index_bytes)
     writer = Writer(8)
     items = [writer.text(size) for size in (5, 6, 9, 14, 20, 33, 60, 150) * 4]
-    texts = [f"{writer.text(400)} {writer.edited(item, edits)} {writer.text(9)}" for item in items for edits in range(4)]
+    quotes = [writer.edited(item, edits) for item in items for edits in range(4)]
+    texts = [f"{writer.text(400)} {quote} {writer.text(9)}" for quote in quotes]
     scattered = items[-1].split(" ")
     texts += [" ".join([*scattered[70:], writer.text(40_000), items[0], *scattered[:70]]), items[1], *ODD_TEXTS]
     rows, benchmark = writer.numbered(texts), list(enumerate([*items, *ODD_TEXTS]))

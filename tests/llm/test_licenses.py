@@ -31,8 +31,8 @@ def test_entire_licences_are_recognised_in_any_layout(spark):
 
 
 def test_altered_licences_and_mere_mentions_are_not(spark):
-    mit = STANDARD_TEXTS["MIT"]
-    texts = [mit.replace("free of charge", "for a fee"), f"{mit} Not for resale.", "Not released under the MIT License."]
+    mit, mention = STANDARD_TEXTS["MIT"], "Not released under the MIT License."
+    texts = [mit.replace("free of charge", "for a fee"), f"{mit} Not for resale.", mention]
     assert findings(spark, texts) == [(None, [], None)] * 3
 
 

@@ -89,7 +89,8 @@ def test_missing_tokens_and_masks(spark):
 
 def test_documents_come_back_whole_with_little_padding(spark):
     writer, limits = Writer(7), Limits(512, 32)
-    rows = writer.numbered([*(writer.text(writer.randint(1, 200)) for _ in range(600)), writer.text(30_000), *ODD_TEXTS])
+    short = [writer.text(writer.randint(1, 200)) for _ in range(600)]
+    rows = writer.numbered([*short, writer.text(30_000), *ODD_TEXTS])
     docs = with_clashing_columns(documents(spark, rows, partitions=2))
     pieces = pack_documents(docs.withColumn("offset", docs["text"]), tokenizer_file(), 1, limits).collect()
     found = {doc_id: ids for (doc_id,), (ids, _) in unpacked(pieces, limits, "doc_id").items()}
@@ -107,8 +108,8 @@ def test_repeated_rows_are_each_packed_without_a_shuffle(spark):
 
 def test_only_the_assistant_bears_loss(spark):
     # These chat turns are made up for the test.
-    turns = [(1, 1, "assistant", "four"), (1, 0, "user", "two and two"), (1, 1, "assistant", "four"), (1, 2, None, None)]
-    turns += [(1, 300, "assistant", "late"), (None, 0, "user", "lost"), (2, None, "user", "lost")]
+    turns = [(1, 1, "assistant", "four"), (1, 0, "user", "two and two"), (1, 1, "assistant", "four")]
+    turns += [(1, 2, None, None), (1, 300, "assistant", "late"), (None, 0, "user", "lost"), (2, None, "user", "lost")]
     rows = frame(spark, turns, "conv_id long, turn long, role string, text string")
     pieces = pack_conversations(rows, tokenizer_file(), 1, Limits(6, 2, 2)).collect()
     assert unpacked(pieces, Limits(6, 2, 2), "conv_id", "part") == {

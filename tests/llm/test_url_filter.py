@@ -58,8 +58,8 @@ def test_the_longest_fitting_site_rule_decides(spark):
 def test_globs_ties_and_clashing_columns(spark):
     rules = [Rule.glob(ALLOW, "a.org/**"), Rule.glob(BLOCK, "**/?.zip"), Rule.site(ALLOW, "B*.org")]
     urls = ["//a.org/x.zip", "//a.org/xy.zip", "//b*.org", "//bb.org/"]
-    pages = with_clashing_columns(frame(spark, [(f"http:{url}", 1, 2) for url in urls], "url string, rule int, host int"))
-    found = judge_urls(pages, rules, default=BLOCK)
+    pages = frame(spark, [(f"http:{url}", 1, 2) for url in urls], "url string, rule int, host int")
+    found = judge_urls(with_clashing_columns(pages), rules, default=BLOCK)
     wanted = [("**/?.zip", BLOCK), ("a.org/**", ALLOW), ("b*.org", ALLOW), (None, BLOCK)]
     assert [(row.rule, row.verdict) for row in found.collect()] == wanted and keeps_clashing_columns(found)
 
