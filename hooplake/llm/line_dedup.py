@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from hooplake.llm.arrays import ranges
 from hooplake.llm.counters import counter_of, hashed_counts
 from hooplake.llm.prefix_filter import OrderedSets, Threshold, candidate_groups, rarity, threshold_of
+from hooplake.llm.sparse_join import join_findings
 from hooplake.llm.staging import numbered, stored_result, unnumbered
 from hooplake.llm.tasks import Shared, text_chunks
 from hooplake.llm.verification import Goal, similar_pairs
 from hooplake.llm.words import lowered_words
-from hooplake.operators.joins import lookup
+from hooplake.operators.columns import with_computed
 from hooplake.scratch import materialize
 
 # Words that share a counter seem more frequent than they are. Any order gives the same result, so that only costs time.
@@ -50,8 +51,8 @@ def _fetched(texts: DataFrame, places: DataFrame, rarities: Shared) -> DataFrame
             sets = _ordered_sets(chunk["text"], rarities).to_arrow()
             yield sets.append_column("row", chunk["row"]).append_column("line", chunk["line"])
 
-    wanted = places.groupBy("row").agg(F.collect_list("line").alias("wanted"))
-    split = texts.join(wanted, "row").select("row", "wanted", F.split("text", "\n").alias("lines"))
+    wanted = materialize(places.groupBy("row").agg(F.collect_list("line").alias("wanted")))
+    split = join_findings(texts, wanted, "inner").withColumn("lines", F.split("text", "\n"))
     lines = split.select("row", "lines", F.explode("wanted").alias("line"))
     lines = lines.select("row", "line", F.get("lines", F.col("line").cast("int")).alias("text"))
     return lines.mapInArrow(ordered, "id long, size long, tokens binary, row long, line long")
@@ -69,11 +70,11 @@ def _repeated_lines(texts: DataFrame, threshold: Threshold, min_words: int) -> D
 
     places = texts.mapInArrow(_places, "row long, line long, id long, size long").where(F.col("size") >= min_words)
     places, place = materialize(places), F.struct("row", "line")
-    firsts = materialize(places.groupBy("id", "size").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
-    copies = lookup(places, firsts.where("copies > 1"), ["id", "size"], "inner").where(place != F.col("first"))
+    firsts = materialize(places.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
+    copies = join_findings(places, firsts.where("copies > 1"), "inner", "id").where(place != F.col("first"))
 
     groups = materialize(candidate_groups(texts, sets_in, threshold, places.agg(F.sum("size")).first()[0] or 0))
-    sets = materialize(_fetched(texts, firsts.join(groups, "id", "semi").select("first.*"), rarities))
+    sets = materialize(_fetched(texts, join_findings(firsts, groups, "semi", "id").select("first.*"), rarities))
     pairs = similar_pairs(groups, sets, threshold, Goal.EARLIER_MATCH, order=["row", "line"])
     removed = copies.select("row", "line").union(sets.select("id", "row", "line").join(pairs, "id", "semi").drop("id"))
     return removed.groupBy("row").agg(F.sort_array(F.collect_list(F.col("line").cast("int"))).alias("removed"))
@@ -92,7 +93,7 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, min_words
     """
     rows = numbered(docs)
     repeated = _repeated_lines(rows.select("row", "doc.text"), threshold_of(similarity), max(min_words, 1))
-    split = rows.join(repeated, "row", "left").withColumn("lines", F.split("doc.text", "\n"))
+    split = with_computed(join_findings(rows, repeated, "left"), "lines", F.split("doc.text", "\n"))
     n_lines = F.coalesce(F.array_size("lines"), F.lit(0))
     kept = F.transform(F.array_except(F.sequence(F.lit(0), n_lines - 1), "removed"), lambda at: F.get("lines", at))
     return unnumbered(
