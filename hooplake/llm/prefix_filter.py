@@ -24,14 +24,15 @@ from hooplake.scratch import materialize
 # The sets with a more frequent token might not fit one task. They skip the screening, and are all passed on.
 MAX_SCREENED_COUNT = 1 << 21
 _POSTINGS_PER_BUCKET = 300_000
-# Once a set has this many partners on a token, the token's sets are taken for a crowd of near copies: one group.
+# Once a set has this many partners on a token, all that have any there are taken for a crowd of near copies: one group.
 _CROWD = 16
-_PAIRS_AT_ONCE = 1 << 19
+_PAIRS_AT_ONCE = 1 << 17
 _RARITY_SHIFT = np.uint64(56)
 _FINGERPRINT_BITS = np.uint64((1 << 56) - 1)
 
 # `rest` counts the set's tokens from this one on, which bounds its overlap with a set that it first meets here.
-_POSTING = np.dtype([("token", "u8"), ("id", "i8"), ("size", "i4"), ("rest", "i4"), ("low", "u8"), ("high", "u8")])
+# `token` is 31 bits of the token, since mistaking one for another only adds candidates, above a bit for "screened".
+_POSTING = np.dtype([("token", "u4"), ("id", "i8"), ("size", "i4"), ("rest", "i4"), ("low", "u8"), ("high", "u8")])
 
 
 class Threshold(NamedTuple):
@@ -103,8 +104,14 @@ def _bitmaps(tokens: Lists) -> Iterator[np.ndarray]:
         yield running[tokens.bounds[1:]] ^ running[tokens.bounds[:-1]]
 
 
-def _is_screened(tokens: np.ndarray) -> np.ndarray:
-    return tokens >> _RARITY_SHIFT < rarity(np.array(MAX_SCREENED_COUNT))
+def _packed(postings: np.ndarray) -> bytes:
+    """Equal bytes of all postings lie together, so that the shuffle compresses the many zeros."""
+    return postings.view(np.uint8).reshape(-1, _POSTING.itemsize).T.tobytes()
+
+
+def _unpacked(parcels: list[bytes]) -> np.ndarray:
+    planes = [np.frombuffer(parcel, np.uint8).reshape(_POSTING.itemsize, -1).T.tobytes() for parcel in parcels]
+    return np.frombuffer(b"".join(planes), _POSTING)
 
 
 def _parcels(sets: OrderedSets, threshold: Threshold, buckets: int) -> pa.RecordBatch:
@@ -113,16 +120,18 @@ def _parcels(sets: OrderedSets, threshold: Threshold, buckets: int) -> pa.Record
     prefix_sizes = sets.prefix_sizes(threshold)[distinct]
     owners, at = np.repeat(distinct, prefix_sizes), ranges(sets.tokens.bounds[distinct], prefix_sizes)
     tokens = sets.tokens.values[at]
-    bucket = mix(np.where(_is_screened(tokens), tokens, sets.ids[owners].view(np.uint64))) % np.uint64(buckets)
+    screened = tokens >> _RARITY_SHIFT < rarity(np.array(MAX_SCREENED_COUNT))
+    bucket = mix(np.where(screened, tokens, sets.ids[owners].view(np.uint64))) % np.uint64(buckets)
     order = np.argsort(bucket)
     bucket, owners, at = bucket[order].view(np.int64), owners[order], at[order]
 
     postings = np.empty(len(at), _POSTING)
-    postings["token"], postings["rest"] = tokens[order], sets.tokens.bounds[owners + 1] - at
+    postings["token"] = (tokens.astype(np.uint32) << 1 | screened)[order]
+    postings["rest"] = sets.tokens.bounds[owners + 1] - at
     for name, values in zip(("id", "size", "low", "high"), (sets.ids, sets.sizes, *_bitmaps(sets.tokens))):
         postings[name] = values[owners]
     parcels = Lists(postings, run_bounds(bucket))
-    packed = pa.array([parcels.at(number).tobytes() for number in range(len(parcels.sizes))], pa.binary())
+    packed = pa.array([_packed(parcels.at(number)) for number in range(len(parcels.sizes))], pa.binary())
     return pa.record_batch({"bucket": bucket[parcels.bounds[:-1]], "postings": packed})
 
 
@@ -134,28 +143,30 @@ def _links(postings: np.ndarray, keys: np.ndarray, threshold: Threshold) -> np.n
     size, rest = postings["size"].astype(np.int64), postings["rest"].astype(np.int64)
     low, high, token = postings["low"].copy(), postings["high"].copy(), keys >> 32
     # The length filter and a posting's own position leave a range of sizes for its partners.
-    start = np.searchsorted(keys, keys - size + threshold.least_partner(size))
+    first = np.searchsorted(keys, keys - size + threshold.least_partner(size))
     greatest = np.minimum(threshold.greatest_partner(size, rest), (1 << 32) - 1)
-    stop = np.searchsorted(keys, keys - size + greatest, "right")
-    own = np.arange(len(keys))
-    has_range = stop - start > (own < stop)
-    stop = np.minimum(stop, own)
-
-    links, partners, crowded = [], np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    active = np.flatnonzero(start < stop)
-    while len(active):
-        steps = np.minimum(stop[active] - start[active], max(_PAIRS_AT_ONCE // len(active), 1))
-        one, other = np.repeat(active, steps), ranges(start[active], steps)
-        needed = threshold.least_overlap(size[one], size[other])
-        differing = np.bitwise_count(low[one] ^ low[other]) + np.bitwise_count(high[one] ^ high[other])
-        passed = (rest[other] >= needed) & (differing <= size[one] + size[other] - 2 * needed)
-        links.append(np.stack([one[passed], other[passed]]))
-        np.add.at(partners, one[passed], 1)
-        crowded[token[active[partners[active] >= _CROWD]]] = True
-        start[active] += steps
-        active = active[(start[active] < stop[active]) & ~crowded[token[active]]]
-
-    crowds = np.flatnonzero(crowded[token] & has_range)
+    beyond = np.searchsorted(keys, keys - size + greatest, "right")
+    partners, crowded = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+
+    def search(stop: np.ndarray, goes_on: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
+        """Try the partners before `stop`, a few for each posting at a time, for as long as it `goes_on`."""
+        start, active, found = first.copy(), np.arange(len(keys)), []
+        while len(active := active[(start[active] < stop[active]) & goes_on(active)]):
+            steps = np.minimum(stop[active] - start[active], max(_PAIRS_AT_ONCE // len(active), 1))
+            one, other = np.repeat(active, steps), ranges(start[active], steps)
+            needed = threshold.least_overlap(size[one], size[other])
+            differing = np.bitwise_count(low[one] ^ low[other]) + np.bitwise_count(high[one] ^ high[other])
+            passed = (rest[other] >= needed) & (differing <= size[one] + size[other] - 2 * needed) & (one != other)
+            found.append(np.stack([one[passed], other[passed]]))
+            np.add.at(partners, found[-1].ravel(), 1)
+            crowded[token[active[partners[active] >= _CROWD]]] = True
+            start[active] += steps
+        return found
+
+    links = search(np.minimum(beyond, np.arange(len(keys))), lambda some: ~crowded[token[some]])
+    # In a crowd it is enough to know who has any partner at all.
+    search(beyond, lambda some: crowded[token[some]] & (partners[some] == 0))
+    crowds = np.flatnonzero(crowded[token] & (partners > 0))
     heads = crowds[np.searchsorted(token[crowds], token[crowds])]
     return np.hstack([*(pairs[:, ~crowded[token[pairs[0]]]] for pairs in links), np.stack([crowds, heads])])
 
@@ -170,11 +181,11 @@ def _least_connected(labels: np.ndarray, links: np.ndarray) -> np.ndarray:
 
 def _screen(parcels: pa.Table, threshold: Threshold) -> pa.Table:
     """The postings that may have a partner, each with the least id it is connected to; null if it skipped the test."""
-    postings = np.frombuffer(b"".join(parcels["postings"].to_pylist()), _POSTING)
-    tokens, ids = postings["token"].copy(), postings["id"].copy()
-    order = np.argsort(mix(tokens) + ids.view(np.uint64))
-    distinct = order[run_bounds(tokens[order], ids[order])[:-1]]
-    tested, skipped = distinct[_is_screened(tokens[distinct])], distinct[~_is_screened(tokens[distinct])]
+    postings = _unpacked(parcels["postings"].to_pylist())
+    tokens, ids, rests = (postings[name].copy() for name in ("token", "id", "rest"))
+    order = np.argsort(mix(ids.view(np.uint64)) + rests.astype(np.uint64))
+    distinct = order[run_bounds(ids[order], rests[order])[:-1]]
+    tested, skipped = distinct[tokens[distinct] & 1 == 1], distinct[tokens[distinct] & 1 == 0]
 
     keys = np.unique(tokens[tested], return_inverse=True)[1] << 32 | postings["size"][tested]
     order = np.argsort(keys)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.llm.prefix_filter import Threshold
+from hooplake.llm.sparse_join import may_be_in
 from hooplake.llm.tasks import records
 from hooplake.operators.joins import lookup
 from hooplake.scratch import materialize
@@ -170,17 +171,18 @@ def similar_pairs(
     sizes = groups.groupBy("group").agg(_slices_needed().alias("slices"), F.min_by("id", rarer).alias("hub"))
     large = materialize(sizes.where("slices > 1"))
 
-    def with_sets(members: DataFrame) -> DataFrame:
+    def with_sets(members: DataFrame, among: DataFrame) -> DataFrame:
         own_slice = F.coalesce(F.pmod(F.xxhash64("id"), "slices"), F.lit(0))
-        return members.withColumn("slice", own_slice).join(sets.drop("size"), "id")
+        return members.withColumn("slice", own_slice).join(among.drop("size"), "id")
 
     # The hub joins every slice, so that the sets connected to it in any slice are connected to each other.
     everywhere = F.equal_null("id", "hub") & F.lit(goal is Goal.CONNECTIONS)
     tile = F.explode(F.when(everywhere, _numbers_below("slices")).otherwise(F.array("slice")))
-    tiles = with_sets(lookup(groups, large, "group")).withColumn("tile", tile)
+    tiles = with_sets(lookup(groups, large, "group"), sets).withColumn("tile", tile)
     found = _search(tiles.withColumns({"seeks": F.lit(True), "sought": F.lit(True)}), order, threshold, goal)
     if large.count():
-        members = with_sets(lookup(groups, large, "group", "inner").where(~everywhere))
+        members = materialize(lookup(groups, large, "group", "inner").where(~everywhere))
+        members = with_sets(members, sets.where(may_be_in(members, "id")))
         tiles = _tiles_across_slices(members, found.where("partner IS NULL").select("group", "id"))
         # A connection may be found from either end, so the settled sets come first and need not seek.
         found = found.union(_search(tiles, ["open", *order] if goal is Goal.CONNECTIONS else order, threshold, goal))
