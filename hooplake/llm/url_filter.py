@@ -1,21 +1,32 @@
-"""Allowing or blocking pages by glob rules on their URLs. All rules are tried in one pass, without a shuffle."""
+"""Allowing or blocking pages by glob rules on their URLs. All rules are tried at once, without a shuffle."""
 
+import re
 import string
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.errors import InvalidArgument
+from hooplake.llm.arrays import slices_within
+from hooplake.llm.staging import unnumbered
 from hooplake.llm.tasks import Shared
 from hooplake.llm.wildcards import WildcardAutomaton, escaped
+from hooplake.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# The patterns that are broadcast at once, whose masks take 64 MB. More rules are tried in several passes.
+MAX_PATTERN_BYTES = 1 << 20
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _TO_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_UNRESERVED = frozenset(f"{string.ascii_letters}{string.digits}-._~")
+_MAY_BE_IRREGULAR = r"^[^/]*[@:]|%|\./|/\.|^[^/]+$"
 
 
 class Rule(NamedTuple):
@@ -50,26 +61,67 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -> DataFrame:
+def _unescaped(escape: re.Match) -> str:
+    character = chr(int(escape[1], 16))
+    return character if character in _UNRESERVED else escape[0].upper()
+
+
+def _normal_form(url: str) -> str:
+    """A host and path by the equivalences of RFC 3986, and without the user, the port or a final dot of the host."""
+    authority, *segments = re.sub("%([0-9A-Fa-f]{2})", _unescaped, url).split("/")
+    host = re.sub(r":[0-9]*\Z", "", authority.rpartition("@")[2]).rstrip(".").translate(_TO_LOWER_CASE)
+    path = []
+    for segment in segments:
+        if segment == "..":
+            del path[-1:]
+        elif segment != ".":
+            path.append(segment)
+    ends_in_folder = segments[-1:] in (["."], [".."])
+    return f"{host}/{'/'.join(path + [''] * ends_in_folder)}"
+
+
+def _normalized(urls: pa.Array) -> pa.Array:
+    irregular = pc.match_substring_regex(urls, _MAY_BE_IRREGULAR)
+    normal = pa.array(map(_normal_form, urls.filter(irregular).to_pylist()), urls.type)
+    return pc.replace_with_mask(urls, irregular, normal)
+
+
+def _first_fitting(spark: SparkSession, url: Column, rules: Sequence[Rule], normalize: bool) -> Column:
+    """The `rule` and `verdict` of the first of `rules` that matches; null if none does."""
+    patterns = [pattern for rule in rules for pattern in rule.patterns]
+    outcomes = [(rule.name, rule.verdict) for rule in rules for _ in rule.patterns]
+    automaton = Shared(spark, partial(WildcardAutomaton, patterns))
+    decisions = Shared(spark, partial(pa.array, outcomes, pa.struct({"rule": pa.string(), "verdict": pa.string()})))
+
+    @F.arrow_udf("rule string, verdict string")
+    def decide(urls: pa.Array) -> pa.Array:
+        matches = automaton.value.first_matches(_normalized(urls) if normalize else urls)
+        return decisions.value.take(pa.array(matches, mask=matches < 0))
+
+    return decide(url)
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, *, normalize: bool = False) -> DataFrame:
     """Add the `host` and `path` of each row's `url`, the name of the `rule` that decides on it, and the `verdict`.
 
-    The canonical URL is the host followed by the path. The longest rule that matches it decides; among equally long
-    ones a block comes first, then the least name. Without one, the rule is null and the verdict is `default`. A null
-    or malformed URL is judged as the empty one. Every row stays, and input columns of the four names are replaced.
+    The canonical URL is the host followed by the path. With `normalize`, it also loses what could smuggle it past a
+    rule: a user name, a port, a final dot, needless escapes, and `.` or `..` segments.
+
+    The longest rule that matches decides; among equally long ones a block comes first, then the least name. Without
+    one, the rule is null and the verdict is `default`. A null or malformed URL is judged as the empty one. Every row
+    stays, and input columns of the four names are replaced.
     """
     if not {default, *(rule.verdict for rule in rules)} <= {ALLOW, BLOCK}:
         raise InvalidArgument(f"a verdict is either {ALLOW} or {BLOCK}")
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    patterns = [pattern for rule in ranked for pattern in rule.patterns]
-    outcomes = [{"rule": rule.name, "verdict": rule.verdict} for rule in ranked for _ in rule.patterns]
-    outcome_type = pa.struct({"rule": pa.string(), "verdict": pa.string()})
-    automaton = Shared(pages.sparkSession, partial(WildcardAutomaton, patterns))
-    decisions = Shared(pages.sparkSession, partial(pa.array, [{"verdict": default}, *outcomes], outcome_type))
-
-    @F.arrow_udf("rule string, verdict string")
-    def decide(urls: pa.Array) -> pa.Array:
-        return decisions.value.take(automaton.value.first_matches(urls) + 1)
-
-    split = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    decided = split.withColumn("rule", decide(F.concat("host", "path")))
-    return decided.withColumns({"rule": F.col("rule")["rule"], "verdict": F.col("rule")["verdict"]})
+    sizes = np.array([sum(len(pattern.encode()) + 1 for pattern in rule.patterns) for rule in ranked], np.int64)
+    first, *further = [ranked[some] for some in slices_within(sizes, MAX_PATTERN_BYTES)] or [[]]
+    host, path, decision = F.col("host"), F.col("path"), F.col("decision")
+    first_fitting = partial(_first_fitting, pages.sparkSession, F.concat(host, path), normalize=normalize)
+
+    rows = pages.select(F.struct("*"), url_host(F.col("url")), url_path(F.col("url"))).toDF("doc", "host", "path")
+    rows = rows.withColumn("decision", first_fitting(first))
+    for some in further:
+        rows = materialize(rows).withColumn("decision", F.coalesce(decision, first_fitting(some)))
+    verdict = F.coalesce(decision["verdict"], F.lit(default))
+    return unnumbered(rows, host=host, path=path, rule=decision["rule"], verdict=verdict)

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hooplake.errors import InvalidArgument
+from hooplake.llm import url_filter
 from hooplake.llm.queries import URL_RULES
 from hooplake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from hooplake.llm.wildcards import WildcardAutomaton
@@ -35,7 +36,9 @@ def test_thousands_of_patterns_are_matched_at_once():
     assert automaton.first_matches(urls).tolist() == [*range(2700, 3000), *[-1] * 100]
 
 
-def test_the_longest_fitting_site_rule_decides(spark):
+@pytest.mark.parametrize("pattern_bytes", [1 << 20, 50], ids=["one pass", "several passes"])
+def test_the_longest_fitting_site_rule_decides(spark, monkeypatch, pattern_bytes):
+    monkeypatch.setattr(url_filter, "MAX_PATTERN_BYTES", pattern_bytes)
     # These addresses are made up for the test.
     long_path = "/de/" + "x" * 20_000
     wanted = [
@@ -64,6 +67,15 @@ def test_globs_ties_and_clashing_columns(spark):
     assert [(row.rule, row.verdict) for row in found.collect()] == wanted and keeps_clashing_columns(found)
 
 
+def test_normalizing_sees_through_other_spellings_of_an_address(spark):
+    # These addresses and the user name are made up for the test.
+    same = ["ada:x@a.org:8080/b/", "A.org./b/", "%41.org/%62/", "a.org/x/../../b/.", "a.org/b/c/%2E%2e", "c.org"]
+    other = ["a.org@b.org/b/", "a.org/b/..", "a.org/b%2F", "a.org/.b/", "a.org//b/", ""]
+    pages = frame(spark, [(f"https://{url}",) for url in same + other], "url string")
+    found = judge_urls(pages, [Rule.glob(BLOCK, "a.org/b/"), Rule.glob(BLOCK, "c.org/")], normalize=True)
+    assert [row.verdict for row in found.collect()] == [BLOCK] * len(same) + [ALLOW] * len(other)
+
+
 def test_no_pages_no_rules_and_unknown_verdicts(spark):
     assert_rows(judge_urls(frame(spark, [], "url string"), URL_RULES), [])
     assert_rows(judge_urls(frame(spark, [("a://b",)], "url string"), []), [("a://b", "b", "", None, ALLOW)])
