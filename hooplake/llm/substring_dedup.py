@@ -1,16 +1,16 @@
-"""Removing every long run of words that occurs more than once in a corpus.
+"""Removing the long runs of words that occur in a reference text, or more than once in the corpus itself.
 
-The corpus is its own reference. It is cut into shards, each shard becomes a suffix automaton, and text is streamed
-through the automata for its matching statistics; the maximal matches that are long enough go from both places.
+The reference is cut into shards, each shard becomes a suffix automaton that is broadcast, and the documents are
+streamed through it for their matching statistics. The maximal matches that are long enough are removed.
 
-Streaming all text through all shards would be quadratic. So window fingerprints first tell which shard holds the first
-occurrence of each window. A shard keeps only the passages that someone will look for, and a stretch of text visits only
-the shard that can match it. The automata most in demand are broadcast, up to a fixed number of words, and their text is
-streamed where it lies. The others are built where a shuffle brings them together with their text.
+Where the corpus is its own reference, streaming all text through all shards would be quadratic. So window fingerprints
+first tell which shard holds the first occurrence of each window. A shard keeps only the passages that someone will look
+for, and a stretch of text visits only the shard that can match it. The automata most in demand are broadcast, up to a
+fixed number of words. The others are built where a shuffle brings them together with their text.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, batched, groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -25,8 +25,8 @@ from hooplake.errors import InvalidArgument
 from hooplake.llm.arrays import Lists, run_bounds
 from hooplake.llm.blocks import Block, Total, map_with_totals
 from hooplake.llm.staging import numbered, stored_result, unnumbered
-from hooplake.llm.suffix_automaton import SuffixAutomaton
-from hooplake.llm.tasks import Shared, records, text_slices
+from hooplake.llm.suffix_automaton import Match, SuffixAutomaton
+from hooplake.llm.tasks import Shared, records, text_chunks, text_slices
 from hooplake.llm.words import Words, ngrams
 from hooplake.operators.skew import Salting
 from hooplake.scratch import materialize
@@ -34,6 +34,7 @@ from hooplake.scratch import materialize
 SHARD_WINDOWS = 1 << 15
 _SHARDS_PER_BLOCK = 1 << 16
 _MAX_BROADCAST_SHARDS = 500
+_PASSAGE_WINDOWS = 1000
 
 _STRETCHES = "shard long, streamed boolean, row long, start long, words binary"
 _SPANS = "row long, start long, stop long"
@@ -60,11 +61,22 @@ class _Shard:
         self._automaton = SuffixAutomaton(passage.fingerprints() for passage in passages)
 
     def spans(self, text: _Stretch, min_words: int) -> Iterator[tuple[int, int, int]]:
-        """Both places of each match between `text` and this shard."""
-        for match in self._automaton.maximal_matches(text.fingerprints(), min_words):
-            row, start = self._places[match.passage]
-            yield text.row, text.start + match.start, text.start + match.start + match.length
-            yield row, start + match.source, start + match.source + match.length
+        """Both places of the matches between `text` and this shard."""
+        matches = list(self._automaton.maximal_matches(text.fingerprints(), min_words))
+        yield from ((text.row, text.start + start, text.start + stop) for start, stop in _covered(matches))
+        for length, passage, source in {match[1:] for match in matches}:
+            row, start = self._places[passage]
+            yield row, start + source, start + source + length
+
+
+def _covered(matches: Iterable[Match]) -> list[list[int]]:
+    """The start and stop of each run of words that lie in some of the `matches`, which come in order."""
+    spans = []
+    for match in matches:
+        if not spans or match.start > spans[-1][1]:
+            spans.append([match.start, match.start])
+        spans[-1][1] = match.start + match.length
+    return spans
 
 
 def _home_shards(block: Block, windows: Lists) -> np.ndarray:
@@ -145,9 +157,16 @@ def _spans_by_shuffle(stretches: DataFrame, min_words: int) -> DataFrame:
     return passages_first.select(*_Stretch._fields).mapInArrow(lambda batches: _span_batches(stream(batches)), _SPANS)
 
 
+def _per_document(spans: DataFrame) -> DataFrame:
+    """For each `row`, the `starts` and `stops` of its spans, which may overlap."""
+    # With one span per start, a document has fewer spans than words, however many others share its passages.
+    widest = spans.groupBy("row", "start").agg(F.max("stop").alias("stop"))
+    listed = widest.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return listed.select("row", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
+
+
 @stored_result
-def _matched_spans(texts: DataFrame, min_words: int, broadcast_words: int) -> DataFrame:
-    """For each `row` with repeated words, the `starts` and `stops` of spans that cover them. They may overlap."""
+def _spans_within(texts: DataFrame, min_words: int, broadcast_words: int) -> DataFrame:
     stretches = map_with_totals(
         texts,
         lambda text: Words.of(text).fingerprints(),
@@ -158,11 +177,45 @@ def _matched_spans(texts: DataFrame, min_words: int, broadcast_words: int) -> Da
     stretches = materialize(stretches)
     in_demand = F.col("shard").isin(_shards_in_demand(stretches, broadcast_words))
     spans = _spans_by_broadcast(stretches.where(in_demand), min_words)
-    spans = spans.union(_spans_by_shuffle(stretches.where(~in_demand), min_words))
-    # With one span per start, a document has fewer spans than words, however many others share its passages.
-    widest = spans.groupBy("row", "start").agg(F.max("stop").alias("stop"))
-    listed = widest.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return listed.select("row", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
+    return _per_document(spans.union(_spans_by_shuffle(stretches.where(~in_demand), min_words)))
+
+
+def _reference_passages(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Word fingerprints in passages of bounded length, which overlap so that every window lies in one."""
+    for chunk in text_chunks(batches):
+        words = Words.of(chunk["text"]).fingerprints()
+        passages = (
+            words.at(number)[start : start + _PASSAGE_WINDOWS + min_words - 1].tobytes()
+            for number, size in enumerate(words.sizes)
+            for start in range(0, size - min_words + 1, _PASSAGE_WINDOWS)
+        )
+        yield pa.record_batch({"words": pa.array(passages, pa.binary())})
+
+
+def _spans_in_shard(texts: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
+    automaton = SuffixAutomaton(np.frombuffer(words, np.uint64).tolist() for (words,) in passages.collect())
+    shared = Shared(texts.sparkSession, lambda: automaton)
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
+        for chunk in text_chunks(batches):
+            words = Words.of(chunk["text"]).fingerprints()
+            for number, row in enumerate(chunk["row"].to_pylist()):
+                matches = shared.value.maximal_matches(words.at(number).tolist(), min_words)
+                yield from ((row, start, stop) for start, stop in _covered(matches))
+
+    spans = materialize(texts.mapInArrow(lambda batches: _span_batches(stream(batches)), _SPANS))
+    shared.release()
+    return spans
+
+
+@stored_result
+def _spans_against(texts: DataFrame, reference: DataFrame, min_words: int, broadcast_words: int) -> DataFrame:
+    passages = reference.select("text").mapInArrow(partial(_reference_passages, min_words=min_words), "words binary")
+    passages = materialize(passages.distinct())
+    total_words = (passages.agg(F.sum(F.length("words"))).first()[0] or 8) // 8
+    count = -(-total_words // max(broadcast_words, _PASSAGE_WINDOWS))
+    shards = (passages.where(F.pmod(F.xxhash64("words"), F.lit(count)) == own) for own in range(count))
+    return _per_document(reduce(DataFrame.union, (_spans_in_shard(texts, shard, min_words) for shard in shards)))
 
 
 def _without_spans(texts: pa.Array, starts: Lists, stops: Lists) -> pa.StructArray:
@@ -196,11 +249,15 @@ def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
     )
 
 
-def remove_repeated_spans(docs: DataFrame, *, min_words: int = 50, broadcast_words: int = 100_000) -> DataFrame:
-    """Remove each word that lies in `min_words` consecutive words which also occur elsewhere, even in the same text.
+def remove_repeated_spans(
+    docs: DataFrame, reference: DataFrame | None = None, *, min_words: int = 50, broadcast_words: int = 100_000
+) -> DataFrame:
+    """Remove each word that lies in `min_words` consecutive words which also occur in a `text` of `reference`.
 
-    Words are compared unchanged, windows are judged on the input, and every occurrence goes, the first one too.
-    `broadcast_words` bounds the automata that are broadcast, and has no effect on the result.
+    Without a reference, they must occur at any other place in `docs`, even in the same text, and every occurrence
+    goes, the first one too. Words are compared unchanged, by fingerprint, and windows are judged on the input.
+    `broadcast_words` bounds the automata that are broadcast at once, and has no effect on the result. A reference
+    takes one pass over the documents for each time that many words.
 
     Returns every row with its columns, the remaining `text`, `n_words` of the input, `n_removed` and `removed_spans`
     (maximal, by word number from 0, the stop excluded); input columns of those names are replaced. What remains keeps
@@ -210,6 +267,10 @@ def remove_repeated_spans(docs: DataFrame, *, min_words: int = 50, broadcast_wor
     if min_words < 1:
         raise InvalidArgument("a span needs at least one word")
     rows = numbered(docs)
-    spans = _matched_spans(rows.select("row", "doc.text"), min_words, broadcast_words)
+    texts = rows.select("row", "doc.text")
+    if reference is None:
+        spans = _spans_within(texts, min_words, broadcast_words)
+    else:
+        spans = _spans_against(texts, reference, min_words, broadcast_words)
     cut = rows.join(spans, "row", "left").withColumn("cut", F.arrow_udf(_cut, _CUT)("doc.text", "starts", "stops"))
     return unnumbered(cut, **{name: F.col("cut")[name] for name in cut.schema["cut"].dataType.names})

@@ -61,6 +61,21 @@ def test_removed_words_match_brute_force(spark, any_scale, min_words, broadcast_
         assert gone or row.text == rows[row.doc_id]
 
 
+@pytest.mark.parametrize("broadcast_words", [100_000, 3000])
+def test_only_what_a_reference_holds_is_removed(spark, broadcast_words):
+    reference, rows = texts_with_passages()[1::2], texts_with_passages()[::2]
+    known = {run for _, text in reference for run in runs_of(words_of(text), 10)}
+
+    def kept(words: list[str]) -> list[str]:
+        gone = {start + step for start, run in enumerate(runs_of(words, 10)) if run in known for step in range(10)}
+        return [word for at, word in enumerate(words) if at not in gone]
+
+    docs, others = documents(spark, rows), documents(spark, reference).select("text")
+    found = remove_repeated_spans(docs, others, min_words=10, broadcast_words=broadcast_words).collect()
+    assert {row.doc_id: words_of(row.text) for row in found} == {at: kept(words_of(text)) for at, text in rows}
+    assert remove_repeated_spans(docs, others.limit(0)).where("n_removed > 0").isEmpty()
+
+
 def test_what_remains_keeps_its_spacing_and_its_other_columns(spark):
     rows = [(None, " a\n b  x y z c\td"), (4, "x\ny z"), (6, "p q r"), (6, "p q r"), (None, "X Y Z")]
     docs = with_clashing_columns(documents(spark, rows))
