@@ -62,7 +62,9 @@ def split_scan(spark: SparkSession, path: str, schema: Schema = None, dialect: D
         .otherwise(malformed(f"the header is not {expected}", text))
     )
     values = (typed(dialect.text_of(fields[at]), column.dataType) for at, column in enumerate(columns))
-    return records.where(is_data).select(*(value.alias(name) for value, name in zip(values, columns.names)))
+    # Unlike a filter, a generator keeps the caller's conditions from being tried on the header.
+    rows = records.select(F.explode(F.when(is_data, F.array(fields))).alias("fields"))
+    return rows.select(*(value.alias(name) for value, name in zip(values, columns.names)))
 
 
 def csv_write(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:

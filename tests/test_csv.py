@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hooplake.errors import InvalidArgument
-from hooplake.sources import csv, csv_lines
+from hooplake.sources import csv
 from hooplake.sources.inference import infer_types
 from tests.support import SPARK_ERRORS, assert_rows, frame, plan_of, settings
 
@@ -140,6 +140,11 @@ def test_a_file_of_few_long_lines_is_read_by_every_core(spark, tmp_path, cores):
     assert len(set(scanned.select(F.spark_partition_id()).collect())) >= cores
 
 
+def test_a_filter_on_a_typed_column_never_sees_the_header(spark, tmp_path):
+    scanned = csv.csv_scan(spark, _one_file(tmp_path, [("a", 1, "b"), ("c", None, "d")]), SCHEMA)
+    assert_rows(scanned.where("id IS NOT NULL").join(spark.range(3), "id"), [(1, "a", "b")])
+
+
 def test_a_dialect_can_name_the_text_for_null(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("a|b\nNA|'x|''y'\n")
     assert_rows(csv.csv_scan(spark, str(tmp_path), delimiter="|", quote="'", null_text="NA"), [(None, "x|'y")])
