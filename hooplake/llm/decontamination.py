@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hooplake.errors import InvalidArgument
 from hooplake.llm.arrays import Lists, mix, positions_in, ranges, run_bounds
+from hooplake.llm.sparse_join import join_findings
 from hooplake.llm.staging import numbered, unnumbered
 from hooplake.llm.tasks import Shared, text_chunks
 from hooplake.llm.words import Words, ngrams
@@ -145,4 +146,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, n: int = 5, containm
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, n: int = 5, containment: float = 0.8) -> DataFrame:
     """The rows in which `contamination` finds nothing, with all their columns."""
     rows = numbered(docs)
-    return unnumbered(rows.join(_hits(rows, benchmark, n, containment).select("row"), "row", "anti"))
+    return unnumbered(join_findings(rows, _hits(rows, benchmark, n, containment).select("row"), "anti"))

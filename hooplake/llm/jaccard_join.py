@@ -20,6 +20,7 @@ from hooplake.errors import InvalidArgument
 from hooplake.llm.arrays import Lists, slices_within
 from hooplake.llm.blocks import Block, Total, map_with_totals
 from hooplake.llm.prefix_filter import OrderedSets, Threshold, candidate_groups, rarity, threshold_of
+from hooplake.llm.sparse_join import join_findings
 from hooplake.llm.staging import numbered, stored_result, unnumbered
 from hooplake.llm.verification import Goal, similar_pairs
 from hooplake.llm.words import lowered_words, ngrams
@@ -105,8 +106,7 @@ def drop_near_duplicates(docs: DataFrame, *, n: int = 5, similarity: float = 0.8
     """Of each of the `jaccard_components`, only the row with the least id, with all its columns."""
     rows = numbered(docs)
     later = _components(rows, n, similarity).where("row != component").select("row")
-    # Stored on their own, the rows to drop are measured, and broadcast if they are few enough.
-    return unnumbered(rows.join(materialize(later), "row", "anti"))
+    return unnumbered(join_findings(rows, later, "anti"))
 
 
 @stored_result
