@@ -1,6 +1,8 @@
 """What the Python side of a task needs: input in pieces of bounded size, and models shared by all tasks."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -16,9 +18,18 @@ CHUNK_BYTES = 1 << 20
 _RECORDS_AT_ONCE = 256
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its tasks, and its allocators would each keep the most that any of them ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices with at most `max_bytes` of text. A longer text has a slice to itself; none is ever cut."""
-    return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+    _return_free_memory()
+    yield from slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+    _return_free_memory()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from hooplake.llm.arrays import Lists, bounds_of, positions_in
 from hooplake.llm.tasks import Shared
 from hooplake.llm.words import Words
 
-# At about 40 bytes a word, this bounds what one worker remembers.
+# At 25 to 35 bytes a word, this bounds what one worker remembers.
 MAX_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
 
@@ -43,10 +43,6 @@ def _encodes_word_by_word(definition: dict, tokenizer: Tokenizer) -> bool:
     return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(_SPACED_SAMPLE)] == _SPACED_SAMPLE.split()
 
 
-def _id_array(lists: list[list[int]]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(lists), np.uint32)
-
-
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode` without special tokens. A null text has none.
 
@@ -58,18 +54,22 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.word_by_word = _encodes_word_by_word(json.loads(definition), self._tokenizer)
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._forget()
 
+    def _joined(self, ids: list[list[int]]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(ids), self._id_type)
+
     def _forget(self) -> None:
         # The sorted fingerprints of the known words, and for each the number of its list in `_ids`.
         self._known, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
-        self._ids = Lists(np.empty(0, np.uint32), np.zeros(1, np.int64))
+        self._ids = Lists(self._joined([]), np.zeros(1, np.int32))
 
     def encode(self, texts: pa.Array) -> Lists:
         if not self.word_by_word:
             whole = [text.decode(errors="replace") for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
             ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in whole]
-            return Lists(_id_array(ids), bounds_of(np.array(list(map(len, ids)), np.int64)))
+            return Lists(self._joined(ids), bounds_of(np.array(list(map(len, ids)), np.int64)))
 
         if max(len(self._known), len(self._ids.values) // 8) > MAX_REMEMBERED_WORDS:
             self._forget()
@@ -94,8 +94,8 @@ class TextEncoder:
         at = np.searchsorted(self._known, fingerprints)
         self._numbers = np.insert(self._numbers, at, np.arange(len(words)) + len(self._known))
         self._known = np.insert(self._known, at, fingerprints)
-        ends = self._ids.bounds[-1] + np.cumsum(np.concatenate(sizes))
-        self._ids = Lists(np.append(self._ids.values, _id_array(ids)), np.append(self._ids.bounds, ends))
+        ends = self._ids.bounds[-1] + np.cumsum(np.concatenate(sizes), dtype=np.int32)
+        self._ids = Lists(np.append(self._ids.values, self._joined(ids)), np.append(self._ids.bounds, ends))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Shared:
