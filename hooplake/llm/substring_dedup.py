@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hooplake.errors import InvalidArgument
 from hooplake.llm.arrays import Lists, run_bounds
 from hooplake.llm.blocks import Block, Total, map_with_totals
+from hooplake.llm.sparse_join import join_findings
 from hooplake.llm.staging import numbered, stored_result, unnumbered
 from hooplake.llm.suffix_automaton import Match, SuffixAutomaton
 from hooplake.llm.tasks import Shared, records, text_chunks, text_slices
@@ -272,5 +273,6 @@ def remove_repeated_spans(
         spans = _spans_within(texts, min_words, broadcast_words)
     else:
         spans = _spans_against(texts, reference, min_words, broadcast_words)
-    cut = rows.join(spans, "row", "left").withColumn("cut", F.arrow_udf(_cut, _CUT)("doc.text", "starts", "stops"))
+    marked = join_findings(rows, spans, "left")
+    cut = marked.withColumn("cut", F.arrow_udf(_cut, _CUT)("doc.text", "starts", "stops"))
     return unnumbered(cut, **{name: F.col("cut")[name] for name in cut.schema["cut"].dataType.names})
