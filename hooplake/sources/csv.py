@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hooplake.errors import InvalidArgument
-from hooplake.operators.columns import with_computed
 from hooplake.sources.csv_fields import MALFORMED, Dialect, malformed, typed
 from hooplake.sources.csv_lines import read_records
 from hooplake.sources.inference import with_inferred_types
@@ -44,7 +43,7 @@ def split_scan(spark: SparkSession, path: str, schema: Schema = None, dialect: D
     A malformed record, or a header that disagrees with the schema other than in case, fails the job that reads it.
     """
     text, fields = F.col("text"), F.col("fields")
-    records = with_computed(read_records(spark, path, dialect), "fields", dialect.fields(text))
+    records = read_records(spark, path, dialect).withColumn("fields", dialect.fields(text))
     if schema is None:
         header = records.where("is_header").select(F.transform(fields, dialect.text_of)).first()
         names = [name or f"_c{at}" for at, name in enumerate(header[0] if header else [])]
@@ -61,7 +60,7 @@ def split_scan(spark: SparkSession, path: str, schema: Schema = None, dialect: D
         .when(spelled(text) == spelled(F.lit(expected)), False)
         .otherwise(malformed(f"the header is not {expected}", text))
     )
-    values = (typed(dialect.text_of(fields[at]), column.dataType) for at, column in enumerate(columns))
+    values = (typed(dialect.text_of(F.get(fields, at)), column.dataType) for at, column in enumerate(columns))
     # Unlike a filter, a generator keeps the caller's conditions from being tried on the header.
     rows = records.select(F.explode(F.when(is_data, F.array(fields))).alias("fields"))
     return rows.select(*(value.alias(name) for value, name in zip(values, columns.names)))
