@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from hooplake.operators.joins import lookup
 from hooplake.operators.skew import straggling_keys
+from hooplake.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -30,10 +31,14 @@ class Groups:
 
     @classmethod
     def split(cls, rows: DataFrame, keys: Sequence[str], crowded: DataFrame | None) -> "Groups":
-        """Split `rows` by whether their key is among the `crowded_keys` given."""
+        """Split `rows` by whether their key is among the `crowded_keys` given.
+
+        If there are any, the rows are stored, so that the two parts don't each scan, parse and join their sources.
+        """
         if crowded is None:
             return cls(rows.repartition(*keys))
-        small, large = (lookup(rows, crowded, keys, how, match_nulls=True) for how in ("anti", "semi"))
+        marked = materialize(lookup(rows, crowded, keys, match_nulls=True))
+        small, large = (marked.where(f"group_rows IS {test}").drop("group_rows") for test in ("NULL", "NOT NULL"))
         return cls(small.repartition(*keys), large)
 
     def transform(self, step: Step, if_crowded: Step | None = None) -> "Groups":

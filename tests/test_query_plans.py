@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from hooplake.catalog import QUERIES
 from hooplake.operators import joins, sampling
 from hooplake.operators.joins import key_ranges, lookup
+from hooplake.operators.skew import MAX_GROUP_ROWS_SETTING
+from hooplake.plans.games import dated_lines
+from hooplake.sources.lake import read_tables
 from tests.support import plan_of, sample_lake, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -44,6 +47,12 @@ def test_shuffles_are_few_and_no_python_runs_per_row(spark, name, shuffles):
     assert "Python" not in plan
 
 
+def test_a_crowded_key_does_not_have_the_lines_scanned_twice(spark):
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: 1}):
+        lines = dated_lines(*read_tables(spark, sample_lake("sf0.001"), "boxscore", "games"))
+    assert lines.crowded is not None and plan_of(lines.rows()).count("boxscore.parquet") <= 1
+
+
 def test_copies_of_a_line_collapse_before_the_shuffle(spark):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", _plan(spark, "current_lines"))
 
