@@ -19,7 +19,7 @@ from hooplake.llm.packing import pack_documents
 from hooplake.llm.queries import DOCUMENT_LIMITS, END_ID, packing_layout, tokenizer_file
 from hooplake.llm.resampling import sample_like_labelled
 from hooplake.llm.staging import unnumbered
-from hooplake.scratch import materialize
+from hooplake.scratch import Passes, materialize
 from hooplake.session import build_session
 from hooplake.sources.lake import parquet_scan
 
@@ -68,10 +68,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the lake's `documents`. Each one's result is stored as Parquet and read by the next."""
-    docs = parquet_scan(spark, sf_dir, "documents")
+    """Apply the stages to the lake's `documents`. Each one's result is kept as Parquet until the next has read it."""
+    docs, passes = parquet_scan(spark, sf_dir, "documents"), Passes(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with passes.next():
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
