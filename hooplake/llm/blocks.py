@@ -3,7 +3,7 @@
 In SQL this is `sum(value) OVER (PARTITION BY ngram)` on the exploded n-grams. With a row per n-gram it would shuffle
 many times the corpus, and a common n-gram would swamp its task. So the same plan runs on columns instead:
 
-1. The documents are stored in blocks of about a million words.
+1. The documents are stored in blocks of a few megabytes.
 2. A block explodes its n-grams, aggregates them, and sends each hash partition one parcel of sorted keys.
 3. A partition merges its parcels into its part of the table of totals, and joins each parcel to that.
 4. The replies hold only totals, in the order asked. They are cogrouped with the blocks.
@@ -28,7 +28,7 @@ from hooplake.llm.arrays import Lists, bounds_of, compressed, decompressed, run_
 from hooplake.llm.tasks import records, text_chunks
 from hooplake.scratch import materialize
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 FAN_OUT_BITS = 9
 _BLOCKS_PER_TASK = 1 << 20
 
