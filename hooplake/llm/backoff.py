@@ -93,7 +93,8 @@ def backoff_scores(
 
     Returns a row per input row: `doc_id`, `n_words`, `n_backed_off`, `n_unknown`, `log10_score` (the sum over the
     words) and `perplexity`. A null or empty text scores 0 and has a null perplexity. Repeated rows are separate
-    documents, which predict each other. Null ids are carried along, and other columns are ignored.
+    documents, which predict each other. Null ids are carried along, and other columns are ignored. A text of any length
+    is scored whole, and an empty table gives an empty result.
     """
     if order < 1 or not 0 < discount <= 1:
         raise InvalidArgument("the order must be positive, and the discount above 0 and at most 1")

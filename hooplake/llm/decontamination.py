@@ -134,6 +134,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, n: int = 5, containm
     of the item's distinct runs of `n` words. A text that is null or has fewer words has no such run, so it neither
     contains nor is contained. A clean document has no items and a null containment. Repeated items count once, and an
     item with a null id contaminates without being listed. Documents' ids play no part, and other columns are ignored.
+    A text of any length is searched whole. No documents give no rows, and an empty benchmark contaminates nothing.
     """
     rows = numbered(docs.select("doc_id", "text"))
     per_row = _hits(rows, benchmark, n, containment).groupBy("row")

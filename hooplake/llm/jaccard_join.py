@@ -5,7 +5,8 @@ are compared by fingerprint and ordered by the number of documents that have the
 Documents with equal sets are joined as one. `prefix_filter` finds the candidates and `verification` compares them.
 
 In all functions here, a null or empty text has an empty set and is similar to nothing, not even another such text.
-Rows with a null or repeated id are documents of their own, ordered as by `staging.numbered`.
+Rows with a null or repeated id are documents of their own, ordered as by `staging.numbered`. A pair exactly at the
+threshold is similar. A text of any length is compared whole, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator

@@ -93,7 +93,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     Returns a row per input row: `doc_id`; the `digest` of the entire text; the `text_license` that the entire text is,
     the least if several have that wording; all `licenses` found, sorted; and the strictest `kind` among them, where
     one that is neither permissive nor copyleft counts as restricted. Without a finding, the list is empty and the other
-    two are null. A null or empty text has a null digest. Ids play no part, and other columns are ignored.
+    two are null. A null or empty text has a null digest. Ids play no part, and other columns are ignored. A text of any
+    length is scanned whole, and an empty table gives an empty result.
     """
     digests = _digest_table(known_licenses(docs.sparkSession) if known is None else known)
     rows = numbered(docs.select("doc_id", "text")).select("row", "doc.doc_id", "doc.text")

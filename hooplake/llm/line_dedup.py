@@ -89,7 +89,8 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, min_words
 
     Returns every row with its columns, the remaining `text`, `n_lines` of the input, and `removed_lines`, their numbers
     from 0; input columns of those names are replaced. A null text stays null and has no lines, and a text that loses
-    all is empty. Rows with a null or repeated id are documents of their own, ordered as by `staging.numbered`.
+    all is empty. Rows with a null or repeated id are documents of their own, ordered as by `staging.numbered`, so of
+    two equal rows one keeps its lines. A line of any length is compared whole, and an empty table stays empty.
     """
     rows = numbered(docs)
     repeated = _repeated_lines(rows.select("row", "doc.text"), threshold_of(similarity), max(min_words, 1))

@@ -10,11 +10,12 @@ The `pack_` functions return a row per piece of an example: the columns that nam
 - `token_ids`, as little-endian unsigned 32-bit integers;
 - `sequence_id`, and the piece's `offset` there, without gaps from 0.
 
-An example is cut only if it exceeds a limit on its own. Which examples share a sequence depends on the input's
-partitions and their order, so write the result before deriving several tables from it.
+An example is cut only if it exceeds a limit on its own, and loses nothing however long it is. An empty table has no
+pieces. Which examples share a sequence depends on the input's partitions and their order, so write the result before
+deriving several tables from it.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -146,7 +147,12 @@ def _packed(examples: Iterable[_Examples], limits: Limits) -> Iterator[pa.Record
         yield from placed(waiting).to_batches()
 
 
-def _pack(rows: DataFrame, names: list[str], examples_in, limits: Limits) -> DataFrame:
+def _pack(
+    rows: DataFrame,
+    names: list[str],
+    examples_in: Callable[[Iterator[pa.RecordBatch]], Iterator[_Examples]],
+    limits: Limits,
+) -> DataFrame:
     """Pack the examples that `examples_in` makes from the batches of `rows`, in the same Python worker."""
     if min(limits.capacity) < 1:
         raise InvalidArgument("every limit must be positive")

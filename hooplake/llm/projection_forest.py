@@ -152,7 +152,8 @@ def nearest_neighbors(
 
     A query never finds its own id, nor a vector of another length. Rows with a null id, and vectors that are null,
     empty, zero or hold a null or non-finite value, take no part. An id with several vectors counts once, by its
-    least distance. Other columns are ignored.
+    least distance. A query with fewer than `k` candidates gets them all, so an empty table gives an empty result.
+    Other columns are ignored.
     """
     if k < 1 or trees < 1 or not 0 < recall <= 1:
         raise InvalidArgument("k and the trees must be positive, and the recall above 0 and at most 1")

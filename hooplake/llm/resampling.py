@@ -79,7 +79,8 @@ class ImportanceSample:
 
     The models are counted from the `text` of all of `docs` and all of `target`. With an empty target, all weights are
     equal. A null or empty text has no weight and is never drawn. The noise comes from `seed`, the id and the text, so
-    the draw is repeatable, ids may be null, and repeated rows are drawn or left together.
+    the draw is repeatable, ids may be null, and repeated rows are drawn or left together, which can exceed the share.
+    A text of any length is weighed whole, other columns play no part, and an empty table gives an empty draw.
     """
 
     def __init__(self, docs: DataFrame, target: DataFrame, keep_share: float, seed: int = 0):

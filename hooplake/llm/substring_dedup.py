@@ -263,7 +263,8 @@ def remove_repeated_spans(
     Returns every row with its columns, the remaining `text`, `n_words` of the input, `n_removed` and `removed_spans`
     (maximal, by word number from 0, the stop excluded); input columns of those names are replaced. What remains keeps
     its inner spacing and is joined by one space. A text that loses nothing, such as a null, empty or short one, is
-    unchanged. Ids play no part, so they may be null; repeated rows repeat each other's words.
+    unchanged. Ids play no part, so they may be null; repeated rows repeat each other's words. A text of any length is
+    searched whole, and an empty table gives an empty result.
     """
     if min_words < 1:
         raise InvalidArgument("a span needs at least one word")

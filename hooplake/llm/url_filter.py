@@ -109,7 +109,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, *,
 
     The longest rule that matches decides; among equally long ones a block comes first, then the least name. Without
     one, the rule is null and the verdict is `default`. A null or malformed URL is judged as the empty one. Every row
-    stays, and input columns of the four names are replaced.
+    stays, repeated or not, and input columns of the four names are replaced. A URL of any length is matched whole,
+    and an empty table stays empty.
     """
     if not {default, *(rule.verdict for rule in rules)} <= {ALLOW, BLOCK}:
         raise InvalidArgument(f"a verdict is either {ALLOW} or {BLOCK}")

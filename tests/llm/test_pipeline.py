@@ -49,9 +49,9 @@ def test_a_run_packs_the_documents_that_are_left(spark, corpus_lake):
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stages_take_odd_rows_and_empty_tables(spark, corpus_lake, stage):
-    rows = [*enumerate(ODD_TEXTS), (None, CLEAN[0]), (30, CLEAN[1]), (30, CLEAN[1])]
+    rows = [*enumerate(ODD_TEXTS), (None, CLEAN[0]), (30, CLEAN[1]), (30, CLEAN[1]), (31, Writer(12).text(200_000))]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("removed_lines", F.lit(None).cast("int"))
     result = stage(spark, docs, corpus_lake)
-    assert {None, 30} <= {doc_id for (doc_id,) in tuples(result.select("doc_id"))}
+    assert {None, 30, 31} <= {doc_id for (doc_id,) in tuples(result.select("doc_id"))}
     assert stage is corpus_pipeline.pack or (result.dtypes == docs.dtypes and keeps_clashing_columns(result))
     assert stage(spark, docs.limit(0), corpus_lake).count() == 0
