@@ -2,7 +2,7 @@
 
 Each stage is a function of a session, the documents that the stage before kept, and the folder of the lake. All but
 the last return the columns they were given, whatever those are called, and an empty table gives an empty table. Rows
-with a null or repeated id are documents like any other.
+with a null or repeated id are documents like any other, and texts of any length are processed whole.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///lake hdfs:///sequences
 """
