@@ -1,94 +1,45 @@
 """Approximate nearest neighbours from a forest of random-projection trees (Dasgupta and Freund, 2008).
 
-The vectors are dealt into shards by hash, so no vector or region can crowd one. Each shard grows its own forest over
-all its rows and is searched by the queries, a block at a time. The shards' answers are merged by a top-k window.
+The trees share a trunk, which is grown from a bounded sample and cuts the space into regions of about a task's size.
+Every vector is sent to its region, where the trees branch apart over all its rows. A query descends the trunk by a
+priority queue and is sent only to its most promising regions. There one queue searches all trees, and the points in
+the leaves reached are reranked exactly. The regions' answers are merged by a top-k window.
+
+A region with too many vectors or queries for a task is dealt by hash into shards and blocks, which all meet.
 """
 
-import heapq
+import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.errors import InvalidArgument
 from hooplake.llm.arrays import Lists, run_bounds
+from hooplake.llm.projection_trees import Forest, distances_to, enough_for
 from hooplake.llm.staging import stored_result
+from hooplake.llm.tasks import Shared
+from hooplake.operators.joins import lookup
 from hooplake.scratch import materialize
 
-# The most vector components in a shard, and in a block of queries: 32 MB each.
+# The most vector components in a shard, in a block of queries, and in a sample: 32 MB each.
 MAX_COMPONENTS = 4_000_000
-MIN_SHARDS = 8
+MIN_REGIONS = 8
 _LEAF_POINTS = 24
-_TRIAL_QUERIES = 48
+_SAMPLE_PER_REGION = 256
+_TRUNK_TRIALS = 256
+_SHARD_TRIALS = 48
+# The trunk is for vectors of the commonest length. Those of any other length have one region.
+_OFF_TRUNK = -1
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
-def _distances(points: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(points - query).sum(axis=1))
-
-
-class Forest:
-    """Trees over different `points`. Each node halves its points along the line through two of them."""
-
-    def __init__(self, points: np.ndarray, trees: int, leaf_points: int, random: np.random.Generator):
-        self.points = points
-        # A node is the numbers of a leaf's points, or a plane's direction and offset with the nodes on its two sides.
-        self._nodes: list[np.ndarray | tuple[np.ndarray, float, int, int]] = []
-        self._roots = [self._grow(np.arange(len(points)), leaf_points, random) for _ in range(trees)]
-
-    def _grow(self, members: np.ndarray, leaf_points: int, random: np.random.Generator) -> int:
-        node = members
-        if len(members) >= 2 * leaf_points:
-            one, other = self.points[random.choice(members, 2, replace=False)]
-            direction = (one - other) / np.abs(one - other).max()
-            direction /= np.linalg.norm(direction)
-            heights, half = self.points[members] @ direction, len(members) // 2
-            order = np.argsort(heights)
-            sides = (self._grow(members[side], leaf_points, random) for side in (order[:half], order[half:]))
-            node = direction, float(heights[order[half - 1 : half + 1]].mean()), *sides
-        self._nodes.append(node)
-        return len(self._nodes) - 1
-
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees from one priority queue, by the squared distances to the planes crossed for them."""
-        queue = [(0.0, root) for root in self._roots]
-        while queue:
-            cost, number = heapq.heappop(queue)
-            while isinstance(node := self._nodes[number], tuple):
-                direction, offset, below, above = node
-                margin = float(direction.dot(query)) - offset
-                number, beyond = (below, above) if margin < 0 else (above, below)
-                heapq.heappush(queue, (cost + margin * margin, beyond))
-            yield node
-
-    def candidates(self, query: np.ndarray, leaves: int) -> np.ndarray:
-        """The points in the `leaves` most promising leaves."""
-        reached = np.zeros(len(self.points), bool)
-        reached[np.concatenate(list(islice(self.leaves(query), leaves)))] = True
-        return np.flatnonzero(reached)
-
-    def leaves_for_recall(self, queries: np.ndarray, k: int, recall: float) -> int:
-        """How many leaves it takes to find the share `recall` of these queries' `k` nearest, known by brute force."""
-        needed = []
-        for query in queries:
-            distances = _distances(self.points, query)
-            # The query's own point is always found at once, and would flatter the result.
-            missing = {point for point in np.argsort(distances)[: k + 1].tolist() if distances[point] > 0}
-            for count, leaf in enumerate(self.leaves(query), 1):
-                found = missing.intersection(leaf.tolist())
-                needed += [count] * len(found)
-                missing -= found
-                if not missing:
-                    break
-        return max(len(self._roots), int(np.quantile(needed or [0], recall, method="higher")))
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1).astype(np.float64)
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
 
 
 def _reranked(distances: np.ndarray, ids: Lists, query_id: int, k: int) -> list[tuple[float, int]]:
@@ -108,36 +59,124 @@ def _search_shard(vectors: pa.Table, queries: pa.Table, k: int, trees: int, reca
     if vectors.num_rows == 0 or queries.num_rows == 0:
         return _FOUND.empty_table()
     random = np.random.default_rng(seed)
-    points, point_of = np.unique(_matrix(vectors), axis=0, return_inverse=True)
+    points, point_of = np.unique(_matrix(vectors["vector"]), axis=0, return_inverse=True)
     order = np.lexsort((vectors["id"].to_numpy(), point_of))
     ids = Lists(vectors["id"].to_numpy()[order], run_bounds(point_of[order]))
     forest = Forest(points, trees, max(_LEAF_POINTS, k + 1), random)
 
-    asked = _matrix(queries)
-    leaves = forest.leaves_for_recall(random.permutation(np.unique(asked, axis=0))[:_TRIAL_QUERIES], k, recall)
+    asked = _matrix(queries["vector"])
+    leaves = forest.leaves_for_recall(random.permutation(np.unique(asked, axis=0))[:_SHARD_TRIALS], k, recall)
     found = []
     for query_id, query in zip(queries["id"].to_pylist(), asked):
         candidates = forest.candidates(query, leaves)
-        nearest = _reranked(_distances(points[candidates], query), ids.take(candidates), query_id, k)
+        nearest = _reranked(distances_to(points[candidates], query), ids.take(candidates), query_id, k)
         found += [(query_id, vec_id, distance) for distance, vec_id in nearest]
     return pa.table(list(map(list, zip(*found))), schema=_FOUND) if found else _FOUND.empty_table()
 
 
-def _usable(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The different rows that take part, and into how many parts they must be cut."""
+def _usable(rows: DataFrame) -> DataFrame:
+    """The different rows that take part, as `id`, `vector` and its `length`."""
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     valid = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
     usable = rows.where(valid).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
-    usable = materialize(usable.distinct().withColumn("length", F.size("vector")))
-    return usable, -(-(usable.agg(F.sum("length")).first()[0] or 1) // MAX_COMPONENTS)
+    return usable.distinct().withColumn("length", F.size("vector"))
+
+
+def _first_of_each(rows: DataFrame, group: str, order: list[str], count: int) -> DataFrame:
+    """Each group's first rows, with their `rank`. Spark applies the limit before the shuffle too."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
+    """A repeatable sample of at most `size` rows. Thinning them first keeps the final sort small."""
+    ticket = F.xxhash64(F.lit(seed), "id", "vector")
+    thinned = rows.where(F.pmod(ticket, F.lit(max(rows.count() // (2 * size + 64), 1))) == 0)
+    return thinned.orderBy(ticket).limit(size).toArrow()
+
+
+def _true_neighbors(vectors: DataFrame, trials: pa.Table, k: int) -> list[tuple[int, int]]:
+    """By brute force over all vectors, each trial query's number with the region of each of its `k` nearest."""
+    shared = Shared(vectors.sparkSession, lambda: (trials["id"].to_numpy(), _matrix(trials["vector"])))
+
+    def nearest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        (ids, asked), points = shared.value, _matrix(batch["vector"])
+        # The squared distance less the query's own squared length, which is the same for all its candidates.
+        farness = np.square(points).sum(axis=1) - 2 * asked @ points.T
+        farness[ids[:, None] == batch["id"].to_numpy()] = np.inf
+        best = np.argpartition(farness, min(k, len(points)) - 1)[:, :k]
+        trial, point = np.repeat(np.arange(len(asked)), best.shape[1]), best.ravel()
+        return pa.record_batch({"trial": trial, "far": farness[trial, point], "region": batch["region"].take(point)})
+
+    found = vectors.mapInArrow(lambda batches: map(nearest, batches), "trial long, far double, region int")
+    return _first_of_each(found, "trial", ["far", "region"], k).select("trial", "region").collect()
+
+
+def _route(trunk: Forest, query: np.ndarray, visits: int, ample: set[int]) -> Iterator[int]:
+    """The `visits` most promising regions, and more until one of them is `ample` for a whole answer."""
+    answered = False
+    for count, region in enumerate(trunk.leaves(query), 1):
+        yield region
+        answered |= region in ample
+        if answered and count >= visits:
+            return
+
+
+def _down_the_trunk(
+    vectors: DataFrame, queries: DataFrame, length: int, k: int, recall: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Vectors of one `length`, each with its `region`, and such queries, once for each `region` that they visit."""
+    spark, most = vectors.sparkSession, max(MAX_COMPONENTS // length, 1)
+    # A leaf has up to twice the least size, and the sample only estimates it.
+    regions = max(-(-3 * vectors.count() // most), MIN_REGIONS)
+    points = np.unique(_matrix(_sample(vectors, min(regions * _SAMPLE_PER_REGION, most), seed)["vector"]), axis=0)
+    trunk = Forest(points, 1, max(len(points) // regions, _LEAF_POINTS), np.random.default_rng(seed))
+    shared = Shared(spark, lambda: trunk)
+
+    @F.arrow_udf("int")
+    def region_of(some: pa.Array) -> pa.Array:
+        return pa.array(shared.value.first_leaves(_matrix(some)))
+
+    vectors = materialize(vectors.withColumn("region", region_of("vector")))
+    # There are fewer regions than points in the sample.
+    ample = {region for region, ids in vectors.groupBy("region").agg(F.count_distinct("id")).collect() if ids > k}
+    trials = _sample(queries, min(_TRUNK_TRIALS, most), seed)
+    orders = [list(trunk.leaves(query)) for query in _matrix(trials["vector"])]
+    needed = [orders[trial].index(region) + 1 for trial, region in _true_neighbors(vectors, trials, k)]
+    visits = enough_for(needed, recall)
+
+    @F.arrow_udf("array<int>")
+    def regions_for(some: pa.Array) -> pa.Array:
+        routes = [list(_route(shared.value, query, visits, ample)) for query in _matrix(some)]
+        return pa.array(routes, pa.list_(pa.int32()))
+
+    routed = materialize(queries.withColumn("region", regions_for("vector")))
+    return vectors, routed.withColumn("region", F.explode("region"))
+
+
+def _in_regions(
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """`_down_the_trunk` for rows of any length."""
+    length = vectors.agg(F.mode("length", deterministic=True)).first()[0]
+    usual = F.col("length") == F.lit(length)
+    vectors, queries = (rows.withColumn("region", F.lit(_OFF_TRUNK)) for rows in (vectors, queries))
+    if queries.where(usual).isEmpty():
+        return vectors, queries
+    placed, routed = _down_the_trunk(vectors.where(usual), queries.where(usual), length, k, recall, seed)
+    return placed.unionByName(vectors.where(~usual)), routed.unionByName(queries.where(~usual))
+
+
+def _parts_needed(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("length", "region").agg(F.ceil(F.sum("length") / MAX_COMPONENTS).alias(name))
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).cast("int")
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("id", "vector"), parts)
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
 @stored_result
@@ -147,8 +186,8 @@ def nearest_neighbors(
     """Each query's `k` nearest `vectors` found, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both inputs have a `vec_id` and an `embedding`. The score is the exact Euclidean distance in double precision, and
-    ties go to the smaller id. Each shard tries some queries by brute force, and searches as many leaves as they needed
-    for the share `recall` of their true neighbours.
+    ties go to the smaller id. Some queries are tried by brute force, and all then search as many regions and leaves as
+    those needed for the share `recall` of their true neighbours. The trunk is grown from at most `MAX_COMPONENTS`.
 
     A query never finds its own id, nor a vector of another length. Rows with a null id, and vectors that are null,
     empty, zero or hold a null or non-finite value, take no part. An id with several vectors counts once, by its
@@ -157,14 +196,22 @@ def nearest_neighbors(
     """
     if k < 1 or trees < 1 or not 0 < recall <= 1:
         raise InvalidArgument("k and the trees must be positive, and the recall above 0 and at most 1")
-    (vectors, shards), (queries, blocks) = _usable(vectors), _usable(queries)
-    shards, tile = max(shards, MIN_SHARDS), ("length", "shard", "block")
-    indexed = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks)).groupBy(*tile)
-    asking = queries.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards)).groupBy(*tile)
+    # Copies of a vector tie, so its k + 1 least ids give every answer that all of them would.
+    vectors = materialize(_first_of_each(_usable(vectors), "vector", ["id"], k + 1).drop("rank"))
+    # A neighbour can be missed twice: with its region, and within it.
+    recall_per_step = math.sqrt(recall)
+    vectors, queries = _in_regions(vectors, materialize(_usable(queries)), k, recall_per_step, seed)
+
+    region = ["length", "region"]
+    parts = materialize(_parts_needed(vectors, "shards").join(_parts_needed(queries, "blocks"), region))
+    vectors, queries = (lookup(rows, parts, region, "inner") for rows in (vectors, queries))
+    indexed = vectors.withColumn("shard", _one_of("shards")).withColumn("block", _each_of("blocks"))
+    asking = queries.withColumn("block", _one_of("blocks")).withColumn("shard", _each_of("shards"))
+    tile = [*region, "shard", "block"]
+    indexed, asking = (rows.select(*tile, "id", "vector").groupBy(*tile) for rows in (indexed, asking))
     found = indexed.cogroup(asking).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, k, trees, recall, seed),
+        lambda shard, block: _search_shard(shard, block, k, trees, recall_per_step, seed),
         "query_id long, vec_id long, score double",
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     closest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return closest.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return _first_of_each(closest, "query_id", ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from hooplake.llm import projection_forest
-from hooplake.llm.projection_forest import Forest, nearest_neighbors
+from hooplake.llm.projection_forest import nearest_neighbors
+from hooplake.llm.projection_trees import Forest
 from hooplake.llm.queries import embedding_neighbors
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, frame, sample_lake
@@ -38,13 +39,47 @@ def test_recall_on_the_sample_embeddings(spark):
 @pytest.mark.parametrize("max_components", [1 << 20, 500])
 def test_recall_with_large_shards_and_with_many_blocks(spark, monkeypatch, max_components):
     monkeypatch.setattr(projection_forest, "MAX_COMPONENTS", max_components)
-    monkeypatch.setattr(projection_forest, "MIN_SHARDS", 2)
+    monkeypatch.setattr(projection_forest, "MIN_REGIONS", 2)
     vectors = dict(enumerate(np.random.default_rng(1).normal(size=(5000, 16)).astype(np.float32).tolist()))
     rows = frame(spark, vectors.items(), VECTORS)
     found = nearest_neighbors(rows, rows.where("vec_id % 100 = 0")).collect()
     assert recall_of(found, vectors, list(range(0, 5000, 100))) >= 0.9
 
 
+def test_a_query_visits_few_regions_if_the_vectors_have_structure(spark, monkeypatch):
+    monkeypatch.setattr(projection_forest, "MIN_REGIONS", 64)
+    search, visits = projection_forest._search_shard, spark.sparkContext.accumulator(0)
+
+    def counted(shard, block, *options):
+        visits.add(block.num_rows)
+        return search(shard, block, *options)
+
+    monkeypatch.setattr(projection_forest, "_search_shard", counted)
+    random = np.random.default_rng(3)
+    points = random.normal(size=(6400, 3)) @ random.normal(size=(3, 16))
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    rows = frame(spark, vectors.items(), VECTORS)
+    found = nearest_neighbors(rows, rows.where("vec_id % 16 = 0")).collect()
+    assert recall_of(found, vectors, list(range(0, 6400, 16))) >= 0.9
+    assert 400 <= visits.value <= 400 * 8
+
+
+def test_a_query_goes_on_to_further_regions_until_its_answer_is_whole(spark):
+    rows = frame(spark, [(at, [at + 1.0, 1.0]) for at in range(200)], VECTORS)
+    assert nearest_neighbors(rows, rows.where("vec_id = 0"), k=150, recall=0.01).count() == 150
+
+
+def test_vectors_of_a_rare_length_find_each_other(spark):
+    rows = frame(spark, [(at, [at + 1.0]) for at in range(99)] + [(100, [1.0, 0.0]), (101, [4.0, 4.0])], VECTORS)
+    assert_rows(nearest_neighbors(rows, rows.where("vec_id % 100 = 0"), k=1), [(0, 1, 1, 1.0), (100, 1, 101, 5.0)])
+
+
+def test_a_point_lies_in_the_leaf_that_a_query_at_its_place_reaches_first():
+    random = np.random.default_rng(4)
+    trunk, points = Forest(random.normal(size=(500, 5)), 1, 10, random), random.normal(size=(200, 5))
+    assert trunk.first_leaves(points).tolist() == [next(trunk.leaves(point)) for point in points]
+
+
 def test_the_forest_looks_at_a_small_part_of_its_points():
     random = np.random.default_rng(2)
     points = random.normal(size=(20_000, 12))
