@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from hooplake.errors import InvalidArgument
 from hooplake.llm.arrays import Lists, run_bounds
 from hooplake.llm.projection_trees import Forest, distances_to, enough_for
+from hooplake.llm.sparse_join import may_be_in
 from hooplake.llm.staging import stored_result
 from hooplake.llm.tasks import Shared
 from hooplake.operators.joins import lookup
@@ -60,8 +61,8 @@ def _search_shard(vectors: pa.Table, queries: pa.Table, k: int, trees: int, reca
         return _FOUND.empty_table()
     random = np.random.default_rng(seed)
     points, point_of = np.unique(_matrix(vectors["vector"]), axis=0, return_inverse=True)
-    order = np.lexsort((vectors["id"].to_numpy(), point_of))
-    ids = Lists(vectors["id"].to_numpy()[order], run_bounds(point_of[order]))
+    point_of, own_ids = np.unique(np.stack([point_of, vectors["id"].to_numpy()]), axis=1)
+    ids = Lists(own_ids, run_bounds(point_of))
     forest = Forest(points, trees, max(_LEAF_POINTS, k + 1), random)
 
     asked = _matrix(queries["vector"])
@@ -75,11 +76,11 @@ def _search_shard(vectors: pa.Table, queries: pa.Table, k: int, trees: int, reca
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """The different rows that take part, as `id`, `vector` and its `length`."""
+    """The rows that take part, as `id`, `vector` and its `length`."""
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     valid = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
     usable = rows.where(valid).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
-    return usable.distinct().withColumn("length", F.size("vector"))
+    return usable.withColumn("length", F.size("vector"))
 
 
 def _first_of_each(rows: DataFrame, group: str, order: list[str], count: int) -> DataFrame:
@@ -88,11 +89,24 @@ def _first_of_each(rows: DataFrame, group: str, order: list[str], count: int) ->
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def _without_crowds(vectors: DataFrame, k: int) -> DataFrame:
+    """Copies of a vector tie, so its `k + 1` least ids give every answer that all of them would.
+
+    Only the vectors that may have more copies than that are shuffled.
+    """
+    vectors = vectors.withColumn("content", F.xxhash64("vector"))
+    crowded = may_be_in(materialize(vectors.groupBy("content").count().where(F.col("count") > k + 1)), "content")
+    firsts = _first_of_each(vectors.where(crowded).distinct(), "vector", ["id"], k + 1).drop("rank")
+    return vectors.where(~crowded).unionByName(firsts).drop("content")
+
+
 def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
     """A repeatable sample of at most `size` rows. Thinning them first keeps the final sort small."""
     ticket = F.xxhash64(F.lit(seed), "id", "vector")
-    thinned = rows.where(F.pmod(ticket, F.lit(max(rows.count() // (2 * size + 64), 1))) == 0)
-    return thinned.orderBy(ticket).limit(size).toArrow()
+    count, least = rows.agg(F.count("*"), F.min(ticket)).first()
+    # Keeping the remainder of a ticket that exists leaves at least one row.
+    step = max(count // (2 * size), 1)
+    return rows.where(F.pmod(ticket, F.lit(step)) == least % step).orderBy(ticket).limit(size).toArrow()
 
 
 def _true_neighbors(vectors: DataFrame, trials: pa.Table, k: int) -> list[tuple[int, int]]:
@@ -196,11 +210,10 @@ def nearest_neighbors(
     """
     if k < 1 or trees < 1 or not 0 < recall <= 1:
         raise InvalidArgument("k and the trees must be positive, and the recall above 0 and at most 1")
-    # Copies of a vector tie, so its k + 1 least ids give every answer that all of them would.
-    vectors = materialize(_first_of_each(_usable(vectors), "vector", ["id"], k + 1).drop("rank"))
+    vectors, queries = materialize(_without_crowds(_usable(vectors), k)), materialize(_usable(queries).distinct())
     # A neighbour can be missed twice: with its region, and within it.
     recall_per_step = math.sqrt(recall)
-    vectors, queries = _in_regions(vectors, materialize(_usable(queries)), k, recall_per_step, seed)
+    vectors, queries = _in_regions(vectors, queries, k, recall_per_step, seed)
 
     region = ["length", "region"]
     parts = materialize(_parts_needed(vectors, "shards").join(_parts_needed(queries, "blocks"), region))

@@ -94,6 +94,12 @@ def test_copies_of_a_vector_tie_by_id(spark):
     assert_rows(found, [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (-1, 1, 0, 1.0), (-1, 2, 1, 1.0)])
 
 
+@pytest.mark.parametrize("repeats", [2, 500])
+def test_a_repeated_row_does_not_displace_other_ids(spark, repeats):
+    rows = frame(spark, [(1, [1.0])] * repeats + [(2, [1.0]), (3, [3.0])], VECTORS)
+    assert_rows(nearest_neighbors(rows, rows.where("vec_id = 3"), k=2), [(3, 1, 1, 2.0), (3, 2, 2, 2.0)])
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [4.0, 4.0]), (21, [7.0, 8.0]), (None, [1.0, 0.0])]
