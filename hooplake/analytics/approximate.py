@@ -7,6 +7,7 @@ from hooplake.operators.joins import lookup
 from hooplake.plans.boxscore import clean_boxscore
 from hooplake.plans.games import game_seasons
 from hooplake.quality.profile import SKETCH_BITS
+from hooplake.sources.parquet import CREATE, write_parquet
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 SPREAD_STATS = ("PTS", "FG3A", "minutes_played")
@@ -15,7 +16,7 @@ SPREAD_STATS = ("PTS", "FG3A", "minutes_played")
 QUANTILE_ACCURACY = 2000
 
 
-def store_player_sketches(boxscore: DataFrame, games: DataFrame, target: str, mode: str = "errorifexists") -> None:
+def store_player_sketches(boxscore: DataFrame, games: DataFrame, target: str, mode: str = CREATE) -> None:
     """Store, per team and season, the number of lines and a HyperLogLog sketch of the players' names."""
     lines = lookup(clean_boxscore(boxscore, counts=()), game_seasons(games), "game_id", "inner")
     sketches = (
@@ -23,7 +24,7 @@ def store_player_sketches(boxscore: DataFrame, games: DataFrame, target: str, mo
         .groupBy("team", "season")
         .agg(F.count("*").alias("line_count"), F.hll_sketch_agg("player", SKETCH_BITS).alias("players"))
     )
-    sketches.write.mode(mode).parquet(target)
+    write_parquet(sketches, target, mode)
 
 
 def distinct_players(spark: SparkSession, sketches: str) -> DataFrame:

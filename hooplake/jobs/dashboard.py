@@ -11,6 +11,7 @@ from hooplake.plans.boxstats import with_careers
 from hooplake.plans.players import player_careers
 from hooplake.scratch import materialize, temporary_scratch
 from hooplake.sources.lake import read_tables
+from hooplake.sources.parquet import CREATE, OVERWRITE, write_parquet
 
 EXTRACT_SCHEMA = "chart STRING, label STRING, base BIGINT, metric DOUBLE"
 
@@ -50,7 +51,7 @@ def publish_charts(stats: DataFrame, extracts: str) -> None:
         }
 
         def publish(chart: str) -> None:
-            _extract(chart, points[chart]).write.mode("overwrite").parquet(f"{extracts}/{chart}")
+            write_parquet(_extract(chart, points[chart]), f"{extracts}/{chart}", OVERWRITE)
 
         for_each(spark, CHARTS, publish, at_once=len(CHARTS))
 
@@ -70,6 +71,6 @@ def sample_extract(boxscore: DataFrame, player_info: DataFrame, per_team: int =
     return sample.select(*(name for name in sample.columns if name != "weight"), "weight")
 
 
-def write_sample_extract(spark: SparkSession, lake: str, target: str, mode: str = "errorifexists", **sampling) -> None:
+def write_sample_extract(spark: SparkSession, lake: str, target: str, mode: str = CREATE, **sampling) -> None:
     """Store the lake's `sample_extract`."""
-    sample_extract(*read_tables(spark, lake, "boxscore", "player_info"), **sampling).write.mode(mode).parquet(target)
+    write_parquet(sample_extract(*read_tables(spark, lake, "boxscore", "player_info"), **sampling), target, mode)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hooplake.operators.dedupe import greatest_by_key
 from hooplake.plans.players import RECORD_COLUMNS, player_records
+from hooplake.sources.parquet import CREATE, write_parquet
 
 REFRESH_HOUR = 10
 
@@ -41,6 +42,6 @@ def career_history(player_info: DataFrame) -> DataFrame:
     )
 
 
-def write_career_history(player_info: DataFrame, target: str, mode: str = "errorifexists") -> None:
+def write_career_history(player_info: DataFrame, target: str, mode: str = CREATE) -> None:
     """Store the history table."""
-    career_history(player_info).write.mode(mode).parquet(target)
+    write_parquet(career_history(player_info), target, mode)

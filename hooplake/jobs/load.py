@@ -12,10 +12,9 @@ from hooplake.plans.players import player_careers
 from hooplake.sources.files import Location
 from hooplake.sources.journal import Lease
 from hooplake.sources.lake import read_tables
+from hooplake.sources.parquet import CREATE, OVERWRITE
 from hooplake.sources.partitioned import partitioned_scan, partitioned_sorted_sink
 
-CREATE = "errorifexists"
-OVERWRITE = "overwrite"
 MODES = (CREATE, OVERWRITE)
 
 # The seal holds a random version, which changes with the table's files. It ends in a mark while they are swapped.

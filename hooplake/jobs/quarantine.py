@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.quality.rules import with_reasons
+from hooplake.sources.parquet import CREATE, write_parquet
 from hooplake.sources.schemas import SCHEMAS
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
 
-def split_boxscore(boxscore: DataFrame, target: str, mode: str = "errorifexists") -> None:
+def split_boxscore(boxscore: DataFrame, target: str, mode: str = CREATE) -> None:
     """Write every row whole to `<target>/verdict=accepted` or, with its reasons, `<target>/verdict=quarantine`.
 
     Both folders come from one scan and one commit, so no row can land in both or in neither.
     """
     verdict = F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINE)
-    with_reasons(boxscore).withColumn("verdict", verdict).write.parquet(target, mode=mode, partitionBy="verdict")
+    write_parquet(with_reasons(boxscore).withColumn("verdict", verdict), target, mode, partitionBy="verdict")
 
 
 def read_split(spark: SparkSession, target: str, verdict: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hooplake.errors import IncompleteLake, InvalidArgument
 from hooplake.sources.files import Location
+from hooplake.sources.parquet import OVERWRITE, write_parquet
 from hooplake.sources.schemas import TABLES
 
 # Where publishers keep their journals, and the two stages between which moved folders mix two snapshots.
@@ -61,7 +62,7 @@ def parquet_scan(spark: SparkSession, root: str, table: str, columns: Sequence[s
 
 
 def lake_write(rows: DataFrame, root: str, table: str) -> None:
-    """Store `rows` in place of the table's previous snapshot. Unlike `publish_tables`, this is not safe for readers."""
+    """Store `rows` in place of the table's previous snapshot. To replace several together, use `publish_tables`."""
     if table in read_pointer(rows.sparkSession, root, require_complete=False):
         raise InvalidArgument(f"{table} in {root} is published by pointer, so it can only be published again")
-    rows.write.mode("overwrite").parquet(table_path(root, table))
+    write_parquet(rows, table_path(root, table), OVERWRITE)

@@ -10,6 +10,7 @@ from hooplake.operators.joins import lookup
 from hooplake.operators.skew import partitions_for, spread_evenly
 from hooplake.scratch import materialize
 from hooplake.sources.files import Location
+from hooplake.sources.parquet import CREATE, write_parquet
 
 # The fewest and the most rows that one task sorts and writes, which also bounds the size of a file.
 MIN_TASK_ROWS = 50_000
@@ -54,12 +55,12 @@ def partitioned_sorted_sink(
     partition_by: str,
     order_by: Sequence[Column],
     compression: str = "zstd",
-    mode: str = "errorifexists",
+    mode: str = CREATE,
     counted_in: DataFrame | None = None,
 ) -> None:
     """Write a table partitioned by a text column, each file sorted by `order_by`.
 
-    By default an existing `path` is refused and left untouched; `overwrite` replaces all its partitions.
+    By default an existing `path` is refused and left untouched; `overwrite` replaces it whole, by `write_parquet`.
 
     Every task writes the same number of rows, even if one value has a third of them. For that the values are
     counted first, which can be done in a table that is cheaper to read, `counted_in`.
@@ -67,8 +68,7 @@ def partitioned_sorted_sink(
     spread = spread_evenly(rows, partition_by, rows if counted_in is None else counted_in, MIN_TASK_ROWS, MAX_TASK_ROWS)
     # The writer sorts by the partition column again, losing the order, unless that column leads the sort.
     ordered = with_folder_names(spread, partition_by, path).sortWithinPartitions(partition_by, *order_by)
-    writer = ordered.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode=mode, partitionBy=partition_by, compression=compression)
+    write_parquet(ordered, path, mode, partitionBy=partition_by, compression=compression)
 
 
 def _as_stored(spark: SparkSession, path: str, schema: str, folders: Sequence[str] | None = None) -> DataFrame:
