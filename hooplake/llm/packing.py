@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -226,3 +226,23 @@ def pack_conversations(
                 yield _Examples(batch[some].select(["conv_id", "part"]), ids, bears_loss)
 
     return _pack(rows.sortWithinPartitions("conv_id", "part"), ["conv_id", "part"], encoded, limits)
+
+
+def training_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
+    """Join the stored pieces of a `pack_` function into a row per sequence, as a trainer reads them.
+
+    Returns `sequence_id`, the `segment_lengths` of its pieces in order, and its `token_ids` and `loss_mask`, encoded
+    like theirs. Both are padded to `length` tokens, with `pad_id` and without loss. A longer sequence stays whole, no
+    pieces give no sequences, and other columns are ignored. The packing's limits bound every group.
+    """
+    all_bear_loss = F.rpad(F.lit(b""), F.col("length").cast("int"), F.lit(b"\x01"))
+    piece = F.struct("offset", "length", "token_ids", F.coalesce("loss_mask", all_bear_loss).alias("loss_mask"))
+    room = F.greatest(length - F.sum("length"), F.lit(0)).cast("int")
+    joined = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"), room.alias("room"))
+
+    def padded(name: str, filler: bytes) -> Column:
+        whole = F.aggregate(f"pieces.{name}", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+        return F.concat(whole, F.rpad(F.lit(b""), F.col("room") * len(filler), F.lit(filler))).alias(name)
+
+    ids, mask = padded("token_ids", pad_id.to_bytes(4, "little")), padded("loss_mask", b"\x00")
+    return joined.select("sequence_id", F.col("pieces.length").alias("segment_lengths"), ids, mask)

@@ -87,6 +87,24 @@ def test_missing_tokens_and_masks(spark):
     assert unpacked(pieces, Limits(), "example_id") == {(3,): ([7, 8, 9], [0, 1, 1]), (None,): ([5], [1])}
 
 
+def assembled(pieces, length: int) -> list[tuple]:
+    rows = packing.training_sequences(pieces, length, pad_id=70_000).collect()
+    return [(row.segment_lengths, np.frombuffer(row.token_ids, "<u4").tolist(), list(row.loss_mask)) for row in rows]
+
+
+def test_a_sequence_is_its_pieces_in_order_and_padding_without_loss(spark):
+    examples = frame(spark, [(1, [4], [True]), (2, [5, 6, 7], [False, True, True])], EXAMPLES)
+    pieces = pack_examples(examples.coalesce(1))
+    assert assembled(pieces, 6) == [([3, 1], [5, 6, 7, 4, 70_000, 70_000], [0, 1, 1, 1, 0, 0])]
+    assert assembled(pieces, 2) == [([3, 1], [5, 6, 7, 4], [0, 1, 1, 1])]
+    assert assembled(pieces.limit(0), 6) == []
+
+
+def test_every_token_of_a_document_bears_loss_in_its_sequence(spark):
+    pieces = pack_documents(documents(spark, [(1, "a")]), tokenizer_file(), 1)
+    assert assembled(pieces, 3) == [([2], [*ids_of("a"), 1, 70_000], [1, 1, 0])]
+
+
 def test_documents_come_back_whole_with_little_padding(spark):
     writer, limits = Writer(7), Limits(512, 32)
     short = [writer.text(writer.randint(1, 200)) for _ in range(600)]
