@@ -81,6 +81,12 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(dict(zip(["license", "kind", "text"], columns))))
 
 
+def read_licenses(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Further wordings of one `kind`, from a folder of text files that are named for their licences, like `MIT.txt`."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(name, F.lit(kind), "value").toDF("license", "kind", "text")
+
+
 def _digest_table(known: DataFrame) -> DataFrame:
     digests = known.select(canonical_digest(F.col("text")).alias("digest"), "license", "kind")
     digests = materialize(digests.dropna(subset=["digest", "license"]).distinct())

@@ -3,7 +3,7 @@ import textwrap
 
 from hooplake.llm import licenses
 from hooplake.llm.license_texts import STANDARD_TEXTS
-from hooplake.llm.licenses import scan_licenses
+from hooplake.llm.licenses import known_licenses, read_licenses, scan_licenses
 from tests.llm.corpus import Writer, documents, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
 
@@ -64,5 +64,15 @@ def test_odd_rows_against_wordings_too_many_to_broadcast(spark, monkeypatch):
     assert "Python" not in plan_of(found)
 
 
+def test_wordings_from_files_add_to_the_built_in_ones(spark, tmp_path):
+    # This licence is made up for the test.
+    (tmp_path / "Owl-1.0+.txt").write_text("Copyright (c) <year> <owner>\n\nThis licence lets you hoot.\n\nAt night.\n")
+    (tmp_path / "Empty.txt").write_text("")
+    known = known_licenses(spark).unionByName(read_licenses(spark, str(tmp_path), "copyleft"))
+    docs = documents(spark, enumerate(["THIS LICENSE LETS YOU HOOT, at night", STANDARD_TEXTS["MIT"], ""]))
+    found = scan_licenses(docs, known).select("doc_id", "text_license", "kind")
+    assert_rows(found, [(0, "Owl-1.0+", "copyleft"), (1, "MIT", "permissive"), (2, None, None)])
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert findings(spark, []) == []
