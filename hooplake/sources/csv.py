@@ -60,10 +60,11 @@ def split_scan(spark: SparkSession, path: str, schema: Schema = None, dialect: D
         .when(spelled(text) == spelled(F.lit(expected)), False)
         .otherwise(malformed(f"the header is not {expected}", text))
     )
-    values = (typed(dialect.text_of(F.get(fields, at)), column.dataType) for at, column in enumerate(columns))
     # Unlike a filter, a generator keeps the caller's conditions from being tried on the header.
     rows = records.select(F.explode(F.when(is_data, F.array(fields))).alias("fields"))
-    return rows.select(*(value.alias(name) for value, name in zip(values, columns.names)))
+    # A step of its own unquotes each field once, however often its conversion refers to it.
+    texts = rows.select(*(dialect.text_of(F.get(fields, at)).alias(f"_{at}") for at in range(len(columns))))
+    return texts.select(*(typed(texts[at], column.dataType).alias(column.name) for at, column in enumerate(columns)))
 
 
 def csv_write(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
