@@ -4,7 +4,9 @@ A source is a file or a folder of part files, each with its own header. `csv_fie
 file and of the cluster decide only how many tasks read it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -50,14 +52,13 @@ def split_scan(spark: SparkSession, path: str, schema: Schema = None, dialect: D
         schema = StructType([StructField(name, StringType()) for name in names])
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def spelled(header_text: Column) -> Column:
-        return F.lower(F.replace(header_text, F.lit(dialect.quote)))
-
     expected = dialect.delimiter.join(columns.names)
+    # A pattern spares the second or two that Spark takes over a session's first `lower`.
+    in_any_case = rf"(?iu)\A{re.escape(expected.replace(dialect.quote, ''))}\z"
     is_data = (
         F.when(F.size(fields) != len(columns), malformed(f"not {len(columns)} fields", text))
         .when(~F.col("is_header"), True)
-        .when(spelled(text) == spelled(F.lit(expected)), False)
+        .when(F.replace(text, F.lit(dialect.quote)).rlike(in_any_case), False)
         .otherwise(malformed(f"the header is not {expected}", text))
     )
     # Unlike a filter, a generator keeps the caller's conditions from being tried on the header.
