@@ -198,3 +198,12 @@ def test_scan_with_inference(spark, tmp_path):
     scanned = csv.csv_scan(spark, f"{tmp_path}/lines.csv", infer=True)
     assert scanned.dtypes == [("id", "bigint"), ("MP", "string"), ("FG.pct", "double"), ("seen", "timestamp_ntz")]
     assert_rows(scanned, [(7, "12:30", 0.5, datetime(2021, 3, 9, 10))])
+
+
+def test_a_header_may_differ_in_case_and_quotes_but_in_nothing_else(spark, tmp_path):
+    file, schema = tmp_path / "lines.csv", "`équipe` STRING, `+/-` INT, `a.b (c)` INT"
+    file.write_text('ÉQUIPE,"+/-",A.B (C)\nOwls,1,2\n', encoding="utf-8")
+    assert_rows(csv.csv_scan(spark, str(file), schema), [("Owls", 1, 2)])
+    file.write_text("équipe,+/-,axb (c)\nOwls,1,2\n", encoding="utf-8")
+    with pytest.raises(SPARK_ERRORS, match="the header is not"):
+        csv.csv_scan(spark, str(file), schema).collect()
