@@ -27,6 +27,8 @@ SPARK_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 Schema = StructType | str | None
 
 
@@ -68,9 +70,12 @@ def split_scan(spark: SparkSession, path: str, schema: Schema = None, dialect: D
     return texts.select(*(typed(texts[at], column.dataType).alias(column.name) for at, column in enumerate(columns)))
 
 
-def csv_write(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV parts from which `csv_scan` restores every value but the empty string."""
-    writer = rows.write.options(**SPARK_DIALECT, maxRecordsPerFile=ROWS_PER_PART)
+def csv_write(rows: DataFrame, path: str, mode: str = "errorifexists", gzip: bool = False) -> None:
+    """Write a folder of CSV parts from which `csv_scan` restores every value but the empty string.
+
+    With `gzip` the parts are compressed, and each is later read by one task.
+    """
+    writer = rows.write.options(**SPARK_DIALECT, **(_GZIP if gzip else {}), maxRecordsPerFile=ROWS_PER_PART)
     writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path, mode)
 
 
