@@ -32,3 +32,9 @@ def sift_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     fingerprint = F.xxhash64(*rows.columns)
     seen = rows.groupBy(fingerprint.alias("fingerprint")).count()
     return _sift(rows, fingerprint, materialize(seen.where("count > 1").select("fingerprint")))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Exactly `rows.distinct()`, at a fraction of its shuffle if the rows are wide and few have a copy."""
+    suspects, single = sift_copies(rows)
+    return single.union(suspects.distinct())

@@ -1,7 +1,9 @@
 """A sieve may let too many rows through, but never too few."""
 
+import pytest
+
 from hooplake.operators import sieve
-from tests.support import frame, tuples
+from tests.support import assert_rows, frame, tuples
 
 # Rows that differ only in where their null stands have the same hash.
 ODD_ROWS = [("a", None), (None, "a"), (None, None), (None, None), ("", None), ("7", "x"), ("7", "x")]
@@ -13,3 +15,9 @@ def test_only_rows_with_a_repeated_hash_are_suspected_of_having_a_copy(spark):
     suspects, single = map(tuples, sieve.sift_copies(frame(spark, ROWS, SCHEMA)))
     assert len(suspects) == 7 and len(single) == len(ROWS) - 7
     assert all(ROWS.count(row) == 1 for row in single)
+
+
+@pytest.mark.parametrize("words", [1, sieve.MASK_WORDS])
+def test_distinct_rows_are_exact_however_full_the_mask(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "MASK_WORDS", words)
+    assert_rows(sieve.distinct_rows(frame(spark, ROWS + ROWS[100:150], SCHEMA)), set(ROWS))
