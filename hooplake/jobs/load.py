@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.errors import IncompleteTable, InvalidArgument, TargetExists
+from hooplake.operators.skew import spread_with_lookup
 from hooplake.plans.boxscore import clean_boxscore
-from hooplake.plans.boxstats import BOXSTATS_SCHEMA, with_careers
+from hooplake.plans.boxstats import BOXSTATS_SCHEMA
 from hooplake.plans.players import player_careers
 from hooplake.sources.files import Location
 from hooplake.sources.journal import Lease
 from hooplake.sources.lake import read_tables
 from hooplake.sources.parquet import CREATE, OVERWRITE
-from hooplake.sources.partitioned import partitioned_scan, partitioned_sorted_sink
+from hooplake.sources.partitioned import MAX_TASK_ROWS, MIN_TASK_ROWS, partitioned_scan, write_sorted
 
 MODES = (CREATE, OVERWRITE)
 
@@ -45,11 +46,15 @@ def require_writable(spark: SparkSession, target: str, mode: str) -> None:
         raise InvalidArgument(f"{target} holds {foreign[0]}, so it is not an analysis table to overwrite")
 
 
+def _write_with_careers(lines: DataFrame, careers: DataFrame, target: str, mode: str) -> None:
+    stats = spread_with_lookup(lines, "team", careers, "player", MIN_TASK_ROWS, MAX_TASK_ROWS)
+    write_sorted(stats.select("player", *stats.drop("player").columns), target, "team", file_order(), mode=mode)
+
+
 def write_by_team(lines: DataFrame, careers: DataFrame, target: str, mode: str = CREATE) -> None:
     """Write cleaned lines with their careers in the table's layout."""
     require_writable(lines.sparkSession, target, mode)
-    stats = with_careers(lines, careers)
-    partitioned_sorted_sink(stats, target, "team", file_order(), mode=mode, counted_in=lines)
+    _write_with_careers(lines, careers, target, mode)
 
 
 def lines_and_careers(spark: SparkSession, lake: str) -> tuple[DataFrame, DataFrame]:
@@ -97,8 +102,7 @@ def append_boxstats(boxscore: DataFrame, player_info: DataFrame, target: str) ->
             _require_sealed(spark, target)
             # The version changes first, in case the job stops between adding its files and sealing them.
             seal(spark, target)
-        stats = with_careers(lines, player_careers(player_info))
-        partitioned_sorted_sink(stats, target, "team", file_order(), mode="append", counted_in=lines)
+        _write_with_careers(lines, player_careers(player_info), target, "append")
         seal(spark, target)
 
 

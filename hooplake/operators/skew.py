@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import lookup
+from hooplake.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.hooplake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -120,6 +121,31 @@ def spread_evenly(rows: DataFrame, key: str, counted_in: DataFrame, min_rows: in
     return layout.deal(layout.assign(rows, *_row_identity(rows))).select(*rows.columns)
 
 
+def spread_with_lookup(
+    rows: DataFrame, key: str, dimension: DataFrame, on: str, min_rows: int, max_rows: int
+) -> DataFrame:
+    """`spread_evenly` of a left `lookup`, shuffling the rows once and without the dimension's columns.
+
+    Rows that are equal in `key` and `on` travel as one lot, or as several if they are crowded, and a copy of their
+    row of the dimension is sent after each lot. `rows` is read twice and must be the same both times.
+    """
+    pair, lot_rows = [key, on], max(min_rows // 2, 1)
+    sizes = materialize(rows.groupBy(*pair).agg(F.count("*").alias("_rows")))
+    layout = Layout(sizes.groupBy(key).agg(F.sum("_rows").alias("group_rows")), key, min_rows, max_rows)
+    largest = sizes.where(F.col("_rows") > lot_rows).orderBy(F.desc("_rows"), *pair).limit(MAX_CROWDED_KEYS)
+    crowded = F.broadcast(largest.select(*pair, F.ceil(F.col("_rows") / lot_rows).alias("_lots")))
+    lots = F.coalesce("_lots", F.lit(1))
+
+    lot = F.pmod(F.xxhash64(*_row_identity(rows)), lots)
+    facts = layout.assign(lookup(rows, crowded, pair, match_nulls=True), on, lot).drop("_lots")
+    every_lot = F.explode(F.sequence(F.lit(0), lots - 1))
+    wanted = layout.assign(lookup(sizes, crowded, pair, match_nulls=True).withColumn("_lot", every_lot), on, "_lot")
+    places = wanted.select(on, "_part").repartition(on).distinct()
+    copies = layout.deal(places.join(dimension.hint("merge"), on))
+    joined = layout.deal(facts).join(copies.hint("shuffle_hash"), ["_part", on], "left")
+    return joined.select(*rows.columns, *(name for name in dimension.columns if name != on))
+
+
 class Salting:
     """Splits the keys that are crowded in `rows`, for a join that adaptive execution cannot balance.
 

@@ -66,6 +66,18 @@ def partitioned_sorted_sink(
     counted first, which can be done in a table that is cheaper to read, `counted_in`.
     """
     spread = spread_evenly(rows, partition_by, rows if counted_in is None else counted_in, MIN_TASK_ROWS, MAX_TASK_ROWS)
+    write_sorted(spread, path, partition_by, order_by, compression, mode)
+
+
+def write_sorted(
+    spread: DataFrame,
+    path: str,
+    partition_by: str,
+    order_by: Sequence[Column],
+    compression: str = "zstd",
+    mode: str = CREATE,
+) -> None:
+    """`partitioned_sorted_sink` for rows that are already `spread` over the tasks."""
     # The writer sorts by the partition column again, losing the order, unless that column leads the sort.
     ordered = with_folder_names(spread, partition_by, path).sortWithinPartitions(partition_by, *order_by)
     write_parquet(ordered, path, mode, partitionBy=partition_by, compression=compression)
