@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.graph import hops_through_groups
@@ -55,6 +55,11 @@ def teammate_pairs(boxscore: DataFrame) -> DataFrame:
     The pairs are the result, so they have to be formed, but each is counted in the task that forms it and
     only the counts are shuffled.
     """
+    return _counted_pairs(boxscore, F.count_distinct("team").alias("teams"))
+
+
+def _counted_pairs(boxscore: DataFrame, of_teams: Column) -> DataFrame:
+    """Each pair with its `games` and an aggregate `of_teams` that it played for."""
     limit = math.isqrt(max_group_rows(boxscore.sparkSession))
     appearances = clean_boxscore(boxscore, counts=()).select(*_ROSTER, "player").dropna()
     games = Groups.split(appearances, ["game_id"], crowded_keys(appearances, ["game_id"], limit))
@@ -63,7 +68,7 @@ def teammate_pairs(boxscore: DataFrame) -> DataFrame:
     return (
         pairs.rows()
         .groupBy(F.col("a.player").alias("player_a"), F.col("b.player").alias("player_b"))
-        .agg(F.count_if(~counted_before).alias("games"), F.count_distinct("team").alias("teams"))
+        .agg(F.count_if(~counted_before).alias("games"), of_teams)
     )
 
 
@@ -85,17 +90,19 @@ def teammate_centrality(boxscore: DataFrame, relative_error: float = 1e-8) -> Da
     (diag(shared_games) - DAMPING * weights) y = 1 - DAMPING. Its inverse has no negative entry, so the largest
     residual over 1 - DAMPING bounds every player's relative error.
     """
-    pairs = materialize(teammate_pairs(boxscore).select("player_a", "player_b", "games"))
-    links = pairs.toDF("player", "teammate", "games").unionByName(pairs.toDF("teammate", "player", "games"))
-    degrees = links.groupBy("player").agg(F.count("*").alias("teammates"), F.sum("games").alias("shared_games"))
+    pairs = materialize(_counted_pairs(boxscore, F.min(F.hash("team")).alias("block")))
+    ends = pairs.select(F.explode(F.array("player_a", "player_b")).alias("player"), "games")
+    degrees = ends.groupBy("player").agg(F.count("*").alias("teammates"), F.sum("games").alias("shared_games"))
     players = with_ids(degrees)
-    ids = players.select("player", "id")
-    links = lookup(lookup(links, ids.toDF("player", "source"), "player"), ids.toDF("teammate", "target"), "teammate")
+    for name, number in [("player_a", "source"), ("player_b", "target")]:
+        pairs = lookup(pairs, players.select("player", "id").toDF(name, number).hint("shuffle_hash"), name)
+    one_way = materialize(pairs.select("source", "target", (-DAMPING * F.col("games")).alias("weight"), "block"))
+    links = one_way.unionByName(one_way.toDF("target", "source", "weight", "block"))
 
     shared_games = F.col("shared_games")
     solved = solve(
         players.withColumns({"rhs": F.lit(1 - DAMPING), "scale": shared_games}),
-        [diagonal(players, shared_games).union(links.select("source", "target", -DAMPING * F.col("games")))],
+        [links.unionByName(diagonal(players, shared_games), allowMissingColumns=True)],
         error_bound=lambda residual: F.max(F.abs(residual)) / (1 - DAMPING),
         tolerance=relative_error,
     )
