@@ -20,7 +20,8 @@ def start_boxstats(boxscore: DataFrame, player_info: DataFrame, root: str, every
     Spark's file sink logs the files of each batch, so a replayed batch adds no rows. Careers are worked out
     once, when the stream starts.
     """
-    stats = with_careers(clean_boxscore(boxscore), materialize(player_careers(player_info)))
+    # Hashing each partition of the careers spares sorting a batch, however large it is.
+    stats = with_careers(clean_boxscore(boxscore), materialize(player_careers(player_info)).hint("shuffle_hash"))
     table = f"{root}/player_boxstats"
     # Rebalancing gives each team few files per batch, yet splits a team that is too large for one task.
     writer = checkpointed(with_folder_names(stats, "team", table).hint("rebalance", "team"), root, every)
