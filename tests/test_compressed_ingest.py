@@ -14,3 +14,9 @@ def test_compressed_parts_are_small_and_read_back_unchanged(spark, tmp_path):
     csv_write(frame(spark, rows, schema).repartition(3), f"{tmp_path}/notes.csv", gzip=True)
     assert sum(file.stat().st_size for file in data_files(tmp_path)) < 8 * len(rows)
     assert_rows(csv_scan(spark, f"{tmp_path}/notes.csv", schema), rows)
+
+
+def test_the_lake_is_stored_with_zstd(spark, small_delivery, tmp_path):
+    ingest(spark, small_delivery, str(tmp_path), {"coaches": SCHEMAS["coaches"]})
+    (file,) = data_files(tmp_path)
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
