@@ -1,5 +1,7 @@
 """Keeping out of a shuffle the rows that certainly have no counterpart, so that only the others are compared."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def _sift(rows: DataFrame, fingerprint: Column, sought: DataFrame) -> tuple[Data
     return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
 
 
+def sift_by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those that may share their `keys` with one of `others`, and those that certainly don't.
+
+    Two nulls are equal. Keys of different types have different hashes, so then no row can be ruled out.
+    Settle the doubtful rows by an inner or left join: Spark would move a semi or anti join ahead of the sieve.
+    """
+    if rows.select(*keys).dtypes != others.select(*keys).dtypes:
+        return rows, rows.limit(0)
+    return _sift(rows, F.xxhash64(*keys), others.select(F.xxhash64(*keys).alias("fingerprint")))
+
+
 def sift_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split `rows` into those that may have a copy, and those that certainly don't. Only hashes are shuffled."""
     fingerprint = F.xxhash64(*rows.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.text import strip_marker
 from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
+from hooplake.operators.sieve import sift_by_key
 from hooplake.plans.boxscore import LINE_KEY, current_lines, current_versions, line_versions
 from hooplake.plans.games import game_sides
 from hooplake.plans.plays import events_by_game, play_events
@@ -44,7 +45,8 @@ def shot_reconciliation(boxscore: DataFrame, play_data: DataFrame) -> DataFrame:
     no line is listed with null box score figures.
     """
     logged_games = play_data.select("game_id").distinct()
-    lines = current_lines(lookup(boxscore, logged_games, "game_id", "semi"))
+    maybe_logged, _ = sift_by_key(boxscore, logged_games, ["game_id"])
+    lines = current_lines(lookup(maybe_logged, logged_games, "game_id", "inner"))
     figures = {
         "shots": ("FGA", F.count_if(F.col("kind") == "shot")),
         "free_throws": ("FTA", F.count_if(F.col("kind") == "free_throw")),

@@ -21,3 +21,11 @@ def test_only_rows_with_a_repeated_hash_are_suspected_of_having_a_copy(spark):
 def test_distinct_rows_are_exact_however_full_the_mask(spark, monkeypatch, words):
     monkeypatch.setattr(sieve, "MASK_WORDS", words)
     assert_rows(sieve.distinct_rows(frame(spark, ROWS + ROWS[100:150], SCHEMA)), set(ROWS))
+
+
+def test_rows_that_share_a_key_pass_even_if_it_is_null_or_of_another_type(spark):
+    rows = frame(spark, [(None,), *((number,) for number in range(100))], "key BIGINT")
+    doubtful, clear = sieve.sift_by_key(rows, frame(spark, [(None,), (7,), (7,)], "key BIGINT"), ["key"])
+    assert_rows(doubtful, [(None,), (7,)])
+    assert clear.count() == 99
+    assert (7,) in tuples(sieve.sift_by_key(rows, frame(spark, [(7,)], "key INT"), ["key"])[0])
