@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hooplake.operators.graph import hops_through_groups
 from hooplake.operators.groups import Groups
 from hooplake.operators.joins import lookup
-from hooplake.operators.skew import Salting, crowded_keys, max_group_rows, shuffle_width
+from hooplake.operators.skew import Salting, bounded_width, crowded_keys, max_group_rows, shuffle_width
 from hooplake.operators.solver import diagonal, solve, with_ids
 from hooplake.plans.boxscore import clean_boxscore
 from hooplake.scratch import materialize
@@ -30,23 +30,32 @@ def _spots(appearances: DataFrame) -> DataFrame:
     return spots.select(*_ROSTER, F.struct("player", earlier_teams).alias("spot"))
 
 
-def _pairs_in_lists(spots: DataFrame) -> DataFrame:
-    """Pairs (`a`, `b`) of small rosters. Rosters that begin alike meet in one task, where their pairs add up."""
+def _games_per_team(pairs: DataFrame, *partitioned_by: str) -> DataFrame:
+    """Count the games of spots `a` and `b`. Naming the columns that they are `partitioned_by` spares a shuffle."""
+    names = [F.col("a.player").alias("player_a"), F.col("b.player").alias("player_b")]
+    counted_before = F.coalesce(F.arrays_overlap("a.earlier_teams", "b.earlier_teams"), F.lit(False))
+    counted = pairs.groupBy("team", *partitioned_by, *names).agg(F.count_if(~counted_before).alias("games"))
+    return counted.drop(*partitioned_by)
+
+
+def _pairs_in_lists(spots: DataFrame, tasks: int) -> DataFrame:
+    """Counted pairs of small rosters. Rosters that begin alike meet in one task, where their pairs add up."""
     rosters = spots.groupBy(*_ROSTER).agg(F.sort_array(F.collect_list("spot")).alias("roster"))
-    alike = rosters.withColumn("first", F.get("roster", 0)["player"]).hint("rebalance", "team", "first")
+    task = F.pmod(F.hash("team", F.slice("roster", 1, 2)["player"]), F.lit(tasks))
+    alike = rosters.withColumn("task", task).repartitionById(tasks, "task")
     later = F.slice("roster", F.col("index") + 2, F.size("roster"))
     each_player = alike.select("*", F.posexplode("roster").alias("index", "a"))
-    return each_player.select("team", "a", F.explode(later).alias("b"))
+    return _games_per_team(each_player.select("task", "team", "a", F.explode(later).alias("b")), "task")
 
 
 def _pairs_by_join(spots: DataFrame, roster_limit: int) -> DataFrame:
-    """Pairs (`a`, `b`) of rosters of any size. An oversized one is salted, since its pairs grow with its square."""
+    """Counted pairs of rosters of any size. An oversized one is salted, since its pairs grow with its square."""
     salting = Salting(spots, _ROSTER, roster_limit)
     first, second = (
         side.withColumnRenamed("spot", name).repartition(shuffle_width(spots.sparkSession), *salting.on)
         for name, side in [("a", salting.scatter(spots, "spot")), ("b", salting.replicate(spots))]
     )
-    return first.join(second.hint("merge"), salting.on).where("a.player < b.player").select("team", "a", "b")
+    return _games_per_team(first.join(second.hint("merge"), salting.on).where("a.player < b.player"))
 
 
 def teammate_pairs(boxscore: DataFrame) -> DataFrame:
@@ -60,16 +69,17 @@ def teammate_pairs(boxscore: DataFrame) -> DataFrame:
 
 def _counted_pairs(boxscore: DataFrame, of_teams: Column) -> DataFrame:
     """Each pair with its `games` and an aggregate `of_teams` that it played for."""
-    limit = math.isqrt(max_group_rows(boxscore.sparkSession))
+    spark = boxscore.sparkSession
+    limit = math.isqrt(max_group_rows(spark))
     appearances = clean_boxscore(boxscore, counts=()).select(*_ROSTER, "player").dropna()
-    games = Groups.split(appearances, ["game_id"], crowded_keys(appearances, ["game_id"], limit))
-    pairs = games.transform(_spots).transform(_pairs_in_lists, if_crowded=lambda spots: _pairs_by_join(spots, limit))
-    counted_before = F.coalesce(F.arrays_overlap("a.earlier_teams", "b.earlier_teams"), F.lit(False))
-    return (
-        pairs.rows()
-        .groupBy(F.col("a.player").alias("player_a"), F.col("b.player").alias("player_b"))
-        .agg(F.count_if(~counted_before).alias("games"), of_teams)
+    tasks, crowded = bounded_width(appearances), crowded_keys(appearances, ["game_id"], limit)
+    games = Groups.split(appearances, ["game_id"], crowded, tasks)
+    pairs = games.transform(_spots).transform(
+        lambda spots: _pairs_in_lists(spots, tasks), if_crowded=lambda spots: _pairs_by_join(spots, limit)
     )
+    width = tasks if crowded is None else max(tasks, shuffle_width(spark))
+    by_pair = pairs.rows().repartition(width, "player_a", "player_b")
+    return by_pair.groupBy("player_a", "player_b").agg(F.sum("games").alias("games"), of_teams)
 
 
 def teammate_separation(boxscore: DataFrame) -> DataFrame:

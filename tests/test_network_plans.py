@@ -22,3 +22,9 @@ def test_the_links_of_a_team_are_multiplied_as_one_block(spark, monkeypatch):
     monkeypatch.setattr(network, "solve", note_and_solve)
     assert_rows(network.teammate_centrality(_two_rosters(spark, 3)).drop("player"), [(2, 2, 1.0)] * 6)
     assert_rows(given[0].where("source != target").groupBy("block").count().drop("block"), [(6,), (6,)])
+
+
+def test_pairs_are_counted_by_more_tasks_as_the_lines_grow(spark, monkeypatch):
+    monkeypatch.setattr(skew, "IN_MEMORY_ROWS", 20)
+    pairs = network.teammate_pairs(_two_rosters(spark, 30)).withColumn("task", F.spark_partition_id()).collect()
+    assert len(pairs) == 30 * 29 and len({pair.task for pair in pairs}) >= 3
