@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hooplake.errors import IncompleteTable, InvalidArgument
 from hooplake.jobs import load
+from hooplake.operators.joins import lookup
 from hooplake.plans.boxstats import BOXSTATS_SCHEMA
 from hooplake.quality.totals import team_totals
 from hooplake.scratch import temporary_scratch
@@ -58,5 +59,7 @@ def compact_boxstats(
 
 def files_per_team(spark: SparkSession, target: str) -> DataFrame:
     """Each team's totals in the stored table, with the number of `files` that hold its rows."""
-    stats = load.read_boxstats(spark, target).withColumn("file", F.input_file_name())
-    return team_totals(stats, F.count_distinct("file").alias("files"))
+    stats = load.read_boxstats(spark, target)
+    # As a second distinct count beside that of the players, this would have Spark aggregate every row three times.
+    files = stats.select("team", F.input_file_name()).distinct().groupBy("team").agg(F.count("*").alias("files"))
+    return lookup(team_totals(stats), files, "team", "inner", match_nulls=True)

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hooplake.operators.joins import lookup
 from hooplake.operators.skew import partitions_for, spread_evenly
-from hooplake.scratch import materialize
 from hooplake.sources.files import Location
 from hooplake.sources.parquet import CREATE, write_parquet
 
@@ -123,14 +123,17 @@ def write_merged(
         F.sum("count").alias("_rows"), F.count("*").alias("files"), F.max("count").alias("largest")
     )
     untidy = folders.where((F.col("files") > needed) | (F.col("largest") > 2 * file_rows))
-    untidy = materialize(untidy.select(partition_by, "_rows"))
     # One short name per folder is collected, fewer than Spark lists to plan the scan.
-    sizes, folder = dict(untidy.collect()), F.col(partition_by)
+    untidy = untidy.select(partition_by, "_rows").toArrow()
+    sizes, folder = dict(zip(*untidy.to_pydict().values(), strict=True)), F.col(partition_by)
     chosen = rows.where(folder.isin(*sizes) | (folder.isNull() & F.lit(None in sizes)))
 
-    file = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), needed)
+    # The new files are numbered through and dealt out in turn. A hash would give some tasks several and others none.
+    new_files = -(-untidy["_rows"].to_numpy() // file_rows)
+    numbered = spark.createDataFrame(untidy.append_column("_first", pa.array(new_files.cumsum() - new_files)))
+    file = F.col("_first") + F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), needed)
     tasks = partitions_for(spark, sum(sizes.values()), MIN_TASK_ROWS, file_rows)
-    dealt = lookup(chosen, untidy, partition_by, match_nulls=True).withColumn("_file", file)
-    ordered = dealt.repartition(tasks, folder, "_file").select(*rows.columns).sortWithinPartitions(folder, *order_by)
+    dealt = lookup(chosen, numbered, partition_by, match_nulls=True).withColumn("_file", file.cast("int"))
+    ordered = dealt.repartitionById(tasks, "_file").select(*rows.columns).sortWithinPartitions(folder, *order_by)
     writer = ordered.write.options(partitionOverwriteMode="static", maxRecordsPerFile=file_rows * 5 // 4)
     writer.parquet(output, mode="overwrite", partitionBy=partition_by, compression="zstd")
