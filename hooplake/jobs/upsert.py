@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.operators.dedupe import greatest_by_key
+from hooplake.operators.groups import Groups
 from hooplake.operators.joins import sharing_key
 from hooplake.plans.boxscore import LINE_KEY, VERSION_RANK, VERSION_SCHEMA, line_versions, lines_in_force
 from hooplake.sources.versioned import BatchTable
@@ -18,7 +19,8 @@ def contest(stored: DataFrame, boxscore: DataFrame) -> DataFrame:
     """Each line's winner among `stored` versions and raw rows. It `is_new` only if it outranks all stored ones."""
     delivered = line_versions(boxscore).withColumn("is_new", F.lit(True))
     versions = delivered.unionByName(stored.withColumn("is_new", F.lit(False)))
-    return greatest_by_key(versions, LINE_KEY, [*VERSION_RANK, ~F.col("is_new")])
+    by_game = Groups.bounded(versions, ["game_id"])
+    return by_game.transform(lambda rows: greatest_by_key(rows, LINE_KEY, [*VERSION_RANK, ~F.col("is_new")])).rows()
 
 
 def merge_delivery(boxscore: DataFrame, target: str) -> None:

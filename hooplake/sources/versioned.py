@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from hooplake.errors import ConcurrentUpdate
 from hooplake.operators.joins import lookup
+from hooplake.operators.sieve import sift_by_key
 from hooplake.sources.files import Location
 
 _RECENT = "recent"
@@ -151,6 +152,9 @@ class BatchTable:
         if not self._keys or len(paths) <= 1:
             return self._scan(paths)
         oldest, later = self._scan(paths[:1]), self._scan(paths[1:])
-        untouched = lookup(oldest, later.select(*self._keys), self._keys, "anti", match_nulls=True)
+        in_doubt, clear = sift_by_key(oldest, later, self._keys)
+        replaced = later.select(*self._keys).distinct().withColumn("_replaced", F.lit(True))
+        checked = lookup(in_doubt, replaced, self._keys, match_nulls=True)
+        untouched = clear.union(checked.where("_replaced IS NULL").drop("_replaced"))
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
         return untouched.unionByName(later.withColumn("_age", age).where("_age = 1").drop("_age"))
