@@ -12,9 +12,9 @@ from hooplake.operators.skew import partitions_for, spread_evenly
 from hooplake.sources.files import Location
 from hooplake.sources.parquet import CREATE, write_parquet
 
-# The fewest and the most rows that one task sorts and writes, which also bounds the size of a file.
+# The fewest and the most rows that one task sorts and writes, which also bounds its memory and a file's size.
 MIN_TASK_ROWS = 50_000
-MAX_TASK_ROWS = 4_000_000
+MAX_TASK_ROWS = 1_000_000
 
 # The folder name under which Spark files null and the empty string alike.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
