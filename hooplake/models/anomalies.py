@@ -31,52 +31,58 @@ _LEAST_MINUTES = 1 / 60
 _MOST_MINUTES = 1e12
 
 _LINE = ("player", "game_id", "team", "season", "minutes_played")
+_TOTALLED = ("minutes_played", *WATCHED)
 
 
-def _valid_lines(boxscore: DataFrame, games: DataFrame) -> DataFrame:
+def _valid_lines(boxscore: DataFrame, games: DataFrame) -> Groups:
     """Each line that breaks no rule, once. It `teaches` the norms only if its time and all its counts are possible."""
     valid = clean_boxscore(with_reasons(boxscore).where("reasons = ''"), WATCHED)
-    in_season = lookup(valid, game_seasons(games), "game_id")
-    by_player = Groups.of(in_season, ["player"], counted_in=clean_boxscore(boxscore))
-    lines = by_player.transform(lambda rows: rows.distinct()).rows()
+    in_season = lookup(valid, game_seasons(games).hint("shuffle_hash"), "game_id")
+    by_player = Groups.bounded(in_season, ["player"], counted_in=clean_boxscore(boxscore))
     exposure = F.least(F.greatest("minutes_played", F.lit(_LEAST_MINUTES)), F.lit(_MOST_MINUTES))
     possible_counts = F.least(*(F.coalesce(stat, F.lit(-1)) for stat in WATCHED)) >= 0
     teaches = possible_counts & exposure.eqNullSafe(F.col("minutes_played"))
-    return lines.withColumns({"exposure": exposure, "teaches": teaches})
+    return by_player.transform(lambda rows: rows.distinct().withColumns({"exposure": exposure, "teaches": teaches}))
 
 
-def _norms(lines: DataFrame) -> DataFrame:
-    """Per player and season, the totals of minutes and of every count over that season and the whole career.
+def _terms() -> dict[str, Column]:
+    """What a line adds to each of its season's totals."""
+    terms = {f"season_{name}": F.col(name) for name in _TOTALLED} | {"season_lines": F.lit(1)}
+    terms |= {f"squares_{stat}": F.col(stat) / F.col("exposure") * F.col(stat) for stat in WATCHED}
+    return {name: F.when(F.col("teaches"), term).otherwise(0) for name, term in terms.items()}
 
-    `spread_<stat>` is Pearson's dispersion within the season: 1 if the count varies just as a Poisson count does.
-    """
-    minutes, line_count = F.col("exposure"), F.count_if("teaches")
 
-    def total(value: Column) -> Column:
-        return F.sum(F.when(F.col("teaches"), value).otherwise(0))
+def _norms_by_window(lines: DataFrame) -> DataFrame:
+    """Each line with its player's totals over that season and the whole career, without a further shuffle."""
+    terms, season, career = _terms(), Window.partitionBy("player", "season"), Window.partitionBy("player")
+    in_season = lines.withColumns({name: F.sum(term).over(season) for name, term in terms.items()})
+    return in_season.withColumns({f"career_{name}": F.sum(terms[f"season_{name}"]).over(career) for name in _TOTALLED})
 
-    def spread(count: Column) -> Column:
-        chi_square = F.try_divide(total(count / minutes * count) * total(minutes), total(count)) - total(count)
-        return F.when(line_count >= MIN_SPREAD_LINES, chi_square / (line_count - 1))
 
-    names = ("minutes_played", *WATCHED)
-    seasons = lines.groupBy("player", "season").agg(
-        *(total(F.col(name)).alias(f"season_{name}") for name in names),
-        *(spread(F.col(stat)).alias(f"spread_{stat}") for stat in WATCHED),
-    )
-    whole_career = Window.partitionBy("player")
-    return seasons.withColumns({f"career_{name}": F.sum(f"season_{name}").over(whole_career) for name in names})
+def _norms_by_join(lines: DataFrame) -> DataFrame:
+    """The same for players with too many lines for one task."""
+    seasons = lines.groupBy("player", "season").agg(*(F.sum(term).alias(name) for name, term in _terms().items()))
+    career = Window.partitionBy("player")
+    norms = seasons.withColumns({f"career_{name}": F.sum(f"season_{name}").over(career) for name in _TOTALLED})
+    return lookup(lines, norms, ["player", "season"], match_nulls=True)
+
+
+def _spread(stat: str) -> Column:
+    """Pearson's dispersion within a season: 1 if the count varies just as a Poisson count does."""
+    total, line_count = F.col(f"season_{stat}"), F.col("season_lines")
+    chi_square = F.try_divide(F.col(f"squares_{stat}") * F.col("season_minutes_played"), total) - total
+    return F.when(line_count >= MIN_SPREAD_LINES, chi_square / (line_count - 1))
 
 
-def _league(norms: DataFrame) -> Row:
+def _league(lines: DataFrame) -> Row:
     """Per count, its `rate` per minute and its `dispersion`: a median, which the errors sought cannot inflate."""
 
     def figures(stat: str) -> Column:
         rate = F.greatest(ratio_of_sums(f"season_{stat}", "season_minutes_played"), F.lit(_LEAST_RATE))
-        dispersion = F.greatest(F.percentile_approx(f"spread_{stat}", 0.5), F.lit(1.0))
+        dispersion = F.greatest(F.percentile_approx(_spread(stat), 0.5), F.lit(1.0))
         return F.struct(rate.alias("rate"), F.round(dispersion, 1).alias("dispersion")).alias(stat)
 
-    return norms.agg(*map(figures, WATCHED)).first()
+    return lines.select("player", "season", *_terms()).distinct().agg(*map(figures, WATCHED)).first()
 
 
 def _others(span: str, name: str, own: str) -> Column:
@@ -118,9 +124,8 @@ def stat_line_anomalies(boxscore: DataFrame, games: DataFrame, threshold: float
     the lines of players about whom little is known. A negative count is impossible and always reported.
     A line without any time played is scored as if it had one second.
     """
-    lines = materialize(_valid_lines(boxscore, games))
-    norms = materialize(_norms(lines))
-    counts = _row_per_count(lookup(lines, norms, ["player", "season"], match_nulls=True), _league(norms))
+    lines = materialize(_valid_lines(boxscore, games).transform(_norms_by_window, if_crowded=_norms_by_join).rows())
+    counts = _row_per_count(lines, _league(lines))
     score = F.when(F.col("observed") < 0, threshold).otherwise(_surprise())
     scored = with_computed(counts, "expected", _expected()).withColumn("score", score)
     worst = greatest_by_key(scored.where(F.col("score") >= threshold), [*_LINE, *WATCHED], ["score", "stat"])
