@@ -88,7 +88,9 @@ class Layout:
         self._key = key
         self.rows = max(int(counts.sum()), 1)
         self._starts = F.broadcast(spark.createDataFrame(starts))
-        self.partitions = partitions_for(spark, self.rows, min_rows, max_rows)
+        # The keys that are placed by their hash take up room in the partitions too.
+        all_rows = self.rows if len(counts) < MAX_CROWDED_KEYS else sizes.agg(F.sum("group_rows")).first()[0]
+        self.partitions = partitions_for(spark, all_rows, min_rows, max_rows)
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, min_rows: int, max_rows: int) -> "Layout":
