@@ -1,11 +1,29 @@
 """Deliveries and lakes that take little room."""
 
+import gzip
+import random
+import re
+
 import pyarrow.parquet as pq
+import pytest
 
+from hooplake.errors import RejectedDelivery
 from hooplake.jobs.ingest import ingest
+from hooplake.sources import csv_lines
 from hooplake.sources.csv import csv_scan, csv_write
 from hooplake.sources.schemas import SCHEMAS
-from tests.support import assert_rows, data_files, frame
+from tests.support import assert_rows, data_files, frame, plan_of, settings, tuples
+
+NOTES = "note STRING, again STRING"
+BATCH_LINES = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ONE_TASK = {"spark.sql.files.minPartitionNum": 1}
+
+
+def _parts(folder, texts: list[bytes], suffix: str = ".csv.gz") -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for number, text in enumerate(texts):
+        (folder / f"part-{number}{suffix}").write_bytes(gzip.compress(text) if suffix.endswith(".gz") else text)
+    return str(folder)
 
 
 def test_compressed_parts_are_small_and_read_back_unchanged(spark, tmp_path):
@@ -20,3 +38,65 @@ def test_the_lake_is_stored_with_zstd(spark, small_delivery, tmp_path):
     ingest(spark, small_delivery, str(tmp_path), {"coaches": SCHEMAS["coaches"]})
     (file,) = data_files(tmp_path)
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_gzipped_parts_are_read_in_one_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "_layout", lambda _: pytest.fail("the parts were read in a first pass"))
+    scanned = csv_scan(spark, _parts(tmp_path, [b'note,again\n"a\nb",c\n', b"note,again\nd,e\n"]), NOTES)
+    plan = plan_of(scanned)
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert_rows(scanned, [("a\nb", "c"), ("d", "e")])
+
+
+@pytest.mark.parametrize("batch_lines", [1, 3, 10_000])
+def test_gzipped_parts_keep_null_repeated_and_odd_rows(spark, tmp_path, batch_lines):
+    # Made up for this test, with a byte that is no UTF-8.
+    parts = {
+        b'note,again\n,\n"",\na,b\na,b\n': [(None, None), (None, None), ("a", "b"), ("a", "b")],
+        b'\n\r\n\n\n"NOTE",Again\r\n\n"a\n\nb,c\n",""\r\n\n': [("a\n\nb,c\n", None)],
+        b"\xef\xbb\xbfnote,again\nnote,again\n\xff,\0": [("note", "again"), ("�", "\0")],
+        b'note,again\n6-10","\nnote,again\n"': [('6-10"', "\nnote,again\n")],
+        b"note,again": [],
+        b"\n\n": [],
+        b"": [],
+    }
+    expected = [row for rows in parts.values() for row in rows]
+    with settings(spark, ONE_TASK | {BATCH_LINES: batch_lines}):
+        assert_rows(csv_scan(spark, _parts(tmp_path / "plain", list(parts), ".csv"), NOTES), expected)
+        assert_rows(csv_scan(spark, _parts(tmp_path / "gzipped", list(parts)), NOTES), expected)
+
+
+def test_gzipped_plain_and_mixed_parts_read_alike_when_long_records_wait_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "MAX_WAITING_BYTES", 1)
+    dice = random.Random(1)
+
+    def field() -> str:
+        return '"' + "".join(dice.choices('a é,"\n\n\r', k=dice.choice([0, 1, 5, 90]))).replace('"', '""') + '"'
+
+    texts = [("note,again\n" + "".join(f"{field()},{field()}\n" for _ in range(40))).encode() for _ in range(3)]
+    with settings(spark, {BATCH_LINES: 4, "spark.sql.files.maxPartitionBytes": 500}):
+        plain = tuples(csv_scan(spark, _parts(tmp_path / "mixed", texts, ".csv")))
+        assert len(plain) == 120
+        assert_rows(csv_scan(spark, _parts(tmp_path / "gzipped", texts)), plain)
+        assert_rows(csv_scan(spark, _parts(tmp_path / "mixed", texts)), 2 * plain)
+
+
+# Made up and corrupted for this test.
+@pytest.mark.parametrize(
+    ("text", "fault"),
+    [
+        (b'note,again\na,"b\n' + 9 * b"c,d\n", "a quote is not closed: .*part-1.csv.gz"),
+        (b'note,again\na,b\n"', "a quote is not closed: .*part-1.csv.gz"),
+        (b'note,again\n"a\nb",c,d\n', "not 2 fields"),
+        (b"note,again\n   \n", "not 2 fields"),
+        (b'note,again\n"a"b,c\n', "a stray quote"),
+        (b"\na,b\n", "the header is not"),
+    ],
+)
+def test_a_malformed_gzipped_part_rejects_the_delivery(spark, tmp_path, text, fault):
+    sound = b'note,again\n"a",b\n'
+    _parts(tmp_path / "delivery" / "notes.csv", [sound, text, sound])
+    with settings(spark, ONE_TASK | {BATCH_LINES: 3}), pytest.raises(RejectedDelivery) as rejection:
+        ingest(spark, f"{tmp_path}/delivery", f"{tmp_path}/lake", {"notes": NOTES})
+    assert re.search(fault, str(rejection.value.__cause__))
+    assert not data_files(tmp_path / "lake")
