Keep the CSV conversion small enough for the JIT

Symptom: refresh_resume_after_stop spent about 40 percent of its CPU in the one stage that turns boxscore.csv into Parquet.
Evidence: Picking out, null-testing, unquoting and casting 18 fields became one generated method of about 8,500 bytes, and the JVM only interprets methods over 8,000. The stage list shows that the restarts repeat no conversion and no write.
Fix: Pick out the fields and null the empty ones in one projection, and unquote them in the next. Spark then generates two methods of at most 5,100 bytes. This holds for plain and gzipped sources, and the values are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3088 -> 2494 s, shuffle 2.57 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 4.34 GB, longest task 94 -> 52 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 15871 -> 12326 s, shuffle 14.78 -> 14.78 GB, spill 0.00 -> 0.00 GB, read 36.91 -> 26.08 GB, longest task 123 -> 64 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 3079 -> 2542 s, shuffle 2.64 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 4.42 GB, longest task 90 -> 54 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -49,7 +49,8 @@ def split_scan(spark: SparkSession, path: str, schema: Schema = None, dialect: D
     text, fields = F.col("text"), F.col("fields")
     records = read_records(spark, path, dialect).withColumn("fields", dialect.fields(text))
     if schema is None:
-        header = records.where("is_header").select(F.transform(fields, dialect.text_of)).first()
+        titles = F.transform(fields, lambda field: dialect.text_of(dialect.empty_to_null(field)))
+        header = records.where("is_header").select(titles).first()
         names = [name or f"_c{at}" for at, name in enumerate(header[0] if header else [])]
         schema = StructType([StructField(name, StringType()) for name in names])
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -65,8 +66,10 @@ def split_scan(spark: SparkSession, path: str, schema: Schema = None, dialect: D
     )
     # Unlike a filter, a generator keeps the caller's conditions from being tried on the header.
     rows = records.select(F.explode(F.when(is_data, F.array(fields))).alias("fields"))
-    # A step of its own unquotes each field once, however often its conversion refers to it.
-    texts = rows.select(*(dialect.text_of(F.get(fields, at)).alias(f"_{at}") for at in range(len(columns))))
+    # Steps of their own pick out and unquote each field once, however often the next step refers to it. As one step,
+    # they would make the code for a box score line too large for the JVM to optimize.
+    picked = rows.select(*(dialect.empty_to_null(F.get(fields, at)).alias(f"_{at}") for at in range(len(columns))))
+    texts = picked.select(*(dialect.text_of(picked[name]).alias(name) for name in picked.columns))
     return texts.select(*(typed(texts[at], column.dataType).alias(column.name) for at, column in enumerate(columns)))
 
 

@@ -2,6 +2,7 @@
 
 import csv as python_csv
 import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from hooplake.errors import InvalidArgument
 from hooplake.sources import csv
 from hooplake.sources.inference import infer_types
+from hooplake.sources.schemas import SCHEMAS
 from tests.support import SPARK_ERRORS, assert_rows, frame, plan_of, settings
 
 SCHEMA = "note STRING, id INT, again STRING"
@@ -19,6 +21,9 @@ BROKEN_NOTES = ["two\nlines", "\n", "\n\ngaps\n\n", '"\n"', "a\rb", 'x",1,"y\nx"
 BLOCK_BYTES = "spark.sql.files.maxPartitionBytes"
 SMALL_BLOCKS = {BLOCK_BYTES: 4096}
 
+# The JVM only ever interprets a method with more bytecode than this.
+MAX_OPTIMIZED_BYTES = 8000
+
 
 @pytest.fixture(params=[3, 11, 2**27], ids="blocks of {}".format)
 def any_blocks(request, spark):
@@ -207,3 +212,18 @@ def test_a_header_may_differ_in_case_and_quotes_but_in_nothing_else(spark, tmp_p
     file.write_text("équipe,+/-,axb (c)\nOwls,1,2\n", encoding="utf-8")
     with pytest.raises(SPARK_ERRORS, match="the header is not"):
         csv.csv_scan(spark, str(file), schema).collect()
+
+
+@pytest.mark.parametrize("table", SCHEMAS)
+def test_the_code_that_converts_a_record_is_small_enough_to_be_optimized(spark, small_delivery, capsys, table):
+    csv.csv_scan(spark, f"{small_delivery}/{table}.csv", SCHEMAS[table]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= MAX_OPTIMIZED_BYTES
+
+
+def test_empty_and_null_fields_are_null_with_or_without_quotes(spark, tmp_path):
+    lines = ['a,b,"c"', ",,", ",,", '"",NA,"NA"', '"""""","""NA""", NA', 'a""b,"a""b"," "']
+    (tmp_path / "notes.csv").write_text("\n".join(lines))
+    scanned = csv.csv_scan(spark, str(tmp_path), null_text="NA")
+    assert scanned.columns == ["a", "b", "c"]
+    assert_rows(scanned, [*3 * [(None, None, None)], ('""', '"NA"', " NA"), ('a""b', 'a"b', " ")])
